@@ -1,12 +1,23 @@
 """Copy tables between warehouses with Spark, keep the copies in step, and audit what moved."""
 
 from tableferry.audit.log import AuditLog
-from tableferry.errors import ConfigError, SchemaMismatch, TargetExists, TargetMissing, TransferError
+from tableferry.configured import open_job
+from tableferry.errors import (
+    ConfigError,
+    LoginError,
+    SchemaMismatch,
+    TargetExists,
+    TargetMissing,
+    TransferError,
+)
 from tableferry.operators.progress import ProgressLog
 from tableferry.operators.results import JobReport, TransferResult
 from tableferry.operators.transfer import copy_table, resume_job, run_job
+from tableferry.operators.verification import dry_run, verify_job
+from tableferry.plans.config import read_config
 from tableferry.plans.slices import PredicateSlices, RangeSlices
 from tableferry.plans.spec import Job, ReadLimits, Selection, Transfer, WriteMode
+from tableferry.plans.stored import stored_job
 from tableferry.sinks.catalog import Table
 from tableferry.sinks.writes import create_if_absent, insert_into, replace_partitions, write_table
 from tableferry.sources.hive import remote_source
@@ -20,6 +31,7 @@ __all__ = [
     "JdbcSource",
     "Job",
     "JobReport",
+    "LoginError",
     "ParquetFolder",
     "PredicateSlices",
     "ProgressLog",
@@ -36,10 +48,15 @@ __all__ = [
     "WriteMode",
     "copy_table",
     "create_if_absent",
+    "dry_run",
     "insert_into",
+    "open_job",
+    "read_config",
     "remote_source",
     "replace_partitions",
     "resume_job",
     "run_job",
+    "stored_job",
+    "verify_job",
     "write_table",
 ]

@@ -46,6 +46,8 @@ def copy_parser(**settings) -> argparse.ArgumentParser:
     parser.add_argument("--format", default="parquet", help="of a new table; parquet by default")
     parser.add_argument("--parallelism", type=int, default=10, help="connections; 10 by default")
     parser.add_argument("--split-column", help="the key for parallel reads; chosen by default")
+    parser.add_argument("--even-ranges", action="store_true", help="skip balancing the reads")
+    parser.add_argument("--column-types", metavar="DDL", help="types for columns that come as text")
     return parser
 
 
@@ -56,9 +58,15 @@ def run_copy(spark: SparkSession, request: argparse.Namespace) -> int:
         table, request.columns, request.filter, database or None, request.split_column
     )
     transfer = Transfer(
-        selection, request.target_table, request.write_mode, request.partition_by, request.format
+        selection,
+        request.target_table,
+        request.write_mode,
+        request.partition_by,
+        request.format,
+        request.column_types,
     )
-    return copy_table(spark, request.source, transfer, ReadLimits(request.parallelism))
+    limits = ReadLimits(request.parallelism, balanced=not request.even_ranges)
+    return copy_table(spark, request.source, transfer, limits)
 
 
 def copy_from_arguments(spark: SparkSession, arguments: Sequence[str]) -> int:

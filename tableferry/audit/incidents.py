@@ -40,8 +40,9 @@ def assign_incidents(log: DataFrame, coincidence: float = 0.05) -> DataFrame:
     reaches = strikes.groupBy(*_ORIGIN).agg(
         F.least(chance_ms, F.lit(_LONGEST_REACH_MS)).cast("bigint").alias("reach_ms")
     )
+    reach = milliseconds(F.col("reach_ms"))
     spans = skew_join(failures, reaches, _ORIGIN).withColumns(
-        {"since": F.coalesce("failing_since", ended), "until": ended + milliseconds(F.col("reach_ms"))}
+        {"since": F.coalesce("failing_since", ended), "until": ended + reach}
     )
     identity = F.concat_ws("\n", *_ORIGIN, F.col("session_start").cast("string"))
     return with_sessions(spans, _ORIGIN, "since", "until", gap_minutes=1).select(
@@ -50,7 +51,7 @@ def assign_incidents(log: DataFrame, coincidence: float = 0.05) -> DataFrame:
         *_ORIGIN,
         F.md5(identity).alias("incident_id"),
         F.col("session_start").alias("incident_start"),
-        (F.col("session_end") - milliseconds(F.col("reach_ms"))).alias("incident_end"),
+        (F.col("session_end") - reach).alias("incident_end"),
     )
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import math
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,18 +19,20 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tableferry.errors import TransferError
-from tableferry.functions.times import month_start, utc_now
-from tableferry.operators.results import TransferResult, error_text
+from tableferry.errors import TransferError, error_text
+from tableferry.functions.times import month_start
+from tableferry.operators.results import TransferResult
 from tableferry.plans.spec import Job, Transfer
-from tableferry.session import session_setting, small_frame
+from tableferry.session import small_frame
 from tableferry.sinks.catalog import Table
 from tableferry.sinks.delivery import append_alongside, append_once
 from tableferry.sinks.staging import replacing
-from tableferry.sinks.writes import create_if_absent, insert_into
+from tableferry.sinks.writes import create_if_absent
 
 log = logging.getLogger(__name__)
 
+_creating = threading.Lock()
+
 # The columns of an audit record, in table order. The timestamp is the transfer's end, in UTC.
 AUDIT_SCHEMA = StructType(
     [
@@ -73,7 +77,7 @@ class AuditLog:
         record = (
             job.job_id,
             selection.table,
-            utc_now(),
+            result.ended_at,
             job.source_cluster,
             job.target_cluster,
             result.rows_transferred,
@@ -91,7 +95,8 @@ class AuditLog:
 
     def append(self, records: DataFrame, key: str | None = None) -> None:
         """Add records, creating the table and its database if they are absent."""
-        create_if_absent(AUDIT_SCHEMA, self.table)
+        with _creating:
+            create_if_absent(AUDIT_SCHEMA, self.table)
         schema = self.table.read().schema
         partition_by = ["month_start"] if "month_start" in schema.names else []
         if partition_by:
@@ -104,18 +109,16 @@ class AuditLog:
         else:
             append_once(records, self.table, key, partition_by)
 
-    def compact(self, file_megabytes: int = 128) -> None:
+    def compact(self, rows_per_file: int = 5_000_000) -> None:
         """Rewrite the many small files that appends leave as a few for each month.
 
-        A month is cut into files of about the given size, measured as shuffled; a smaller month
-        gets one. The old files are given up only once the new ones hold as many rows as the table
-        does at that moment. Even so, run it between jobs: it can't lock out an append.
+        A month is dealt out evenly to files of up to about ``rows_per_file`` records, some 100 MB
+        by default, so a smaller month gets one. The old files are given up only once the new ones
+        hold as many rows as the table does then. Even so, run it between jobs: it locks nobody out.
         """
         records = _with_month(self.read())
-        task_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
         with replacing(self.table, records.schema, ["month_start"]) as compacted:
-            with session_setting(self.table.spark, task_size, f"{file_megabytes}m"):
-                insert_into(records, compacted)
+            _one_task_per_file(records, rows_per_file).write.insertInto(compacted.identifier)
             kept = compacted.read().count()
             self.table.refresh()
             if kept != (logged := self.table.read().count()):
@@ -142,6 +145,22 @@ def _with_month(records: DataFrame) -> DataFrame:
     return records.withColumn("month_start", month_start(F.col("transfer_timestamp")))
 
 
+def _one_task_per_file(records: DataFrame, rows_per_file: int) -> DataFrame:
+    """Give each month as many tasks of its own as it needs files.
+
+    A record's task follows from its place in its old file. That spreads even identical records,
+    and is the same when a lost task is run again.
+    """
+    origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    choices, tasks = [], 0
+    for month, size in records.groupBy("month_start").count().collect():
+        files = math.ceil(size / rows_per_file)
+        in_month = F.col("month_start").eqNullSafe(month)
+        choices.append(F.when(in_month, tasks + F.pmod(origin, files)))
+        tasks += files
+    return records.repartitionById(tasks, F.coalesce(*choices).cast("int")) if tasks else records
+
+
 def _keeps_instants(schema: StructType) -> bool:
     """Audit tables defined through Hive have no zoneless timestamps."""
     return isinstance(schema["transfer_timestamp"].dataType, TimestampType)

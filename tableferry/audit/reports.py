@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tableferry.audit.columns import JOB_TABLE, ROUTE, cluster, error_signature, failed, route
 from tableferry.functions.times import utc_now
 from tableferry.functions.values import rows_per_second
-from tableferry.operators.joins import skew_join
+from tableferry.operators.joins import broadcast_if_small, skew_join, without_repeats
+
+_LOTS_PER_PLACE = 25
 
 
 def table_history(log: DataFrame, table_name: str, limit: int = 100) -> DataFrame:
@@ -63,28 +65,31 @@ def job_metrics(log: DataFrame) -> DataFrame:
 def slowest_transfers(log: DataFrame, count: int = 10) -> DataFrame:
     """Each route's longest successful transfers, with repeated records counting once.
 
-    A narrow first pass finds each route's ``count`` greatest durations, so only the records that
-    have one of those are shuffled to drop their repeats. Spark applies both limits within each task
-    before the shuffle, so a busy route never gathers in one place.
+    A narrow first pass deals each route's durations out to lots and takes the longest of each. The
+    ``count``-th of those is a floor that all wanted transfers reach and hardly any others do, so
+    only a few records for each route are shuffled. A route with fewer filled lots has no floor.
     """
-    good = log.where("success").withColumns(dict(zip(ROUTE, route())))
-    by_route = Window.partitionBy(*ROUTE)
-    longest = (
-        good.select(*ROUTE, "duration_ms")
-        .distinct()
-        .withColumn("place", F.row_number().over(by_route.orderBy(F.desc("duration_ms"))))
-        .where(F.col("place") <= count)
+    good, duration = log.where("success"), F.col("duration_ms")
+    lot = F.pmod(F.hash(duration), count * _LOTS_PER_PLACE)
+    floor = F.get(F.sort_array(F.collect_list("longest"), asc=False), count - 1)
+    floors = (
+        good.groupBy(*route(), lot)
+        .agg(F.max(duration).alias("longest"))
+        .groupBy(F.struct(*ROUTE).alias("route"))
+        .agg(floor.alias("floor"))
     )
-    order = [F.desc("duration_ms"), "transfer_timestamp", *JOB_TABLE, "rows_transferred"]
+    routed = good.withColumn("route", F.struct(*route()))
+    candidates = skew_join(routed, broadcast_if_small(floors), ["route"])
+    candidates = candidates.where(F.col("floor").isNull() | (duration >= F.col("floor")))
+    shown = [*JOB_TABLE, "transfer_timestamp", "rows_transferred", "duration_ms"]
+    order = [duration.desc(), "transfer_timestamp", *JOB_TABLE, "rows_transferred"]
     return (
-        skew_join(good, longest, [*ROUTE, "duration_ms"], "left_semi")
-        .distinct()
-        .withColumn("place", F.row_number().over(by_route.orderBy(*order)))
+        candidates.distinct()
+        .select(*route(), *shown)
+        .withColumn("place", F.row_number().over(Window.partitionBy(*ROUTE).orderBy(*order)))
         .where(F.col("place") <= count)
-        .select(*ROUTE, "place", *JOB_TABLE, "transfer_timestamp", "rows_transferred", "duration_ms")
-        .withColumn(
-            "rows_per_second", rows_per_second(F.col("rows_transferred"), F.col("duration_ms"))
-        )
+        .select(*ROUTE, "place", *shown)
+        .withColumn("rows_per_second", rows_per_second(F.col("rows_transferred"), duration))
     )
 
 
@@ -130,13 +135,13 @@ def column_exposure(log: DataFrame, watched: Sequence[str]) -> DataFrame:
     Repeated records count once.
     """
     entries = F.split(F.trim(F.lower("columns_selected")), " *, *")
-    moved = F.when(entries.isNull() | F.array_contains(entries, "*"), F.array(F.lit("*"))).otherwise(
-        F.array_intersect(F.lit([name.lower() for name in watched]), entries)
-    )
+    moved_all = entries.isNull() | F.array_contains(entries, "*")
+    named = F.array_intersect(F.lit([name.lower() for name in watched]), entries)
+    moved = F.explode(F.when(moved_all, F.lit(["*"])).otherwise(named))
+    moves = log.where("success").withColumn("column_name", moved)
+    facts = ["target_cluster", "table_name", "transfer_timestamp", "rows_transferred"]
     return (
-        log.where("success")
-        .withColumn("column_name", F.explode(moved))
-        .distinct()
+        without_repeats(moves, *facts, "executed_by", "column_name")
         .groupBy(cluster("target_cluster"), "table_name", "column_name")
         .agg(
             F.count("*").alias("transfer_count"),

@@ -40,9 +40,8 @@ def failure_risk(log: DataFrame, start: date) -> DataFrame:
     prior = np.array([_log_odds(overall), 1.0] + [0.0] * (len(terms) - 2))
     weights = _fit(transfers.where(is_past), terms, prior)
     score = sum(weight * term for weight, term in zip(weights, terms))
-    return transfers.where(~is_past).select(
-        *JOB_TABLE, "transfer_timestamp", "failed", (1 / (1 + F.exp(-score))).alias("failure_probability")
-    )
+    probability = (1 / (1 + F.exp(-score))).alias("failure_probability")
+    return transfers.where(~is_past).select(*JOB_TABLE, "transfer_timestamp", "failed", probability)
 
 
 def _with_signals(log: DataFrame, overall: float) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tableferry.audit.columns import JOB_TABLE, cluster, failed
 from tableferry.functions.times import milliseconds, slot_start
+from tableferry.operators.joins import without_repeats
 from tableferry.operators.ordered import with_previous, with_sessions
 
 
@@ -19,28 +20,26 @@ def job_runs(log: DataFrame, gap_minutes: int = 10) -> DataFrame:
 
     ``unrecovered_tables`` counts the tables without a success in the run. Repeats count once.
     """
+    facts = [*JOB_TABLE, "transfer_timestamp", "duration_ms", "rows_transferred", "success"]
     started = F.col("transfer_timestamp") - milliseconds(F.greatest("duration_ms", F.lit(0)))
-    transfers = log.distinct().withColumn("started", started)
-    run = ["job_id", "session_start", "session_end"]
+    transfers = without_repeats(log, *facts).withColumn("started", started)
     tables = (
         with_sessions(transfers, ["job_id"], "started", "transfer_timestamp", gap_minutes)
-        .groupBy(*run, "table_name")
+        .groupBy(*JOB_TABLE, F.col("session_start").alias("run_start"))
         .agg(
+            F.max("transfer_timestamp").alias("ended"),
             F.count("*").alias("transfers"),
             F.count_if(failed()).alias("failures"),
             F.sum("rows_transferred").alias("rows"),
         )
     )
-    return (
-        tables.groupBy(*run)
-        .agg(
-            F.sum("transfers").alias("transfer_count"),
-            F.count("*").alias("table_count"),
-            F.sum("failures").alias("failure_count"),
-            F.count_if(F.col("failures") == F.col("transfers")).alias("unrecovered_tables"),
-            F.sum("rows").alias("total_rows"),
-        )
-        .withColumnsRenamed({"session_start": "run_start", "session_end": "run_end"})
+    return tables.groupBy("job_id", "run_start").agg(
+        F.max("ended").alias("run_end"),
+        F.sum("transfers").alias("transfer_count"),
+        F.count("*").alias("table_count"),
+        F.sum("failures").alias("failure_count"),
+        F.count_if(F.col("failures") == F.col("transfers")).alias("unrecovered_tables"),
+        F.sum("rows").alias("total_rows"),
     )
 
 
@@ -50,18 +49,14 @@ def failure_streaks(log: DataFrame, shortest: int = 2, slot: str = "1 hour") ->
     At equal times failures come first. Repeated records count once.
     """
     ended = F.col("transfer_timestamp")
-    details = [name for name in log.columns if name not in (*JOB_TABLE, "transfer_timestamp")]
-    records = log.select(
-        *JOB_TABLE, ended, *(F.when(failed(), F.col(name)).alias(name) for name in details)
-    ).distinct()
-    is_failure = F.col("success").isNotNull()
+    records = without_repeats(log, *JOB_TABLE, "transfer_timestamp", "success")
     pieces = records.select(
         *JOB_TABLE,
         slot_start(ended, slot).alias("slot"),
-        F.when(is_failure, ended).alias("first_failure_at"),
-        F.when(is_failure, ended).alias("last_failure_at"),
-        is_failure.cast("bigint").alias("failure_count"),
-        F.when(~is_failure, ended).alias("recovered_at"),
+        F.when(failed(), ended).alias("first_failure_at"),
+        F.when(failed(), ended).alias("last_failure_at"),
+        failed().cast("bigint").alias("failure_count"),
+        F.when(~failed(), ended).alias("recovered_at"),
     )
     # A piece between two successes of one slot is final, and keeps its slot to stay out of the way.
     is_final = (F.col("successes_before") > 0) & F.col("recovered_at").isNotNull()
@@ -85,11 +80,12 @@ def volume_anomalies(log: DataFrame, history: int = 7, factor: int = 3) -> DataF
         .agg(F.max("rows_transferred").alias("rows_transferred"))
     )
     rows, usual = (F.col(name).cast("decimal(20)") for name in ("rows_transferred", "usual_rows"))
+    kind = F.when(rows * factor < usual, "drop").when(rows > usual * factor, "spike")
     return (
         with_previous(observations, JOB_TABLE, "transfer_timestamp", "rows_transferred", history)
         .where(F.col("previous")[history - 1].isNotNull())
         .withColumn("usual_rows", F.sort_array("previous")[history // 2])
-        .withColumn("kind", F.when(rows * factor < usual, "drop").when(rows > usual * factor, "spike"))
+        .withColumn("kind", kind)
         .where(F.col("kind").isNotNull())
         .drop("previous")
     )
@@ -106,9 +102,9 @@ def peak_concurrency(log: DataFrame) -> DataFrame:
         F.struct((ended - milliseconds(F.col("duration_ms"))).alias("at"), F.lit(1).alias("step")),
         F.struct(ended.alias("at"), F.lit(-1).alias("step")),
     )
+    lasting = log.where(F.col("duration_ms") > 0)
     instants = (
-        log.where(F.col("duration_ms") > 0)
-        .distinct()
+        without_repeats(lasting, "source_cluster", "transfer_timestamp", "duration_ms")
         .select(cluster("source_cluster"), F.inline(edges))
         .groupBy("source_cluster", "at")
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("starts"))

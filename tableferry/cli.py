@@ -2,41 +2,46 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry import jobs
-from tableferry.adhoc import copy_parser, run_copy
+from tableferry.adhoc import copy_parser, run_copy, split_list
 from tableferry.audit import reports
-from tableferry.audit.log import AuditLog
-from tableferry.errors import ConfigError
+from tableferry.audit.log import AUDIT_SCHEMA, AuditLog
+from tableferry.configured import open_job
+from tableferry.errors import ConfigError, LoginError
 from tableferry.operators.progress import ProgressLog
 from tableferry.operators.transfer import resume_job, run_job
-from tableferry.plans.config import job_from_config, read_config, security_from_config
-from tableferry.plans.spec import DEFAULT_AUDIT_TABLE
+from tableferry.operators.verification import dry_run, verify_job
+from tableferry.plans.config import credentials_from_config, job_from_config, read_config
+from tableferry.plans.spec import DEFAULT_AUDIT_TABLE, Job, Selection
 from tableferry.sinks.catalog import Table
+from tableferry.sources.tables import apply_selection
+from tableferry.streaming import monitors, transfers
+from tableferry.streaming.runner import StreamRun, read_landing
+
+_MONITORS = {"stats": monitors.stream_hourly_stats, "alerts": monitors.stream_failure_windows}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit code: 1 if a transfer failed, 2 for bad settings."""
+    """Run a command and return its exit code: 1 for a bad outcome, 2 for bad settings."""
     parser = _parser()
     request = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tableferry").setLevel(logging.INFO)
     try:
         return request.command(request) or 0
-    except ConfigError as error:
+    except (ConfigError, LoginError) as error:
         parser.error(str(error))
 
 
-def _run(request: argparse.Namespace) -> int:
-    config = read_config(request.config)
-    job = job_from_config(config)
-    spark = _session(job.job_id, security_from_config(config))
+def _run(request: Namespace) -> int:
+    spark, job = _configured(request)
     if request.progress is None:
         report = run_job(spark, job)
     else:
@@ -45,12 +50,42 @@ def _run(request: argparse.Namespace) -> int:
     return report.exit_code
 
 
-def _copy(request: argparse.Namespace) -> None:
+def _dry_run(request: Namespace) -> int:
+    foreseen = dry_run(*_configured(request))
+    _deliver(foreseen, request)
+    return 0 if foreseen.where("action = 'fail'").isEmpty() else 1
+
+
+def _verify(request: Namespace) -> int:
+    compared = verify_job(*_configured(request))
+    _deliver(compared, request)
+    return 0 if compared.where("NOT matched").isEmpty() else 1
+
+
+def _copy(request: Namespace) -> None:
     rows = run_copy(_session(request.source_table), request)
     print(f"{rows} rows selected from {request.source_table} for {request.target_table}")
 
 
-def _audit(request: argparse.Namespace) -> None:
+def _stream(request: Namespace) -> None:
+    arrived, table, run = _streamed(request)
+    rows = apply_selection(arrived, Selection(request.landing, request.columns, request.filter))
+    if request.upsert_by:
+        quarantine = table.sibling(f"{table.name}_quarantine")
+        keys, version = request.upsert_by, request.version
+        query = transfers.stream_upsert(rows, table, run, keys, version, quarantine)
+    elif request.distinct_by_date:
+        query = transfers.stream_distinct(rows, table, run, request.distinct_by_date)
+    else:
+        query = transfers.stream_append(rows, table, run, request.partition_by)
+    query.awaitTermination()
+
+
+def _monitor(request: Namespace) -> None:
+    _MONITORS[request.figures](*_streamed(request)).awaitTermination()
+
+
+def _audit(request: Namespace) -> None:
     audit = AuditLog(Table.named(_session("audit"), request.audit_table))
     if request.compact:
         audit.compact()
@@ -64,7 +99,7 @@ def _audit(request: argparse.Namespace) -> None:
     _deliver(answer, request)
 
 
-def _job(request: argparse.Namespace) -> None:
+def _job(request: Namespace) -> None:
     job = jobs.available()[request.name]
     options = {} if request.database is None else {"database": request.database}
     if not options.keys() <= inspect.signature(job).parameters.keys():
@@ -72,7 +107,22 @@ def _job(request: argparse.Namespace) -> None:
     _deliver(job(_session(request.name), request.data, **options), request)
 
 
-def _deliver(answer: DataFrame, request: argparse.Namespace) -> None:
+def _configured(request: Namespace) -> tuple[SparkSession, Job]:
+    """The settings are checked before a session, and with it a cluster, is started for them."""
+    config = read_config(request.config)
+    settings = credentials_from_config(config).session_settings()
+    spark = _session(job_from_config(config).job_id, settings)
+    return spark, open_job(spark, config)
+
+
+def _streamed(request: Namespace) -> tuple[DataFrame, Table, StreamRun]:
+    spark = _session(request.target_table)
+    arrived = read_landing(spark, request.landing, request.schema, request.batch_size)
+    run = StreamRun(request.checkpoint, request.every)
+    return arrived, Table.named(spark, request.target_table), run
+
+
+def _deliver(answer: DataFrame, request: Namespace) -> None:
     if request.output is None:
         answer.show(request.limit, truncate=80)
     else:
@@ -85,33 +135,60 @@ def _session(purpose: str, settings: Mapping[str, str] | None = None) -> SparkSe
     return SparkSession.getActiveSession() or builder.enableHiveSupport().getOrCreate()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tableferry", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tableferry", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--output", metavar="PATH", help="write all rows to a new Parquet folder")
-    output.add_argument("--limit", type=int, default=100, help="rows to show; 100 by default")
 
-    run = commands.add_parser("run", help="run a configured job of many tables")
-    run.add_argument("--config", required=True, metavar="FILE")
-    run.add_argument("--progress", metavar="PATH", help="a shared folder; reuse it to resume")
-    run.set_defaults(command=_run)
+    def command(name: str, action, purpose: str, *shared: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=purpose, description=purpose)
+        added.set_defaults(command=action)
+        return added
 
-    copy = commands.add_parser("copy", parents=[copy_parser(add_help=False)], help="copy one table")
-    copy.set_defaults(command=_copy)
+    config, output, landing = _shared_arguments()
 
-    audit = commands.add_parser("audit", parents=[output], help="query or compact the audit table")
+    run = command("run", _run, "run a configured job of many tables", config)
+    run.add_argument("--progress", metavar="PATH", help="a shared folder; reuse it to resume")
+    command("dry-run", _dry_run, "tell what a configured job would do", config, output)
+    command("verify", _verify, "compare a configured job's targets with its source", config, output)
+    command("copy", _copy, "copy one table", copy_parser(add_help=False))
+
+    stream = command("stream", _stream, "copy files into a table as they land", landing)
+    stream.add_argument("--schema", required=True, metavar="DDL", help="the columns of the files")
+    stream.add_argument("--columns", type=split_list, default=["*"], help="comma-separated SQL")
+    stream.add_argument("--filter", help="an SQL condition")
+    kind = stream.add_mutually_exclusive_group()
+    kind.add_argument("--partition-by", type=split_list, default=[], help="append every row")
+    kind.add_argument("--distinct-by-date", metavar="COLUMN", help="append each distinct row once")
+    kind.add_argument("--upsert-by", type=split_list, metavar="KEYS", help="keep the newest rows")
+    stream.add_argument("--version", type=split_list, default=[], help="what makes a row newer")
+
+    monitor = command("monitor", _monitor, "keep figures on audit records as they land", landing)
+    monitor.add_argument("figures", choices=_MONITORS)
+    monitor.set_defaults(schema=AUDIT_SCHEMA)
+
+    audit = command("audit", _audit, "query or compact the audit table", output)
     audit.add_argument("--audit-table", default=DEFAULT_AUDIT_TABLE)
     question = audit.add_mutually_exclusive_group()
     question.add_argument("--table", help="the latest LIMIT transfers of this source table")
     question.add_argument("--job", help="all transfers of this job")
     question.add_argument("--days", type=int, default=30, help="totals by table (the default)")
     question.add_argument("--compact", action="store_true", help="merge small files by month")
-    audit.set_defaults(command=_audit)
 
-    job = commands.add_parser("job", parents=[output], help="run a ready-made job by name")
+    job = command("job", _job, "run a ready-made job by name", output)
     job.add_argument("name", choices=jobs.available(), metavar="NAME", help="one of %(choices)s")
     job.add_argument("--data", required=True, metavar="PATH", help="the folder of Parquet tables")
     job.add_argument("--database", help="where to write; a new trial database by default")
-    job.set_defaults(command=_job)
     return parser
+
+
+def _shared_arguments() -> tuple[ArgumentParser, ArgumentParser, ArgumentParser]:
+    config, output, landing = (ArgumentParser(add_help=False) for _ in range(3))
+    config.add_argument("--config", required=True, metavar="FILE")
+    output.add_argument("--output", metavar="PATH", help="write all rows to a new Parquet folder")
+    output.add_argument("--limit", type=int, default=100, help="rows to show; 100 by default")
+    landing.add_argument("--landing", required=True, metavar="PATH", help="where Parquet arrives")
+    landing.add_argument("--target-table", required=True, metavar="[DATABASE.]TABLE")
+    landing.add_argument("--checkpoint", required=True, metavar="PATH", help="reuse it to resume")
+    landing.add_argument("--every", metavar="INTERVAL", help="without it, stop once caught up")
+    landing.add_argument("--batch-size", metavar="BYTES", help="the most for one batch, like 100g")
+    return config, output, landing

@@ -1,4 +1,11 @@
-"""Errors that the library raises on its own account."""
+"""Errors that the library raises on its own account, and the text that stands for any error."""
+
+import re
+
+from py4j.protocol import Py4JJavaError
+
+_TRACE_OR_PLAN = re.compile(r"\n\nJVM stacktrace:|\n\tat |;\n")
+_PASSWORD_IN_ADDRESS = re.compile(r"(?i)(password|pwd)=[^;&\s]+")
 
 
 class TransferError(Exception):
@@ -9,6 +16,10 @@ class ConfigError(TransferError, ValueError):
     """A job's settings are missing, mistyped or contradictory."""
 
 
+class LoginError(TransferError):
+    """The configured credentials can't be found or aren't accepted."""
+
+
 class SchemaMismatch(TransferError):
     """The incoming columns or partitioning don't fit the existing target."""
 
@@ -19,3 +30,23 @@ class TargetExists(TransferError):
 
 class TargetMissing(TransferError):
     """The operation needs a target that exists already."""
+
+
+def error_text(error: Exception) -> str:
+    """An error's message and root cause, fit for a log that others read; never empty.
+
+    Stack traces and query plans are left out, and so are passwords in connection addresses.
+    """
+    if isinstance(error, Py4JJavaError):
+        root = outer = error.java_exception
+        while (cause := root.getCause()) is not None:
+            root = cause
+        headline, reason = (_headline(each.toString()) for each in (outer, root))
+        text = headline if reason in headline else f"{headline} Caused by {reason}"
+    else:
+        text = _headline(str(error))
+    return _PASSWORD_IN_ADDRESS.sub(r"\1=***", text) or type(error).__name__
+
+
+def _headline(text: str) -> str:
+    return _TRACE_OR_PLAN.split(text, maxsplit=1)[0].strip()

@@ -1,35 +1,43 @@
 """Hashes for comparing, spreading and sampling rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tableferry.functions.names import column
+from tableferry.functions.values import flat_value
 
 _LANE_BITS = 16
 _SAMPLE_GRAIN = 1_000_000
 
 
-def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
+def row_hash(fields: Iterable[StructField], seed: int = 0) -> Column:
     """A 64-bit hash of several columns.
 
-    Spark's hash skips nulls, so each value is preceded by a flag that tells which column was null.
+    Spark's hash skips nulls. So each value is preceded by a flag that tells which column was null,
+    and nested values are hashed as JSON, which spells their nulls out.
     """
-    parts = (part for name in columns for part in (column(name).isNull(), column(name)))
+    parts = (part for field in fields for part in (column(field.name).isNull(), flat_value(field)))
     return F.xxhash64(F.lit(seed), *parts)
 
 
-def content_fingerprint(columns: Sequence[str]) -> Column:
+def row_digest(fields: Sequence[StructField]) -> list[Column]:
+    """A 128-bit hash of several columns, in two halves; too long to collide by accident."""
+    return [row_hash(fields, seed) for seed in (1, 2)]
+
+
+def content_fingerprint(fields: Sequence[StructField]) -> Column:
     """An aggregate that is equal for two groups when they hold the same rows equally often.
 
-    Every row is hashed to 128 bits and the hashes are added up, so order and file layout don't
-    matter, while a doubled row does (it would cancel out under XOR). The hashes are added in 16-bit
-    lanes, which keeps the sums in plain 64-bit integers for up to 2**47 rows.
+    The rows' digests are added up, so order and file layout don't matter, while a doubled row does
+    (it would cancel out under XOR). They are added in 16-bit lanes, which keeps the sums in plain
+    64-bit integers for up to 2**47 rows.
     """
     lanes = [
         F.sum(F.shiftright(half, shift).bitwiseAND(2**_LANE_BITS - 1))
-        for half in (row_hash(columns, seed=1), row_hash(columns, seed=2))
+        for half in row_digest(fields)
         for shift in range(0, 64, _LANE_BITS)
     ]
     return F.sha2(F.concat_ws(":", F.count("*"), *lanes), 256)

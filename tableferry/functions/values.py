@@ -4,7 +4,49 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, DecimalType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    DecimalType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from tableferry.functions.names import column
+
+# Options for Spark's CSV and JSON writers, whose defaults cut timestamps to milliseconds.
+EXACT_TIME_FORMATS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+_NESTED_TYPES = (ArrayType, MapType, StructType)
+
+
+def flat_value(field: StructField) -> Column:
+    """A column as it is, or as JSON text if it holds lists, maps or structs."""
+    if isinstance(field.dataType, _NESTED_TYPES):
+        return F.to_json(column(field.name), EXACT_TIME_FORMATS)
+    return column(field.name)
+
+
+def converted(field: StructField, wanted: DataType) -> Column:
+    """A column in another type, with lists, maps and structs read from JSON text.
+
+    A value that doesn't convert fails the query, also where the session would make it null.
+    """
+    value = column(field.name)
+    if isinstance(wanted, _NESTED_TYPES) and isinstance(field.dataType, StringType):
+        result = F.from_json(value, wanted, {"mode": "FAILFAST"})
+    else:
+        result = value.try_cast(wanted)
+    refusal = F.raise_error(F.lit(f"a value of {field.name} is no {wanted.simpleString()}"))
+    return F.when(value.isNotNull(), F.coalesce(result, refusal))
 
 
 def as_text(value: Column, data_type: DataType) -> Column:

@@ -12,8 +12,8 @@ from tableferry.jobs.warehouse import (
     IN_HOME_REGION,
     RECENT_HOME_BOOKINGS,
     RECENT_HOME_PAYMENTS,
+    carried_on,
     load,
-    replica_target,
     target_table,
     transfer_and_read,
 )
@@ -59,8 +59,7 @@ def adhoc_partitioned_append(
     ]
     for period in ("transaction_date < '2024-02-01'", "transaction_date >= '2024-01-01'"):
         copy_from_arguments(spark, [*arguments, f"--filter={period}"])
-    partitions = target.read().groupBy("region", "status")
-    return partitions.agg(F.count("*").alias("row_count"), money_total("amount").alias("total_amount"))
+    return _payment_totals(target.read(), "region", "status")
 
 
 def regional_transactions_transfer(
@@ -68,8 +67,9 @@ def regional_transactions_transfer(
 ) -> DataFrame:
     """Replace the payments replica, whole, with this year's home-region payments by date."""
     by_date = ["transaction_date"]
-    target = replica_target(spark, data_dir, database, "replica_transactions", by_date, "recent_payments")
-    transfer = Transfer(RECENT_HOME_PAYMENTS, target.name, partition_by=by_date)
+    target = target_table(spark, database, "recent_payments")
+    carried_on(target, data_dir, "replica_transactions", by_date)
+    transfer = Transfer(RECENT_HOME_PAYMENTS, target.name, partition_by=by_date, audited=False)
     copied = transfer_and_read(spark, data_dir, target.database, transfer)
     return copied.select(*RECENT_HOME_PAYMENTS.columns)
 
@@ -83,21 +83,22 @@ def active_profiles_transfer(
         ["customer_id AS id", "name", "email", "created_date"],
         f"{IN_HOME_REGION} AND status = 'ACTIVE' AND created_date >= '2024-01-01'",
     )
-    return transfer_and_read(spark, data_dir, database, Transfer(selection, "active_profiles"))
+    transfer = Transfer(selection, "active_profiles", audited=False)
+    return transfer_and_read(spark, data_dir, database, transfer)
 
 
 def product_catalog_transfer(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Copy all products with every type and value as it is, lists, structs and bytes included."""
-    transfer = Transfer(Selection("product_catalog"), "product_catalog")
+    transfer = Transfer(Selection("product_catalog"), "product_catalog", audited=False)
     return transfer_and_read(spark, data_dir, database, transfer)
 
 
 def ledger_transfer(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Copy the home region's recent bookings, audited, partitioned by their unparsed date text."""
     transfer = Transfer(RECENT_HOME_BOOKINGS, "ledger", partition_by=["txn_date"])
-    return transfer_and_read(spark, data_dir, database, transfer, audited=True)
+    return transfer_and_read(spark, data_dir, database, transfer)
 
 
 def masked_profiles_transfer(
@@ -115,7 +116,7 @@ def masked_profiles_transfer(
         "region",
         "year(created_date) AS created_year",
     ]
-    transfer = Transfer(Selection("customer_profiles", columns), "masked_profiles")
+    transfer = Transfer(Selection("customer_profiles", columns), "masked_profiles", audited=False)
     return transfer_and_read(spark, data_dir, database, transfer)
 
 
@@ -148,8 +149,7 @@ def calendar_partitioned_write(
     target = target_table(spark, database, "payments_by_day")
     dated = payments.selectExpr("*", *(f"{level}(transaction_date) AS {level}" for level in levels))
     write_table(dated, target, partition_by=levels)
-    partitions = target.read().groupBy(*levels)
-    return partitions.agg(F.count("*").alias("row_count"), money_total("amount").alias("total_amount"))
+    return _payment_totals(target.read(), *levels)
 
 
 def regional_fanout_transfer(
@@ -231,7 +231,7 @@ def orc_table_transfer(
 ) -> DataFrame:
     """Copy the settled payments into a table stored as ORC."""
     settled = Selection("customer_transactions", where="status = 'SETTLED'")
-    transfer = Transfer(settled, "settled_payments", file_format="orc")
+    transfer = Transfer(settled, "settled_payments", file_format="orc", audited=False)
     return transfer_and_read(spark, data_dir, database, transfer)
 
 
@@ -251,3 +251,9 @@ def json_table_transfer(spark: SparkSession, data_dir: str, folder: str | None =
     folder = folder or new_folder(spark, "json")
     formats.write_json(products, folder)
     return formats.read_json(spark, folder, products.schema)
+
+
+def _payment_totals(payments: DataFrame, *keys: str) -> DataFrame:
+    return payments.groupBy(*keys).agg(
+        F.count("*").alias("row_count"), money_total("amount").alias("total_amount")
+    )

@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
-import tomllib
+from dataclasses import replace
 from functools import cache
-from importlib import resources
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.audit.log import AuditLog
+from tableferry.configured import open_job
 from tableferry.functions.times import utc_now
 from tableferry.jobs.warehouse import (
     HOME_PROFILES,
     IN_HOME_REGION,
+    SOURCE_TABLES,
+    carried_on,
+    home_region_config,
     load,
-    replica_target,
+    target_table,
     warehouse_job,
 )
 from tableferry.operators.transfer import run_job
 from tableferry.operators.upkeep import totals_by_name
-from tableferry.plans.config import job_from_config
-from tableferry.plans.spec import Selection, Transfer
-from tableferry.plans.stored import stored_entries
+from tableferry.operators.verification import dry_run, verify_job
+from tableferry.plans.spec import Job, Selection, Transfer
+from tableferry.plans.stored import stored_job
 from tableferry.session import side_by_side, small_frame
 from tableferry.sinks.catalog import Table
 from tableferry.sources.tables import ParquetFolder
@@ -34,12 +37,7 @@ def configured_transfer_job(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Run the audited three-table job of ``home_region.toml``, and measure each target."""
-    database = database or new_database(spark)
-    config = tomllib.loads(resources.files(__package__).joinpath("home_region.toml").read_text())
-    config["source"]["folder"] = data_dir
-    config["target"] = {"hive": {"database": database}}
-    config["transfer"]["auditTable"] = f"{database}.transfer_audit_log"
-    results = run_job(spark, job_from_config(config)).to_frame(spark)
+    results = run_job(spark, _home_region_job(spark, data_dir, database)).to_frame(spark)
     return results.select(
         "table_name",
         "success",
@@ -51,6 +49,16 @@ def configured_transfer_job(
     )
 
 
+def verified_transfer_job(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
+    """Fill the tables of ``home_region.toml`` side by side, then compare each with its source."""
+    job = _home_region_job(spark, data_dir, database)
+    job = replace(job, tables_at_once=len(job.transfers), count_targets=False)
+    run_job(spark, job)
+    return verify_job(spark, job)
+
+
 def spec_driven_transfer_job(
     spark: SparkSession, data_dir: str, job_id: str = "month-end"
 ) -> DataFrame:
@@ -59,18 +67,18 @@ def spec_driven_transfer_job(
     Each configured target database gets a new one to stand in for it, so the run shows which
     entries are faulty in themselves or get in each other's way.
     """
-    entries = stored_entries(
+    job, spec_ids = stored_job(
         load(spark, data_dir, "transfer_specs"),
         job_id,
-        ParquetFolder(data_dir),
-        audit_table=f"{new_database(spark)}.transfer_audit_log",
+        ParquetFolder(data_dir, only=SOURCE_TABLES),
         place_target=cache(lambda configured_name: new_database(spark)),
+        audit_table=f"{new_database(spark)}.transfer_audit_log",
+        count_targets=True,
     )
-    outcomes = [
+    outcomes = (
         (spec_id, r.table_name, r.success, r.rows_transferred, r.target_rows, r.error_message)
-        for spec_id, job in entries.items()
-        for r in run_job(spark, job).results
-    ]
+        for spec_id, r in zip(spec_ids, run_job(spark, job).results, strict=True)
+    )
     return small_frame(
         spark,
         outcomes,
@@ -79,6 +87,15 @@ def spec_driven_transfer_job(
     )
 
 
+def transfer_job_dry_run(
+    spark: SparkSession, data_dir: str, job_id: str = "month-end"
+) -> DataFrame:
+    """Tell for each entry of a stored job how many rows it would move, or why it would fail."""
+    source = ParquetFolder(data_dir, only=SOURCE_TABLES)
+    job, _ = stored_job(load(spark, data_dir, "transfer_specs"), job_id, source, tables_at_once=8)
+    return dry_run(spark, job)
+
+
 def transfer_job_summary(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
@@ -101,7 +118,8 @@ def transfer_job_audit_trail(
     The audit table carries ``transfer_audit_log`` on. This run's records are told from earlier
     ones of the same job by the time at which they were logged.
     """
-    audit = AuditLog(replica_target(spark, data_dir, database, "transfer_audit_log"))
+    audit = AuditLog(target_table(spark, database, "transfer_audit_log"))
+    carried_on(audit.table, data_dir, "transfer_audit_log")
     amounts = Selection("customer_transactions", ["transaction_id", "amount"], IN_HOME_REGION)
     transfers = [
         Transfer(amounts, "payment_amounts"),
@@ -124,13 +142,14 @@ def write_mode_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     database = new_database(spark)
     modes = ["overwrite", "APPEND", "ignore", "error", "refresh"]
     trials = {
-        f"{mode}_{existed}".lower(): (mode, existed) for mode, existed in product(modes, (False, True))
+        f"{mode}_{existed}".lower(): (mode, existed)
+        for mode, existed in product(modes, (False, True))
     }
 
     def attempt(name: str) -> tuple:
         mode, existed = trials[name]
         if existed:
-            replica_target(spark, data_dir, database, "replica_profiles", name=name)
+            carried_on(Table(spark, database, name), data_dir, "replica_profiles")
         transfer = Transfer(HOME_PROFILES, name, mode)
         job = warehouse_job(name, data_dir, database, [transfer], audit_table=None)
         (result,) = run_job(spark, job).results
@@ -149,3 +168,9 @@ def write_mode_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("customer_id").alias("target_customers"),
     )
     return outcomes.join(targets, "target").drop("target")
+
+
+def _home_region_job(spark: SparkSession, data_dir: str, database: str | None) -> Job:
+    config = home_region_config(database or new_database(spark))
+    config["source"]["folder"] = data_dir
+    return open_job(spark, config)

@@ -29,7 +29,8 @@ SLICE_COUNT = 20
 def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, at the source, how many of its table's rows each planned transfer would move."""
     source = ParquetFolder(data_dir)
-    planned = [RECENT_HOME_PAYMENTS, HOME_PROFILES, RECENT_HOME_BOOKINGS, Selection("product_catalog")]
+    products = Selection("product_catalog")
+    planned = [RECENT_HOME_PAYMENTS, HOME_PROFILES, RECENT_HOME_BOOKINGS, products]
     return union_all(
         source.row_counts(spark, selection).select(F.lit(selection.table).alias("table_name"), "*")
         for selection in planned
@@ -59,7 +60,17 @@ def source_key_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_slice_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how unevenly equal ranges of customer ids would load the recent payments' readers."""
-    return skew.slice_profile(load(spark, data_dir, RECENT_HOME_PAYMENTS), "customer_id", SLICE_COUNT)
+    payments = load(spark, data_dir, RECENT_HOME_PAYMENTS)
+    return skew.slice_profile(payments, "customer_id", SLICE_COUNT)
+
+
+def balanced_slice_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the conditions and sizes of a balanced read of the same payments.
+
+    A customer with several readers' worth of payments is split further by payment id.
+    """
+    slices = ParquetFolder(data_dir).balanced_slices(spark, RECENT_HOME_PAYMENTS, SLICE_COUNT)
+    return skew.slice_sizes(load(spark, data_dir, RECENT_HOME_PAYMENTS), slices)
 
 
 def balanced_split_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +142,7 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the payment ids with several rows, and whether the latest update tells which is right."""
+    """List the payment ids with several rows, and whether the latest update settles them."""
     payments = load(spark, data_dir, "customer_transactions")
     return profiling.duplicate_keys(payments, "transaction_id", "updated_at")
 

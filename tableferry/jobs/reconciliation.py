@@ -9,7 +9,7 @@ from tableferry.operators import reconcile
 
 
 def reconcile_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cheapest check: each date's payments and their total, at the source and in the replica."""
+    """The cheapest check: each date's payments and their total, in source and replica."""
     return reconcile.partition_totals(*_sides(spark, data_dir), ["transaction_date"], "amount")
 
 
@@ -33,13 +33,14 @@ def reconcile_column_mismatches(spark: SparkSession, data_dir: str) -> DataFrame
 
 def replica_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customers with copied payments but no copied profile, and tell why it is missing."""
+    totals = [F.count("*").alias("transaction_rows"), money_total("amount").alias("total_amount")]
     return reconcile.orphans(
         children=load(spark, data_dir, "replica_transactions"),
         copied_parents=load(spark, data_dir, "replica_profiles"),
         source_parents=load(spark, data_dir, "customer_profiles"),
         key="customer_id",
         selected=F.expr(IN_HOME_REGION),
-        totals=[F.count("*").alias("transaction_rows"), money_total("amount").alias("total_amount")],
+        totals=totals,
     ).fillna("unknown_customer", ["cause"])
 
 

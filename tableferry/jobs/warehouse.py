@@ -10,7 +10,9 @@ The sources and replicas enforce no keys; any value may be null and any row repe
 
 from __future__ import annotations
 
+import tomllib
 from collections.abc import Sequence
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,8 @@ from tableferry.sinks.writes import write_table
 from tableferry.sources.tables import ParquetFolder
 from tableferry.workspace import new_database
 
+SOURCE_TABLES = ("customer_transactions", "customer_profiles", "product_catalog", "ledger_entries")
+
 # The columns that the replicas carry.
 PAYMENT_COLUMNS = (
     "transaction_id",
@@ -60,20 +64,21 @@ def target_table(spark: SparkSession, database: str | None, name: str) -> Table:
     return Table(spark, database or new_database(spark), name)
 
 
-def replica_target(
-    spark: SparkSession,
-    data_dir: str,
-    database: str | None,
-    replica: str,
-    partition_by: Sequence[str] = (),
-    name: str | None = None,
-) -> Table:
-    """The catalog table that carries a replica on. If it is absent, it starts from the replica."""
-    table = target_table(spark, database, name or replica)
-    write_table(load(spark, data_dir, replica), table, WriteMode.IGNORE, partition_by)
+def carried_on(table: Table, data_dir: str, copy: str, partition_by: Sequence[str] = ()) -> Table:
+    """A catalog table that carries an earlier copy on. If it is absent, it starts as that copy."""
+    if not table.exists():
+        write_table(load(table.spark, data_dir, copy), table, WriteMode.IGNORE, partition_by)
     return table
 
 
+def home_region_config(database: str) -> dict:
+    """The settings of ``home_region.toml``, aimed at a database. The source is yet to be named."""
+    config = tomllib.loads(resources.files(__package__).joinpath("home_region.toml").read_text())
+    config["target"] = {"hive": {"database": database}}
+    config["transfer"]["auditTable"] = f"{database}.transfer_audit_log"
+    return config
+
+
 def warehouse_job(
     job_id: str, data_dir: str, database: str, transfers: Sequence[Transfer], **settings
 ) -> Job:
@@ -83,12 +88,11 @@ def warehouse_job(
 
 
 def transfer_and_read(
-    spark: SparkSession, data_dir: str, database: str | None, transfer: Transfer, audited: bool = False
+    spark: SparkSession, data_dir: str, database: str | None, transfer: Transfer
 ) -> DataFrame:
     """Run a job of one transfer, which must succeed, and return what its target then holds."""
     table = target_table(spark, database, transfer.target)
-    settings = {} if audited else {"audit_table": None}
-    report = run_job(spark, warehouse_job(table.name, data_dir, table.database, [transfer], **settings))
+    report = run_job(spark, warehouse_job(table.name, data_dir, table.database, [transfer]))
     if report.failures:
         raise TransferError(str(report))
     return table.read()

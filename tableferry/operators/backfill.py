@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import operator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,12 @@ log = logging.getLogger(__name__)
 
 _PLAN_STEP = "plan"
 
+# A month with under this share of the largest month's rows isn't worth a pass of its own.
+_STRAY_SHARE = 0.1
+
+# The first day of a month as yyyy-MM-dd, or None for the rows without a date.
+Month = str | None
+
 
 def backfill_by_month(
     rows: DataFrame, table: Table, date_column: str, progress: ProgressLog
@@ -27,24 +35,27 @@ def backfill_by_month(
 
     Months go oldest first, and rows without a date last. Each is read under a date range that the
     source can apply itself, and replaces its own partition. So a chunk that was stopped at any
-    point, even between its write and its record, is simply copied again.
+    point, even between its write and its record, is simply copied again. The few rows of stray
+    months, which tend to be scattered over the whole source, go along with a neighbouring month.
     """
     dated = rows.withColumn("month_start", month_start(column(date_column)))
     create_if_absent(dated.schema, table, ["month_start"])
     if _PLAN_STEP not in progress.recorded():
-        progress.record(_PLAN_STEP, months=_months_present(dated))
+        progress.record(_PLAN_STEP, passes=_passes(_month_sizes(dated)))
     recorded = progress.recorded()
-    if pending := [month for month in recorded[_PLAN_STEP]["months"] if str(month) not in recorded]:
-        attempt = progress.begin_attempt()
-        for month in pending:
-            chunk = dated.where(_in_month(column(date_column), month))
-            count = replace_partitions(chunk, table, gather=False)
-            progress.record(str(month), month=month, attempt=attempt, rows=count)
-            log.info("Copied month %s of %s: %d rows", month, table, count)
+    planned = recorded[_PLAN_STEP]["passes"]
+    pending = [[month for month in months if str(month) not in recorded] for months in planned]
+    attempt = progress.begin_attempt() if any(pending) else None
+    for months in filter(None, pending):
+        wanted = reduce(operator.or_, (_in_month(column(date_column), month) for month in months))
+        count = replace_partitions(dated.where(wanted), table, gather=False)
+        log.info("Copied %d rows of %s for %s", count, table, months)
+        for month in months:
+            progress.record(str(month), month=month, attempt=attempt)
 
 
 def backfill_status(table: Table, progress: ProgressLog, *totals: Column) -> DataFrame:
-    """One row for each month in the table: ``finished_in_attempt``, ``row_count`` and ``totals``."""
+    """For each month in the table: ``finished_in_attempt``, ``row_count`` and ``totals``."""
     chunks = (facts for step, facts in progress.recorded().items() if step != _PLAN_STEP)
     attempts = small_frame(
         table.spark,
@@ -57,17 +68,28 @@ def backfill_status(table: Table, progress: ProgressLog, *totals: Column) -> Dat
     )
 
 
-def _months_present(dated: DataFrame) -> list[str | None]:
-    """The calendar bounds this list, however many rows there are."""
-    months = dated.agg(
-        F.sort_array(F.collect_set("month_start")).cast("array<string>"),
-        F.count_if(F.col("month_start").isNull()),
-    )
-    known, undated_rows = months.first()
-    return known + [None] * bool(undated_rows)
+def _month_sizes(dated: DataFrame) -> dict[Month, int]:
+    """The rows of each month, in copying order. The calendar bounds this, whatever the rows."""
+    sizes = dated.groupBy(F.col("month_start").cast("string")).count().collect()
+    return dict(sorted(sizes, key=lambda size: (size[0] is None, size[0])))
+
+
+def _passes(sizes: dict[Month, int]) -> list[list[Month]]:
+    """One list for each large month, with the strays before it; the last takes those after it."""
+    enough = _STRAY_SHARE * max(sizes.values(), default=0)
+    passes, strays = [], []
+    for month, rows in sizes.items():
+        if rows < enough:
+            strays.append(month)
+        else:
+            passes.append([*strays, month])
+            strays = []
+    if strays:
+        passes[-1] += strays
+    return passes
 
 
-def _in_month(day: Column, month: str | None) -> Column:
+def _in_month(day: Column, month: Month) -> Column:
     if month is None:
         return day.isNull()
     first = F.lit(month).cast("date")

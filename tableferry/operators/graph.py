@@ -30,7 +30,7 @@ def all_shortest_paths(links: DataFrame) -> DataFrame:
     paths, (farthest,) = _settle(paths.withColumn("hops", F.lit(1)), F.max("hops"))
     reach = 1
     while farthest == reach:
-        heads = paths.where(F.col("hops") == reach).select("upstream", F.col("downstream").alias("via"))
+        heads = paths.where(F.col("hops") == reach).selectExpr("upstream", "downstream AS via")
         tails = paths.withColumnRenamed("upstream", "via")
         longer = skew_join(heads, tails, ["via"]).where(apart)
         both = paths.union(longer.select("upstream", "downstream", F.col("hops") + reach))

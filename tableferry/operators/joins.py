@@ -8,8 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions.hashing import row_digest, row_hash
 from tableferry.functions.names import column, quote
 
+# The most that is ever sent to every executor, after being counted.
+BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 32 * 2**20
+
 
 def skew_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,12 +26,25 @@ def skew_join(
     key, before or after, silently turns that off. Passing the keys through an identity that the
     planner doesn't see through keeps it on, and costs nothing when a small side is broadcast.
     """
+
     def detached(frame: DataFrame) -> DataFrame:
         return frame.withColumns({key: F.greatest(column(key), column(key)) for key in keys})
 
     return detached(detached(rows).join(detached(lookup), list(keys), how))
 
 
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Evaluate a lookup that is expected to be small, and broadcast it if it is.
+
+    Spark estimates an aggregate by the size of its input, and so would shuffle the join's large
+    side before finding out. A lookup beyond the limits is returned as it is, for a shuffled join.
+    """
+    found = lookup.limit(max_rows + 1).toArrow()
+    if found.num_rows > max_rows or found.nbytes > BROADCAST_BYTES:
+        return lookup
+    return F.broadcast(lookup.sparkSession.createDataFrame(found, lookup.schema))
+
+
 def same_values(left: DataFrame, right: DataFrame, names: Sequence[str]) -> list[Column]:
     """A join condition under which null equals null."""
     return [left[quote(name)].eqNullSafe(right[quote(name)]) for name in names]
@@ -44,6 +62,33 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return winners.select(*map(column, keys), "latest_row.*").select(*map(column, rows.columns))
 
 
+def without_repeats(rows: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns of each row, where rows that are equal in all columns count once.
+
+    The other columns only serve to tell rows apart, so their digest goes through the shuffle in
+    place of their text. Copies of one row are merged within each task before that.
+    """
+    others = [field for field in rows.schema if field.name not in kept]
+    columns = [column(name) for name in kept]
+    return rows.select(*columns, *row_digest(others)).distinct().select(*columns)
+
+
+def unseen_rows(arrived: DataFrame, known: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """The distinct rows of ``arrived`` that ``known`` lacks, with null equal to null.
+
+    If few rows arrived, their hashes are broadcast, and known rows that can't be among them are
+    dropped where they are read. Either way the rest is compared exactly, in a single shuffle.
+    """
+    arrived = arrived.to(known.schema)
+    if arrived.count() <= max_rows:
+        mark = row_hash(known.schema)
+        marks = F.broadcast(arrived.select(mark.alias("arrived_mark")))
+        known = known.join(marks, mark == F.col("arrived_mark"), "left_semi")
+    both = arrived.withColumn("is_new", F.lit(True)).union(known.withColumn("is_new", F.lit(False)))
+    judged = both.groupBy(*map(column, known.columns)).agg(F.bool_and("is_new").alias("is_new"))
+    return judged.where("is_new").drop("is_new")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats."""
     return reduce(DataFrame.unionByName, frames)

@@ -52,7 +52,9 @@ def with_sessions(
     """
     gap = f"{gap_minutes} minutes"
     slotted = rows.withColumn("slot", slot_start(start, gap))
-    slots = slotted.groupBy(*keys, "slot").agg(F.min(start).alias("first"), F.max(end).alias("last"))
+    slots = slotted.groupBy(*keys, "slot").agg(
+        F.min(start).alias("first"), F.max(end).alias("last")
+    )
     in_order = Window.partitionBy(*keys).orderBy("slot")
     busy_until = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = busy_until.isNull() | (F.col("first") > busy_until + F.expr(f"INTERVAL {gap}"))

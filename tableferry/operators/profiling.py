@@ -2,54 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
+from tableferry.functions.hashing import row_digest
 from tableferry.functions.names import column
-from tableferry.functions.values import as_text
-from tableferry.session import small_frame
+from tableferry.functions.values import as_text, flat_value
+from tableferry.operators.joins import union_all
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row for each column: rows, nulls, exact distinct values, extremes and longest text.
 
-    One scan turns each row into a cell for each column, and cells are counted by value before they
-    are shuffled. A cell has a slot for each data type in the table, so values keep their own order
-    and only the extremes are ever turned into text.
+    Each column is scanned alone, which in a columnar table reads every byte once. Its values are
+    counted in their own type before the shuffle, and only the extremes are turned into text.
+    Nested values are profiled as JSON.
     """
-    types = list(dict.fromkeys(field.dataType for field in rows.schema))
-    slots = {f"slot_{place}": data_type for place, data_type in enumerate(types)}
 
-    def cell(place: int, name: str) -> Column:
-        own_type = rows.schema[name].dataType
-        values = (
-            (column(name) if data_type == own_type else F.lit(None).cast(data_type)).alias(slot)
-            for slot, data_type in slots.items()
+    def profile(field: StructField) -> DataFrame:
+        counted = rows.groupBy(flat_value(field).alias("value")).agg(F.count("*").alias("copies"))
+        value, kind = F.col("value"), counted.schema["value"].dataType
+        nulls = F.sum(F.when(value.isNull(), F.col("copies")))
+        length = F.length(value) if isinstance(kind, StringType) else F.lit(None).cast("int")
+        return counted.agg(
+            F.lit(field.name).alias("column_name"),
+            F.coalesce(F.sum("copies"), F.lit(0)).alias("row_count"),
+            F.coalesce(nulls, F.lit(0)).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            as_text(F.min(value), kind).alias("min_value"),
+            as_text(F.max(value), kind).alias("max_value"),
+            F.max(length).alias("max_length"),
         )
-        return F.struct(F.lit(place).alias("place"), *values)
 
-    def extreme(pick) -> Column:
-        return F.coalesce(*(as_text(pick(slot), data_type) for slot, data_type in slots.items()))
-
-    cells = rows.select(F.inline(F.array(*(cell(*entry) for entry in enumerate(rows.columns)))))
-    is_null = F.coalesce(*(F.when(F.col(slot).isNotNull(), False) for slot in slots), F.lit(True))
-    lengths = (F.length(slot) for slot, kind in slots.items() if isinstance(kind, StringType))
-    return (
-        cells.groupBy("place", *slots)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(F.lit(rows.columns)[F.col("place")].alias("column_name"))
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.sum(F.when(is_null, F.col("copies")).otherwise(0)).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            extreme(F.min).alias("min_value"),
-            extreme(F.max).alias("max_value"),
-            F.max(F.coalesce(*lengths, F.lit(None).cast("int"))).alias("max_length"),
-        )
-        .join(small_frame(rows.sparkSession, zip(rows.columns), "column_name string"), "column_name", "right")
-        .fillna(0, ["row_count", "null_count", "distinct_count"])
-    )
+    return union_all(map(profile, rows.schema))
 
 
 def duplicate_keys(rows: DataFrame, key: str, version: str) -> DataFrame:
@@ -57,10 +43,12 @@ def duplicate_keys(rows: DataFrame, key: str, version: str) -> DataFrame:
 
     ``kind`` is ``exact_repeat`` if the rows are all alike, ``revised`` if one of their forms is the
     newest, and ``ambiguous`` if several share the newest version. A null version is the oldest.
+    Forms are told apart by a digest of the other columns, so their long texts aren't shuffled.
     """
+    others = [field for field in rows.schema if field.name not in (key, version)]
     forms = (
         rows.where(column(key).isNotNull())
-        .groupBy(*map(column, rows.columns))
+        .groupBy(column(key), column(version), *row_digest(others))
         .agg(F.count("*").alias("form_copies"))
     )
     versions = forms.groupBy(column(key), column(version)).agg(

@@ -23,8 +23,9 @@ def partition_totals(
     scale = source.schema[amount].dataType.scale
     sides = {"source": F.col("is_source"), "target": ~F.col("is_source")}
     counts = (F.count_if(side).alias(f"{name}_rows") for name, side in sides.items())
+    amounts = F.coalesce(column(amount), F.lit(0))
     sums = (
-        F.coalesce(money_total(F.when(side, column(amount)), scale), F.lit(0)).alias(f"{name}_amount")
+        money_total(F.when(side, amounts).otherwise(0), scale).alias(f"{name}_amount")
         for name, side in sides.items()
     )
     verdict = (
@@ -48,8 +49,9 @@ def fingerprints(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     It can be computed where the rows lie, and only the result sent. Checksums are comparable
     between sides with the same column names and types, in whatever order.
     """
+    fields = [rows.schema[name] for name in sorted(rows.columns)]
     return rows.groupBy(*map(column, partition_by)).agg(
-        F.count("*").alias("row_count"), content_fingerprint(sorted(rows.columns)).alias("checksum")
+        F.count("*").alias("row_count"), content_fingerprint(fields).alias("checksum")
     )
 
 

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-import re
 import time
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tableferry.errors import error_text
+from tableferry.functions.times import utc_now
 from tableferry.session import small_frame
 from tableferry.sinks.catalog import Table
 from tableferry.sinks.writes import RowCounts
 
-_TRACE_OR_PLAN = re.compile(r"\n\nJVM stacktrace:|\n\tat |;\n")
-
 _RESULT_SCHEMA = """
     table_name string, target_table string, success boolean, rows_transferred bigint,
     rows_written bigint, duration_ms bigint, rows_per_second double, error_message string,
@@ -45,6 +44,7 @@ class TransferResult:
     attempt: int = 1
     target_rows: int | None = None
     target_partitions: int | None = None
+    ended_at: datetime = field(default_factory=utc_now)
 
     @classmethod
     def of(cls, table_name: str, target: Table, write: Callable[[], RowCounts]) -> TransferResult:
@@ -57,6 +57,15 @@ class TransferResult:
         elapsed_ms = int((time.monotonic() - started) * 1000)
         return cls(table_name, str(target), counts.read, counts.written, elapsed_ms, message)
 
+    @classmethod
+    def from_facts(cls, facts: Mapping) -> TransferResult:
+        """The result that ``facts`` was taken from."""
+        return cls(**{**facts, "ended_at": datetime.fromisoformat(facts["ended_at"])})
+
+    def facts(self) -> dict:
+        """This result in values that JSON can hold."""
+        return asdict(self) | {"ended_at": self.ended_at.isoformat()}
+
     @property
     def success(self) -> bool:
         return self.error_message is None
@@ -137,11 +146,5 @@ class JobReport:
         return "\n  ".join([headline, *map(str, self.failures)])
 
 
-def error_text(error: Exception) -> str:
-    """An error's message without the stack trace or query plan that Spark adds; never empty."""
-    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return _TRACE_OR_PLAN.split(text, maxsplit=1)[0].strip() or type(error).__name__
-
-
 def _rate(rows: int, duration_ms: int) -> float:
     return rows * 1000 / duration_ms if duration_ms > 0 else 0.0

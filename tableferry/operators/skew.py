@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +16,22 @@ from tableferry.plans.slices import PredicateSlices, RangeSlices
 
 # A quantile sketch of this size is off by about 0.02% of the rows, and takes 400 kB at most.
 _QUANTILE_SKETCH_SIZE = 16_384
-_SKETCH_MERGERS = 256
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 
+# A frequent-items sketch is off by at most 3 rows in as many as it has counters. This many for each
+# value that could be hot keep that under a fifteenth of the threshold.
+_COUNTERS_PER_HOT_VALUE = 45
+
+_SKETCH_MERGERS = 256
+
 
 def slice_profile(rows: DataFrame, key: str, count: int) -> DataFrame:
     """How an even range read on ``key`` would spread the rows: one row for each filled slice."""
     lower, upper, total = rows.agg(F.min(column(key)), F.max(column(key)), F.count("*")).first()
-    slices = RangeSlices.even(key, lower, upper, count)
-    return rows.groupBy(slices.numbers(rows.schema).alias("slice_no")).agg(
+    labelled = RangeSlices.even(key, lower, upper, count).label(rows)
+    return labelled.groupBy("slice_no").agg(
         F.count("*").alias("row_count"),
         F.min(column(key)).alias("min_id"),
         F.max(column(key)).alias("max_id"),
@@ -33,17 +39,28 @@ def slice_profile(rows: DataFrame, key: str, count: int) -> DataFrame:
     )
 
 
+def slice_sizes(rows: DataFrame, slices: PredicateSlices) -> DataFrame:
+    """One row for each slice that holds any: its ``slice_no``, ``condition`` and ``row_count``."""
+    sizes = slices.label(rows).groupBy("slice_no").agg(F.count("*").alias("row_count"))
+    condition = F.lit(slices.conditions())[F.col("slice_no")]
+    return sizes.select("slice_no", condition.alias("condition"), "row_count")
+
+
 def slice_coverage(rows: DataFrame, slices: PredicateSlices) -> DataFrame:
     """Count rows by the set of conditions they meet, showing which would be lost or repeated."""
-    met = F.size("matches")
+    tests = {f"match_{number}": match for number, match in enumerate(slices.matches())}
+    met = F.array_compact(F.array(*tests))
+    size = F.size(met)
+    verdict = F.when(size == 0, "lost").when(size == 1, "once").otherwise("repeated")
     return (
-        rows.groupBy(slices.matches().alias("matches"))
+        rows.withColumns(tests)
+        .groupBy(*tests)
         .agg(F.count("*").alias("row_count"))
         .select(
-            F.when(met == 0, "none").otherwise(F.array_join("matches", ",")).alias("matched_slices"),
-            F.when(met == 0, "lost").when(met == 1, "once").otherwise("repeated").alias("verdict"),
+            F.when(size == 0, "none").otherwise(F.array_join(met, ",")).alias("matched_slices"),
+            verdict.alias("verdict"),
             "row_count",
-            (F.col("row_count") * met).alias("rows_delivered"),
+            (F.col("row_count") * size).alias("rows_delivered"),
         )
     )
 
@@ -53,17 +70,14 @@ def quantile_boundaries(rows: DataFrame, key: str, count: int) -> list[int]:
 
     Each is a value that occurs, and a frequent one may come several times. There are none without
     keys. A KLL sketch keeps all 64 bits of an id, where ``percentile_approx`` goes through doubles.
-    The tasks' sketches are merged in two steps, so that no one task receives them all.
     """
     if count < 2:
         return []
     sketch = F.kll_sketch_agg_bigint(column(key), _QUANTILE_SKETCH_SIZE)
-    ranks = F.array(*(F.lit(cut / count) for cut in range(1, count)))
-    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_bigint("sketch_0", _QUANTILE_SKETCH_SIZE)
+    ranks = F.lit([cut / count for cut in range(1, count)])
     (boundaries,) = (
-        rows.where(column(key).isNotNull())
-        .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
-        .agg(sketch.alias("sketch"))
+        _partial_sketches(rows.where(column(key).isNotNull()), [sketch])
         .agg(F.when(F.count("*") > 0, F.kll_sketch_get_quantile_bigint(merged, ranks)))
         .first()
     )
@@ -73,44 +87,61 @@ def quantile_boundaries(rows: DataFrame, key: str, count: int) -> list[int]:
 def partition_cardinality(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
     """Estimate in one scan how many partitions each choice of partition columns would create."""
     stored = stored_partition_values(rows, sorted({name for names in candidates for name in names}))
-
-    def estimate(names: Sequence[str]) -> Column:
-        sketch = F.hll_sketch_agg(row_hash(names), _DISTINCT_SKETCH_BITS)
-        return F.struct(
+    sketches = (
+        F.hll_sketch_agg(row_hash(rows.schema[name] for name in names), _DISTINCT_SKETCH_BITS)
+        for names in candidates
+    )
+    estimates = (
+        F.struct(
             F.lit(",".join(names)).alias("partition_columns"),
-            F.hll_sketch_estimate(sketch).alias("estimated_partitions"),
-            F.count("*").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(f"sketch_{place}")).alias("estimated_partitions"),
+            F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
         )
-
-    estimates = stored.agg(F.array(*map(estimate, candidates)).alias("estimates"))
-    return estimates.select(F.inline("estimates"))
+        for place, names in enumerate(candidates)
+    )
+    merged = _partial_sketches(stored, sketches).agg(F.array(*estimates).alias("estimates"))
+    return merged.select(F.inline("estimates"))
 
 
 def hot_keys(rows: DataFrame, names: Sequence[str], min_share: float = 0.015) -> DataFrame:
-    """The values, null included, that hold at least ``min_share`` of the rows in each column.
+    """The values, null included, that hold about ``min_share`` or more of each column's rows.
 
-    A first scan narrows each column to at most ``2 / min_share`` suspects with a frequent-items
-    sketch, which misses no hot value. A second counts just those, exactly. So the many rare keys
-    are never shuffled.
+    One scan feeds a frequent-items sketch for each column, so the many rare keys are never
+    shuffled. An estimate is off by less than a fifteenth of ``min_share`` of all rows.
     """
-    sketch = rows.select(*map(column, names)).toDF(*(f"key_{n}" for n in range(len(names))))
-    sketch = sketch.freqItems(sketch.columns, min_share / 2)
-    suspects = sketch.select(*(F.col(name).cast("array<string>") for name in sketch.columns)).first()
-    total = rows.count()
-
-    def sighting(name: str, values: list[str | None]) -> Column:
-        data_type = rows.schema[name].dataType
-        listed = [F.lit(value).cast(data_type) for value in values if value is not None]
-        cell = F.struct(
-            F.lit(name).alias("column_name"), as_text(column(name), data_type).alias("key_value")
+    most = math.ceil(1 / min_share)
+    counters = F.lit(most * _COUNTERS_PER_HOT_VALUE)
+
+    def frequent(place: int, name: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", f"sketch_{place}", counters)
+        return F.transform(
+            F.call_function("approx_top_k_estimate", merged, F.lit(most)),
+            lambda found: F.struct(
+                F.lit(name).alias("column_name"),
+                as_text(found["item"], rows.schema[name].dataType).alias("key_value"),
+                found["count"].alias("estimated_rows"),
+            ),
         )
-        return F.when(column(name).isNull() | column(name).isin(listed), cell)
 
+    sketches = (F.call_function("approx_top_k_accumulate", column(x), counters) for x in names)
     return (
-        rows.select(F.inline(F.array(*map(sighting, names, suspects))))
-        .where(F.col("column_name").isNotNull())
-        .groupBy("column_name", "key_value")
-        .agg(F.count("*").alias("estimated_rows"))
-        .where(F.col("estimated_rows") >= min_share * total)
-        .withColumn("total_rows", F.lit(total).cast("bigint"))
+        _partial_sketches(rows, sketches)
+        # Unlike a plain aggregate, this yields no row for an empty table, which has no sketch.
+        .groupBy(F.lit(True))
+        .agg(
+            F.concat(*(frequent(*entry) for entry in enumerate(names))).alias("frequent"),
+            F.sum("row_count").alias("total_rows"),
+        )
+        .select(F.inline("frequent"), "total_rows")
+        .where(F.col("estimated_rows") >= min_share * F.col("total_rows"))
     )
+
+
+def _partial_sketches(rows: DataFrame, sketches: Iterable[Column]) -> DataFrame:
+    """A few hundred rows at most, each with ``sketch_0``, ... and ``row_count`` of some tasks.
+
+    A single aggregate would send the sketches of all tasks, a million of them perhaps, to one.
+    """
+    named = (sketch.alias(f"sketch_{place}") for place, sketch in enumerate(sketches))
+    merger = F.spark_partition_id() % _SKETCH_MERGERS
+    return rows.groupBy(merger).agg(*named, F.count("*").alias("row_count"))

@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable
-from dataclasses import asdict, replace
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tableferry.audit.log import AuditLog
+from tableferry.errors import ConfigError, TransferError
+from tableferry.functions.values import converted
 from tableferry.operators.progress import ProgressLog
 from tableferry.operators.results import JobReport, TransferResult
 from tableferry.plans.spec import Job, ReadLimits, Transfer, WriteMode
+from tableferry.session import side_by_side, workers
 from tableferry.sinks.catalog import Table
 from tableferry.sinks.delivery import append_once
 from tableferry.sinks.gate import check_columns
+from tableferry.sinks.staging import exists_or_restore
 from tableferry.sinks.writes import RowCounts, write_table
 from tableferry.sources.base import Source
+from tableferry.sources.tables import CatalogSource
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +39,8 @@ def copy_table(
     There is no check of column names and no audit record, and errors reach the caller.
     """
     target = Table.named(spark, transfer.target)
-    counts = _write(source.read(spark, transfer.selection, limits), target, transfer)
+    rows = source.read(spark, transfer.selection, transfer.limits or limits)
+    counts = _write(with_declared_types(rows, transfer), target, transfer)
     log.info("Copied %s to %s: %d rows read, %d written", transfer.selection.table, target, *counts)
     return counts.read
 
@@ -41,8 +49,16 @@ def run_job(spark: SparkSession, job: Job) -> JobReport:
     """Run a job's transfers in order. One that fails changes nothing and stops nothing.
 
     In every write mode, the incoming column names are first checked against an existing target.
+    A transfer's audit record is written while the next one runs.
     """
-    return _report(job, [_run_transfer(spark, job, transfer, _write) for transfer in job.transfers])
+    with workers(spark, 1) as in_background:
+
+        def run(place: int, transfer: Transfer) -> TransferResult:
+            result = _attempt(spark, job, transfer, _write)
+            in_background(_audit, spark, job, transfer, result)
+            return _measured(spark, job, transfer, result)
+
+        return _run_all(spark, job, run)
 
 
 def resume_job(spark: SparkSession, job: Job, progress: ProgressLog) -> JobReport:
@@ -51,40 +67,116 @@ def resume_job(spark: SparkSession, job: Job, progress: ProgressLog) -> JobRepor
     Transfers that ``progress`` lists as finished are skipped and report their recorded results.
     Failed ones are tried again. Appends and audit records are keyed by run and step, so a transfer
     that was stopped after writing, but before it was recorded, doesn't write a second time.
+
+    A transfer waits for the next attempt if an earlier one into its target has failed, since
+    repeating that one could otherwise wipe out its rows.
     """
     recorded = progress.recorded()
-    steps = {
-        f"{place}-{transfer.selection.table}-{transfer.target}": transfer
-        for place, transfer in enumerate(job.transfers, start=1)
-    }
-    results = {step: TransferResult(**recorded[step]) for step in steps if step in recorded}
-    if pending := [step for step in steps if step not in results]:
-        attempt = progress.begin_attempt()
-        for step in pending:
-            write = partial(_write_repeatably, progress=progress, step=step)
-            result = _run_transfer(spark, job, steps[step], write, progress.key(step))
-            results[step] = replace(result, attempt=attempt)
-            if result.success:
-                progress.record(step, **asdict(results[step]))
-    return _report(job, [results[step] for step in steps])
-
-
-def _run_transfer(
-    spark: SparkSession, job: Job, transfer: Transfer, write: Writer, key: str | None = None
-) -> TransferResult:
-    target = Table.named(spark, transfer.target, job.target_database)
+    steps = [
+        f"{number}-{transfer.selection.table}-{transfer.target}"
+        for number, transfer in enumerate(job.transfers, start=1)
+    ]
+    attempt = None if recorded.keys() >= set(steps) else progress.begin_attempt()
+    unfinished = set()
+
+    def write(step: str, rows: DataFrame, target: Table, transfer: Transfer) -> RowCounts:
+        if str(target).lower() in unfinished:
+            raise TransferError(f"an earlier transfer into {target} has to succeed first")
+        return _write_repeatably(rows, target, transfer, progress, step)
+
+    def run(place: int, transfer: Transfer) -> TransferResult:
+        step = steps[place]
+        if step in recorded:
+            return TransferResult.from_facts(recorded[step])
+        result = replace(_attempt(spark, job, transfer, partial(write, step)), attempt=attempt)
+        _audit(spark, job, transfer, result, progress.key(step) if result.success else None)
+        result = _measured(spark, job, transfer, result)
+        if result.success:
+            progress.record(step, **result.facts())
+        else:
+            unfinished.add(result.target_table.lower())
+        return result
+
+    return _run_all(spark, job, run)
+
+
+def target_of(spark: SparkSession, job: Job, transfer: Transfer) -> Table:
+    """The table that one of a job's transfers writes."""
+    return Table.named(spark, transfer.target, job.target_database)
+
+
+def incoming_rows(spark: SparkSession, job: Job, transfer: Transfer) -> DataFrame:
+    """The rows that one of a job's transfers takes from the source."""
+    rows = job.source.read(spark, transfer.selection, transfer.limits or job.limits)
+    return with_declared_types(rows, transfer)
+
+
+def with_declared_types(rows: DataFrame, transfer: Transfer) -> DataFrame:
+    """Convert the columns that the transfer declares a type for."""
+    if transfer.column_types is None:
+        return rows
+    declared = StructType.fromDDL(transfer.column_types)
+    if unknown := [name for name in declared.names if name not in rows.columns]:
+        raise ConfigError(f"columns with a declared type aren't selected: {', '.join(unknown)}")
+    return rows.withColumns(
+        {field.name: converted(rows.schema[field.name], field.dataType) for field in declared}
+    )
+
+
+def _run_all(
+    spark: SparkSession, job: Job, run: Callable[[int, Transfer], TransferResult]
+) -> JobReport:
+    """Transfers into one target always keep their order.
+
+    So do all that read this cluster's own catalog, where one's source may be another's target.
+    """
+    results = {}
+
+    def run_in_order(entries: list[tuple[int, Transfer]]) -> None:
+        for place, transfer in entries:
+            results[place] = run(place, transfer)
+
+    if job.tables_at_once == 1 or isinstance(job.source, CatalogSource):
+        run_in_order(list(enumerate(job.transfers)))
+    else:
+        by_target = defaultdict(list)
+        for place, transfer in enumerate(job.transfers):
+            by_target[str(target_of(spark, job, transfer)).lower()].append((place, transfer))
+        side_by_side(spark, run_in_order, by_target.values(), job.tables_at_once)
+    report = JobReport(job.job_id, [results[place] for place in sorted(results)])
+    log.log(logging.WARNING if report.failures else logging.INFO, "%s", report)
+    return report
+
+
+def _attempt(spark: SparkSession, job: Job, transfer: Transfer, write: Writer) -> TransferResult:
+    target = target_of(spark, job, transfer)
 
     def checked_write() -> RowCounts:
-        rows = job.source.read(spark, transfer.selection, job.limits)
-        check_columns(rows.schema, target)
+        rows = incoming_rows(spark, job, transfer)
+        if exists_or_restore(target):
+            check_columns(rows.schema, target, job.check_types)
         return write(rows, target, transfer)
 
     result = TransferResult.of(transfer.selection.table, target, checked_write)
     log.log(logging.INFO if result.success else logging.ERROR, "%s", result)
-    if job.audit_table is not None:
-        audit = AuditLog(Table.named(spark, job.audit_table))
-        audit.record(job, transfer, result, key if result.success else None)
-    return result.measured(target) if job.count_targets else result
+    return result
+
+
+def _audit(
+    spark: SparkSession,
+    job: Job,
+    transfer: Transfer,
+    result: TransferResult,
+    key: str | None = None,
+) -> None:
+    if job.audit_table is not None and transfer.audited:
+        AuditLog(Table.named(spark, job.audit_table)).record(job, transfer, result, key)
+
+
+def _measured(
+    spark: SparkSession, job: Job, transfer: Transfer, result: TransferResult
+) -> TransferResult:
+    return result.measured(target_of(spark, job, transfer)) if job.count_targets else result
 
 
 def _write(rows: DataFrame, target: Table, transfer: Transfer) -> RowCounts:
@@ -107,9 +199,3 @@ def _write_repeatably(
         elif not target.exists():
             progress.record(claim)
     return _write(rows, target, transfer)
-
-
-def _report(job: Job, results: list[TransferResult]) -> JobReport:
-    report = JobReport(job.job_id, results)
-    log.log(logging.WARNING if report.failures else logging.INFO, "%s", report)
-    return report

@@ -49,9 +49,9 @@ def recover_partitions(table: Table) -> DataFrame:
     before = table.partitions()
     table.register_partitions()
     keys = [column(name) for name in before.columns]
+    views = {"before": before, "after": table.partitions(), "rows": table.read()}
     sightings = union_all(
-        frame.select(*keys, F.lit(origin).alias("seen_in"))
-        for origin, frame in {"before": before, "after": table.partitions(), "rows": table.read()}.items()
+        frame.select(*keys, F.lit(origin).alias("seen_in")) for origin, frame in views.items()
     )
     return sightings.groupBy(*keys).agg(
         F.bool_and(F.col("seen_in") != "before").alias("recovered"),
@@ -65,13 +65,14 @@ def describe_columns(tables: Sequence[Table]) -> DataFrame:
     for table in tables:
         partition_by = table.layout().partition_by
         definitions += [
-            (table.name, field.name, place, field.dataType.simpleString(), field.name in partition_by)
-            for place, field in enumerate(table.read().schema, start=1)
+            (table.name, name, place, data_type, name in partition_by)
+            for place, (name, data_type) in enumerate(table.read().dtypes, start=1)
         ]
     columns = small_frame(
         tables[0].spark,
         definitions,
-        "table_name string, column_name string, ordinal int, data_type string, is_partition boolean",
+        "table_name string, column_name string, ordinal int, data_type string, "
+        "is_partition boolean",
     )
     sizes = totals_by_name(
         {table.name: table.read().select() for table in tables}, "table_name", "table_rows"

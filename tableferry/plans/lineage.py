@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tableferry.operators.graph import all_shortest_paths, distances_from, longest_paths
 from tableferry.operators.joins import skew_join
-from tableferry.plans.stored import listed_columns, selects_all, table_key, table_name
+from tableferry.plans.stored import entry_key, listed_columns, selects_all, table_name
 
 
 def downstream_tables(specs: DataFrame) -> DataFrame:
@@ -62,8 +62,8 @@ def dependency_waves(specs: DataFrame) -> DataFrame:
     entries = specs.select(
         "spec_id",
         "job_id",
-        table_key("source_db", "source_table").alias("upstream"),
-        table_key("target_db", "target_table").alias("downstream"),
+        entry_key("source").alias("upstream"),
+        entry_key("target").alias("downstream"),
     ).withColumn("onto_itself", (F.col("upstream") == F.col("downstream")).cast("int"))
     written = entries.groupBy(F.col("downstream").alias("upstream")).agg(
         F.count("*").alias("writers"), F.sum("onto_itself").alias("self_copies")

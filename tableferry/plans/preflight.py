@@ -15,6 +15,7 @@ from tableferry.operators.joins import skew_join
 from tableferry.plans.slices import KEY_NAME_PATTERNS
 from tableferry.plans.spec import WRITE_MODE_NAMES
 from tableferry.plans.stored import (
+    entry_key,
     listed_columns,
     output_names,
     overwrites,
@@ -45,7 +46,8 @@ def read_plans(specs: DataFrame, catalog: DataFrame) -> DataFrame:
     chosen = specs.select(
         "spec_id", "parallelism", _key("source").alias("table"), choice.alias("split_column")
     ).withColumn("folded", F.lower("split_column"))
-    types = _columns(catalog).groupBy("table", "folded").agg(F.min("data_type").alias("split_type"))
+    keys = _columns(catalog).where(F.col("folded").rlike(rf"\A({'|'.join(KEY_NAME_PATTERNS)})\z"))
+    types = keys.groupBy("table", "folded").agg(F.min("data_type").alias("split_type"))
     ranged = F.lower("split_type").isin(RANGE_TYPES) | F.lower("split_type").startswith("decimal")
     return skew_join(chosen, types, ["table", "folded"], "left").select(
         "spec_id",
@@ -128,9 +130,10 @@ def spec_problems(specs: DataFrame, catalog: DataFrame) -> DataFrame:
     }
     found = F.array_compact(F.array(*(F.when(test, name) for name, test in evident.items())))
     plain_names = F.filter(listed_columns(), lambda entry: entry.rlike(r"\A[A-Za-z0-9_]+\z"))
+    if_unmet = F.when(selects_all(), "partition_not_selected").otherwise("unknown_column")
     needed = entries.where("has_source").select(
         "spec_id",
-        F.when(selects_all(), "partition_not_selected").otherwise("unknown_column").alias("problem"),
+        if_unmet.alias("problem"),
         "job_id",
         F.col("source").alias("table"),
         F.explode(
@@ -159,12 +162,12 @@ def write_conflicts(specs: DataFrame) -> DataFrame:
 
 
 def _key(side: str) -> Column:
-    return table_key(f"{side}_db", f"{side}_table").alias(side)
+    return entry_key(side).alias(side)
 
 
 def _columns(catalog: DataFrame) -> DataFrame:
     return catalog.select(
-        table_key("db_name", "table_name").alias("table"),
+        table_key(F.col("db_name"), F.col("table_name")).alias("table"),
         "column_name",
         F.lower("column_name").alias("folded"),
         "data_type",
@@ -186,19 +189,20 @@ def _missing_names(specs: DataFrame, catalog: DataFrame) -> DataFrame:
     listed = entries.where(~selects_all()).withColumn("column_name", F.explode(output_names()))
     wanted = ["spec_id", F.col("target").alias("table"), "column_name"]
     incoming = expanded.select(*wanted).union(listed.select(*wanted))
-    spellings = columns.groupBy("table", "folded").agg(F.collect_set("column_name").alias("spellings"))
+    spellings = columns.select("table", "folded", F.col("column_name").alias("spelling"))
+    folded = incoming.withColumn("folded", F.lower("column_name"))
     return (
-        skew_join(
-            incoming.withColumn("folded", F.lower("column_name")),
-            spellings,
-            ["table", "folded"],
-            "left",
+        skew_join(folded, spellings, ["table", "folded"], "left")
+        .groupBy("spec_id", "column_name")
+        .agg(
+            F.count("spelling").alias("in_any_case"),
+            F.count_if(F.col("spelling") == F.col("column_name")).alias("exactly"),
         )
-        .where(F.col("spellings").isNull() | ~F.array_contains("spellings", F.col("column_name")))
+        .where("exactly = 0")
         .groupBy("spec_id")
         .agg(
-            F.array_join(F.sort_array(F.collect_set("column_name")), ",").alias("missing_columns"),
-            F.bool_and(F.col("spellings").isNotNull()).alias("case_only"),
+            F.array_join(F.sort_array(F.collect_list("column_name")), ",").alias("missing_columns"),
+            F.bool_and(F.col("in_any_case") > 0).alias("case_only"),
         )
     )
 

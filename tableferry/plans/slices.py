@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DataType,
     DateType,
+    DecimalType,
+    IntegralType,
     NumericType,
     StructField,
     StructType,
@@ -22,14 +24,16 @@ from pyspark.sql.types import (
 )
 
 from tableferry.errors import ConfigError
-from tableferry.functions.names import column
+from tableferry.functions.names import quote
 
 Bound = int | float | Decimal | date | datetime
 
-SPLITTABLE_TYPES = (NumericType, DateType, TimestampType, TimestampNTZType)
+EVERY_ROW = "1 = 1"
 
 # Lower-case column names that suggest a key, best first.
-KEY_NAME_PATTERNS = (r"id", r"(?s).*_id", r"(?s).*key.*")
+KEY_NAME_PATTERNS = (r"id", r"(?s:.*)_id", r"(?s:.*key.*)")
+
+_TIME_TYPES = (DateType, TimestampType, TimestampNTZType)
 
 
 def split_field(schema: StructType, name: str) -> StructField:
@@ -37,12 +41,27 @@ def split_field(schema: StructType, name: str) -> StructField:
     field = next((field for field in schema if field.name.lower() == name.lower()), None)
     if field is None:
         raise ConfigError(f"split column {name!r} isn't among the selected columns")
-    if not isinstance(field.dataType, SPLITTABLE_TYPES):
+    if not isinstance(field.dataType, (NumericType, *_TIME_TYPES)):
         kind = field.dataType.simpleString()
         raise ConfigError(f"split column {name!r} is {kind}, not a number, date or timestamp")
     return field
 
 
+def split_candidates(schema: StructType, wanted: str | None = None) -> list[StructField]:
+    """The columns that a read can be split on: the wanted one, those named like keys, the rest.
+
+    Floating-point columns are used only on request, as some databases put NaN in no range at all.
+    """
+
+    def misfits(field: StructField) -> list[bool]:
+        return [not re.fullmatch(pattern, field.name.lower()) for pattern in KEY_NAME_PATTERNS]
+
+    chosen = [] if wanted is None else [split_field(schema, wanted)]
+    exact = (IntegralType, DecimalType, *_TIME_TYPES)
+    others = [each for each in schema if isinstance(each.dataType, exact) and each not in chosen]
+    return chosen + sorted(others, key=misfits)
+
+
 @dataclass(frozen=True)
 class RangeSlices:
     """Adjacent ranges of one column, which hold every row exactly once.
@@ -63,9 +82,9 @@ class RangeSlices:
         """Up to ``count`` equally wide ranges of whole numbers, days or microseconds.
 
         What doesn't divide evenly is shared by the two outer slices, as in Spark's JDBC reader.
-        Without bounds, as for an empty selection, there is a single slice.
+        Without finite bounds, as for an empty selection, there is a single slice.
         """
-        if lower is None or upper is None:
+        if not (_is_finite(lower) and _is_finite(upper)):
             return cls(name)
         if lower > upper:
             raise ConfigError(f"lower bound {lower} is above upper bound {upper}")
@@ -92,34 +111,37 @@ class RangeSlices:
 
     def conditions(self) -> list[str]:
         """One SQL condition for each slice."""
-        name = self.column
-        cuts = [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in self.cuts]
+        name, cuts = self.column, list(map(_literal, self.cuts))
         if not cuts:
-            return ["1 = 1"]
+            return [EVERY_ROW]
         return [
             f"{name} < {cuts[0]} OR {name} IS NULL",
             *(f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(cuts)),
             f"{name} >= {cuts[-1]}",
         ]
 
-    def check(self, schema: StructType) -> None:
-        """Refuse selected columns that these slices can't be applied to."""
-        split_field(schema, self.column)
-
-    def numbers(self, schema: StructType) -> Column:
-        """A row's slice number, found by bisecting the cuts."""
-        field = split_field(schema, self.column)
-        key = column(field.name)
+    def number_sql(self) -> str:
+        """Standard SQL for a row's slice number, which bisects the cuts."""
 
-        def among(first: int, last: int) -> Column:
+        def among(first: int, last: int) -> str:
             if first == last:
-                return F.lit(first)
+                return str(first)
             middle = (first + last) // 2
-            beyond = key >= _literal(self.cuts[middle], field.dataType)
-            return F.when(beyond, among(middle + 1, last)).otherwise(among(first, middle))
+            beyond = f"{self.column} >= {_literal(self.cuts[middle])}"
+            upper, lower = among(middle + 1, last), among(first, middle)
+            return f"CASE WHEN {beyond} THEN {upper} ELSE {lower} END"
 
         return among(0, len(self.cuts))
 
+    def check(self, schema: StructType) -> None:
+        """Refuse selected columns that these slices can't be applied to."""
+        split_field(schema, self.column)
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """The rows with a leading ``slice_no`` column."""
+        quoted = replace(self, column=quote(split_field(rows.schema, self.column).name))
+        return rows.selectExpr(f"{quoted.number_sql()} AS slice_no", "*")
+
 
 @dataclass(frozen=True)
 class PredicateSlices:
@@ -140,21 +162,26 @@ class PredicateSlices:
         return list(self.predicates)
 
     def check(self, schema: StructType) -> None:
-        """Nothing to refuse: only the source can judge conditions in its own dialect."""
+        """Nothing to refuse: only the source can check conditions in its own dialect."""
 
-    def matches(self) -> Column:
-        """The ascending numbers of the conditions that a row meets."""
-        met = (F.when(F.expr(text), number) for number, text in enumerate(self.predicates))
-        return F.array_compact(F.array(*met))
+    def matches(self) -> list[Column]:
+        """For each condition, its number if a row meets it, and null if not."""
+        return [F.when(F.expr(text), number) for number, text in enumerate(self.predicates)]
 
-    def numbers(self, schema: StructType) -> Column:
-        """A row's slice numbers, as one output row for each."""
-        return F.explode(self.matches())
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Each row once for each condition that it meets, with a leading ``slice_no`` column."""
+        wanted = rows.where(" OR ".join(f"({text}\n)" for text in self.predicates))
+        tested = wanted.select(F.explode(F.array(*self.matches())).alias("slice_no"), "*")
+        return tested.where("slice_no IS NOT NULL")
 
 
 Slices = RangeSlices | PredicateSlices
 
 
-def _literal(bound: Bound, data_type: DataType) -> Column:
-    """Times go as text, since a Python datetime would be shifted by the local time zone."""
-    return F.lit(str(bound)).cast(data_type) if isinstance(bound, date) else F.expr(str(bound))
+def _is_finite(bound: Bound | None) -> bool:
+    return isinstance(bound, date) or (bound is not None and math.isfinite(bound))
+
+
+def _literal(bound: Bound) -> str:
+    """Times go as text, which every database compares with its own types and shifts by no zone."""
+    return f"'{bound}'" if isinstance(bound, date) else str(bound)

@@ -27,13 +27,18 @@ class WriteMode(Enum):
     ERROR = "error"
 
     @classmethod
-    def parse(cls, name: WriteMode | str | None) -> WriteMode:
-        """Look a mode up in any case. No name means overwrite, and so does an unknown one."""
+    def parse(cls, name: WriteMode | str | None, strict: bool = False) -> WriteMode:
+        """Look a mode up in any case.
+
+        No name means overwrite. So does an unknown one, with a warning, unless ``strict``.
+        """
         if isinstance(name, WriteMode):
             return name
         if name is None:
             return cls.OVERWRITE
         if name.lower() not in WRITE_MODE_NAMES:
+            if strict:
+                raise ConfigError(f"write mode {name!r} is none of {', '.join(WRITE_MODE_NAMES)}")
             log.warning("Unknown write mode %r is taken as overwrite", name)
         return WRITE_MODE_NAMES.get(name.lower(), cls.OVERWRITE)
 
@@ -64,10 +69,15 @@ class Selection:
 
 @dataclass(frozen=True)
 class ReadLimits:
-    """How hard a remote source may be pressed: reads at a time, and rows per fetch."""
+    """How hard a remote source may be pressed: reads at a time, and rows per fetch.
+
+    A ``balanced`` read first has the source count its rows by key range, to give each connection
+    the same share. Otherwise the ranges are equally wide, which suits dense, unique keys.
+    """
 
     parallelism: int = 10
     fetch_size: int = 10_000
+    balanced: bool = True
 
     def __post_init__(self) -> None:
         if self.parallelism < 1 or self.fetch_size < 1:
@@ -79,6 +89,8 @@ class Transfer:
     """One selection and the catalog table that receives it.
 
     ``target`` is ``table`` or ``database.table``; the former lies in the job's target database.
+    ``column_types``, such as ``"tags array<string>"``, restores types that JDBC can only deliver
+    as text. ``limits`` and ``audited`` let one transfer depart from its job's settings.
     """
 
     selection: Selection
@@ -86,6 +98,9 @@ class Transfer:
     mode: WriteMode | str | None = WriteMode.OVERWRITE
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    column_types: str | None = None
+    limits: ReadLimits | None = None
+    audited: bool = True
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "mode", WriteMode.parse(self.mode))
@@ -96,7 +111,9 @@ class Job:
     """Transfers that run in order from one source.
 
     ``audit_table`` receives a record for each of them; ``None`` turns auditing off. With
-    ``count_targets``, each target is measured right after its transfer.
+    ``count_targets``, each target is measured right after its transfer. ``check_types`` makes the
+    check against an existing target compare types as well as names. ``tables_at_once`` lets that
+    many targets be filled side by side, each over its own connections.
     """
 
     job_id: str
@@ -108,3 +125,9 @@ class Job:
     source_cluster: str = "source"
     target_cluster: str = "target"
     count_targets: bool = False
+    check_types: bool = False
+    tables_at_once: int = 1
+
+    def __post_init__(self) -> None:
+        if self.tables_at_once < 1:
+            raise ConfigError("a job must run at least one table at once")

@@ -8,58 +8,53 @@ The table has the columns ``spec_id``, ``job_id``, ``source_db``, ``source_table
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tableferry.errors import ConfigError
-from tableferry.plans.spec import (
-    DEFAULT_AUDIT_TABLE,
-    WRITE_MODE_NAMES,
-    Job,
-    ReadLimits,
-    Selection,
-    Transfer,
-    WriteMode,
-)
+from tableferry.plans.spec import WRITE_MODE_NAMES, Job, ReadLimits, Selection, Transfer, WriteMode
 from tableferry.sources.base import Source
 
 # Entries run one after another, so a job far shorter than this would never finish anyway.
 MAX_ENTRIES = 100_000
 
 
-def stored_entries(
+class StoredJob(NamedTuple):
+    """A job, and the ``spec_id`` of each of its transfers."""
+
+    job: Job
+    spec_ids: list[int]
+
+
+def stored_job(
     specs: DataFrame,
     job_id: str,
     source: Source,
-    audit_table: str = DEFAULT_AUDIT_TABLE,
     place_target: Callable[[str], str] = str,
-) -> dict[int, Job]:
-    """One job's entries by ``spec_id``, in running order.
+    **settings: object,
+) -> StoredJob:
+    """One job's entries in running order, with further ``settings`` of ``Job``.
 
-    Each entry carries its own limits and audit switch, so each becomes a job of one transfer.
     ``place_target`` maps a lower-cased ``target_db`` to the database to write in, as for a trial.
     """
     entries = specs.where(F.col("job_id") == job_id).orderBy("spec_id").take(MAX_ENTRIES + 1)
     if len(entries) > MAX_ENTRIES:
         raise ConfigError(f"job {job_id!r} has more than {MAX_ENTRIES} entries; split it")
-    return {
-        entry.spec_id: Job(
-            job_id,
-            source,
-            [_transfer(entry)],
-            target_database=place_target(entry.target_db.lower()),
-            limits=ReadLimits(max(entry.parallelism, 1), max(entry.batch_size, 1)),
-            audit_table=audit_table if entry.enable_audit else None,
-            count_targets=True,
-        )
-        for entry in entries
-    }
+    transfers = [_transfer(entry, place_target(entry.target_db.lower())) for entry in entries]
+    job = Job(job_id, source, transfers, **settings)
+    return StoredJob(job, [entry.spec_id for entry in entries])
+
+
+def table_key(database: Column, table: Column) -> Column:
+    """What identifies a table. Unlike its dotted name, two tables never share it."""
+    return F.concat_ws(".", F.length(database), database, table)
 
 
-def table_key(database: str, table: str) -> Column:
-    """What identifies a table, ignoring case. Unlike its dotted name, two tables never share it."""
-    return F.concat_ws(".", F.length(F.lower(database)), F.lower(database), F.lower(table))
+def entry_key(side: str) -> Column:
+    """The key of an entry's ``"source"`` or ``"target"``, under its lower-cased names."""
+    return table_key(F.lower(f"{side}_db"), F.lower(f"{side}_table"))
 
 
 def table_name(side: str) -> Column:
@@ -88,8 +83,13 @@ def overwrites() -> Column:
     return F.coalesce(~F.lower("write_mode").isin(others), F.lit(True))
 
 
-def _transfer(entry: Row) -> Transfer:
+def _transfer(entry: Row, database: str) -> Transfer:
     columns = [name for name in entry.column_list if name is not None]
-    partition_by = [name for name in entry.partition_cols or () if name is not None]
-    selection = Selection(entry.source_table, columns, entry.row_filter, entry.source_db)
-    return Transfer(selection, entry.target_table, entry.write_mode, partition_by)
+    return Transfer(
+        Selection(entry.source_table, columns, entry.row_filter, entry.source_db),
+        target=f"{database}.{entry.target_table}",
+        mode=entry.write_mode,
+        partition_by=[name for name in entry.partition_cols or () if name is not None],
+        limits=ReadLimits(max(entry.parallelism, 1), max(entry.batch_size, 1)),
+        audited=entry.enable_audit,
+    )

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,31 +17,42 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
-_settings_lock = threading.Lock()
-_borrowed_settings: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+
+class _Loan(NamedTuple):
+    value: str
+    original: str | None
+    borrowers: int
+
+
+_loans: dict[tuple[SparkSession, str], _Loan] = {}
+_loans_changed = threading.Condition()
 
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a setting for one block, for the cases that Spark offers no writer option for.
 
-    Threads that overlap share the change, and the last one to leave restores the caller's value.
+    Threads that want the same value share the change, and the last to leave restores the caller's.
+    One that wants another value waits for them, so blocks on one key must not be nested.
     """
-    with _settings_lock:
-        users, original = _borrowed_settings.get((spark, key)) or (0, spark.conf.get(key, None))
+    slot = (spark, key)
+    with _loans_changed:
+        _loans_changed.wait_for(lambda: slot not in _loans or _loans[slot].value == value)
+        loan = _loans.get(slot) or _Loan(value, spark.conf.get(key, None), 0)
         spark.conf.set(key, value)
-        _borrowed_settings[spark, key] = (users + 1, original)
+        _loans[slot] = loan._replace(borrowers=loan.borrowers + 1)
     try:
         yield
     finally:
-        with _settings_lock:
-            users, original = _borrowed_settings.pop((spark, key))
-            if users > 1:
-                _borrowed_settings[spark, key] = (users - 1, original)
-            elif original is None:
+        with _loans_changed:
+            loan = _loans.pop(slot)
+            _loans_changed.notify_all()
+            if loan.borrowers > 1:
+                _loans[slot] = loan._replace(borrowers=loan.borrowers - 1)
+            elif loan.original is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, original)
+                spark.conf.set(key, loan.original)
 
 
 def small_frame(
@@ -57,13 +68,31 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+@contextmanager
+def workers(spark: SparkSession, count: int) -> Iterator[Callable[..., Future]]:
+    """Yield ``submit(action, *arguments)``, and wait for all actions when the block ends.
+
+    The threads inherit the caller's job group and scheduler pool, so cancelling reaches them.
+    """
+    with ThreadPoolExecutor(count) as pool:
+
+        def submit(action: Callable, *arguments: object) -> Future:
+            return pool.submit(inheritable_thread_target(spark)(action), *arguments)
+
+        yield submit
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Outcome], items: Iterable[Item], width: int = 8
 ) -> list[Outcome]:
     """Run independent Spark actions at once, so that one's last tasks don't idle the cluster.
 
-    The threads inherit the caller's job group and scheduler pool. Outcomes keep the items' order.
+    Outcomes keep the items' order. After an error, actions that haven't begun are left out.
     """
-    with ThreadPoolExecutor(width) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in started]
+    with workers(spark, width) as submit:
+        started = [submit(action, item) for item in items]
+        try:
+            return [future.result() for future in started]
+        finally:
+            for future in started:
+                future.cancel()

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tableferry.errors import TargetExists
 from tableferry.functions.names import quote, text_literal
 from tableferry.sinks.formats import table_options
+from tableferry.storage import StoragePath
 
 # The folder name under which Spark and Hive keep a partition's null or empty value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# One partition, given by its columns' values as text.
+Partition = Mapping[str, str | None]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -25,6 +31,8 @@ class Layout:
     partition_by: tuple[str, ...]
     location: str
     options: Mapping[str, str]
+    external: bool
+    bucketed: bool
 
 
 @dataclass(frozen=True)
@@ -70,20 +78,28 @@ class Table:
             partition_by=tuple(details.get("partition_columns", ())),
             location=details["location"],
             options=details.get("storage_properties", {}),
+            external=details["type"] == "EXTERNAL",
+            bucketed="num_buckets" in details,
         )
 
     def properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect())
 
-    def set_property(self, name: str, value: str) -> None:
-        setting = f"{text_literal(name)} = {text_literal(value)}"
-        self.spark.sql(f"ALTER TABLE {self.identifier} SET TBLPROPERTIES ({setting})")
+    def set_properties(self, properties: Mapping[str, str]) -> None:
+        pairs = (" = ".join(map(text_literal, pair)) for pair in properties.items())
+        if listed := ", ".join(pairs):
+            self.spark.sql(f"ALTER TABLE {self.identifier} SET TBLPROPERTIES ({listed})")
 
     def create_database(self) -> None:
         """Create the database that this table belongs in, if it is absent."""
         if not self.spark.catalog.databaseExists(quote(self.database)):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(self.database)}")
 
+    def database_folder(self) -> StoragePath:
+        """Where the database, which must exist, keeps its managed tables."""
+        location = self.spark.catalog.getDatabase(quote(self.database)).locationUri
+        return StoragePath.at(self.spark, unquote(location))
+
     def create(
         self, schema: StructType, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> None:
@@ -109,10 +125,13 @@ class Table:
         """Rename the table, which moves the folder of a managed one.
 
         Unlike a Hive metastore, Spark's in-memory catalog leaves the partitions pointing at the old
-        folder. They would read as empty, and dropping them would hit that folder's next owner.
+        folder. They would read as empty, and dropping them would hit that folder's next owner. Nor
+        does it notice a folder that is in the way, whose files would then pass for the table's.
         """
-        self.spark.sql(f"ALTER TABLE {self.identifier} RENAME TO {other.identifier}")
         in_memory = self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        if in_memory and (home := other.database_folder() / other.name.lower()).names():
+            raise TargetExists(f"{other} can't be placed in {home}, which holds other files")
+        self.spark.sql(f"ALTER TABLE {self.identifier} RENAME TO {other.identifier}")
         if in_memory and other.layout().partition_by:
             self.spark.sql(f"REPAIR TABLE {other.identifier} SYNC PARTITIONS")
 
@@ -137,13 +156,14 @@ class Table:
         """List in the catalog every partition folder under the table's location."""
         self.spark.catalog.recoverPartitions(self.identifier)
 
-    def drop_partitions(self, partitions: Sequence[Mapping[str, str | None]]) -> None:
-        """Have the catalog drop partitions, each given by its columns' values as text."""
-        clauses = (
-            ", ".join(f"{quote(name)} = {text_literal(value)}" for name, value in values.items())
-            for values in partitions
-        )
-        if listed := ", ".join(f"PARTITION ({clause})" for clause in clauses):
+    def add_partition_folders(self, folders: Iterable[str]) -> None:
+        """List just these partitions, such as ``year=2024/month=3``, without looking for others."""
+        if listed := " ".join(_partition_clause(_folder_partition(path)) for path in folders):
+            self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {listed}")
+
+    def drop_partitions(self, partitions: Iterable[Partition]) -> None:
+        """Have the catalog drop partitions. Those of a managed table lose their files."""
+        if listed := ", ".join(map(_partition_clause, partitions)):
             self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {listed}")
 
 
@@ -154,6 +174,16 @@ def _file_format(details: Mapping) -> str:
     return next((name for name in ("parquet", "orc") if name in serde), provider)
 
 
+def _partition_clause(partition: Partition) -> str:
+    values = (f"{quote(name)} = {text_literal(value)}" for name, value in partition.items())
+    return f"PARTITION ({', '.join(values)})"
+
+
+def _folder_partition(folder: str) -> Partition:
+    levels = (map(unquote, level.split("=")) for level in folder.split("/"))
+    return {name: None if value == NULL_PARTITION else value for name, value in levels}
+
+
 def _folder_value(folder: Column) -> Column:
     """The value in a ``column=value`` folder name, which is percent-encoded but for ``+``."""
     encoded = F.substring_index(folder, "=", -1)

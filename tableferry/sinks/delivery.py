@@ -1,16 +1,19 @@
 """Appends that can be repeated after a crash, or run beside other writers of the same table.
 
 Rows are first written to a hidden folder under the table's location, where no reader looks, and
-the finished files are then renamed into the table. They are written only once.
+the finished files are then renamed into the table. They are written only once. The table's
+partitions must lie under its location, as they do unless someone has placed them elsewhere.
 """
 
 from __future__ import annotations
 
 import hashlib
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tableferry.errors import SchemaMismatch
 from tableferry.sinks import gate
 from tableferry.sinks.catalog import Layout, Table
 from tableferry.sinks.writes import by_name, counted_write, create_if_absent
@@ -61,6 +64,8 @@ def append_alongside(rows: DataFrame, table: Table) -> int:
 
 def _write_files(rows: DataFrame, table: Table, layout: Layout, folder: StoragePath) -> int:
     """Write rows outside a table, in that table's types, format and partitioning."""
+    if layout.bucketed:
+        raise SchemaMismatch(f"{table} is bucketed, so files can't be added to it from outside")
     options = {name: value for name, value in layout.options.items() if name != "path"}
     return counted_write(
         by_name(rows, table).to(table.read().schema),
@@ -72,17 +77,9 @@ def _write_files(rows: DataFrame, table: Table, layout: Layout, folder: StorageP
 
 
 def _move_into(folder: StoragePath, table: Table, layout: Layout) -> None:
-    merge_folder(folder, StoragePath.at(table.spark, layout.location))
+    """Partitions are registered first, so that no stop leaves a file where readers miss it."""
+    files = folder.data_files()
     if layout.partition_by:
-        table.register_partitions()
+        table.add_partition_folders({posixpath.dirname(path) for path in files})
+    folder.move_files(files, StoragePath.at(table.spark, layout.location))
     table.refresh()
-
-
-def merge_folder(folder: StoragePath, destination: StoragePath) -> None:
-    """Move data files and new partitions whole, and descend into partitions that exist."""
-    for name in folder.names():
-        is_partition = "=" in name
-        if is_partition and (destination / name).exists():
-            merge_folder(folder / name, destination / name)
-        elif is_partition or not name.startswith(("_", ".")):
-            (folder / name).move_to(destination / name)

@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableferry.functions.names import quote
 from tableferry.sinks.catalog import Table
-from tableferry.sinks.delivery import merge_folder
 from tableferry.sinks.staging import replacing
 from tableferry.storage import StoragePath
 
@@ -38,16 +36,12 @@ def fan_out(rows: DataFrame, routes: Sequence[tuple[Column, Outlet]], rest: Outl
     outlets = [outlet for _, outlet in routes] + [rest]
     choices = (F.when(condition, place) for place, (condition, _) in enumerate(routes))
     routed = rows.withColumn("outlet_no", F.coalesce(*choices, F.lit(len(routes))))
-    with _database_folder(rest.table).temporary_folder() as draft, ExitStack() as swaps:
+    rest.table.create_database()
+    with rest.table.database_folder().temporary_folder() as draft, ExitStack() as swaps:
         routed.write.parquet(str(draft / "rows"), partitionBy="outlet_no", compression="snappy")
         for place, outlet in enumerate(outlets):
             schema = StructType([rows.schema[name] for name in outlet.columns or rows.columns])
             incoming = swaps.enter_context(replacing(outlet.table, schema))
             home = StoragePath.at(rows.sparkSession, incoming.layout().location)
-            merge_folder(draft / "rows" / f"outlet_no={place}", home)
-
-
-def _database_folder(table: Table) -> StoragePath:
-    table.create_database()
-    location = table.spark.catalog.getDatabase(quote(table.database)).locationUri
-    return StoragePath.at(table.spark, location)
+            share = draft / "rows" / f"outlet_no={place}"
+            share.move_files(share.data_files(), home)

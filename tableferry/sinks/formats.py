@@ -10,14 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tableferry.errors import TransferError
-
-_TIME_OPTIONS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+from tableferry.functions.values import EXACT_TIME_FORMATS
 
 # RFC 4180: quotes are doubled, and line breaks stand as they are inside a quoted value.
-_CSV_OPTIONS = _TIME_OPTIONS | {
+_CSV_OPTIONS = EXACT_TIME_FORMATS | {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
@@ -27,7 +23,7 @@ _CSV_OPTIONS = _TIME_OPTIONS | {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_JSON_OPTIONS = _TIME_OPTIONS | {"ignoreNullFields": "false"}
+_JSON_OPTIONS = EXACT_TIME_FORMATS | {"ignoreNullFields": "false"}
 
 
 def table_options(file_format: str) -> dict[str, str]:

@@ -16,10 +16,19 @@ def missing_fields(incoming: StructType, table: Table) -> list[StructField]:
     return [field for field in incoming if field.name not in present]
 
 
-def check_columns(incoming: StructType, table: Table) -> None:
-    """Refuse columns that an existing target lacks. Extra target columns pass."""
+def check_columns(incoming: StructType, table: Table, check_types: bool = False) -> None:
+    """Refuse columns that an existing target lacks or, if asked, holds in another type.
+
+    Extra target columns pass.
+    """
     if missing := missing_fields(incoming, table):
         raise SchemaMismatch(f"{table} lacks columns: {', '.join(field.name for field in missing)}")
+    if check_types and table.exists():
+        held = dict(table.read().dtypes)
+        offered = {field.name: field.dataType.simpleString() for field in incoming}
+        if retyped := [name for name, kind in offered.items() if kind != held[name]]:
+            details = (f"{name} is {held[name]}, not {offered[name]}" for name in retyped)
+            raise SchemaMismatch(f"in {table}, {'; '.join(details)}")
 
 
 def check_exists(table: Table) -> None:

@@ -36,7 +36,7 @@ def replacing(
             target.rename_to(outgoing)
         incoming.rename_to(target)
     except BaseException:
-        if outgoing.exists():
+        if outgoing.exists() and not target.exists():
             outgoing.rename_to(target)
         _drop(incoming)
         raise
@@ -65,7 +65,8 @@ def exists_or_restore(target: Table) -> bool:
 
 
 def _stand_ins(target: Table, token: str) -> tuple[Table, Table]:
-    return target.sibling(f"{target.name}__new_{token}"), target.sibling(f"{target.name}__old_{token}")
+    incoming = target.sibling(f"{target.name}__new_{token}")
+    return incoming, target.sibling(f"{target.name}__old_{token}")
 
 
 def _drop(table: Table) -> None:

@@ -17,6 +17,10 @@ from tableferry.session import session_setting
 from tableferry.sinks import gate
 from tableferry.sinks.catalog import Table
 from tableferry.sinks.staging import exists_or_restore, replacing
+from tableferry.workspace import materialize
+
+# As a writer option this setting is ignored by insertInto, so it has to go on the session.
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 class RowCounts(NamedTuple):
@@ -45,15 +49,25 @@ def write_table(
         with replacing(table, rows.schema, partition_by, file_format) as incoming:
             count = _insert(rows.select(*map(column, in_table_order)), incoming, partition_by)
         return RowCounts(count, count)
-    if mode is WriteMode.ERROR:
-        raise TargetExists(f"{table} exists already")
+    check_write(rows.columns, table, mode, partition_by)
     if mode is WriteMode.IGNORE:
         return RowCounts(rows.count(), 0)
-    gate.check_partitioning(partition_by, table.layout().partition_by, table)
     count = _insert(by_name(rows, table), table, partition_by)
     return RowCounts(count, count)
 
 
+def check_write(
+    columns: Sequence[str], table: Table, mode: WriteMode, partition_by: Sequence[str] = ()
+) -> None:
+    """Raise the error with which ``write_table`` would refuse these columns, if there is one."""
+    gate.selected_partition_columns(columns, partition_by)
+    if mode is WriteMode.ERROR and table.exists():
+        raise TargetExists(f"{table} exists already")
+    if mode is WriteMode.APPEND and table.exists():
+        gate.check_partitioning(partition_by, table.layout().partition_by, table)
+        gate.check_same_columns(columns, table.read().columns, table)
+
+
 def insert_into(rows: DataFrame, table: Table, overwrite: bool = False) -> int:
     """Insert by position into an existing table, which keeps its definition. Returns the rows.
 
@@ -71,13 +85,19 @@ def insert_into(rows: DataFrame, table: Table, overwrite: bool = False) -> int:
 
 
 def rewrite(rows: DataFrame, table: Table) -> int:
-    """Replace all rows of a table, by column name, keeping its types, partitioning and format.
+    """Replace all rows of a table, by column name, keeping its definition and properties.
 
-    The rows may be derived from the table itself.
+    The rows may be derived from the table itself. An external or bucketed table can't be swapped
+    for a new one, so it is overwritten where it lies, from a finished copy in the shared folder.
     """
-    schema, layout = table.read().schema, table.layout()
-    with replacing(table, schema, layout.partition_by, layout.file_format) as incoming:
-        return _insert(by_name(rows, table), incoming, layout.partition_by)
+    rows, layout = by_name(rows, table), table.layout()
+    if layout.external or layout.bucketed:
+        finished = materialize(rows)
+        with session_setting(rows.sparkSession, _OVERWRITE_MODE, "static"):
+            return _insert(finished, table, layout.partition_by, overwrite=True)
+    with replacing(table, table.read().schema, layout.partition_by, layout.file_format) as incoming:
+        incoming.set_properties(table.properties())
+        return _insert(rows, incoming, layout.partition_by)
 
 
 def replace_partitions(rows: DataFrame, table: Table, gather: bool = True) -> int:
@@ -88,8 +108,7 @@ def replace_partitions(rows: DataFrame, table: Table, gather: bool = True) -> in
     gate.check_exists(table)
     if not (partition_by := table.layout().partition_by):
         raise SchemaMismatch(f"{table} has no partitions to replace")
-    # As a writer option this setting is ignored by insertInto, which then empties the whole table.
-    with session_setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    with session_setting(rows.sparkSession, _OVERWRITE_MODE, "dynamic"):
         return _insert(by_name(rows, table), table, partition_by if gather else (), overwrite=True)
 
 

@@ -6,12 +6,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.plans.slices import Slices
+from tableferry.plans.balance import Tally, balanced_conditions
+from tableferry.plans.slices import EVERY_ROW, PredicateSlices, RangeSlices, Slices
 from tableferry.plans.spec import ReadLimits, Selection
 
 
 class Source(ABC):
-    """A warehouse that evaluates column lists and filters itself. All results are lazy."""
+    """A warehouse that evaluates column lists and filters itself. All DataFrames are lazy."""
 
     @abstractmethod
     def select(self, spark: SparkSession, selection: Selection) -> DataFrame:
@@ -35,7 +36,7 @@ class Source(ABC):
 
     def row_counts(self, spark: SparkSession, selection: Selection) -> DataFrame:
         """One row: the table's ``total_rows`` and the ``selected_rows``, counted at the source."""
-        condition = "1 = 1" if selection.where is None else selection.where
+        condition = EVERY_ROW if selection.where is None else selection.where
         counts = [
             "COUNT(*) AS total_rows",
             f"COUNT(CASE WHEN ({condition}\n) THEN 1 END) AS selected_rows",
@@ -47,3 +48,24 @@ class Source(ABC):
         """One row: ``min_value`` and ``max_value`` of a source expression under the filter."""
         extremes = [f"MIN({key}) AS min_value", f"MAX({key}) AS max_value"]
         return self.select(spark, replace(selection, columns=extremes))
+
+    def balanced_slices(
+        self, spark: SparkSession, selection: Selection, count: int
+    ) -> PredicateSlices:
+        """Up to ``count`` slices of about equal rows. Only a few counts each leave the source."""
+
+        def probe(ranges: RangeSlices, within: str) -> list[Tally]:
+            answer = self._tally(spark, selection, ranges, within).collect()
+            return sorted(Tally(int(place), int(rows), *ends) for place, rows, *ends in answer)
+
+        return PredicateSlices(balanced_conditions(probe, self._keys(spark, selection), count))
+
+    @abstractmethod
+    def _keys(self, spark: SparkSession, selection: Selection) -> list[str]:
+        """The selected columns that have ranges, best first, quoted for the source's SQL."""
+
+    @abstractmethod
+    def _tally(
+        self, spark: SparkSession, selection: Selection, ranges: RangeSlices, within: str
+    ) -> DataFrame:
+        """The fields of a ``Tally`` for each range, over the selected rows that meet ``within``."""

@@ -1,15 +1,24 @@
-"""Settings for clusters that are secured by Kerberos.
+"""Logging in to secured clusters with service credentials: Kerberos keytabs and stored passwords.
 
-Spark itself logs in from a keytab, renews the ticket and hands delegation tokens to its executors.
-This module only works out what Spark and the source's JDBC client have to be told.
+Spark renews the ticket of a keytab that it was started with, and hands delegation tokens to its
+executors. This module works out what Spark has to be told, and makes sure that a job runs under the
+configured identity or not at all.
 """
 
 from __future__ import annotations
 
+import logging
+import os
 import re
+import socket
 from dataclasses import dataclass
 
-from tableferry.errors import ConfigError
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+from tableferry.errors import ConfigError, LoginError, error_text
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -27,22 +36,85 @@ class KerberosLogin:
     def realm(self) -> str:
         return self.principal.rpartition("@")[2]
 
+    @property
+    def local_principal(self) -> str:
+        """The principal with this machine's name in place of the host ``_HOST``."""
+        return re.sub(r"(?<=/)_HOST(?=@)", lambda _: socket.getfqdn().lower(), self.principal)
+
+
+@dataclass(frozen=True)
+class StoredPassword:
+    """A password under an alias in a Hadoop credential store, such as ``jceks://hdfs/a.jceks``."""
+
+    store: str
+    alias: str
+
+    def reveal(self, spark: SparkSession) -> str:
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        settings.set("hadoop.security.credential.provider.path", self.store)
+        try:
+            characters = settings.getPasswordFromCredentialProviders(self.alias)
+        except Py4JJavaError as error:
+            raise LoginError(f"can't open {self.store}: {error_text(error)}") from error
+        if characters is None:
+            raise LoginError(f"{self.store} holds no password named {self.alias}")
+        return "".join(characters)
+
+
+@dataclass(frozen=True)
+class EnvironmentPassword:
+    """A password in an environment variable, where schedulers usually put their secrets."""
+
+    variable: str
+
+    def reveal(self, spark: SparkSession) -> str:
+        if self.variable not in os.environ:
+            raise LoginError(f"the environment has no variable {self.variable} with the password")
+        return os.environ[self.variable]
+
+
+@dataclass(frozen=True)
+class Credentials:
+    """How a job identifies itself. ``target`` is the cluster on which Spark runs."""
+
+    source: KerberosLogin | None = None
+    target: KerberosLogin | None = None
+    source_password: StoredPassword | EnvironmentPassword | None = None
+
+    def session_settings(self) -> dict[str, str]:
+        """What a session on the target cluster needs. It must be known before the session starts.
+
+        If the clusters are in different realms, principals of both are mapped to their short
+        names. The trust between the realms is set up in their key distribution centres.
+        """
+        if self.target is None:
+            return {}
+        settings = {
+            "spark.kerberos.principal": self.target.local_principal,
+            "spark.kerberos.keytab": self.target.keytab,
+            "spark.hadoop.hadoop.security.authentication": "kerberos",
+        }
+        if self.source is not None and self.source.realm != self.target.realm:
+            realms = "|".join(f".*@{re.escape(side.realm)}" for side in (self.source, self.target))
+            rules = (f"RULE:[{parts}:$1@$0]({realms})s/@.*//" for parts in (1, 2))
+            settings["spark.hadoop.hadoop.security.auth_to_local"] = " ".join([*rules, "DEFAULT"])
+        return settings
+
+    def log_in(self, spark: SparkSession) -> None:
+        """Log in as the target's principal, unless ``spark-submit`` has done so already.
 
-def session_settings(source: KerberosLogin | None, target: KerberosLogin | None) -> dict[str, str]:
-    """What a session on the target cluster needs. It must be known before the session starts.
-
-    If the clusters are in different realms, principals of both are mapped to their short names.
-    The trust between the realms is set up in their key distribution centres.
-    """
-    if target is None:
-        return {}
-    settings = {
-        "spark.kerberos.principal": target.principal,
-        "spark.kerberos.keytab": target.keytab,
-        "spark.hadoop.hadoop.security.authentication": "kerberos",
-    }
-    if source is not None and source.realm != target.realm:
-        realms = "|".join(f".*@{re.escape(login.realm)}" for login in (source, target))
-        rules = (f"RULE:[{parts}:$1@$0]({realms})s/@.*//" for parts in (1, 2))
-        settings["spark.hadoop.hadoop.security.auth_to_local"] = " ".join([*rules, "DEFAULT"])
-    return settings
+        Hadoop skips a login silently on a cluster without Kerberos, and the job would then run
+        under whatever account started it. That is refused.
+        """
+        if self.target is None:
+            return
+        users = spark._jvm.org.apache.hadoop.security.UserGroupInformation
+        principal = self.target.local_principal
+        if not users.isSecurityEnabled():
+            raise LoginError(f"can't log in as {principal}: this session has Kerberos turned off")
+        try:
+            if users.getCurrentUser().getUserName() != principal:
+                users.loginUserFromKeytab(principal, self.target.keytab)
+        except Py4JJavaError as error:
+            raise LoginError(f"can't log in as {principal}: {error_text(error)}") from error
+        log.info("Logged in as %s", principal)

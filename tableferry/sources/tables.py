@@ -1,12 +1,16 @@
 """Sources that Spark scans itself, pushing filters and column lists down to the files."""
 
+import re
 from abc import abstractmethod
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tableferry.errors import ConfigError
 from tableferry.functions.names import quote
-from tableferry.plans.slices import Slices
+from tableferry.plans.slices import RangeSlices, Slices, split_candidates
 from tableferry.plans.spec import ReadLimits, Selection
 from tableferry.sources.base import Source
 
@@ -34,8 +38,18 @@ class ScannedSource(Source):
         limits: ReadLimits = ReadLimits(),
     ) -> DataFrame:
         """Label rows with their slices in one scan, rather than scanning once for each slice."""
-        rows = self.read(spark, selection, limits)
-        return rows.select(slices.numbers(rows.schema).alias("slice_no"), "*")
+        return slices.label(self.read(spark, selection, limits))
+
+    def _keys(self, spark: SparkSession, selection: Selection) -> list[str]:
+        schema = self.select(spark, selection).schema
+        return [quote(field.name) for field in split_candidates(schema, selection.split_column)]
+
+    def _tally(
+        self, spark: SparkSession, selection: Selection, ranges: RangeSlices, within: str
+    ) -> DataFrame:
+        rows = self.select(spark, selection).where(within)
+        numbered = rows.selectExpr(ranges.number_sql(), ranges.column).toDF("slice_no", "key")
+        return numbered.groupBy("slice_no").agg(F.count("*"), F.min("key"), F.max("key"))
 
 
 @dataclass(frozen=True)
@@ -43,13 +57,18 @@ class ParquetFolder(ScannedSource):
     """One database kept as ``<path>/<table>.parquet``, each a file or a folder, in lower case.
 
     ``throttled`` holds reads to the job's parallelism, for storage that serves another cluster.
-    Otherwise every executor reads.
+    Otherwise every executor reads. ``only`` names the tables on offer if the folder holds others.
     """
 
     path: str
     throttled: bool = False
+    only: Collection[str] | None = None
 
     def table(self, spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
+        # Names come from configurations, and must not act as patterns or lead out of the folder.
+        offered = self.only is None or name.lower() in self.only
+        if not (offered and re.fullmatch(r"[\w-]+", name)):
+            raise ConfigError(f"the source has no table {name!r}")
         return spark.read.parquet(f"{self.path}/{name.lower()}.parquet")
 
     def read(

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Each rename waits for the file system's metadata service, so several are kept in flight.
+_RENAMES_AT_ONCE = 16
+
 
 class StoragePath:
     """A path on HDFS, an object store or a mounted disk, opened with the session's credentials."""
@@ -19,7 +24,7 @@ class StoragePath:
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> StoragePath:
         path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        return cls(path.getFileSystem(spark._jsc.hadoopConfiguration()), path)
+        return cls(path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path)
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -36,6 +41,16 @@ class StoragePath:
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
 
+    def data_files(self) -> list[str]:
+        """The relative paths of the files that Spark has written here, in partitions or not."""
+        found = []
+        for name in self.names():
+            if "=" in name:
+                found += [f"{name}/{path}" for path in (self / name).data_files()]
+            elif not name.startswith(("_", ".")):
+                found.append(name)
+        return found
+
     def move_to(self, destination: StoragePath) -> None:
         """Rename this file or folder, never replacing another."""
         if destination.exists():
@@ -43,6 +58,16 @@ class StoragePath:
         if not self._file_system.rename(self._path, destination._path):
             raise OSError(f"could not move {self} to {destination}")
 
+    def move_files(self, paths: Sequence[str], destination: StoragePath) -> None:
+        """Rename files, given by relative paths, to the same places under another folder."""
+
+        def move(path: str) -> None:
+            self._file_system.mkdirs((destination / posixpath.dirname(path))._path)
+            (self / path).move_to(destination / path)
+
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(move, paths))
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

@@ -24,13 +24,14 @@ from tableferry.streaming.runner import StreamRun, touched_rows
 
 def stream_hourly_stats(records: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Keep each route's transfers, failures, rows and rate by the hour."""
+    rate = rows_per_second(F.sum("rows_transferred"), F.sum("duration_ms"))
     hours = (
         records.groupBy(F.window("transfer_timestamp", "1 hour"), *route())
         .agg(
             F.count("*").alias("transfer_count"),
             F.count_if(failed()).alias("failure_count"),
             F.sum("rows_transferred").alias("total_rows"),
-            rows_per_second(F.sum("rows_transferred"), F.sum("duration_ms")).alias("rows_per_second"),
+            rate.alias("rows_per_second"),
         )
         .select(F.col("window.start").alias("hour_start"), "*")
         .drop("window")

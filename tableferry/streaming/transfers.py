@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.functions.hashing import key_bucket
-from tableferry.operators.joins import latest_per_key, same_values
+from tableferry.functions.names import column
+from tableferry.operators.joins import latest_per_key, unseen_rows
 from tableferry.operators.sync import lacks_key
 from tableferry.sinks.catalog import Table
 from tableferry.sinks.delivery import append_alongside, append_once
@@ -22,10 +23,13 @@ BUCKET_COLUMN = "key_bucket"
 def stream_append(
     rows: DataFrame, table: Table, run: StreamRun, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Append every row exactly once, without state or shuffle.
+    """Append every row exactly once, without keeping any state.
 
     Spark's file sink keeps a log of the files of each finished batch, and readers see only those.
+    A batch is gathered by partition first, so that it leaves a file or a few in each.
     """
+    if partition_by:
+        rows = rows.hint("rebalance", *map(column, partition_by))
     writer = run.writer(rows).format("parquet").option("compression", "snappy")
     return writer.partitionBy(*partition_by).toTable(table.identifier)
 
@@ -42,9 +46,7 @@ def stream_distinct(
     create_if_absent(rows.schema, table, [date_column])
 
     def append_unseen(batch: DataFrame, target: Table, batch_id: int) -> None:
-        arrived, known = batch.dropDuplicates(), touched_rows(batch, target)
-        unseen = arrived.join(known, same_values(arrived, known, batch.columns), "left_anti")
-        append_alongside(unseen, target)
+        append_alongside(unseen_rows(batch, touched_rows(batch, target)), target)
 
     return run.into_table(rows, table, append_unseen)
 
@@ -69,8 +71,9 @@ def stream_upsert(
     buckets = _bucket_count(rows, table, keys, buckets)
 
     def merge(batch: DataFrame, target: Table, batch_id: int) -> None:
-        delivery = f"{run.query_id(target.spark)}/{batch_id}"
-        append_once(batch.where(lacks_key(keys)), replace(quarantine, spark=target.spark), delivery)
+        if not (keyless := batch.where(lacks_key(keys))).isEmpty():
+            delivery = f"{run.query_id(target.spark)}/{batch_id}"
+            append_once(keyless, replace(quarantine, spark=target.spark), delivery)
         keyed = batch.where(~lacks_key(keys)).withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
         candidates = keyed.unionByName(touched_rows(keyed, target))
         replace_partitions(latest_per_key(candidates, keys, version), target)
@@ -80,8 +83,9 @@ def stream_upsert(
 
 def _bucket_count(rows: DataFrame, table: Table, keys: Sequence[str], wanted: int | None) -> int:
     """Create the table if it is absent. It remembers its bucket count, which must never change."""
-    create_if_absent(rows.withColumn(BUCKET_COLUMN, key_bucket(keys, 1)).schema, table, [BUCKET_COLUMN])
+    schema = rows.withColumn(BUCKET_COLUMN, key_bucket(keys, 1)).schema
+    create_if_absent(schema, table, [BUCKET_COLUMN])
     if "key_buckets" not in table.properties():
         default = table.spark.conf.get("spark.sql.shuffle.partitions")
-        table.set_property("key_buckets", str(wanted or default))
+        table.set_properties({"key_buckets": str(wanted or default)})
     return int(table.properties()["key_buckets"])
