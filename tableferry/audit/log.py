@@ -28,6 +28,7 @@ from tableferry.sinks.catalog import Table
 from tableferry.sinks.delivery import append_alongside, append_once
 from tableferry.sinks.staging import replacing
 from tableferry.sinks.writes import create_if_absent
+from tableferry.sources.security import current_user
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +85,7 @@ class AuditLog:
             result.duration_ms,
             result.success,
             result.error_message,
-            spark.sparkContext.sparkUser(),
+            current_user(spark),
             selection.where,
             ",".join(selection.columns) or None,
         )

@@ -74,8 +74,8 @@ def _stream(request: Namespace) -> None:
         quarantine = table.sibling(f"{table.name}_quarantine")
         keys, version = request.upsert_by, request.version
         query = transfers.stream_upsert(rows, table, run, keys, version, quarantine)
-    elif request.distinct_by_date:
-        query = transfers.stream_distinct(rows, table, run, request.distinct_by_date)
+    elif request.distinct:
+        query = transfers.stream_distinct(rows, table, run, request.partition_by)
     else:
         query = transfers.stream_append(rows, table, run, request.partition_by)
     query.awaitTermination()
@@ -156,9 +156,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--schema", required=True, metavar="DDL", help="the columns of the files")
     stream.add_argument("--columns", type=split_list, default=["*"], help="comma-separated SQL")
     stream.add_argument("--filter", help="an SQL condition")
+    stream.add_argument("--distinct", action="store_true", help="append each distinct row once")
     kind = stream.add_mutually_exclusive_group()
-    kind.add_argument("--partition-by", type=split_list, default=[], help="append every row")
-    kind.add_argument("--distinct-by-date", metavar="COLUMN", help="append each distinct row once")
+    kind.add_argument("--partition-by", type=split_list, default=[], metavar="COLUMNS")
     kind.add_argument("--upsert-by", type=split_list, metavar="KEYS", help="keep the newest rows")
     stream.add_argument("--version", type=split_list, default=[], help="what makes a row newer")
 

@@ -108,8 +108,7 @@ class Credentials:
         """
         if self.target is None:
             return
-        users = spark._jvm.org.apache.hadoop.security.UserGroupInformation
-        principal = self.target.local_principal
+        users, principal = _users(spark), self.target.local_principal
         if not users.isSecurityEnabled():
             raise LoginError(f"can't log in as {principal}: this session has Kerberos turned off")
         try:
@@ -118,3 +117,12 @@ class Credentials:
         except Py4JJavaError as error:
             raise LoginError(f"can't log in as {principal}: {error_text(error)}") from error
         log.info("Logged in as %s", principal)
+
+
+def current_user(spark: SparkSession) -> str:
+    """The short name of whoever is logged in now, who need not have started the session."""
+    return _users(spark).getCurrentUser().getShortUserName()
+
+
+def _users(spark: SparkSession):
+    return spark._jvm.org.apache.hadoop.security.UserGroupInformation

@@ -68,5 +68,7 @@ class StreamRun:
 def touched_rows(batch: DataFrame, table: Table) -> DataFrame:
     """The table's rows in the partitions that a batch falls into; no others are scanned."""
     stored = table.read()
-    partitions = partition_values(batch, table.layout().partition_by)
+    if not (partition_by := table.layout().partition_by):
+        return stored
+    partitions = partition_values(batch, partition_by)
     return stored.where(in_partitions(partitions, stored.schema))

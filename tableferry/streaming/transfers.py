@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tableferry.functions.hashing import key_bucket
 from tableferry.functions.names import column
 from tableferry.operators.joins import latest_per_key, unseen_rows
+from tableferry.operators.partitions import stored_partition_values
 from tableferry.operators.sync import lacks_key
 from tableferry.sinks.catalog import Table
 from tableferry.sinks.delivery import append_alongside, append_once
@@ -35,20 +36,20 @@ def stream_append(
 
 
 def stream_distinct(
-    rows: DataFrame, table: Table, run: StreamRun, date_column: str
+    rows: DataFrame, table: Table, run: StreamRun, partition_by: Sequence[str]
 ) -> StreamingQuery:
     """Append each distinct row once, however long after its first arrival it is delivered again.
 
-    A state store for that would be a second copy of the table. Instead the table, partitioned by
-    ``date_column``, is its own memory: a batch is checked against just the dates that it contains.
+    A state store for that would be a second copy of the table. Instead the table is its own memory:
+    a batch is checked against just the partitions that it falls into, so these should follow time.
     The same check makes a replayed batch harmless.
     """
-    create_if_absent(rows.schema, table, [date_column])
+    create_if_absent(rows.schema, table, partition_by)
 
     def append_unseen(batch: DataFrame, target: Table, batch_id: int) -> None:
         append_alongside(unseen_rows(batch, touched_rows(batch, target)), target)
 
-    return run.into_table(rows, table, append_unseen)
+    return run.into_table(stored_partition_values(rows, partition_by), table, append_unseen)
 
 
 def stream_upsert(

@@ -1,13 +1,16 @@
 """One Spark session for all tests, with every file under pytest's temporary folder."""
 
 import os
+from functools import cache, partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tableferry import Table
+from tableferry.session import small_frame
 from tableferry.workspace import new_database
+from tests.awkward import write_awkward, write_empty
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -16,10 +19,14 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory):
     """The zone has daylight saving, so that any dependence of stored times on it shows.
 
-    ``TEST_CATALOG=hive`` runs the tests against an embedded Hive metastore.
+    As on a cluster, a failed task is tried again. ``TEST_CATALOG=hive`` runs the tests against an
+    embedded Hive metastore. The JVM skips its slow optimizer, which small tables never pay back.
     """
     home = tmp_path_factory.mktemp("spark")
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     settings = {
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": f"{quick_start} -Dderby.system.home={home}",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.catalogImplementation": os.environ.get("TEST_CATALOG", "in-memory"),
@@ -30,23 +37,27 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
-    return SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    return SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
 
 
 @pytest.fixture(scope="session")
-def tables_at():
-    """Looks up a folder of sample tables, such as ``sf0.01``, under ``TEST_DATA_DIR``."""
+def tables_at(tmp_path_factory):
+    """Finds a sample warehouse under ``TEST_DATA_DIR``, or builds the awkward or the empty one."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
+    builders = {"awkward": write_awkward, "empty": write_empty}
 
+    @cache
     def folder(name: str) -> str:
-        path = Path(os.environ["TEST_DATA_DIR"]) / name
-        if name == "odd" and not path.is_dir():
-            pytest.skip("there is no copy of the tables with extra nulls and repeats")
-        return str(path)
+        if name not in builders:
+            return str(samples / name)
+        built = tmp_path_factory.mktemp(name)
+        builders[name](built, like=str(samples / "sf0.001"))
+        return str(built)
 
     return folder
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
+@pytest.fixture(params=["sf0.01", "awkward", "empty"])
 def data_dir(request, tables_at):
     return tables_at(request.param)
 
@@ -56,6 +67,12 @@ def small_dir(tables_at):
     return tables_at("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Builds a DataFrame from tuples and a schema."""
+    return partial(small_frame, spark)
+
+
 @pytest.fixture
 def database(spark):
     return new_database(spark)

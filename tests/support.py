@@ -1,15 +1,14 @@
-"""Comparing results, and looking at plans and files."""
+"""Comparing results, looking at plans and files, and staging faults."""
 
 import math
 from collections import Counter
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import urlparse
 
 import duckdb
 from pyspark.sql import DataFrame, Row
-
-from tableferry.session import session_setting
+from pyspark.sql import functions as F
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -71,10 +70,40 @@ def executed_plan(result: DataFrame) -> str:
 
 @contextmanager
 def settings(spark, values: dict[str, str]):
-    with ExitStack() as stack:
+    """Change session settings for one block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
         for key, value in values.items():
-            stack.enter_context(session_setting(spark, key, value))
+            spark.conf.set(key, value)
         yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Stopped(BaseException):
+    """Stands for the process being killed: the library turns only an Exception into a result."""
+
+
+def stopping(function, when):
+    """``function``, except that a call whose arguments satisfy ``when`` raises ``Stopped``."""
+
+    def guarded(*arguments, **named):
+        if when(*arguments):
+            raise Stopped
+        return function(*arguments, **named)
+
+    return guarded
+
+
+def breaking(rows: DataFrame) -> DataFrame:
+    """The rows, followed by a task that fails while it is being read."""
+    fault = F.raise_error(F.lit("the source broke off")).isNull()
+    last_task = rows.sparkSession.range(1, numPartitions=1).where(fault).select()
+    return rows.unionByName(last_task, allowMissingColumns=True)
 
 
 def _hashable(value):
