@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tableferry.audit.columns import JOB_TABLE, route
 from tableferry.workspace import materialize
 
-# A day this many natural-log units from its pair's median is an accident and teaches nothing.
+# A day this many natural-log units from its pair's level is an accident and teaches nothing.
 _OUTLIER_DISTANCE = 1.2
 _LEVEL_DAYS = 28
 
@@ -44,15 +44,21 @@ def volume_forecast(log: DataFrame, start: date, days: int = 7, min_history: int
     which drops and spikes hardly move.
     """
     daily = materialize(_daily_volumes(log, start))
-    weights = _calendar_weights(daily, start)
+    pair = Window.partitionBy(*JOB_TABLE)
 
-    def calendar_effect(day: str) -> Column:
+    def calendar_effect(day: str, weights: list[float]) -> Column:
         return sum(weight * term for weight, term in zip(weights, _calendar_terms(day, start)))
 
-    recency = F.row_number().over(Window.partitionBy(*JOB_TABLE).orderBy(F.desc("day")))
-    adjusted = F.when(recency <= _LEVEL_DAYS, F.col("log_rows") - calendar_effect("day"))
+    # Accidents are told from a first, rough fit, or a deep weekly dip would be taken for one.
+    residual = F.col("log_rows") - calendar_effect("day", _calendar_weights(daily, start))
+    ordinary = daily.withColumn("distance", F.abs(residual - F.median(residual).over(pair)))
+    weights = _calendar_weights(ordinary.where(F.col("distance") < _OUTLIER_DISTANCE), start)
+
+    is_recent = F.row_number().over(pair.orderBy(F.desc("day"))) <= _LEVEL_DAYS
+    adjusted = F.when(is_recent, F.col("log_rows") - calendar_effect("day", weights))
     coming_days = F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))
-    predicted = F.coalesce(F.exp(F.col("level") + calendar_effect("forecast_date")), F.lit(0.0))
+    log_predicted = F.col("level") + calendar_effect("forecast_date", weights)
+    predicted = F.coalesce(F.exp(log_predicted), F.lit(0.0))
     return (
         daily.withColumn("adjusted", adjusted)
         .groupBy(*JOB_TABLE)
@@ -90,14 +96,10 @@ def _calendar_weights(daily: DataFrame, start: date) -> list[float]:
     Spark sums the normal equations; only their few dozen entries are collected.
     """
     pair = Window.partitionBy(*JOB_TABLE)
-    distance = F.abs(F.col("log_rows") - F.median("log_rows").over(pair))
     terms = [*_calendar_terms("day", start), F.col("log_rows")]
     names = [f"term_{place}" for place in range(len(terms))]
-    centred = (
-        daily.withColumn("distance", distance)
-        .where(F.col("distance") < _OUTLIER_DISTANCE)
-        .select(*((term - F.avg(term).over(pair)).alias(name) for term, name in zip(terms, names)))
-    )
+    observed = daily.where(F.col("log_rows").isNotNull())
+    centred = observed.select(*(term - F.avg(term).over(pair) for term in terms)).toDF(*names)
     sums = centred.selectExpr(*(f"sum({left} * {right})" for left in names[:-1] for right in names))
     equations = np.nan_to_num(np.array(sums.first(), dtype=float)).reshape(-1, len(names))
     weights = np.linalg.solve(equations[:, :-1] + np.eye(len(equations)), equations[:, -1])

@@ -23,7 +23,7 @@ from tableferry.plans.spec import DEFAULT_AUDIT_TABLE, Job, Selection
 from tableferry.sinks.catalog import Table
 from tableferry.sources.tables import apply_selection
 from tableferry.streaming import monitors, transfers
-from tableferry.streaming.runner import StreamRun, read_landing
+from tableferry.streaming.runner import StreamRun
 
 _MONITORS = {"stats": monitors.stream_hourly_stats, "alerts": monitors.stream_failure_windows}
 
@@ -117,8 +117,8 @@ def _configured(request: Namespace) -> tuple[SparkSession, Job]:
 
 def _streamed(request: Namespace) -> tuple[DataFrame, Table, StreamRun]:
     spark = _session(request.target_table)
-    arrived = read_landing(spark, request.landing, request.schema, request.batch_size)
-    run = StreamRun(request.checkpoint, request.every)
+    run = StreamRun(request.checkpoint, request.every, request.batch_bytes)
+    arrived = run.read(spark, request.landing, request.schema)
     return arrived, Table.named(spark, request.target_table), run
 
 
@@ -190,5 +190,5 @@ def _shared_arguments() -> tuple[ArgumentParser, ArgumentParser, ArgumentParser]
     landing.add_argument("--target-table", required=True, metavar="[DATABASE.]TABLE")
     landing.add_argument("--checkpoint", required=True, metavar="PATH", help="reuse it to resume")
     landing.add_argument("--every", metavar="INTERVAL", help="without it, stop once caught up")
-    landing.add_argument("--batch-size", metavar="BYTES", help="the most for one batch, like 100g")
+    landing.add_argument("--batch-bytes", type=int, help="the most that one batch takes")
     return config, output, landing

@@ -25,7 +25,7 @@ def row_hash(fields: Iterable[StructField], seed: int = 0) -> Column:
 
 def row_digest(fields: Sequence[StructField]) -> list[Column]:
     """A 128-bit hash of several columns, in two halves; too long to collide by accident."""
-    return [row_hash(fields, seed) for seed in (1, 2)]
+    return [row_hash(fields, seed).alias(f"digest_{seed}") for seed in (1, 2)]
 
 
 def content_fingerprint(fields: Sequence[StructField]) -> Column:

@@ -17,28 +17,24 @@ from tableferry.storage import StoragePath
 BatchWriter = Callable[[DataFrame, Table, int], None]
 
 
-def read_landing(
-    spark: SparkSession, folder: str, schema: StructType | str, batch_size: str | None = None
-) -> DataFrame:
-    """Stream the Parquet files that land anywhere under a folder, with a declared schema.
-
-    ``batch_size``, such as ``"100g"``, makes a backlog go through in several batches.
-    """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if batch_size is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_size)
-    return reader.parquet(folder)
-
-
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream keeps its progress, on shared storage, and how often it takes a batch.
 
     Without an ``interval`` it works off what has arrived and then ends, as a scheduled job would.
+    ``batch_bytes`` makes a backlog go through in several batches of about that size.
     """
 
     checkpoint: str
     interval: str | None = None
+    batch_bytes: int | None = None
+
+    def read(self, spark: SparkSession, landing: str, schema: StructType | str) -> DataFrame:
+        """Stream the Parquet files that land anywhere under a folder, with a declared schema."""
+        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        if self.batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
+        return reader.parquet(landing)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint)

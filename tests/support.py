@@ -63,8 +63,12 @@ def table_names(spark, database: str) -> set[str]:
 
 
 def executed_plan(result: DataFrame) -> str:
-    """The physical plan that a query ended up with, after adaptive execution."""
+    """The physical plan that a query ends up with, after adaptive execution."""
     result.collect()
+    return plan_text(result)
+
+
+def plan_text(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 

@@ -1,7 +1,6 @@
 """Configuration files, stored configurations and command-line lists."""
 
 import json
-from functools import reduce
 from pathlib import Path
 
 import pytest
@@ -27,7 +26,9 @@ def config():
 
 def section_of(config, path):
     *sections, name = path.split(".")
-    return reduce(lambda at, step: at[int(step) if step.isdigit() else step], sections, config), name
+    for step in sections:
+        config = config[int(step) if step.isdigit() else step]
+    return config, name
 
 
 def test_the_example_builds_a_job_with_all_its_settings():

@@ -5,7 +5,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tableferry import SchemaMismatch, write_table
+from tableferry import SchemaMismatch, Table, write_table
 from tableferry.session import side_by_side
 from tableferry.sinks.delivery import append_alongside, append_once
 from tableferry.sinks.fanout import Outlet, fan_out
@@ -79,6 +79,15 @@ def test_a_fan_out_sends_each_row_to_its_first_route(frame, table):
         assert_same_rows(outlet.read(), zip(ids))
 
 
+def test_a_database_may_lie_in_a_folder_with_an_odd_name(spark, frame, database, tmp_path):
+    spark.sql(f"CREATE DATABASE {database}_odd LOCATION '{tmp_path}/50% of a+b'")
+    table, rows = Table(spark, f"{database}_odd", "target"), frame([(1,)], "id int")
+    fan_out(rows, [], Outlet(table))
+    append_once(rows, table, "monday")
+    assert_same_rows(table.read(), [(1,), (1,)])
+    assert [folder.name for folder in tmp_path.iterdir()] == ["50% of a+b"]
+
+
 def test_a_failed_fan_out_replaces_no_table(spark, frame, table):
     write_table(frame([(0,)], "id int"), table)
     routes = [(F.col("id") < 2, Outlet(table.sibling("low")))]

@@ -1,11 +1,31 @@
-"""Every job whose result SQL can state returns exactly those rows."""
+"""Every job whose result SQL can state returns exactly those rows, by a plan that scales."""
+
+import re
+from operator import itemgetter
 
 import pytest
 
 from tableferry import jobs
-from tests.support import assert_matches_sql
+from tableferry.session import workers
+from tests.support import assert_matches_sql, plan_text
+
+
+def compare(spark, name, data_dir):
+    result = jobs.available()[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, jobs.result_sql()[name])
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_text(result))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables_at):
+    """Starts all selected cases, several at a time, since one small job leaves most cores idle."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = (itemgetter("name", "tables")(item.callspec.params) for item in selected)
+    with workers(spark, 6) as submit:
+        yield {(name, at): submit(compare, spark, name, tables_at(at)) for name, at in cases}
 
 
 @pytest.mark.parametrize("name", sorted(jobs.result_sql()))
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(jobs.available()[name](spark, data_dir), data_dir, jobs.result_sql()[name])
+@pytest.mark.parametrize("tables", ["sf0.01", "awkward", "empty"])
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -61,10 +61,10 @@ def test_a_missing_alias_or_store_is_named(spark, store):
 
 
 def test_principals_of_both_realms_and_no_others_get_short_names(spark):
-    rules = Credentials(NORTH, SOUTH).session_settings()["spark.hadoop.hadoop.security.auth_to_local"]
+    settings = Credentials(NORTH, SOUTH).session_settings()
     name = spark._jvm.org.apache.hadoop.security.authentication.util.KerberosName
     usual = name.getRules()
-    name.setRules(rules)
+    name.setRules(settings["spark.hadoop.hadoop.security.auth_to_local"])
     try:
         assert name(NORTH.principal).getShortName() == "hive"
         assert name(SOUTH.principal).getShortName() == "ferry"

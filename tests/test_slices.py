@@ -35,7 +35,8 @@ class TinySource:
 
     def probe(self, ranges, within):
         self.probes += 1
-        figures = f"{ranges.number_sql()} AS n, COUNT(*), MIN({ranges.column}), MAX({ranges.column})"
+        key = ranges.column
+        figures = f"{ranges.number_sql()} AS n, COUNT(*), MIN({key}), MAX({key})"
         answer = self.connection.execute(f"SELECT {figures} FROM t WHERE {within} GROUP BY n")
         return sorted(Tally(*row) for row in answer)
 

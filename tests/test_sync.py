@@ -26,7 +26,8 @@ def test_an_incremental_run_takes_only_rows_past_the_mark(frame, table):
 
 
 def test_an_upsert_keeps_the_newest_whole_row_and_can_be_repeated(frame, table):
-    held = [(1, 1, "old"), (2, 5, "newer"), (3, 1, "z"), (4, None, "a"), (4, 0, "b"), (None, 1, "x")]
+    held = [(1, 1, "old"), (2, 5, "newer"), (3, 1, "z"), (4, None, "a"), (4, 0, "b")]
+    held += [(None, 1, "x")]
     incoming = [(1, 2, None), (2, 4, "older"), (3, 1, "tie"), (5, None, "new"), (None, 1, "y")]
     write_table(frame(held, VERSIONS), table)
     quarantine = table.sibling("quarantine")
@@ -64,7 +65,8 @@ def test_a_mirror_applies_its_changes_and_then_finds_none(frame, table):
 def test_a_repair_rewrites_only_the_partitions_that_differ(frame, table):
     schema, levels = "id int, year int, zone string", ["year", "zone"]
     alike = [(1, 2023, "b"), (2, 2024, "a"), (3, None, "")]
-    write_table(frame([*alike, (4, 2023, "a"), (5, 2020, None)], schema), table, partition_by=levels)
+    held = frame([*alike, (4, 2023, "a"), (5, 2020, None)], schema)
+    write_table(held, table, partition_by=levels)
     before = data_files(table)
     source = frame([*alike, (4, 2023, "a"), (4, 2023, "a"), (6, 2024, "b"), (7, None, "b")], schema)
     assert_same_rows(

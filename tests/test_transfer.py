@@ -94,15 +94,15 @@ def test_a_one_off_copy_skips_that_check_and_lets_errors_through(spark, frame, s
 
 def test_each_audited_transfer_leaves_one_record(spark, job_of, audit):
     chosen = Selection("orders", ["id", "zone"], "id = 1")
-    unaudited = Transfer(ALL, "c", audited=False)
+    job = job_of(Transfer(chosen, "a"), Transfer(FAULTY, "b"), Transfer(ALL, "c", audited=False))
     began = utc_now()
-    good, bad, _ = run_job(spark, job_of(Transfer(chosen, "a"), Transfer(FAULTY, "b"), unaudited)).results
+    good, bad, _ = run_job(spark, job).results
     assert began < good.ended_at < bad.ended_at < utc_now()
 
     def expected(result, *selection):
         names = ("nightly", "orders", result.ended_at, "source", "target")
-        outcome = (result.rows_transferred, result.duration_ms, result.success, result.error_message)
-        return *names, *outcome, getpass.getuser(), *selection
+        outcome = (result.rows_transferred, result.duration_ms, result.success)
+        return *names, *outcome, result.error_message, getpass.getuser(), *selection
 
     records = [expected(good, "id = 1", "id,zone"), expected(bad, None, "id,absent")]
     assert_same_rows(audit.read(), records)
