@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 ROUTE = ["source_cluster", "target_cluster"]
 JOB_TABLE = ["job_id", "table_name"]
+UNKNOWN_CLUSTER = "unknown"
 
 
 def cluster(name: str) -> Column:
     """A cluster column in which a null or empty name is ``unknown``."""
-    return F.coalesce(F.nullif(F.col(name), F.lit("")), F.lit("unknown")).alias(name)
+    return F.coalesce(F.nullif(F.col(name), F.lit("")), F.lit(UNKNOWN_CLUSTER)).alias(name)
 
 
 def route() -> list[Column]:

@@ -1,63 +1,61 @@
 """Grouping failed transfers, across jobs, into incidents with a common cause.
 
 Failures can share an incident if they have the same source cluster and the same ``cause``: the
-message's first line without its numbers, but with the quoted names that tell what it is about.
-Among those, incidents are clusters in time, and two things link one failure to the next:
-
-* They are closer together than chance would put them. How close that is, is learned for each
-  cluster and cause from how often it strikes over the whole log. So an outage chains up across
-  jobs, while a flaky error that is always around stays in small pieces.
-* They are consecutive transfers of one job's table. So a lasting fault is one incident even if its
-  job runs only once a week.
+message's first line without its numbers, but with the quoted names that tell what it is about. A
+job that logs no cluster is placed on the one where its message otherwise occurs. Then:
+
+* An outage is a stretch of hours in which a cause hit more tables than chance explains. The usual
+  rate is learned for each cluster and cause, so an error that is always around forms none.
+* Any other failure belongs with those of its own job's table since that last succeeded. So a
+  lasting fault is one incident even if its job runs weekly, and draws no bystanders in.
+
+Everything is counted by the hour before it is ordered, so the calendar bounds each window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.audit.columns import JOB_TABLE, cluster, error_headline, failed
-from tableferry.functions.times import milliseconds, slot_start
+from tableferry.audit.columns import JOB_TABLE, UNKNOWN_CLUSTER, cluster, error_headline, failed
+from tableferry.functions.times import hour_number
 from tableferry.operators.joins import skew_join
-from tableferry.operators.ordered import with_previous, with_sessions
 from tableferry.workspace import materialize
 
 _ORIGIN = ["source_cluster", "cause"]
-_LONGEST_REACH_MS = 6 * 3600 * 1000
+
+# An hour is troubled if a cause strikes this many times as often as usual, or every other transfer.
+_TROUBLE_FACTOR = 10
+_LONGEST_LULL_HOURS = 6
 
 
 def assign_incidents(log: DataFrame, coincidence: float = 0.05) -> DataFrame:
-    """One row for each failed transfer, with its incident's id, start and end.
+    """One row for each failed transfer, with its ``incident_id`` and whether that ``is_outage``.
 
     A transfer is a distinct job, table and timestamp. ``coincidence`` is the accepted chance that
-    an unrelated failure with the same cause falls within a failure's reach.
+    unrelated failures of one cluster and cause are taken for an outage anywhere in the log.
     """
-    ended = F.col("transfer_timestamp")
-    (log_seconds,) = log.agg((F.max(ended) - F.min(ended)).cast("bigint")).first()
-    failures = materialize(_failures(log))
-    strikes = failures.select(*_ORIGIN, "job_id", slot_start(ended, "1 hour")).distinct()
-    chance_ms = F.lit(coincidence * (log_seconds or 0) * 1000) / F.count("*")
-    reaches = strikes.groupBy(*_ORIGIN).agg(
-        F.least(chance_ms, F.lit(_LONGEST_REACH_MS)).cast("bigint").alias("reach_ms")
+    records = log.withColumns(
+        {"source_cluster": cluster("source_cluster"), "hour": hour_number("transfer_timestamp")}
     )
-    reach = milliseconds(F.col("reach_ms"))
-    spans = skew_join(failures, reaches, _ORIGIN).withColumns(
-        {"since": F.coalesce("failing_since", ended), "until": ended + reach}
-    )
-    identity = F.concat_ws("\n", *_ORIGIN, F.col("session_start").cast("string"))
-    return with_sessions(spans, _ORIGIN, "since", "until", gap_minutes=1).select(
+    failures = materialize(_failures(records))
+    outages = _outage_hours(_troubled_hours(records, failures), failures, coincidence)
+    placed = skew_join(failures, outages, [*_ORIGIN, "hour"], "left")
+    placed = skew_join(placed, _last_good_hours(records), [*JOB_TABLE, "hour"])
+    is_outage = F.col("onset").isNotNull()
+    own_fault = F.when(~is_outage, F.struct(*JOB_TABLE, "last_good_hour"))
+    identity = F.to_json(F.struct(*_ORIGIN, "onset", own_fault.alias("own_fault")))
+    return placed.select(
         *JOB_TABLE,
-        ended,
+        "transfer_timestamp",
         *_ORIGIN,
         F.md5(identity).alias("incident_id"),
-        F.col("session_start").alias("incident_start"),
-        (F.col("session_end") - reach).alias("incident_end"),
+        is_outage.alias("is_outage"),
     )
 
 
 def summarize_incidents(assigned: DataFrame) -> DataFrame:
-    """One row for each incident, with its size and its ``scope``: what it took down."""
-    incident = ["incident_id", *_ORIGIN, "incident_start", "incident_end"]
+    """One row for each incident, with its span, its size and its ``scope``: what it took down."""
     scope = (
         F.when(F.col("job_count") > 1, "several_jobs")
         .when(F.col("table_count") > 1, "one_job")
@@ -65,8 +63,10 @@ def summarize_incidents(assigned: DataFrame) -> DataFrame:
         .otherwise("one_transfer")
     )
     return (
-        assigned.groupBy(*incident)
+        assigned.groupBy("incident_id", *_ORIGIN)
         .agg(
+            F.min("transfer_timestamp").alias("incident_start"),
+            F.max("transfer_timestamp").alias("incident_end"),
             F.count("*").alias("failure_count"),
             F.count_distinct("job_id").alias("job_count"),
             F.count_distinct("table_name").alias("table_count"),
@@ -75,26 +75,88 @@ def summarize_incidents(assigned: DataFrame) -> DataFrame:
     )
 
 
-def _failures(log: DataFrame) -> DataFrame:
-    """Failed transfers, with the time of their table's previous one if it failed the same way."""
-    origin = F.when(failed(), F.struct(cluster("source_cluster"), _cause().alias("cause")))
+def _failures(records: DataFrame) -> DataFrame:
+    """Failed transfers with their cause, and their cluster as logged or as the cause gives away."""
+    bad = records.where(failed()).withColumn("cause", _cause())
+    logged = F.nullif("source_cluster", F.lit(UNKNOWN_CLUSTER))
+    only_cluster = F.when(F.min(logged) == F.max(logged), F.min(logged))
+    homes = bad.groupBy("cause").agg(only_cluster.alias("home")).dropna()
     transfers = (
-        log.groupBy(*JOB_TABLE, "transfer_timestamp")
-        .agg(F.min(origin).alias("origin"))
-        .withColumn("outcome", F.struct("origin", "transfer_timestamp"))
+        bad.groupBy(*JOB_TABLE, "transfer_timestamp", "hour")
+        .agg(F.min(F.struct(*_ORIGIN)).alias("origin"))
+        .select("*", "origin.*")
     )
-    before = F.col("previous")[0]
     return (
-        with_previous(transfers, JOB_TABLE, "transfer_timestamp", "outcome", 1)
-        .where(F.col("origin").isNotNull())
-        .select(
-            *JOB_TABLE,
-            "transfer_timestamp",
-            "origin.*",
-            F.when(before["origin"] == F.col("origin"), before["transfer_timestamp"]).alias(
-                "failing_since"
-            ),
-        )
+        skew_join(transfers, homes, ["cause"], "left")
+        .withColumn("source_cluster", F.coalesce(logged, "home", "source_cluster"))
+        .drop("origin", "home")
+    )
+
+
+def _troubled_hours(records: DataFrame, failures: DataFrame) -> DataFrame:
+    """A cause's troubled hours and their neighbours, each with the ``onset`` of its stretch.
+
+    ``expected`` is how many failures the usual rate would bring in the whole stretch, and
+    ``chances`` in how many hours of the log one could have begun.
+    """
+    at = ["source_cluster", "hour"]
+    by_cluster = Window.partitionBy("source_cluster")
+    traffic = (
+        records.where("success")
+        .select(*at)
+        .union(failures.select(*at))
+        .groupBy(*at)
+        .agg(F.count("*").alias("transfers"))
+        .withColumn("so_far", F.sum("transfers").over(by_cluster.orderBy("hour")))
+        .withColumn("in_all", F.sum("transfers").over(by_cluster))
+    )
+    by_origin = Window.partitionBy(*_ORIGIN)
+    in_order, stretch = by_origin.orderBy("hour"), Window.partitionBy(*_ORIGIN, "onset")
+    rate, hour, transfers = F.col("rate"), F.col("hour"), F.col("transfers")
+    troubled = F.col("strikes") >= transfers * F.least(rate * _TROUBLE_FACTOR, F.lit(0.5))
+    carries_on = hour - F.lag(hour).over(in_order) <= _LONGEST_LULL_HOURS
+    spanned = F.max("so_far").over(stretch) - F.min(F.col("so_far") - transfers).over(stretch)
+    strikes = failures.groupBy(*_ORIGIN, "hour").agg(F.count("*").alias("strikes"))
+    return (
+        skew_join(strikes, traffic, at)
+        .withColumn("rate", F.sum("strikes").over(by_origin) / F.col("in_all"))
+        .withColumn("chances", F.count("*").over(by_origin))
+        .withColumn("near_trouble", F.bool_or(troubled).over(in_order.rangeBetween(-1, 1)))
+        .where("near_trouble")
+        .withColumn("onset", F.when(carries_on, None).otherwise(hour))
+        .withColumn("onset", F.max("onset").over(in_order))
+        .select(*_ORIGIN, "hour", "onset", "chances", (rate * spanned).alias("expected"))
+    )
+
+
+def _outage_hours(troubled: DataFrame, failures: DataFrame, coincidence: float) -> DataFrame:
+    """The hours of those stretches that hit too many different tables to be bad luck.
+
+    The test is the Chernoff bound on a Poisson count, allowing for all the ``chances`` it had.
+    """
+    stretch = [*_ORIGIN, "onset"]
+    troubled = materialize(troubled)
+    hit, expected = F.col("tables_hit"), F.col("expected")
+    surprise = hit * F.log(hit / expected) - hit + expected
+    outages = (
+        skew_join(failures, troubled, [*_ORIGIN, "hour"])
+        .groupBy(*stretch, "expected", "chances")
+        .agg(F.count_distinct(*JOB_TABLE).alias("tables_hit"))
+        .where((hit > 1) & (hit > expected) & (surprise > F.log(F.col("chances") / coincidence)))
+    )
+    return troubled.join(outages, stretch, "left_semi").select(*stretch, "hour")
+
+
+def _last_good_hours(records: DataFrame) -> DataFrame:
+    """For each hour in which a job's table failed, the latest earlier one in which it succeeded."""
+    earlier = Window.partitionBy(*JOB_TABLE).orderBy("hour")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        records.groupBy(*JOB_TABLE, "hour")
+        .agg(F.bool_or("success").alias("any_good"), F.bool_or(failed()).alias("any_bad"))
+        .withColumn("last_good_hour", F.max(F.when(F.col("any_good"), F.col("hour"))).over(earlier))
+        .where("any_bad")
+        .drop("any_good", "any_bad")
     )
 
 

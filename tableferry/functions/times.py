@@ -22,6 +22,11 @@ def slot_start(time: Column | str, width: str) -> Column:
     return F.window(time, width).getField("start")
 
 
+def hour_number(time: str) -> Column:
+    """The whole hours from 1970 to a timestamp."""
+    return F.unix_date(F.col(time).cast("date")) * 24 + F.hour(time)
+
+
 def month_start(time: Column) -> Column:
     """The first day of the month that holds a date or timestamp."""
     return F.trunc(time.cast("date"), "month")

@@ -152,7 +152,7 @@ class Table:
         """How many partitions the catalog lists; 0 for an unpartitioned table."""
         if not self.layout().partition_by:
             return 0
-        return self.spark.sql(f"SHOW PARTITIONS {self.identifier}").count()
+        return len(self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect())
 
     def register_partitions(self) -> None:
         """List in the catalog every partition folder under the table's location."""

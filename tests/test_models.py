@@ -3,6 +3,7 @@
 import statistics
 from collections import defaultdict
 from datetime import date
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -140,36 +141,48 @@ def test_the_forecast_learns_weekends_and_ignores_spikes_and_the_future(spark):
 def test_every_failed_transfer_lies_within_one_incident(spark, data_dir):
     assigned = audit_reports.failure_incident_clusters(spark, data_dir)
     failures = sql_rows(data_dir, TRANSFERS.format("NOT success"))
-    rows = assigned.collect()
+    rows, times = assigned.collect(), defaultdict(list)
     assert_same_rows([row[:3] for row in rows], [row[:3] for row in failures])
-    assert all(row.incident_start <= row.transfer_timestamp <= row.incident_end for row in rows)
-    summary = incidents.summarize_incidents(assigned).collect()
-    assert sorted(row.incident_id for row in summary) == sorted({row.incident_id for row in rows})
-    assert sum(row.failure_count for row in summary) == len(failures)
-
-
-def test_planted_incidents_are_recovered(spark):
-    def outage(start, cluster, jobs=range(6)):
-        victims = (failure(start + 4 * n, f"Timed out after {n} ms", job_id=f"j{n}") for n in jobs)
-        return [victim | {"source_cluster": cluster} for victim in victims]
-
-    def lacking(name, days):
-        return [failure(day * DAY, f"No table '{name}'", table_name=name) for day in days]
-
-    planted = [
-        outage(10 * DAY, "north"),
-        outage(10 * DAY + 1, "east"),
-        outage(30 * DAY, "north"),
-        lacking("t1", [3, 10, 17]),
-        lacking("t2", [10]),
-        lacking("t2", [24]),
+    for row in rows:
+        times[row.incident_id].append(row.transfer_timestamp)
+    summary = incidents.summarize_incidents(assigned)
+    assert_same_rows(
+        summary.select("incident_id", "incident_start", "incident_end", "failure_count"),
+        [(incident, min(ends), max(ends), len(ends)) for incident, ends in times.items()],
+    )
+
+
+def test_planted_incidents_are_recovered_among_unrelated_failures(spark):
+    def outage(start, host, logged_clusters):
+        message = f"Host 7.{host} timed out after {{}} ms"
+        return [
+            failure(start + 40 * n, message.format(n), job_id=f"j{n}", source_cluster=logged)
+            for n, logged in enumerate(logged_clusters)
+        ]
+
+    def fault(message, table, days):
+        return [failure(day * DAY, message, table_name=table) for day in days]
+
+    outages = [
+        outage(10 * DAY, "north", ["north"] * 5 + [None]),
+        outage(10 * DAY + 1, "east", ["east"] * 6),
+        outage(30 * DAY, "north", ["north"] * 6),
     ]
-    healthy = [record(0), record(17 * DAY, table_name="t2"), record(60 * DAY)]
-    log = audit_log(spark, healthy + [each for incident in planted for each in incident])
+    others = [
+        fault("Schema differs", "t1", [3, 10, 17, 24]),
+        fault("Schema differs", "t2", [5, 12]),
+        fault("Schema differs", "t2", [26]),
+        fault("No table 't2'", "t2", [27]),
+        *(fault(f"Worker {n} lost", f"flaky{n}", [n / 8]) for n in range(320)),
+    ]
+    healthy = [record(60 * n, source_cluster=at) for n in range(960) for at in ("north", "east")]
+    healthy += [record(19 * DAY, table_name="t2")]
+    log = audit_log(spark, healthy + [each for incident in outages + others for each in incident])
     found = defaultdict(list)
     for row in incidents.assign_incidents(log).collect():
-        found[row.incident_id].append(row[:3])
-    assert sorted(map(sorted, found.values())) == sorted(
-        [(each["job_id"], each["table_name"], each["transfer_timestamp"]) for each in incident]
-        for incident in planted
+        found[row.incident_id, row.is_outage].append(row[:3])
+    transfer = itemgetter("job_id", "table_name", "transfer_timestamp")
+    assert_same_rows(
+        [(is_outage, sorted(members)) for (_, is_outage), members in found.items()],
+        [(incident in outages, list(map(transfer, incident))) for incident in outages + others],
     )
