@@ -24,8 +24,12 @@ def table_history(log: DataFrame, table_name: str, limit: int = 100) -> DataFram
 
 
 def job_history(log: DataFrame, job_id: str) -> DataFrame:
-    """All records of a job, newest first."""
-    return log.where(F.col("job_id") == job_id).orderBy(F.desc("transfer_timestamp"))
+    """All records of a job, newest first.
+
+    Ties go by the task that read them, so the sort can split even an instant with many records.
+    """
+    records = log.where(F.col("job_id") == job_id).withColumn("reader", F.spark_partition_id())
+    return records.orderBy(F.desc("transfer_timestamp"), "reader").drop("reader")
 
 
 def transfer_stats(log: DataFrame, days: int = 30, today: date | None = None) -> DataFrame:

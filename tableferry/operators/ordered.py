@@ -44,7 +44,7 @@ def with_previous(
 def with_sessions(
     rows: DataFrame, keys: Sequence[str], start: str, end: str, gap_minutes: int
 ) -> DataFrame:
-    """Add ``session_start`` and ``session_end`` to rows that each span an interval.
+    """Add ``session_start`` to rows that each span an interval.
 
     A row opens a new session of its key if it starts more than the gap after all earlier rows have
     ended. Rows that start within one gap-wide slot therefore always share a session, so sessions
@@ -61,7 +61,6 @@ def with_sessions(
     sessions = (
         slots.withColumn("opening", F.when(opens, F.col("first")))
         .withColumn("session_start", F.max("opening").over(in_order))
-        .withColumn("session_end", F.max("last").over(Window.partitionBy(*keys, "session_start")))
-        .select(*keys, "slot", "session_start", "session_end")
+        .select(*keys, "slot", "session_start")
     )
     return skew_join(slotted, sessions, [*keys, "slot"]).drop("slot")

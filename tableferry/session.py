@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import NamedTuple, TypeVar
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,41 +18,27 @@ Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
 
-class _Loan(NamedTuple):
-    value: str
-    original: str | None
-    borrowers: int
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the caller's session with some settings changed, for lack of a writer option.
 
-
-_loans: dict[tuple[SparkSession, str], _Loan] = {}
-_loans_changed = threading.Condition()
-
-
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting for one block, for the cases that Spark offers no writer option for.
-
-    Threads that want the same value share the change, and the last to leave restores the caller's.
-    One that wants another value waits for them, so blocks on one key must not be nested.
+    Changing them on the caller's own session would affect whatever other threads run in it.
     """
-    slot = (spark, key)
-    with _loans_changed:
-        _loans_changed.wait_for(lambda: slot not in _loans or _loans[slot].value == value)
-        loan = _loans.get(slot) or _Loan(value, spark.conf.get(key, None), 0)
-        spark.conf.set(key, value)
-        _loans[slot] = loan._replace(borrowers=loan.borrowers + 1)
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same lazy rows in a session with other settings, if there are any."""
+    if not settings:
+        return rows
+    spark, view = rows.sparkSession, f"handed_over_{uuid.uuid4().hex}"
+    rows.createTempView(view)
     try:
-        yield
+        return session_with(spark, settings).table(view)
     finally:
-        with _loans_changed:
-            loan = _loans.pop(slot)
-            _loans_changed.notify_all()
-            if loan.borrowers > 1:
-                _loans[slot] = loan._replace(borrowers=loan.borrowers - 1)
-            elif loan.original is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, loan.original)
+        spark.catalog.dropTempView(view)
 
 
 def small_frame(

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tableferry.errors import TargetExists
 from tableferry.functions.names import quote, text_literal
-from tableferry.session import session_setting
+from tableferry.session import session_with
 from tableferry.sinks.formats import table_options
 from tableferry.storage import StoragePath
 
@@ -134,8 +134,8 @@ class Table:
             raise TargetExists(f"{other} can't be placed in {home}, which holds other files")
         self.spark.sql(f"ALTER TABLE {self.identifier} RENAME TO {other.identifier}")
         if in_memory and other.layout().partition_by:
-            with session_setting(self.spark, "spark.sql.hive.gatherFastStats", "false"):
-                self.spark.sql(f"REPAIR TABLE {other.identifier} SYNC PARTITIONS")
+            without_stats = session_with(self.spark, {"spark.sql.hive.gatherFastStats": "false"})
+            without_stats.sql(f"REPAIR TABLE {other.identifier} SYNC PARTITIONS")
 
     def partitions(self) -> DataFrame:
         """The partitions that the catalog lists, as typed partition columns. No file is read."""

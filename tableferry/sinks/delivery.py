@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from tableferry.errors import SchemaMismatch
 from tableferry.sinks import gate
 from tableferry.sinks.catalog import Layout, Table
-from tableferry.sinks.writes import by_name, counted_write, create_if_absent
+from tableferry.sinks.spreading import counted_write
+from tableferry.sinks.writes import by_name, create_if_absent
 from tableferry.storage import StoragePath
 
 _HIDDEN_FOLDER = ".deliveries"

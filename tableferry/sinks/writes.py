@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tableferry.errors import SchemaMismatch, TargetExists
 from tableferry.functions.names import column
 from tableferry.plans.spec import WriteMode
-from tableferry.session import session_setting
 from tableferry.sinks import gate
 from tableferry.sinks.catalog import Table
+from tableferry.sinks.spreading import counted_write
 from tableferry.sinks.staging import exists_or_restore, replacing
 from tableferry.workspace import materialize
 
-# As a writer option this setting is ignored by insertInto, so it has to go on the session.
+# As a writer option this setting is ignored by insertInto, which then empties the whole table.
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
@@ -92,9 +90,7 @@ def rewrite(rows: DataFrame, table: Table) -> int:
     """
     rows, layout = by_name(rows, table), table.layout()
     if layout.external or layout.bucketed:
-        finished = materialize(rows)
-        with session_setting(rows.sparkSession, _OVERWRITE_MODE, "static"):
-            return _insert(finished, table, layout.partition_by, overwrite=True)
+        return _insert(materialize(rows), table, layout.partition_by, overwrite="static")
     with replacing(table, table.read().schema, layout.partition_by, layout.file_format) as incoming:
         incoming.set_properties(table.properties())
         return _insert(rows, incoming, layout.partition_by)
@@ -108,8 +104,7 @@ def replace_partitions(rows: DataFrame, table: Table, gather: bool = True) -> in
     gate.check_exists(table)
     if not (partition_by := table.layout().partition_by):
         raise SchemaMismatch(f"{table} has no partitions to replace")
-    with session_setting(rows.sparkSession, _OVERWRITE_MODE, "dynamic"):
-        return _insert(by_name(rows, table), table, partition_by if gather else (), overwrite=True)
+    return _insert(by_name(rows, table), table, partition_by if gather else (), overwrite="dynamic")
 
 
 def create_if_absent(
@@ -129,31 +124,15 @@ def by_name(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(*map(column, names))
 
 
-def counted_write(
-    rows: DataFrame, save: Callable[[DataFrameWriter], None], partition_by: Sequence[str] = ()
-) -> int:
-    """Hand ``save`` a writer for the rows, gathered by partition, and return how many it wrote.
-
-    Ungathered, every input task would leave a file in every partition. Rebalancing gathers each
-    partition but splits a large one over many tasks. Small partitions cost by the file rather than
-    by the byte, so they are kept from being merged into fewer tasks than there are cores.
-
-    Rows are counted after the shuffle, in the final stage, where Spark counts a retried task once.
-    """
-    written = Observation()
-    spreading = nullcontext()
-    if partition_by:
-        rows = rows.hint("rebalance", *map(column, partition_by))
-        smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-        spreading = session_setting(rows.sparkSession, smallest_task, "1k")
-    with spreading:
-        save(rows.observe(written, F.count("*").alias("rows")).write)
-    return written.get["rows"]
-
-
 def _insert(
-    rows: DataFrame, table: Table, gather_by: Sequence[str], overwrite: bool = False
+    rows: DataFrame, table: Table, gather_by: Sequence[str], overwrite: str | None = None
 ) -> int:
-    return counted_write(
-        rows, lambda writer: writer.insertInto(table.identifier, overwrite), gather_by
+    """``overwrite`` is ``dynamic`` for the partitions that get rows, or ``static`` for all."""
+    count = counted_write(
+        rows,
+        lambda writer: writer.insertInto(table.identifier, overwrite is not None),
+        gather_by,
+        {_OVERWRITE_MODE: overwrite} if overwrite else {},
     )
+    table.refresh()
+    return count

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.functions.hashing import key_bucket
-from tableferry.functions.names import column
 from tableferry.operators.joins import latest_per_key, unseen_rows
 from tableferry.operators.partitions import stored_partition_values
 from tableferry.operators.sync import lacks_key
 from tableferry.sinks.catalog import Table
 from tableferry.sinks.delivery import append_alongside, append_once
+from tableferry.sinks.spreading import gathered
 from tableferry.sinks.writes import create_if_absent, replace_partitions
 from tableferry.streaming.runner import StreamRun, touched_rows
 
@@ -29,10 +29,8 @@ def stream_append(
     Spark's file sink keeps a log of the files of each finished batch, and readers see only those.
     A batch is gathered by partition first, so that it leaves a file or a few in each.
     """
-    if partition_by:
-        rows = rows.hint("rebalance", *map(column, partition_by))
-    writer = run.writer(rows).format("parquet").option("compression", "snappy")
-    return writer.partitionBy(*partition_by).toTable(table.identifier)
+    writer = run.writer(gathered(rows, partition_by)).partitionBy(*partition_by)
+    return writer.toTable(table.identifier, format="parquet", compression="snappy")
 
 
 def stream_distinct(

@@ -92,7 +92,7 @@ def test_sessions_agree_with_a_sweep(frame):
             sessions[key].append([])
         sessions[key][-1].append((start, end))
     expected = [
-        (key, *map(minute, (*span, session[0][0], max(end for _, end in session))))
+        (key, *map(minute, (*span, session[0][0])))
         for key in sessions
         for session in sessions[key]
         for span in session

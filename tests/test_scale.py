@@ -1,7 +1,6 @@
 """What decides the cost on a large cluster: scans, shuffles, files and shared folders."""
 
 import re
-import threading
 from collections import Counter
 from types import SimpleNamespace
 
@@ -10,7 +9,7 @@ import pytest
 from tableferry import ConfigError, ParquetFolder, ReadLimits, Selection, write_table
 from tableferry.jobs import audit_reports, read_planning, reconciliation
 from tableferry.operators.partitions import in_partitions
-from tableferry.session import session_setting, side_by_side
+from tableferry.session import with_settings
 from tableferry.streaming.runner import StreamRun
 from tableferry.streaming.transfers import stream_append
 from tableferry.workspace import materialize, shared_folder
@@ -123,14 +122,20 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_threads_never_see_each_others_setting_and_leave_the_callers(spark):
-    key, ready = "spark.sql.sources.partitionOverwriteMode", threading.Barrier(4)
+def test_a_write_takes_over_the_callers_settings_and_never_changes_them(spark):
+    key = "spark.sql.sources.partitionOverwriteMode"
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo", "fs.made.up": "yes"}):
+        before = spark.conf.getAll
+        rows = with_settings(spark.range(3), {key: "dynamic"})
+        assert spark.conf.getAll == before
+        assert rows.sparkSession.conf.getAll == before | {key: "dynamic"}
+    assert rows.count() == 3
+    assert not any(listed.isTemporary for listed in spark.catalog.listTables())
 
-    def seen_with(value):
-        ready.wait()
-        with session_setting(spark, key, value):
-            return {spark.conf.get(key) for _ in range(50)}
 
-    values = ["dynamic", "static"] * 2
-    assert side_by_side(spark, seen_with, values) == [{value} for value in values]
-    assert spark.conf.get(key, None) is None
+def test_a_hot_partition_is_split_in_a_small_write_too(spark, table):
+    columns = ["xxhash64(id) AS n", "if(id % 2 = 0, 0, id % 20) AS zone"]
+    write_table(spark.range(10**6, numPartitions=8).selectExpr(*columns), table, None, ["zone"])
+    files = Counter(name.partition("/")[0] for name in data_files(table))
+    assert files.pop("zone=0") >= 4
+    assert set(files.values()) == {1}
