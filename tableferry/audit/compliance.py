@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tableferry.audit.columns import JOB_TABLE, failed
 from tableferry.functions.times import utc_now
 from tableferry.operators.joins import skew_join
+from tableferry.plans.lineage import reach
+from tableferry.plans.stored import table_name
 
 _ENTRY = ["job_id", "source"]
 
@@ -100,3 +102,20 @@ def freshness(
         F.coalesce("failures_since", F.lit(0)).alias("failures_since"),
         state.alias("state"),
     )
+
+
+def failure_impact(log: DataFrame, specs: DataFrame) -> DataFrame:
+    """The audited entries that have failed since their last success, and what lies below each.
+
+    ``downstream_tables`` counts the other tables that its target feeds, which go stale with it.
+    """
+    failing = freshness(log, specs).where("failures_since > 0")
+    targets = specs.select("spec_id", "job_id", table_name("target").alias("upstream"))
+    return skew_join(failing.join(targets, "spec_id"), reach(specs), ["upstream"], "left").select(
+        "spec_id",
+        "job_id",
+        F.col("upstream").alias("target_name"),
+        "last_success_at",
+        "failures_since",
+        F.coalesce("downstream_tables", F.lit(0)).alias("downstream_tables"),
+    )

@@ -1,4 +1,4 @@
-"""What the order of audit records reveals: runs, failure streaks, odd volumes and peak load.
+"""What the order of audit records reveals: runs, gaps, failure streaks, odd volumes and peak load.
 
 One job, table or cluster may hold much of the log. As in ``operators.ordered``, records are thus
 ordered within slots of time first, and only a summary of each slot is ordered across the whole key.
@@ -6,23 +6,24 @@ ordered within slots of time first, and only a summary of each slot is ordered a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.audit.columns import JOB_TABLE, cluster, failed
 from tableferry.functions.times import milliseconds, slot_start
 from tableferry.operators.joins import without_repeats
-from tableferry.operators.ordered import with_previous, with_sessions
+from tableferry.operators.ordered import session_starts, with_previous, with_sessions
 
+RUN_GAP_MINUTES = 10
 
-def job_runs(log: DataFrame, gap_minutes: int = 10) -> DataFrame:
+
+def job_runs(log: DataFrame, gap_minutes: int = RUN_GAP_MINUTES) -> DataFrame:
     """Rebuild each job's runs, which a pause of more than ``gap_minutes`` sets apart.
 
     ``unrecovered_tables`` counts the tables without a success in the run. Repeats count once.
     """
     facts = [*JOB_TABLE, "transfer_timestamp", "duration_ms", "rows_transferred", "success"]
-    started = F.col("transfer_timestamp") - milliseconds(F.greatest("duration_ms", F.lit(0)))
-    transfers = without_repeats(log, *facts).withColumn("started", started)
+    transfers = without_repeats(log, *facts).withColumn("started", _started())
     tables = (
         with_sessions(transfers, ["job_id"], "started", "transfer_timestamp", gap_minutes)
         .groupBy(*JOB_TABLE, F.col("session_start").alias("run_start"))
@@ -43,6 +44,31 @@ def job_runs(log: DataFrame, gap_minutes: int = 10) -> DataFrame:
     )
 
 
+def missed_runs(log: DataFrame, factor: float = 1.75, min_gaps: int = 5) -> DataFrame:
+    """The pauses between a job's runs that lasted over ``factor`` times its median pause.
+
+    A run that never starts logs no failure, so only its absence shows. Jobs with fewer than
+    ``min_gaps`` pauses have no known rhythm. Runs lie minutes apart, so the calendar bounds them.
+    """
+    by_job, start = Window.partitionBy("job_id"), F.col("session_start")
+    previous = F.lag(start).over(by_job.orderBy(start))
+    gap, usual = F.col("gap_seconds"), F.col("usual_gap_seconds")
+    transfers = log.withColumn("started", _started())
+    return (
+        session_starts(transfers, ["job_id"], "started", "transfer_timestamp", RUN_GAP_MINUTES)
+        .select(
+            "job_id",
+            previous.alias("last_run_at"),
+            start.alias("next_run_at"),
+            (start - previous).cast("bigint").alias("gap_seconds"),
+        )
+        .withColumn("usual_gap_seconds", F.median(gap).over(by_job))
+        .withColumn("gaps", F.count(gap).over(by_job))
+        .where((F.col("gaps") >= min_gaps) & (gap > usual * factor))
+        .drop("gaps")
+    )
+
+
 def failure_streaks(log: DataFrame, shortest: int = 2, slot: str = "1 hour") -> DataFrame:
     """The unbroken sequences of failures of each job's table, and the success that ended each.
 
@@ -135,6 +161,11 @@ def peak_concurrency(log: DataFrame) -> DataFrame:
     )
 
 
+def _started() -> Column:
+    """When a transfer began. A negative duration, as from a clock that was set back, is none."""
+    return F.col("transfer_timestamp") - milliseconds(F.greatest("duration_ms", F.lit(0)))
+
+
 def _join_pieces(pieces: DataFrame) -> DataFrame:
     """Within each ``slot``, merge consecutive pieces of a streak up to the one that recovers."""
     earlier = (

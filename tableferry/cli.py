@@ -63,7 +63,7 @@ def _verify(request: Namespace) -> int:
 
 
 def _copy(request: Namespace) -> None:
-    rows = run_copy(_session(request.source_table), request)
+    rows = run_copy(_session(request, request.source_table), request)
     print(f"{rows} rows selected from {request.source_table} for {request.target_table}")
 
 
@@ -86,7 +86,7 @@ def _monitor(request: Namespace) -> None:
 
 
 def _audit(request: Namespace) -> None:
-    audit = AuditLog(Table.named(_session("audit"), request.audit_table))
+    audit = AuditLog(Table.named(_session(request, "audit"), request.audit_table))
     if request.compact:
         audit.compact()
         answer = audit.months()
@@ -104,19 +104,19 @@ def _job(request: Namespace) -> None:
     options = {} if request.database is None else {"database": request.database}
     if not options.keys() <= inspect.signature(job).parameters.keys():
         raise ConfigError(f"{request.name} takes no database")
-    _deliver(job(_session(request.name), request.data, **options), request)
+    _deliver(job(_session(request, request.name), request.data, **options), request)
 
 
 def _configured(request: Namespace) -> tuple[SparkSession, Job]:
     """The settings are checked before a session, and with it a cluster, is started for them."""
     config = read_config(request.config)
     settings = credentials_from_config(config).session_settings()
-    spark = _session(job_from_config(config).job_id, settings)
+    spark = _session(request, job_from_config(config).job_id, settings)
     return spark, open_job(spark, config)
 
 
 def _streamed(request: Namespace) -> tuple[DataFrame, Table, StreamRun]:
-    spark = _session(request.target_table)
+    spark = _session(request, request.target_table)
     run = StreamRun(request.checkpoint, request.every, request.batch_bytes)
     arrived = run.read(spark, request.landing, request.schema)
     return arrived, Table.named(spark, request.target_table), run
@@ -129,14 +129,21 @@ def _deliver(answer: DataFrame, request: Namespace) -> None:
         answer.write.parquet(request.output)
 
 
-def _session(purpose: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or else a new one on the cluster's Hive metastore."""
-    builder = SparkSession.builder.appName(f"tableferry {purpose}").config(map=dict(settings or {}))
+def _session(
+    request: Namespace, purpose: str, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """The running session, or else a new one on the cluster's Hive metastore.
+
+    Spark's web page shows every filter to whoever can reach it, so it is served only on request.
+    """
+    settings = {"spark.ui.enabled": request.spark_ui, **(settings or {})}
+    builder = SparkSession.builder.appName(f"tableferry {purpose}").config(map=settings)
     return SparkSession.getActiveSession() or builder.enableHiveSupport().getOrCreate()
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tableferry", description=__doc__)
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action, purpose: str, *shared: ArgumentParser) -> ArgumentParser:

@@ -74,11 +74,21 @@ def audit_table_freshness(
     return compliance.freshness(_log(spark, data_dir), specs, stale_after_days=30, today=today)
 
 
+def failing_transfer_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that are failing now, with how many tables depend on each, to fix in order."""
+    return compliance.failure_impact(_log(spark, data_dir), load(spark, data_dir, "transfer_specs"))
+
+
 def audit_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate runs of each job and their outcomes, though the log has no run id."""
     return timelines.job_runs(_log(spark, data_dir))
 
 
+def audit_missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times when a job stayed silent for much longer than its usual rhythm."""
+    return timelines.missed_runs(_log(spark, data_dir))
+
+
 def audit_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a job's table failed at least twice running, and when it recovered."""
     return timelines.failure_streaks(_log(spark, data_dir))

@@ -21,6 +21,11 @@ def schema_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return preflight.type_drift(*_specs_and_catalog(spark, data_dir))
 
 
+def uncopied_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the source columns that no entry copies, such as those added since it was written."""
+    return preflight.uncopied_columns(*_specs_and_catalog(spark, data_dir))
+
+
 def read_plan_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each entry whether its column list offers a key for reading in parallel."""
     return preflight.read_plans(*_specs_and_catalog(spark, data_dir))

@@ -50,17 +50,29 @@ def with_sessions(
     ended. Rows that start within one gap-wide slot therefore always share a session, so sessions
     are found among the slots and then handed back to the rows.
     """
+    slotted = rows.withColumn("slot", slot_start(start, f"{gap_minutes} minutes"))
+    sessions = _slot_sessions(rows, keys, start, end, gap_minutes)
+    return skew_join(slotted, sessions, [*keys, "slot"]).drop("slot")
+
+
+def session_starts(
+    rows: DataFrame, keys: Sequence[str], start: str, end: str, gap_minutes: int
+) -> DataFrame:
+    """Just the keys and ``session_start`` of each of those sessions, which takes no join."""
+    return _slot_sessions(rows, keys, start, end, gap_minutes).drop("slot").distinct()
+
+
+def _slot_sessions(
+    rows: DataFrame, keys: Sequence[str], start: str, end: str, gap_minutes: int
+) -> DataFrame:
     gap = f"{gap_minutes} minutes"
-    slotted = rows.withColumn("slot", slot_start(start, gap))
-    slots = slotted.groupBy(*keys, "slot").agg(
-        F.min(start).alias("first"), F.max(end).alias("last")
-    )
     in_order = Window.partitionBy(*keys).orderBy("slot")
     busy_until = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = busy_until.isNull() | (F.col("first") > busy_until + F.expr(f"INTERVAL {gap}"))
-    sessions = (
-        slots.withColumn("opening", F.when(opens, F.col("first")))
-        .withColumn("session_start", F.max("opening").over(in_order))
-        .select(*keys, "slot", "session_start")
+    return (
+        rows.withColumn("slot", slot_start(start, gap))
+        .groupBy(*keys, "slot")
+        .agg(F.min(start).alias("first"), F.max(end).alias("last"))
+        .withColumn("opening", F.when(opens, F.col("first")))
+        .select(*keys, "slot", F.max("opening").over(in_order).alias("session_start"))
     )
-    return skew_join(slotted, sessions, [*keys, "slot"]).drop("slot")

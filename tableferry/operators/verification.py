@@ -7,13 +7,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import error_text
-from tableferry.operators.partitions import stored_partition_values
+from tableferry.operators.partitions import as_stored
 from tableferry.operators.reconcile import partition_checksums
 from tableferry.operators.transfer import incoming_rows, target_of
 from tableferry.plans.spec import Job, ReadLimits, Transfer
 from tableferry.session import side_by_side, small_frame
 from tableferry.sinks import gate
-from tableferry.sinks.writes import by_name, check_write
+from tableferry.sinks.writes import check_write
 
 
 def dry_run(spark: SparkSession, job: Job) -> DataFrame:
@@ -51,10 +51,8 @@ def verify_job(spark: SparkSession, job: Job) -> DataFrame:
         target = target_of(spark, job, transfer)
         try:
             gate.check_exists(target)
-            held = target.read()
-            selected = by_name(incoming_rows(spark, job, transfer), target).to(held.schema)
-            selected = stored_partition_values(selected, target.layout().partition_by)
-            found = partition_checksums(selected, held, partition_by=[]).first()
+            selected = as_stored(incoming_rows(spark, job, transfer), target)
+            found = partition_checksums(selected, target.read(), partition_by=[]).first()
         except Exception as error:
             return None, None, False, error_text(error)
         return found.source_rows, found.target_rows, found.matched, None

@@ -23,6 +23,12 @@ def downstream_tables(specs: DataFrame) -> DataFrame:
     )
 
 
+def reach(specs: DataFrame) -> DataFrame:
+    """Each ``upstream`` table that feeds others, with the number of its ``downstream_tables``."""
+    paths = all_shortest_paths(_links(specs))
+    return paths.groupBy("upstream").agg(F.count("*").alias("downstream_tables"))
+
+
 def column_spread(specs: DataFrame, origin: str, name: str) -> DataFrame:
     """The tables that a column of table ``origin`` reaches, and the last link of a shortest way.
 

@@ -161,6 +161,29 @@ def write_conflicts(specs: DataFrame) -> DataFrame:
     )
 
 
+def uncopied_columns(specs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The columns of configured sources that no entry selects or uses in an expression.
+
+    A column that a source has gained fails no transfer with a column list; it just never arrives.
+    """
+    entries = specs.withColumn("table", entry_key("source"))
+    sources = (
+        entries.groupBy("table", table_name("source").alias("source_name"))
+        .agg(F.count("*").alias("spec_count"), F.bool_or(selects_all()).alias("copied_whole"))
+        .where("NOT copied_whole")
+    )
+    expression = F.lower(F.regexp_replace("entry", r" AS [^ ]*\z", ""))
+    names = F.array_append(F.regexp_extract_all(expression, F.lit("[a-z0-9_]+"), 0), expression)
+    used = (
+        entries.select("table", F.explode("column_list").alias("entry"))
+        .select("table", F.explode(names).alias("folded"))
+        .distinct()
+    )
+    offered = skew_join(_columns(catalog), sources, ["table"])
+    unused = skew_join(offered, used, ["table", "folded"], "left_anti")
+    return unused.select("source_name", "column_name", "data_type", "spec_count")
+
+
 def _key(side: str) -> Column:
     return entry_key(side).alias(side)
 

@@ -157,6 +157,16 @@ class PredicateSlices:
         if not self.predicates:
             raise ConfigError("a sliced read needs at least one condition")
 
+    @classmethod
+    def by_values(cls, name: str, values: Sequence[str]) -> PredicateSlices:
+        """A slice for each of a text column's given values, and one for all others and null.
+
+        The values must differ in the source's eyes, which may overlook case or trailing spaces.
+        """
+        literals = ["'" + value.replace("'", "''") + "'" for value in dict.fromkeys(values)]
+        rest = f"{name} NOT IN ({', '.join(literals)}) OR {name} IS NULL" if values else EVERY_ROW
+        return cls([*(f"{name} = {literal}" for literal in literals), rest])
+
     def conditions(self) -> list[str]:
         """One SQL condition for each slice."""
         return list(self.predicates)

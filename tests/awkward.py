@@ -29,7 +29,7 @@ TIMES = [
 ]
 TEXTS = [
     *[None, "", " ", "NULL", "null", "\\N", '"', '""', "\\", '\\"', "a,b", "#x", "\t"],
-    *["\n", "\r", "a\r\nb\n", " padded ", "﻿mark", "￮", "😀", "ß", "é" * 20_000],
+    *["\0", "\n", "\r", "a\r\nb\n", " padded ", "\N{BOM}mark", "\uffee", "😀", "ß", "é" * 20_000],
 ]
 EMAILS = [None, "", "  ", " ÅSA@Example.TEST ", "åsa@example.test", "no-at", "a@b@c.test", "a@"]
 

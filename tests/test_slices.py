@@ -153,6 +153,12 @@ def test_timestamp_cuts_are_not_shifted_by_the_session_zone(frame):
     assert_same_rows(labelled, [(0, None), (0, times[0]), (1, times[1])])
 
 
+def test_slices_by_value_leave_out_neither_other_values_nor_null(frame):
+    rows = frame(zip(["a", "it's", "", "other", None]), "zone string")
+    labelled = PredicateSlices.by_values("zone", ["it's", "a", "a"]).label(rows)
+    assert_same_rows(labelled, [(0, "it's"), (1, "a"), (2, ""), (2, "other"), (2, None)])
+
+
 def test_conditions_are_taken_as_given(frame):
     rows = frame(zip([1, 2, 3, None]), "id int")
     labelled = PredicateSlices(["id < 3 -- low", "id = 2"]).label(rows)

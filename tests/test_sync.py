@@ -62,6 +62,29 @@ def test_a_mirror_applies_its_changes_and_then_finds_none(frame, table):
     assert data_files(table) == files
 
 
+@pytest.mark.parametrize("merge", ["upsert", "mirror"])
+def test_a_merge_rewrites_only_the_partitions_that_change(frame, table, merge):
+    calm, neighbour = (1, 1, "calm"), (2, 1, "shared")
+    held = [calm, neighbour, (3, 1, "left"), (4, 1, None), (4, 1, None), (None, 1, "keyless")]
+    write_table(frame(held, VERSIONS), table, partition_by=["text"])
+    files = data_files(table)
+    moved, new = (3, 2, "shared"), (5, 1, "")
+    if merge == "upsert":
+        sync.upsert(frame([moved, new], VERSIONS), table, ["id"], ["version"], table.sibling("bad"))
+    else:
+        sync.mirror(frame([calm, neighbour, moved, (4, 1, ""), new], VERSIONS), table, ["id"])
+    assert_same_rows(table.read(), [calm, neighbour, moved, (4, 1, None), (5, 1, None)])
+    assert_same_rows(table.partitions(), zip(["calm", "shared", None]))
+    kept = files.items() & data_files(table).items()
+    assert [name.partition("/")[0] for name, _ in kept] == ["text=calm"]
+
+
+def test_a_mirror_of_nothing_empties_a_partitioned_table(frame, table):
+    write_table(frame([(1, 1, "a"), (2, 1, None)], VERSIONS), table, partition_by=["text"])
+    assert sync.mirror(frame([], VERSIONS), table, ["id"]).count() == 2
+    assert (table.read().count(), table.partition_count()) == (0, 0)
+
+
 def test_a_repair_rewrites_only_the_partitions_that_differ(frame, table):
     schema, levels = "id int, year int, zone string", ["year", "zone"]
     alike = [(1, 2023, "b"), (2, 2024, "a"), (3, None, "")]
