@@ -60,6 +60,13 @@ def as_text(value: Column, data_type: DataType) -> Column:
     return text
 
 
+def exact_text(value: Column, data_type: DataType) -> Column:
+    """A text that casts back to the very same value, also in the hour that clocks repeat."""
+    if isinstance(data_type, TimestampType):
+        return F.date_format(value, EXACT_TIME_FORMATS["timestampFormat"])
+    return value.cast("string")
+
+
 def money_total(amount: Column | str, scale: int = 2) -> Column:
     """The exact sum of amounts as ``decimal(38, scale)``.
 

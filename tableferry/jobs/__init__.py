@@ -3,7 +3,7 @@
 Each is a function of a session and the folder that holds the tables, and returns a DataFrame. Jobs
 that write also take a ``database``. Without one they make a trial run in a new database under the
 cluster's shared folder. ``sql/<job>.sql`` states a job's result in DuckDB's SQL, where SQL can; the
-tests hold the two against each other.
+tests hold the two against each other. The continuous jobs are apart, in ``jobs.streams``.
 """
 
 from __future__ import annotations

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.sql.types import StructType
 
+from tableferry.errors import TargetExists, error_text
 from tableferry.functions.names import quote, text_literal
 from tableferry.sinks.catalog import Table
 
@@ -25,6 +26,7 @@ def replacing(
     schema: StructType,
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
+    only_if_absent: bool = False,
 ) -> Iterator[Table]:
     """Yield an empty table that becomes ``target`` if the block ends well, and goes if not."""
     incoming, outgoing = _stand_ins(target, uuid.uuid4().hex[:12])
@@ -32,6 +34,8 @@ def replacing(
     try:
         yield incoming
         replaces = target.exists()
+        if replaces and only_if_absent:
+            raise TargetExists(f"{target} was created by someone else in the meantime")
         if replaces:
             target.rename_to(outgoing)
         incoming.rename_to(target)
@@ -70,4 +74,8 @@ def _stand_ins(target: Table, token: str) -> tuple[Table, Table]:
 
 
 def _drop(table: Table) -> None:
-    table.spark.sql(f"DROP TABLE IF EXISTS {table.identifier}")
+    """The write's outcome is settled by now, and a stand-in that stays must not change it."""
+    try:
+        table.spark.sql(f"DROP TABLE IF EXISTS {table.identifier}")
+    except Exception as error:
+        log.warning("%s is left over: %s", table, error_text(error))

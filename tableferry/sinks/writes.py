@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tableferry.errors import SchemaMismatch, TargetExists
-from tableferry.functions.names import column
+from tableferry.functions.names import quote
 from tableferry.plans.spec import WriteMode
 from tableferry.sinks import gate
 from tableferry.sinks.catalog import Table
@@ -42,10 +42,11 @@ def write_table(
     """
     mode = WriteMode.parse(mode)
     partition_by = gate.selected_partition_columns(rows.columns, partition_by)
-    if not exists_or_restore(table) or mode is WriteMode.OVERWRITE:
+    keeps_rows = mode is not WriteMode.OVERWRITE
+    if not (exists_or_restore(table) and keeps_rows):
         in_table_order = [name for name in rows.columns if name not in partition_by] + partition_by
-        with replacing(table, rows.schema, partition_by, file_format) as incoming:
-            count = _insert(rows.select(*map(column, in_table_order)), incoming, partition_by)
+        with replacing(table, rows.schema, partition_by, file_format, keeps_rows) as incoming:
+            count = _insert(rows.selectExpr(*map(quote, in_table_order)), incoming, partition_by)
         return RowCounts(count, count)
     check_write(rows.columns, table, mode, partition_by)
     if mode is WriteMode.IGNORE:
@@ -121,7 +122,7 @@ def by_name(rows: DataFrame, table: Table) -> DataFrame:
     """Put columns into a table's order, refusing rows with another set of columns."""
     names = table.read().columns
     gate.check_same_columns(rows.columns, names, table)
-    return rows.select(*map(column, names))
+    return rows.selectExpr(*map(quote, names))
 
 
 def _insert(

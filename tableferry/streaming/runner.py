@@ -30,8 +30,12 @@ class StreamRun:
     batch_bytes: int | None = None
 
     def read(self, spark: SparkSession, landing: str, schema: StructType | str) -> DataFrame:
-        """Stream the Parquet files that land anywhere under a folder, with a declared schema."""
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        """Stream the Parquet files that land anywhere under a folder, with a declared schema.
+
+        By default Spark would skip a file that was written a week before it was moved there.
+        """
+        reader = spark.readStream.schema(schema)
+        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         return reader.parquet(landing)

@@ -1,14 +1,19 @@
 """Streams survive restarts and replayed batches, and count rows however late they come."""
 
+import os
+import shutil
 from datetime import date, timedelta
 from itertools import count
 
 import pytest
 
+from tableferry import jobs
+from tableferry.jobs import streams
+from tableferry.jobs.warehouse import RECENT_HOME_PAYMENTS
 from tableferry.streaming import monitors, transfers
 from tableferry.streaming.runner import StreamRun
 from tests.audit_records import START, audit_log, failure, record
-from tests.support import assert_same_rows, data_files
+from tests.support import assert_same_rows, data_files, sql_rows
 
 YEAR = 365 * 24 * 60
 
@@ -45,6 +50,18 @@ def test_appended_rows_land_once_and_keep_their_repeats(frame, table, deliver):
     assert_same_rows(table.read(), first + late)
 
 
+def test_the_payments_stream_equals_the_batch_copy_even_for_old_files(small_dir, table, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    run = StreamRun(str(tmp_path / "checkpoint"))
+    payments = f"{small_dir}/customer_transactions.parquet"
+    for written_at in (10**9, 10**8):
+        file = shutil.copyfile(payments, landing / f"{written_at}.parquet")
+        os.utime(file, (written_at, written_at))
+        streams.copy_recent_payments(str(landing), table, run).awaitTermination()
+    batch_copy = sql_rows(small_dir, jobs.result_sql()["regional_transactions_transfer"])
+    assert_same_rows(table.read().select(*RECENT_HOME_PAYMENTS.columns), batch_copy * 2)
+
+
 def test_a_running_stream_takes_a_backlog_in_several_batches(spark, table, tmp_path):
     spark.range(30, numPartitions=3).write.parquet(str(tmp_path / "landing"))
     run = StreamRun(str(tmp_path / "checkpoint"), interval="10 milliseconds", batch_bytes=1)

@@ -1,6 +1,6 @@
 """Keeping targets in step: every operator can be repeated, and touches only what it must."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
@@ -25,6 +25,13 @@ def test_an_incremental_run_takes_only_rows_past_the_mark(frame, table):
     assert_same_rows(table.read(), source.where("id < 3"))
 
 
+def test_a_mark_in_the_hour_that_clocks_repeat_takes_no_row_twice(frame, table):
+    first, second = (datetime(2023, 11, 5, hour, 30, tzinfo=UTC) for hour in (5, 6))
+    source = frame(zip([first, second]), "at timestamp")
+    write_table(frame([(first,)], "at timestamp"), table)
+    assert [sync.append_new_rows(source, table, "at").rows_appended for _ in range(2)] == [1, 0]
+
+
 def test_an_upsert_keeps_the_newest_whole_row_and_can_be_repeated(frame, table):
     held = [(1, 1, "old"), (2, 5, "newer"), (3, 1, "z"), (4, None, "a"), (4, 0, "b")]
     held += [(None, 1, "x")]

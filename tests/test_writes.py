@@ -18,7 +18,7 @@ from tableferry import (
     replace_partitions,
     write_table,
 )
-from tableferry.sinks import formats, gate
+from tableferry.sinks import formats, gate, writes
 from tableferry.sinks.writes import rewrite
 from tests.awkward import TEXTS
 from tests.support import Stopped, assert_same_rows, breaking, data_files, stopping, table_names
@@ -94,6 +94,21 @@ def test_the_next_write_restores_a_table_whose_replacement_was_killed(frame, fil
     assert_same_rows(filled.read(), OLD + NEW)
 
 
+def test_a_first_append_never_replaces_a_table_that_appears_meanwhile(frame, filled, monkeypatch):
+    monkeypatch.setattr(writes, "exists_or_restore", lambda table: False)
+    with pytest.raises(TargetExists, match="in the meantime"):
+        write_table(frame(NEW, SCHEMA), filled, "append")
+    assert_same_rows(filled.read(), OLD)
+
+
+def test_an_old_table_that_cannot_be_dropped_only_warns(spark, frame, filled, monkeypatch, caplog):
+    run = spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: run(text.replace("DROP TABLE", "CAN'T DROP")))
+    assert write_table(frame(NEW, SCHEMA), filled) == (2, 2)
+    assert "is left over" in caplog.text
+    assert_same_rows(filled.read(), NEW)
+
+
 def test_files_in_the_way_are_neither_adopted_nor_removed(frame, table):
     folder = str(table.database_folder() / table.name)
     frame(OLD, SCHEMA).write.parquet(folder)
