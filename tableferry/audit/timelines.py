@@ -75,7 +75,10 @@ def failure_streaks(log: DataFrame, shortest: int = 2, slot: str = "1 hour") ->
     At equal times failures come first. Repeated records count once.
     """
     ended = F.col("transfer_timestamp")
-    records = without_repeats(log, *JOB_TABLE, "transfer_timestamp", "success")
+    kept = [*JOB_TABLE, "transfer_timestamp", "success"]
+    # Successes aren't counted, so those of one instant needn't be told apart.
+    details = {name: F.when(failed(), F.col(name)) for name in log.columns if name not in kept}
+    records = without_repeats(log.withColumns(details), *kept)
     pieces = records.select(
         *JOB_TABLE,
         slot_start(ended, slot).alias("slot"),

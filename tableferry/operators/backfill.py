@@ -1,9 +1,10 @@
-"""Copying a long history in monthly chunks, so that a stop costs at most the chunk in hand."""
+"""Copying a long history in monthly chunks, so that a stop costs only the ones in hand."""
 
 from __future__ import annotations
 
 import logging
 import operator
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,27 +22,26 @@ log = logging.getLogger(__name__)
 
 _PLAN_STEP = "plan"
 
-# A month with under this share of the largest month's rows isn't worth a pass of its own.
-_STRAY_SHARE = 0.1
-
 # The first day of a month as yyyy-MM-dd, or None for the rows without a date.
 Month = str | None
 
 
 def backfill_by_month(
-    rows: DataFrame, table: Table, date_column: str, progress: ProgressLog
+    rows: DataFrame, table: Table, date_column: str, progress: ProgressLog, passes: int = 8
 ) -> None:
     """Start or continue copying rows into a table partitioned by ``month_start``.
 
     Months go oldest first, and rows without a date last. Each is read under a date range that the
     source can apply itself, and replaces its own partition. So a chunk that was stopped at any
-    point, even between its write and its record, is simply copied again. The few rows of stray
-    months, which tend to be scattered over the whole source, go along with a neighbouring month.
+    point, even between its write and its record, is simply copied again.
+
+    A source that can't skip the other months is scanned whole for each read. So neighbouring months
+    are read together, in at most that many ``passes`` of about equal rows. A stop costs one pass.
     """
     dated = rows.withColumn("month_start", month_start(column(date_column)))
     create_if_absent(dated.schema, table, ["month_start"])
     if _PLAN_STEP not in progress.recorded():
-        progress.record(_PLAN_STEP, passes=_passes(_month_sizes(dated)))
+        progress.record(_PLAN_STEP, passes=_passes(_month_sizes(dated), passes))
     recorded = progress.recorded()
     planned = recorded[_PLAN_STEP]["passes"]
     pending = [[month for month in months if str(month) not in recorded] for months in planned]
@@ -74,19 +74,13 @@ def _month_sizes(dated: DataFrame) -> dict[Month, int]:
     return dict(sorted(sizes, key=lambda size: (size[0] is None, size[0])))
 
 
-def _passes(sizes: dict[Month, int]) -> list[list[Month]]:
-    """One list for each large month, with the strays before it; the last takes those after it."""
-    enough = _STRAY_SHARE * max(sizes.values(), default=0)
-    passes, strays = [], []
+def _passes(sizes: dict[Month, int], count: int) -> list[list[Month]]:
+    """Cut all rows into equal parts, and list the months whose middle row falls into each."""
+    passes, total, before = defaultdict(list), sum(sizes.values()), 0
     for month, rows in sizes.items():
-        if rows < enough:
-            strays.append(month)
-        else:
-            passes.append([*strays, month])
-            strays = []
-    if strays:
-        passes[-1] += strays
-    return passes
+        passes[(before + rows // 2) * count // total].append(month)
+        before += rows
+    return list(passes.values())
 
 
 def _in_month(day: Column, month: Month) -> Column:

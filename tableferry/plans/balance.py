@@ -21,7 +21,7 @@ _COLUMNS_TRIED = 4
 
 
 class Tally(NamedTuple):
-    """The rows in one range of a key, and the key's extremes there."""
+    """The rows in one range, and the extremes that some column has among them."""
 
     slice_no: int
     row_count: int
@@ -29,43 +29,52 @@ class Tally(NamedTuple):
     max_value: Bound | None
 
 
-# Tallies the rows that meet an SQL condition, for each of the ranges that holds any, in order.
-Probe = Callable[[RangeSlices, str], list[Tally]]
+# Given ranges, a column and an SQL condition: the tallies of the ranges with such rows, in order.
+Probe = Callable[[RangeSlices, str, str], list[Tally]]
 
 
 def balanced_conditions(probe: Probe, keys: Sequence[str], count: int) -> list[str]:
-    """Up to ``count`` SQL conditions. ``keys`` are the columns to cut on, best first."""
+    """Up to ``count`` SQL conditions. ``keys`` are the columns to cut on, best first.
+
+    It takes two requests, and one more for each range that has to be cut again.
+    """
+    if not keys:
+        return [EVERY_ROW]
     in_turn = (list(keys) * _COLUMNS_TRIED)[:_COLUMNS_TRIED]
-    return _cut(probe, in_turn, count, EVERY_ROW)
+    return _cut(probe, in_turn, count, EVERY_ROW, probe(RangeSlices(keys[0]), keys[0], EVERY_ROW))
 
 
-def _cut(probe: Probe, keys: Sequence[str], count: int, within: str) -> list[str]:
-    tallies = probe(RangeSlices(keys[0]), within) if keys and count > 1 else []
-    if not tallies:
+def _cut(probe: Probe, keys: list[str], count: int, within: str, known: list[Tally]) -> list[str]:
+    """Cut the rows that meet ``within``, which ``known`` tallies with the first key's extremes."""
+    count = min(count, sum(tally.row_count for tally in known))
+    if count < 2 or not keys:
+        return [within]
+    key, *later = keys
+    ends = [end for _, _, *extremes in known for end in extremes if end is not None]
+    lower, upper = min(ends, default=None), max(ends, default=None)
+    narrow = RangeSlices.even(key, lower, upper, count * _RANGES_PER_SLICE)
+    tallies = probe(narrow, (later or keys)[0], within) if narrow.cuts or later else []
+    if not (groups := _groups(tallies, count)):
         return [within]
-    (whole,) = tallies
-    count = min(count, whole.row_count)
-    narrow = RangeSlices.even(keys[0], whole.min_value, whole.max_value, count * _RANGES_PER_SLICE)
-    if narrow.cuts:
-        tallies = probe(narrow, within) or tallies
-    shares = _shares_by_last_range(tallies, count)
-    merged = RangeSlices(keys[0], [narrow.cuts[last] for last in list(shares)[:-1]])
+    merged = RangeSlices(key, [narrow.cuts[group[-1].slice_no] for _, group in groups[:-1]])
     return [
         condition
-        for part, share in zip(merged.conditions(), shares.values(), strict=True)
-        for condition in _cut(probe, keys[1:], share, _both(within, part))
+        for part, (shares, group) in zip(merged.conditions(), groups, strict=True)
+        for condition in _cut(probe, later, shares, _both(within, part), group)
     ]
 
 
-def _shares_by_last_range(tallies: Sequence[Tally], count: int) -> dict[int, int]:
-    """Group adjacent ranges, ending a group whenever it completes one or more of the shares."""
+def _groups(tallies: list[Tally], count: int) -> list[tuple[int, list[Tally]]]:
+    """Adjacent ranges, with how many of ``count`` equal shares each group of them completes."""
     total = sum(tally.row_count for tally in tallies)
-    shares, rows, dealt = {}, 0, 0
+    groups, group, rows, dealt = [], [], 0, 0
     for tally in tallies:
+        group.append(tally)
         rows += tally.row_count
         if (due := rows * count // total) > dealt:
-            shares[tally.slice_no], dealt = due - dealt, due
-    return shares
+            groups.append((due - dealt, group))
+            group, dealt = [], due
+    return groups
 
 
 def _both(first: str, second: str) -> str:

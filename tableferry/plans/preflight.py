@@ -8,6 +8,9 @@ table, column by column, rather than in arrays of a table's columns.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,14 +42,14 @@ def read_plans(specs: DataFrame, catalog: DataFrame) -> DataFrame:
     """
 
     def first_match(pattern: str) -> Column:
-        fitting = F.filter("column_list", lambda entry: F.lower(entry).rlike(rf"\A{pattern}\z"))
-        return F.get(fitting, 0)
+        return F.get(F.filter("column_list", lambda entry: _fits(F.lower(entry), pattern)), 0)
 
     choice = F.when(F.col("parallelism") > 1, F.coalesce(*map(first_match, KEY_NAME_PATTERNS)))
     chosen = specs.select(
         "spec_id", "parallelism", _key("source").alias("table"), choice.alias("split_column")
     ).withColumn("folded", F.lower("split_column"))
-    keys = _columns(catalog).where(F.col("folded").rlike(rf"\A({'|'.join(KEY_NAME_PATTERNS)})\z"))
+    like_a_key = (_fits(F.col("folded"), pattern) for pattern in KEY_NAME_PATTERNS)
+    keys = _columns(catalog).where(reduce(operator.or_, like_a_key))
     types = keys.groupBy("table", "folded").agg(F.min("data_type").alias("split_type"))
     ranged = F.lower("split_type").isin(RANGE_TYPES) | F.lower("split_type").startswith("decimal")
     return skew_join(chosen, types, ["table", "folded"], "left").select(
@@ -184,6 +187,14 @@ def uncopied_columns(specs: DataFrame, catalog: DataFrame) -> DataFrame:
     return unused.select("source_name", "column_name", "data_type", "spec_count")
 
 
+def _fits(name: Column, pattern: str) -> Column:
+    """Whether a name is ``text``, ``*text`` or ``*text*``."""
+    text = pattern.strip("*")
+    if pattern.endswith("*"):
+        return name.contains(text)
+    return name.endswith(text) if pattern.startswith("*") else name == text
+
+
 def _key(side: str) -> Column:
     return entry_key(side).alias(side)
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from fnmatch import fnmatchcase
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +31,7 @@ Bound = int | float | Decimal | date | datetime
 EVERY_ROW = "1 = 1"
 
 # Lower-case column names that suggest a key, best first.
-KEY_NAME_PATTERNS = (r"id", r"(?s:.*)_id", r"(?s:.*key.*)")
+KEY_NAME_PATTERNS = ("id", "*_id", "*key*")
 
 _TIME_TYPES = (DateType, TimestampType, TimestampNTZType)
 
@@ -54,7 +54,7 @@ def split_candidates(schema: StructType, wanted: str | None = None) -> list[Stru
     """
 
     def misfits(field: StructField) -> list[bool]:
-        return [not re.fullmatch(pattern, field.name.lower()) for pattern in KEY_NAME_PATTERNS]
+        return [not fnmatchcase(field.name.lower(), pattern) for pattern in KEY_NAME_PATTERNS]
 
     chosen = [] if wanted is None else [split_field(schema, wanted)]
     exact = (IntegralType, DecimalType, *_TIME_TYPES)

@@ -54,8 +54,8 @@ class Source(ABC):
     ) -> PredicateSlices:
         """Up to ``count`` slices of about equal rows. Only a few counts each leave the source."""
 
-        def probe(ranges: RangeSlices, within: str) -> list[Tally]:
-            answer = self._tally(spark, selection, ranges, within).collect()
+        def probe(ranges: RangeSlices, key: str, within: str) -> list[Tally]:
+            answer = self._tally(spark, selection, ranges, key, within).collect()
             return sorted(Tally(int(place), int(rows), *ends) for place, rows, *ends in answer)
 
         return PredicateSlices(balanced_conditions(probe, self._keys(spark, selection), count))
@@ -66,6 +66,6 @@ class Source(ABC):
 
     @abstractmethod
     def _tally(
-        self, spark: SparkSession, selection: Selection, ranges: RangeSlices, within: str
+        self, spark: SparkSession, selection: Selection, ranges: RangeSlices, key: str, within: str
     ) -> DataFrame:
-        """The fields of a ``Tally`` for each range, over the selected rows that meet ``within``."""
+        """A ``Tally`` of ``key`` for each range, over the selected rows that meet ``within``."""

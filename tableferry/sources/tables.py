@@ -45,10 +45,10 @@ class ScannedSource(Source):
         return [quote(field.name) for field in split_candidates(schema, selection.split_column)]
 
     def _tally(
-        self, spark: SparkSession, selection: Selection, ranges: RangeSlices, within: str
+        self, spark: SparkSession, selection: Selection, ranges: RangeSlices, key: str, within: str
     ) -> DataFrame:
         rows = self.select(spark, selection).where(within)
-        numbered = rows.selectExpr(ranges.number_sql(), ranges.column).toDF("slice_no", "key")
+        numbered = rows.selectExpr(ranges.number_sql(), key).toDF("slice_no", "key")
         return numbered.groupBy("slice_no").agg(F.count("*"), F.min("key"), F.max("key"))
 
 

@@ -33,9 +33,8 @@ class TinySource:
     def close(self):
         self.connection.close()
 
-    def probe(self, ranges, within):
+    def probe(self, ranges, key, within):
         self.probes += 1
-        key = ranges.column
         figures = f"{ranges.number_sql()} AS n, COUNT(*), MIN({key}), MAX({key})"
         answer = self.connection.execute(f"SELECT {figures} FROM t WHERE {within} GROUP BY n")
         return sorted(Tally(*row) for row in answer)
@@ -89,7 +88,7 @@ def test_no_balanced_slice_gets_twice_its_share(first_key):
     sizes, probes = balanced_sizes([(first_key(n), n) for n in range(10_000)])
     assert sum(sizes) == 10_000
     assert max(sizes) < 2 * 10_000 / 20
-    assert probes <= 6
+    assert probes <= 3
 
 
 def test_balancing_gives_up_on_copies_of_one_row():

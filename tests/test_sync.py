@@ -141,7 +141,7 @@ def test_a_backfill_resumes_at_the_unfinished_month(spark, frame, table, tmp_pat
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stops = stopping(ProgressLog.record, lambda _, step: step == "2024-02-01")
         patch.setattr(ProgressLog, "record", stops)
-        backfill.backfill_by_month(rows, table, "day", progress)
+        backfill.backfill_by_month(rows, table, "day", progress, passes=2)
     january = {name: at for name, at in data_files(table).items() if "=2024-01" in name}
 
     backfill.backfill_by_month(rows, table, "day", progress)
