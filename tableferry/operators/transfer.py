@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tableferry.audit.log import AuditLog
-from tableferry.errors import ConfigError, TransferError
+from tableferry.errors import ConfigError, TransferError, error_text
 from tableferry.functions.values import converted
 from tableferry.operators.progress import ProgressLog
 from tableferry.operators.results import JobReport, TransferResult
@@ -176,7 +176,11 @@ def _audit(
 def _measured(
     spark: SparkSession, job: Job, transfer: Transfer, result: TransferResult
 ) -> TransferResult:
-    return result.measured(target_of(spark, job, transfer)) if job.count_targets else result
+    try:
+        return result.measured(target_of(spark, job, transfer)) if job.count_targets else result
+    except Exception as error:
+        log.warning("%s can't be counted: %s", result.target_table, error_text(error))
+        return result
 
 
 def _write(rows: DataFrame, target: Table, transfer: Transfer) -> RowCounts:

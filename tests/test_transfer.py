@@ -84,6 +84,14 @@ def test_a_job_checks_column_names_in_every_mode(spark, frame, job_of, table, mo
     assert_same_rows(table.read(), [(9,)])
 
 
+def test_a_target_that_cannot_be_counted_stops_nothing(spark, job_of, table):
+    table.create(spark.range(1).schema)
+    # A corrupt file, made up for the test.
+    (table.database_folder() / table.name / "part.parquet").write_text("no Parquet at all")
+    job = job_of(Transfer(ALL, table.name, "error"), Transfer(ALL, "good"), count_targets=True)
+    assert [result.target_rows for result in run_job(spark, job).results] == [None, 4]
+
+
 def test_a_one_off_copy_skips_that_check_and_lets_errors_through(spark, frame, source, table):
     write_table(frame([(9,)], "id int"), table)
     assert copy_table(spark, source, Transfer(ALL, str(table))) == 4
