@@ -8,11 +8,19 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tableferry.errors import ConfigError
 from tableferry.functions.names import quote, text_literal
+from tableferry.session import with_settings
+from tableferry.storage import StoragePath
+
+# Once a step is written nothing reads its shuffles again, so they needn't wait for the collector.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,3 +58,35 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     folder = folder or new_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@dataclass(frozen=True)
+class Scratch:
+    """The written steps of one computation, which its result must not read."""
+
+    folder: str
+    settings: Mapping[str, str]
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, but only until the computation ends."""
+        return self.measure(rows)[0]
+
+    def measure(self, rows: DataFrame, *figures: Column) -> tuple[DataFrame, list]:
+        """Keep rows, and take aggregates of them from the job that writes them."""
+        step = with_settings(rows, {**_FREE_SHUFFLES, **self.settings})
+        seen = Observation()
+        if figures:
+            step = step.observe(seen, *(each.alias(f"_{at}") for at, each in enumerate(figures)))
+        folder = f"{self.folder}/{uuid.uuid4().hex}"
+        step.write.parquet(folder)
+        kept = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        return kept, list(seen.get.values()) if figures else []
+
+
+@contextmanager
+def scratch_space(
+    spark: SparkSession, settings: Mapping[str, str] | None = None
+) -> Iterator[Scratch]:
+    """A new folder for steps, removed when the block ends. They run under ``settings``."""
+    with StoragePath.at(spark, f"{shared_folder(spark)}/tableferry").temporary_folder() as folder:
+        yield Scratch(str(folder), settings or {})
