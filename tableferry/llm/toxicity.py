@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -29,9 +29,9 @@ from tableferry.workspace import scratch_space
 # Beginnings of words stand for their inflections and compounds.
 _STEM_LENGTHS = range(3, 11)
 _FOLDS = 5
-# A term must pass a likelihood-ratio test at p = 0.001, and raise the odds about sevenfold.
-_MIN_DEVIANCE = 10.83
-_MIN_LOG_ODDS = 2.0
+# A term must pass a likelihood-ratio test at about p = 0.0003, and raise the odds tenfold.
+_MIN_DEVIANCE = 13.0
+_MIN_LOG_ODDS = math.log(10)
 _SLICE_BYTES = 8 * 2**20
 _SCORES = (
     "score double, evidence double, "
@@ -65,12 +65,16 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the scores that clean text reaches under it, and a logistic calibration."""
+    """A lexicon, the scores that clean text reaches under it, and a logistic calibration.
+
+    The curve rises from ``floor``, the share of texts that are toxic in ways the lexicon can't see.
+    """
 
     lexicon: Lexicon
     chance: ExtremeValues
     intercept: float
     slope: float
+    floor: float
 
     def score(self, docs: DataFrame, significance: float = 0.05) -> DataFrame:
         """Add ``score``, ``evidence`` and ``passages``, in place of any columns of those names.
@@ -100,7 +104,8 @@ class ToxicityModel:
                 spans = words.character_spans(row, firsts, stops)
                 found = zip(*spans, after - before, np.exp(-surprise))
                 passages[row] = [passage for passage in found if passage[-1] <= significance]
-        return [_sigmoid(self.intercept + self.slope * np.log1p(evidence)), evidence, passages]
+        explained = _sigmoid(self.intercept + self.slope * np.log1p(evidence))
+        return [self.floor + (1 - self.floor) * explained, evidence, passages]
 
 
 def fit_toxicity(
@@ -108,14 +113,14 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 50_000,
     max_terms: int = 200_000,
-    prior: float = 2.0,
-    word_cost: float = 0.05,
+    prior: float = 1.0,
+    word_cost: float = 0.02,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels``, rows of ``(doc_id, toxic)``, mark 0 or 1.
 
     At most ``max_examples`` labels are used, chosen by a hash of their id, and the model holds at
     most ``max_terms`` terms, the most significant. These two bound what is sent to the executors.
-    ``prior`` is the weight, in documents, of the belief that a term says nothing. Chance scores and
+    ``prior`` is the weight, in words, of the belief that a term says nothing. Chance scores and
     the calibration are measured on examples that the lexicon scoring them has not seen.
 
     Labels with a null in either column are ignored, and of conflicting ones the toxic wins. Copies
@@ -123,8 +128,9 @@ def fit_toxicity(
     every text scores the smoothed share of toxic examples.
     """
     with scratch_space(docs.sparkSession) as scratch:
-        cells = [F.count_if(F.col("cell") == cell) for cell in range(2 * _FOLDS)]
-        examples, sizes = scratch.measure(_examples(docs, labels, max_examples), *cells)
+        cells = (F.when(F.col("cell") == cell, F.col("size")) for cell in range(2 * _FOLDS))
+        sums = [F.coalesce(F.sum(size), F.lit(0)) for size in cells]
+        examples, sizes = scratch.measure(_examples(docs, labels, max_examples), *sums)
         *partial_lexicons, lexicon = _lexicons(examples, sizes, max_terms, prior, word_cost)
         schema = "toxic boolean, n_words long, scores array<double>"
         trials = map_slices(examples, partial(_try_out, partial_lexicons), schema, _SLICE_BYTES)
@@ -132,7 +138,7 @@ def fit_toxicity(
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """One ``text`` of each family of near copies, with its ``cell``: 2 * fold + label."""
+    """One ``text`` for each family of copies, its ``size`` and ``cell``: 2 * fold + label."""
     sample = (
         labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
         .dropna()
@@ -142,18 +148,19 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .limit(max_examples)
     )
     labelled = docs.select("doc_id", text_of()).join(F.broadcast(sample), "doc_id").drop("doc_id")
-    related = annotate(labelled, [F.col("text")], _families, "family long")
+    related = annotate(labelled, [F.col("text")], _families, "family long, size long")
     cell = F.pmod(F.xxhash64("family"), F.lit(_FOLDS)) * 2 + F.col("toxic")
-    return latest_per_key(related, ["family", "toxic"], ["text"]).select("text", cell.alias("cell"))
+    chosen = latest_per_key(related, ["family", "toxic"], ["text"])
+    return chosen.select("text", "size", cell.alias("cell"))
 
 
 def _families(docs: pa.RecordBatch) -> list:
-    """A key that near copies are likely to share: their least and greatest shingle hashes."""
-    words = Words.of(docs["text"])
-    hashes = words.hashes()
-    sets = (run_hashes(hashes[first:stop], 3) for first, stop in pairwise(words.bounds))
+    """A key that near copies tend to share, from extreme shingle hashes, and the distinct words."""
+    words = Words.of(docs["text"], ALPHANUMERIC)
+    texts = np.split(words.hashes(), words.bounds[1:-1])
+    sets = (run_hashes(hashes, 3) for hashes in texts)
     keys = [(own.min() >> np.uint64(1)) ^ own.max() if len(own) else 0 for own in sets]
-    return [np.array(keys, np.uint64).view(np.int64)]
+    return [np.array(keys, np.uint64).view(np.int64), [len(pd.unique(own)) for own in texts]]
 
 
 def _terms(words: pa.Array) -> list[pa.Array]:
@@ -168,19 +175,19 @@ def _terms(words: pa.Array) -> list[pa.Array]:
 
 
 def _count_terms(examples: pa.RecordBatch) -> list:
-    """For each term of a slice, the number of its examples in each cell that hold it."""
+    """For each term of a slice, its words in each cell. A text that repeats a word counts once."""
     words = Words.of(examples["text"], ALPHANUMERIC)
     distinct, places = words.vocabulary()
-    size, cells = len(examples), examples["cell"].to_numpy()
+    size = len(examples)
     places, holders = np.divmod(pd.unique(places.astype(np.int64) * size + words.owners()), size)
+    cells = examples["cell"].to_numpy()[holders]
     names, counts = [], []
     for terms in _terms(distinct):
         encoded = terms.dictionary_encode()
         numbers = encoded.indices.fill_null(-1).to_numpy().astype(np.int64)[places]
-        numbers, rows = np.divmod(pd.unique((numbers * size + holders)[numbers >= 0]), size)
-        slots = len(encoded.dictionary) * 2 * _FOLDS
+        slots = (numbers * 2 * _FOLDS + cells)[numbers >= 0]
         names.append(encoded.dictionary)
-        counts.append(np.bincount(numbers * 2 * _FOLDS + cells[rows], minlength=slots).astype("i4"))
+        counts.append(np.bincount(slots, minlength=len(names[-1]) * 2 * _FOLDS).astype(np.int32))
     return [pa.concat_arrays(names), *np.concatenate(counts).reshape(-1, 2 * _FOLDS).T]
 
 
@@ -239,13 +246,16 @@ def _calibrate(lexicon: Lexicon, trials: pa.Table) -> ToxicityModel:
     evidence = np.bincount(owners, chance.surprise(scores, lengths[owners]), len(trials))
     inputs = np.column_stack([np.ones(len(trials)), np.log1p(evidence)])
     targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    curve, ridge = np.zeros(2), 0.01
-    for _ in range(50):
+    curve, floor, ridge = np.zeros(2), 0.01, 0.01
+    for _ in range(100):
+        # Expectation-maximisation: the curve answers for what the floor doesn't explain.
         fitted = _sigmoid(inputs @ curve)
+        explained = targets * fitted / (floor + (1 - floor) * fitted)
+        floor = (np.sum(targets - explained) + 1e-3) / (np.sum(1 - explained) + 1)
         curvature = inputs.T * (fitted * (1 - fitted)) @ inputs + ridge * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (targets - fitted) - ridge * curve)
+        step = np.linalg.solve(curvature, inputs.T @ (explained - fitted) - ridge * curve)
         curve += step / max(1.0, np.abs(step).max())
-    return ToxicityModel(lexicon, chance, curve[0], max(curve[1], 0.0))
+    return ToxicityModel(lexicon, chance, curve[0], max(curve[1], 0.0), floor)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
