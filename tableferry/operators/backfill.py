@@ -1,11 +1,8 @@
-"""Copying a long history in monthly chunks, so that a stop costs only the ones in hand."""
+"""Copying a long history in monthly chunks, so that a stop costs only the one in hand."""
 
 from __future__ import annotations
 
 import logging
-import operator
-from collections import defaultdict
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +17,12 @@ from tableferry.sinks.writes import create_if_absent, replace_partitions
 
 log = logging.getLogger(__name__)
 
-_PLAN_STEP = "plan"
-
 # The first day of a month as yyyy-MM-dd, or None for the rows without a date.
 Month = str | None
 
 
 def backfill_by_month(
-    rows: DataFrame, table: Table, date_column: str, progress: ProgressLog, passes: int = 8
+    rows: DataFrame, table: Table, date_column: str, progress: ProgressLog
 ) -> None:
     """Start or continue copying rows into a table partitioned by ``month_start``.
 
@@ -35,31 +30,25 @@ def backfill_by_month(
     source can apply itself, and replaces its own partition. So a chunk that was stopped at any
     point, even between its write and its record, is simply copied again.
 
-    A source that can't skip the other months is scanned whole for each read. So neighbouring months
-    are read together, in at most that many ``passes`` of about equal rows. A stop costs one pass.
+    Every attempt lists the source's months anew, so one that has appeared since is copied too.
     """
     dated = rows.withColumn("month_start", month_start(column(date_column)))
     create_if_absent(dated.schema, table, ["month_start"])
-    if _PLAN_STEP not in progress.recorded():
-        progress.record(_PLAN_STEP, passes=_passes(_month_sizes(dated), passes))
-    recorded = progress.recorded()
-    planned = recorded[_PLAN_STEP]["passes"]
-    pending = [[month for month in months if str(month) not in recorded] for months in planned]
-    attempt = progress.begin_attempt() if any(pending) else None
-    for months in filter(None, pending):
-        wanted = reduce(operator.or_, (_in_month(column(date_column), month) for month in months))
-        count = replace_partitions(dated.where(wanted), table, gather=False)
-        log.info("Copied %d rows of %s for %s", count, table, months)
-        for month in months:
-            progress.record(str(month), month=month, attempt=attempt)
+    finished = progress.recorded()
+    pending = [month for month in _months(dated) if str(month) not in finished]
+    attempt = progress.begin_attempt() if pending else None
+    for month in pending:
+        chunk = dated.where(_in_month(column(date_column), month))
+        count = replace_partitions(chunk, table, gather=False)
+        progress.record(str(month), month=month, attempt=attempt)
+        log.info("Copied %d rows of %s for %s", count, table, month or "the rows without a date")
 
 
 def backfill_status(table: Table, progress: ProgressLog, *totals: Column) -> DataFrame:
     """For each month in the table: ``finished_in_attempt``, ``row_count`` and ``totals``."""
-    chunks = (facts for step, facts in progress.recorded().items() if step != _PLAN_STEP)
     attempts = small_frame(
         table.spark,
-        [(facts["month"], facts["attempt"]) for facts in chunks],
+        [(facts["month"], facts["attempt"]) for facts in progress.recorded().values()],
         "month_start string, finished_in_attempt int",
     ).withColumn("month_start", F.col("month_start").cast("date"))
     held = table.read().groupBy("month_start").agg(F.count("*").alias("row_count"), *totals)
@@ -68,19 +57,10 @@ def backfill_status(table: Table, progress: ProgressLog, *totals: Column) -> Dat
     )
 
 
-def _month_sizes(dated: DataFrame) -> dict[Month, int]:
-    """The rows of each month, in copying order. The calendar bounds this, whatever the rows."""
-    sizes = dated.groupBy(F.col("month_start").cast("string")).count().collect()
-    return dict(sorted(sizes, key=lambda size: (size[0] is None, size[0])))
-
-
-def _passes(sizes: dict[Month, int], count: int) -> list[list[Month]]:
-    """Cut all rows into equal parts, and list the months whose middle row falls into each."""
-    passes, total, before = defaultdict(list), sum(sizes.values()), 0
-    for month, rows in sizes.items():
-        passes[(before + rows // 2) * count // total].append(month)
-        before += rows
-    return list(passes.values())
+def _months(dated: DataFrame) -> list[Month]:
+    """The months that have rows, in copying order. The calendar bounds this, whatever the rows."""
+    months = dated.select("month_start").distinct().orderBy(F.asc_nulls_last("month_start"))
+    return [month for (month,) in months.select(F.col("month_start").cast("string")).collect()]
 
 
 def _in_month(day: Column, month: Month) -> Column:
