@@ -32,6 +32,10 @@ class TargetMissing(TransferError):
     """The operation needs a target that exists already."""
 
 
+class TargetReplaced(TransferError):
+    """The target was swapped for another table during the write, which can be repeated."""
+
+
 def error_text(error: Exception) -> str:
     """An error's message and root cause, fit for a log that others read; never empty.
 

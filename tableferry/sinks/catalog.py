@@ -87,10 +87,12 @@ class Table:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect())
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
-        pairs = (" = ".join(map(text_literal, pair)) for pair in properties.items())
-        if listed := ", ".join(pairs):
+        if listed := _pairs(properties):
             self.spark.sql(f"ALTER TABLE {self.identifier} SET TBLPROPERTIES ({listed})")
 
+    def unset_property(self, name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.identifier} UNSET TBLPROPERTIES ({text_literal(name)})")
+
     def create_database(self) -> None:
         """Create the database that this table belongs in, if it is absent."""
         if not self.spark.catalog.databaseExists(quote(self.database)):
@@ -102,16 +104,22 @@ class Table:
         return StoragePath.at(self.spark, unquote(location))
 
     def create(
-        self, schema: StructType, partition_by: Sequence[str] = (), file_format: str = "parquet"
+        self,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
     ) -> None:
-        """Define an empty table, and its database, unless they exist. Partition columns go last."""
-        options = ", ".join(
-            f"{name} {text_literal(value)}" for name, value in table_options(file_format).items()
-        )
+        """Define an empty table, and its database, unless they exist. Partition columns go last.
+
+        Without ``options``, it gets those under which its format reads back without loss.
+        """
         statement = (
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({schema.toNullable().toDDL()}) "
-            f"USING {quote(file_format)} OPTIONS ({options})"
+            f"USING {quote(file_format)}"
         )
+        if listed := _pairs(table_options(file_format) if options is None else options):
+            statement += f" OPTIONS ({listed})"
         if partition_by:
             statement += f" PARTITIONED BY ({', '.join(map(quote, partition_by))})"
         self.create_database()
@@ -152,7 +160,7 @@ class Table:
         """How many partitions the catalog lists; 0 for an unpartitioned table."""
         if not self.layout().partition_by:
             return 0
-        return len(self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect())
+        return self.spark.sql(f"SHOW PARTITIONS {self.identifier}").count()
 
     def register_partitions(self) -> None:
         """List in the catalog every partition folder under the table's location."""
@@ -169,6 +177,10 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {listed}")
 
 
+def _pairs(values: Mapping[str, str]) -> str:
+    return ", ".join(" = ".join(map(text_literal, pair)) for pair in values.items())
+
+
 def _file_format(details: Mapping) -> str:
     """The format of a table's files. Tables defined by Hive name it only through their serde."""
     provider = details.get("provider", "hive").lower()

@@ -1,21 +1,22 @@
 """Appends that can be repeated after a crash, or run beside other writers of the same table.
 
 Rows are first written to a hidden folder under the table's location, where no reader looks, and
-the finished files are then renamed into the table. They are written only once. The table's
+then renamed into the table, each new partition as a whole. They are written only once. The table's
 partitions must lie under its location, as they do unless someone has placed them elsewhere.
 """
 
 from __future__ import annotations
 
 import hashlib
-import posixpath
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tableferry.errors import SchemaMismatch
+from tableferry.errors import SchemaMismatch, TargetReplaced
 from tableferry.sinks import gate
 from tableferry.sinks.catalog import Layout, Table
+from tableferry.sinks.formats import storable
 from tableferry.sinks.spreading import counted_write
 from tableferry.sinks.writes import by_name, create_if_absent
 from tableferry.storage import StoragePath
@@ -39,15 +40,26 @@ def append_once(
     create_if_absent(rows.schema, table, partition_by, file_format)
     layout = table.layout()
     gate.check_partitioning(partition_by, layout.partition_by, table)
-    hidden = StoragePath.at(table.spark, layout.location) / _HIDDEN_FOLDER
-    delivery = hidden / hashlib.sha256(key.encode()).hexdigest()
-    if not (delivery / "row_count").exists():
-        with hidden.temporary_folder() as draft:
+    hidden, name = _hidden_folder(table, layout), hashlib.sha256(key.encode()).hexdigest()
+    pending = hidden / "pending" / name
+    if not (pending.exists() or (hidden / name).exists()):
+        with (hidden / "pending").temporary_folder() as draft:
             count = _write_files(rows, table, layout, draft / "rows")
+            partitions = (draft / "rows").partition_folders(len(partition_by))
             (draft / "row_count").write_text(str(count))
-            draft.move_to(delivery)
-    _move_into(delivery / "rows", table, layout)
-    return int((delivery / "row_count").read_text())
+            (draft / "partitions").write_text(json.dumps(partitions))
+            draft.move_to(pending)
+    if pending.exists():
+        _finish(name, table, layout)
+    return int((hidden / name / "row_count").read_text())
+
+
+def finish_deliveries(table: Table) -> None:
+    """Complete every ``append_once`` that was stopped among its renames, whatever its key."""
+    layout = table.layout()
+    for name in (_hidden_folder(table, layout) / "pending").names():
+        if name.isalnum():
+            _finish(name, table, layout)
 
 
 def append_alongside(rows: DataFrame, table: Table) -> int:
@@ -56,31 +68,41 @@ def append_alongside(rows: DataFrame, table: Table) -> int:
     Plain appends to one table share a work folder, which the first to finish clears.
     """
     layout = table.layout()
-    hidden = StoragePath.at(table.spark, layout.location) / _HIDDEN_FOLDER
-    with hidden.temporary_folder() as draft:
+    with _hidden_folder(table, layout).temporary_folder() as draft:
         count = _write_files(rows, table, layout, draft / "rows")
-        _move_into(draft / "rows", table, layout)
+        # Nothing finishes this after a stop, so no file may land before its partition is listed.
+        table.add_partition_folders((draft / "rows").partition_folders(len(layout.partition_by)))
+        (draft / "rows").merge_into(StoragePath.at(table.spark, layout.location))
+    table.refresh()
     return count
 
 
+def _hidden_folder(table: Table, layout: Layout) -> StoragePath:
+    return StoragePath.at(table.spark, layout.location) / _HIDDEN_FOLDER
+
+
 def _write_files(rows: DataFrame, table: Table, layout: Layout, folder: StoragePath) -> int:
     """Write rows outside a table, in that table's types, format and partitioning."""
     if layout.bucketed:
         raise SchemaMismatch(f"{table} is bucketed, so files can't be added to it from outside")
     options = {name: value for name, value in layout.options.items() if name != "path"}
-    return counted_write(
-        by_name(rows, table).to(table.read().schema),
+    count = counted_write(
+        storable(by_name(rows, table).to(table.read().schema), layout.file_format),
         lambda writer: writer.options(**options).save(
             str(folder), layout.file_format, partitionBy=list(layout.partition_by)
         ),
         layout.partition_by,
     )
+    if not (table.exists() and table.layout() == layout and folder.exists()):
+        raise TargetReplaced(f"{table} was replaced while rows were being written for it")
+    return count
 
 
-def _move_into(folder: StoragePath, table: Table, layout: Layout) -> None:
-    """Partitions are registered first, so that no stop leaves a file where readers miss it."""
-    files = folder.data_files()
-    if layout.partition_by:
-        table.add_partition_folders({posixpath.dirname(path) for path in files})
-    folder.move_files(files, StoragePath.at(table.spark, layout.location))
+def _finish(name: str, table: Table, layout: Layout) -> None:
+    """Move a pending delivery's rows in, and file it as a receipt. Each step can be repeated."""
+    hidden = _hidden_folder(table, layout)
+    pending = hidden / "pending" / name
+    (pending / "rows").merge_into(StoragePath.at(table.spark, layout.location))
+    table.add_partition_folders(json.loads((pending / "partitions").read_text()))
     table.refresh()
+    pending.move_to(hidden / name)

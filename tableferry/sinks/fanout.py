@@ -28,8 +28,9 @@ def fan_out(rows: DataFrame, routes: Sequence[tuple[Column, Outlet]], rest: Outl
 
     A row goes to the first route whose condition it meets, or else to ``rest``. A filtered write
     for each table would scan the source that many times, and a changing source could put a row in
-    two tables or none. Instead one unshuffled write sorts the rows into a folder for each table.
-    No table is replaced until all have their rows, and those without any are created empty.
+    two tables or none. Instead one unshuffled write sorts the rows into a folder for each table,
+    which a single rename then hands over. No table is replaced until all have their rows, and those
+    without any are created empty.
 
     An outlet's column list hides the other columns but doesn't keep them out of its files.
     """
@@ -43,5 +44,5 @@ def fan_out(rows: DataFrame, routes: Sequence[tuple[Column, Outlet]], rest: Outl
             schema = StructType([rows.schema[name] for name in outlet.columns or rows.columns])
             incoming = swaps.enter_context(replacing(outlet.table, schema))
             home = StoragePath.at(rows.sparkSession, incoming.layout().location)
-            share = draft / "rows" / f"outlet_no={place}"
-            share.move_files(share.data_files(), home)
+            if (share := draft / "rows" / f"outlet_no={place}").exists():
+                share.take_place_of(home)

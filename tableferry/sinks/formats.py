@@ -4,12 +4,16 @@ Spark's defaults cut timestamps to milliseconds, trim text on writing CSV, and c
 empty text on reading it.
 """
 
+import operator
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DateType, MapType, StructType, TimestampType
 
 from tableferry.errors import TransferError
+from tableferry.functions.names import column
 from tableferry.functions.values import EXACT_TIME_FORMATS
 
 # RFC 4180: quotes are doubled, and line breaks stand as they are inside a quoted value.
@@ -25,6 +29,9 @@ _CSV_OPTIONS = EXACT_TIME_FORMATS | {
 
 _JSON_OPTIONS = EXACT_TIME_FORMATS | {"ignoreNullFields": "false"}
 
+# ORC keeps the Julian calendar up to 1582, and has no place for the days that the reform skipped.
+_DAYS_ORC_LACKS = ("1582-10-05", "1582-10-14")
+
 
 def table_options(file_format: str) -> dict[str, str]:
     """The storage options of a new catalog table.
@@ -35,6 +42,15 @@ def table_options(file_format: str) -> dict[str, str]:
     return {"compression": "snappy"} | by_format.get(file_format.lower(), {})
 
 
+def storable(rows: DataFrame, file_format: str) -> DataFrame:
+    """The rows, made to fail on any value that the format would silently change."""
+    if file_format.lower() != "orc":
+        return rows
+    lost = _any(_holds_skipped_day(column(field.name), field.dataType) for field in rows.schema)
+    refusal = F.raise_error(F.lit(f"ORC can't hold the days {' to '.join(_DAYS_ORC_LACKS)}"))
+    return rows.where(F.when(lost, refusal.isNull()).otherwise(True))
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Deliver CSV files into a new folder. Null is an empty field and empty text is ``""``."""
     if len(rows.columns) == 1:
@@ -62,5 +78,22 @@ def read_json(spark: SparkSession, folder: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).options(**_JSON_OPTIONS).json(folder, mode="FAILFAST")
 
 
+def _holds_skipped_day(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, (DateType, TimestampType)):
+        return value.cast("date").between(*_DAYS_ORC_LACKS)
+    if isinstance(kind, StructType):
+        return _any(_holds_skipped_day(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return F.exists(value, lambda element: _holds_skipped_day(element, kind.elementType))
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _holds_skipped_day(F.map_entries(value), ArrayType(entry))
+    return F.lit(False)
+
+
+def _any(conditions) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def _unused_text() -> str:
     return f"null-{uuid.uuid4().hex}"

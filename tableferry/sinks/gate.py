@@ -6,6 +6,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tableferry.errors import SchemaMismatch, TargetMissing
 from tableferry.sinks.catalog import Table
+from tableferry.sinks.staging import exists_or_restore
 
 
 def missing_fields(incoming: StructType, table: Table) -> list[StructField]:
@@ -32,7 +33,8 @@ def check_columns(incoming: StructType, table: Table, check_types: bool = False)
 
 
 def check_exists(table: Table) -> None:
-    if not table.exists():
+    """Refuse an absent table, unless a killed replacement left it under another name."""
+    if not exists_or_restore(table):
         raise TargetMissing(f"{table} doesn't exist")
 
 

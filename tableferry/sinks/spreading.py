@@ -2,10 +2,13 @@
 
 Left as they are read, the rows of every task would make a file in every partition. Rebalancing
 gathers each partition instead, merges small ones into one task and splits a large one over many.
+Writes of every size go the same way. The session's ``advisoryPartitionSizeInBytes`` sets the size
+of a task, and its ``maxRecordsPerFile`` the most rows in a file.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation
@@ -14,15 +17,19 @@ from pyspark.sql import functions as F
 from tableferry.functions.names import column
 from tableferry.session import with_settings
 
-_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_FILE_ROWS = "spark.sql.files.maxRecordsPerFile"
 _LEAST_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 # So many lots that few partitions share one with a large partition, and get split along with it.
 _LEAST_LOTS = 1000
 
-_MEGABYTE = 2**20
-_SMALL_WRITE_BYTES = 1024 * _MEGABYTE
-_SMALL_WRITE_PIECES = 16
+_DEFAULT_FILE_ROWS = 10_000_000
+
+
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a few readers out to as many tasks as their size calls for."""
+    # Without a step between them, the optimizer would drop a limit on the readers for this shuffle.
+    return rows.observe(f"read_{uuid.uuid4().hex}", F.count("*")).hint("rebalance")
 
 
 def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -44,21 +51,10 @@ def counted_write(
     Rows are counted after the shuffle, in the final stage, where Spark counts a retried task once.
     ``settings`` apply to this write alone.
     """
-    settings = (_task_sizes(rows) if partition_by else {}) | dict(settings or {})
+    file_rows = rows.sparkSession.conf.get(_FILE_ROWS, str(_DEFAULT_FILE_ROWS))
+    # Small partitions cost by the file, not by the byte, so they are spread over all the cores.
+    least_task = {_LEAST_TASK_BYTES: "1k"} if partition_by else {}
+    settings = {_FILE_ROWS: file_rows, **least_task, **(settings or {})}
     ready, written = with_settings(gathered(rows, partition_by), settings), Observation()
     save(ready.observe(written, F.count("*").alias("rows")).write)
     return written.get["rows"]
-
-
-def _task_sizes(rows: DataFrame) -> dict[str, str]:
-    """Spark's task sizes suit large writes, and would leave most of a small one to a task or two.
-
-    Small partitions cost by the file, not by the byte, so they aren't merged into fewer tasks than
-    there are cores. And unless the caller has chosen a size, a partition that holds much of a small
-    write is split all the same, which adds only a few files.
-    """
-    sizes = {_LEAST_TASK_BYTES: "1k"}
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate < _SMALL_WRITE_BYTES and rows.sparkSession.conf.get(_TASK_BYTES, None) is None:
-        sizes[_TASK_BYTES] = str(max(_MEGABYTE, estimate // _SMALL_WRITE_PIECES))
-    return sizes

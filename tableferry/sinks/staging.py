@@ -8,7 +8,7 @@ the target's name. They are written once, and the new rows may be derived from t
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql.types import StructType
@@ -27,10 +27,16 @@ def replacing(
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
     only_if_absent: bool = False,
+    options: Mapping[str, str] | None = None,
+    salvage: Callable[[Table], None] | None = None,
 ) -> Iterator[Table]:
-    """Yield an empty table that becomes ``target`` if the block ends well, and goes if not."""
+    """Yield an empty table that becomes ``target`` if the block ends well, and goes if not.
+
+    ``salvage`` gets the old table once nothing can be added to it any more. That table is dropped
+    only if this succeeds.
+    """
     incoming, outgoing = _stand_ins(target, uuid.uuid4().hex[:12])
-    incoming.create(schema, partition_by, file_format)
+    incoming.create(schema, partition_by, file_format, options)
     try:
         yield incoming
         replaces = target.exists()
@@ -45,6 +51,8 @@ def replacing(
         _drop(incoming)
         raise
     if replaces:
+        if salvage is not None:
+            salvage(outgoing)
         _drop(outgoing)
 
 

@@ -13,9 +13,10 @@ from tableferry.functions.names import quote
 from tableferry.plans.spec import WriteMode
 from tableferry.sinks import gate
 from tableferry.sinks.catalog import Table
+from tableferry.sinks.formats import storable
 from tableferry.sinks.spreading import counted_write
 from tableferry.sinks.staging import exists_or_restore, replacing
-from tableferry.workspace import materialize
+from tableferry.workspace import scratch_space
 
 # As a writer option this setting is ignored by insertInto, which then empties the whole table.
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -91,8 +92,11 @@ def rewrite(rows: DataFrame, table: Table) -> int:
     """
     rows, layout = by_name(rows, table), table.layout()
     if layout.external or layout.bucketed:
-        return _insert(materialize(rows), table, layout.partition_by, overwrite="static")
-    with replacing(table, table.read().schema, layout.partition_by, layout.file_format) as incoming:
+        with scratch_space(table.spark, outlives_errors=True) as scratch:
+            return _insert(scratch.keep(rows), table, layout.partition_by, overwrite="static")
+    definition = table.read().schema, layout.partition_by, layout.file_format
+    options = {name: value for name, value in layout.options.items() if name != "path"}
+    with replacing(table, *definition, options=options) as incoming:
         incoming.set_properties(table.properties())
         return _insert(rows, incoming, layout.partition_by)
 
@@ -130,7 +134,7 @@ def _insert(
 ) -> int:
     """``overwrite`` is ``dynamic`` for the partitions that get rows, or ``static`` for all."""
     count = counted_write(
-        rows,
+        storable(rows, table.layout().file_format),
         lambda writer: writer.insertInto(table.identifier, overwrite is not None),
         gather_by,
         {_OVERWRITE_MODE: overwrite} if overwrite else {},

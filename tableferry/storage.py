@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -41,15 +40,13 @@ class StoragePath:
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
 
-    def data_files(self) -> list[str]:
-        """The relative paths of the files that Spark has written here, in partitions or not."""
-        found = []
-        for name in self.names():
-            if "=" in name:
-                found += [f"{name}/{path}" for path in (self / name).data_files()]
-            elif not name.startswith(("_", ".")):
-                found.append(name)
-        return found
+    def partition_folders(self, levels: int) -> list[str]:
+        """The relative paths of the partitions that lie so many levels down. No file is listed."""
+        names = [name for name in self.names() if "=" in name] if levels else []
+        if levels <= 1:
+            return names
+        inner = ((name, (self / name).partition_folders(levels - 1)) for name in names)
+        return [f"{name}/{path}" for name, paths in inner for path in paths]
 
     def move_to(self, destination: StoragePath) -> None:
         """Rename this file or folder, never replacing another."""
@@ -58,15 +55,30 @@ class StoragePath:
         if not self._file_system.rename(self._path, destination._path):
             raise OSError(f"could not move {self} to {destination}")
 
-    def move_files(self, paths: Sequence[str], destination: StoragePath) -> None:
-        """Rename files, given by relative paths, to the same places under another folder."""
+    def merge_into(self, destination: StoragePath) -> None:
+        """Move what Spark has written here to the same places under another folder.
 
-        def move(path: str) -> None:
-            self._file_system.mkdirs((destination / posixpath.dirname(path))._path)
-            (self / path).move_to(destination / path)
+        A partition that is new there moves whole, in one rename, however many files it has.
+        """
 
+        def move(name: str) -> None:
+            entry, place = self / name, destination / name
+            if "=" in name and place.exists():
+                entry.merge_into(place)
+                return
+            entry.move_to(place)
+            # A folder lands inside its namesake if another writer has only just made that.
+            if "=" in name and (place / name).exists():
+                (place / name).merge_into(place)
+
+        names = [name for name in self.names() if "=" in name or not name.startswith(("_", "."))]
         with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-            list(pool.map(move, paths))
+            list(pool.map(move, names))
+
+    def take_place_of(self, empty_folder: StoragePath) -> None:
+        """Rename this folder to one that the caller has just made. It fails if that holds files."""
+        self._file_system.delete(empty_folder._path, False)
+        self.move_to(empty_folder)
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
@@ -87,11 +99,16 @@ class StoragePath:
         draft.move_to(self)
 
     @contextmanager
-    def temporary_folder(self) -> Iterator[StoragePath]:
-        """Make a uniquely named folder inside this one, and remove it when the block ends."""
-        folder = self / f"draft-{uuid.uuid4().hex}"
+    def temporary_folder(self, outlives_errors: bool = False) -> Iterator[StoragePath]:
+        """Make a uniquely named folder inside this one, and remove it when the block ends.
+
+        With ``outlives_errors`` it stays if the block fails, for a later run to carry on from.
+        """
+        folder, is_needed = self / f"draft-{uuid.uuid4().hex}", outlives_errors
         self._file_system.mkdirs(folder._path)
         try:
             yield folder
+            is_needed = False
         finally:
-            self._file_system.delete(folder._path, True)
+            if not is_needed:
+                self._file_system.delete(folder._path, True)

@@ -85,8 +85,12 @@ class Scratch:
 
 @contextmanager
 def scratch_space(
-    spark: SparkSession, settings: Mapping[str, str] | None = None
+    spark: SparkSession, settings: Mapping[str, str] | None = None, outlives_errors: bool = False
 ) -> Iterator[Scratch]:
-    """A new folder for steps, removed when the block ends. They run under ``settings``."""
-    with StoragePath.at(spark, f"{shared_folder(spark)}/tableferry").temporary_folder() as folder:
+    """A new folder for steps, which run under ``settings``. It is removed when the block ends.
+
+    With ``outlives_errors`` it stays after a failure, when it may hold the only copy of some rows.
+    """
+    home = StoragePath.at(spark, f"{shared_folder(spark)}/tableferry")
+    with home.temporary_folder(outlives_errors) as folder:
         yield Scratch(str(folder), settings or {})

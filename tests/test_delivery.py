@@ -10,7 +10,15 @@ from tableferry.session import side_by_side
 from tableferry.sinks.delivery import append_alongside, append_once
 from tableferry.sinks.fanout import Outlet, fan_out
 from tableferry.storage import StoragePath
-from tests.support import Stopped, assert_same_rows, breaking, stopping, table_names
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    breaking,
+    data_files,
+    settings,
+    stopping,
+    table_names,
+)
 
 SCHEMA = "id int, Zone string, floor int"
 ROWS = [(1, "a", 1), (1, "a", 1), (2, "b/c=%", 1), (3, None, None), (4, "it's", 2)]
@@ -95,3 +103,19 @@ def test_a_failed_fan_out_replaces_no_table(spark, frame, table):
         fan_out(breaking(frame(zip([1, 2]), "id int")), routes, Outlet(table))
     assert table_names(spark, table.database) == {table.name}
     assert_same_rows(table.read(), [(0,)])
+
+
+@pytest.mark.parametrize("write", ["fan out", "append"])
+def test_renames_grow_with_tables_and_partitions_but_not_files(spark, table, monkeypatch, write):
+    renames = []
+    monkeypatch.setattr(
+        StoragePath, "move_to", stopping(StoragePath.move_to, lambda *move: renames.append(move))
+    )
+    rows = spark.range(60).selectExpr("id", "id % 2 AS odd")
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        if write == "fan out":
+            fan_out(rows, [(F.col("odd") == 1, Outlet(table.sibling("odd")))], Outlet(table))
+        else:
+            append_once(rows, table, "monday", ["odd"])
+    assert len(data_files(table)) >= 30
+    assert len(renames) == (2 if write == "fan out" else 6)

@@ -1,6 +1,6 @@
 """Write modes, partitions and formats, and that a refused or failed write changes nothing."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -163,6 +163,24 @@ def test_a_rewrite_keeps_the_definition(spark, frame, table, tmp_path, clause):
     assert table.properties()["team"] == "sales"
 
 
+def test_a_rewrite_keeps_the_storage_options(spark, frame, table):
+    spark.sql(f"CREATE TABLE {table} ({SCHEMA}) USING csv OPTIONS (sep '|', header 'false')")
+    layout = table.layout()
+    rewrite(frame(NEW, SCHEMA), table)
+    assert table.layout() == layout
+    assert_same_rows(spark.read.text(layout.location), zip(["4|b", "5|c"]))
+
+
+@pytest.mark.parametrize("value", ["day", "array(named_struct('on', map(1, day)))"])
+def test_orc_refuses_the_days_that_it_would_move(frame, table, value):
+    days = frame(zip([None, *(date(1582, 10, day) for day in (4, 10, 15))]), "day date")
+    storable = days.where("day IS DISTINCT FROM DATE '1582-10-10'").selectExpr(f"{value} AS value")
+    write_table(storable, table, file_format="orc")
+    with pytest.raises(PySparkException, match="ORC can't hold"):
+        write_table(days.selectExpr(f"{value} AS value"), table, file_format="orc")
+    assert_same_rows(table.read(), storable)
+
+
 def test_creating_leaves_an_existing_table_alone(frame, filled):
     schema = frame([], "other string, day date").schema
     assert not create_if_absent(schema, filled)
