@@ -4,9 +4,12 @@ from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tableferry import ProgressLog, SchemaMismatch, TargetMissing, write_table
 from tableferry.operators import backfill, sync, upkeep
+from tableferry.storage import StoragePath
+from tableferry.workspace import materialize
 from tests.support import Stopped, assert_same_rows, breaking, data_files, stopping
 
 VERSIONS = "id int, version int, text string"
@@ -38,8 +41,9 @@ def test_an_upsert_keeps_the_newest_whole_row_and_can_be_repeated(frame, table):
     incoming = [(1, 2, None), (2, 4, "older"), (3, 1, "tie"), (5, None, "new"), (None, 1, "y")]
     write_table(frame(held, VERSIONS), table)
     quarantine = table.sibling("quarantine")
-    for _ in range(2):
-        assert sync.upsert(frame(incoming, VERSIONS), table, ["id"], ["version"], quarantine) == 5
+    for written in (5, 0):
+        rows = frame(incoming, VERSIONS)
+        assert sync.upsert(rows, table, ["id"], ["version"], quarantine) == written
         merged = [(1, 2, None), (2, 5, "newer"), (3, 1, "tie"), (4, 0, "b"), (5, None, "new")]
         assert_same_rows(table.read(), merged)
         assert_same_rows(quarantine.read(), [(None, 1, "x", False), (None, 1, "y", True)])
@@ -135,28 +139,70 @@ def test_recovery_registers_placed_folders_without_touching_files(frame, table):
     assert data_files(table) == files
 
 
-def test_a_backfill_resumes_at_the_unfinished_month(spark, frame, table, tmp_path, monkeypatch):
-    days = [date(1970, 1, 1), *[date(2024, 1, 31), date(2024, 2, 1)] * 20, date(2099, 1, 9), None]
-    rows, progress = frame(enumerate(days), "id int, day date"), ProgressLog(spark, str(tmp_path))
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stops = stopping(ProgressLog.record, lambda _, step: step == "2024-02-01")
-        patch.setattr(ProgressLog, "record", stops)
-        backfill.backfill_by_month(rows, table, "day", progress, passes=2)
-    january = {name: at for name, at in data_files(table).items() if "=2024-01" in name}
-
-    backfill.backfill_by_month(rows, table, "day", progress)
-    backfill.backfill_by_month(breaking(rows), table, "day", progress)
-    assert data_files(table).items() > january.items()
-    assert_same_rows(table.read().drop("month_start"), rows)
+def test_a_backfill_resumes_at_the_unfinished_month(spark, frame, table, tmp_path):
+    months = [date(2021 + number // 12, number % 12 + 1, 1) for number in range(8, 40)]
+    february, progress = date(2024, 2, 1), ProgressLog(spark, str(tmp_path))
+    rows = materialize(frame(enumerate(months * 2), "id int, day date"))
+    fault = F.raise_error(F.lit("the source broke off"))
+    last_in_february = F.col("id") == len(months) + months.index(february)
+    failing = rows.withColumn("id", F.when(last_in_february, fault).otherwise(F.col("id")))
+    with pytest.raises(PySparkException, match="broke off"):
+        backfill.backfill_by_month(failing, table, "day", progress)
+    assert_same_rows(table.read().drop("month_start"), rows.where(F.col("day") < february))
+    finished = data_files(table)
+
+    grown = rows.union(frame([(-1, date(1970, 1, 31)), (-2, None)], rows.schema))
+    backfill.backfill_by_month(grown, table, "day", progress)
+    complete = data_files(table)
+    backfill.backfill_by_month(grown.withColumn("id", fault.cast("int")), table, "day", progress)
+    assert data_files(table).items() == complete.items() > finished.items()
+    assert_same_rows(table.read().drop("month_start"), grown)
     assert_same_rows(
         backfill.backfill_status(table, progress),
-        [
-            (date(1970, 1, 1), 1, 1),
-            (date(2024, 1, 1), 1, 20),
-            (date(2024, 2, 1), 2, 20),
-            (date(2099, 1, 1), 2, 1),
-            (None, 2, 1),
-        ],
+        [(month, 1 if month < february else 2, 2) for month in months]
+        + [(date(1970, 1, 1), 2, 1), (None, 2, 1)],
     )
-    passes = [["1970-01-01", "2024-01-01"], ["2024-02-01", "2099-01-01", None]]
-    assert progress.recorded()["plan"]["passes"] == passes
+
+
+def test_a_stop_among_an_increments_files_does_not_move_the_mark(frame, table, monkeypatch):
+    source = frame([(1, 1, "early"), (2, 2, "late")], VERSIONS)
+    table.create(source.schema, ["text"])
+    write_table(frame([(0, 0, "late")], VERSIONS), table, "append", ["text"])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stops = stopping(StoragePath.move_to, lambda path, _: "=early" in str(path))
+        patch.setattr(StoragePath, "move_to", stops)
+        sync.append_new_rows(source, table, "version")
+    sync.append_new_rows(source, table, "version")
+    assert_same_rows(table.read().where("id > 0"), source)
+
+
+def test_a_merge_that_was_killed_among_its_swaps_is_finished(frame, table, monkeypatch):
+    def killed_after_clearing(rows, target):
+        target.drop_partitions([{"text": "a"}])
+        raise Stopped
+
+    write_table(frame([(1, 1, "a"), (2, 1, "a")], VERSIONS), table, partition_by=["text"])
+    arguments = frame([(1, 2, "a")], VERSIONS), table, ["id"], ["version"], table.sibling("bad")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(sync, "replace_partitions", killed_after_clearing)
+        sync.upsert(*arguments)
+    sync.upsert(*arguments)
+    assert_same_rows(table.read(), [(1, 2, "a"), (2, 1, "a")])
+
+
+def test_an_upsert_restores_a_table_whose_replacement_was_killed(frame, table):
+    write_table(frame([(1, 1, "a")], VERSIONS), table)
+    table.sibling("target__new_0a1b").create(table.read().schema)
+    table.rename_to(table.sibling("target__old_0a1b"))
+    sync.upsert(frame([(2, 1, "b")], VERSIONS), table, ["id"], ["version"], table.sibling("bad"))
+    assert_same_rows(table.read(), [(1, 1, "a"), (2, 1, "b")])
+
+
+def test_a_whole_source_with_few_changes_leaves_most_files(spark, table):
+    rows = spark.range(100_000).selectExpr("id", "1 AS version", "id DIV 5000 AS day")
+    write_table(rows, table, partition_by=["day"])
+    files = data_files(table)
+    source = rows.withColumn("version", F.expr("if(id >= 90000 AND id % 10 = 0, 2, 1)"))
+    assert sync.upsert(source, table, ["id"], ["version"], table.sibling("bad")) == 10_000
+    assert len(files.items() & data_files(table).items()) == 18
+    assert table.read().where("version = 2").count() == 1000
