@@ -43,11 +43,6 @@ def content_fingerprint(fields: Sequence[StructField]) -> Column:
     return F.sha2(F.concat_ws(":", F.count("*"), *lanes), 256)
 
 
-def key_bucket(keys: Sequence[str], buckets: int) -> Column:
-    """A stable number below ``buckets`` that is the same for all rows of one key."""
-    return F.pmod(F.xxhash64(*map(column, keys)), buckets).cast("int")
-
-
 def in_sample(key: Column, fraction: float, seed: int) -> Column:
     """Whether a key is in a repeatable sample. It depends on the key and the seed alone."""
     draw = F.pmod(F.xxhash64(F.lit(seed), key), _SAMPLE_GRAIN)

@@ -2,8 +2,8 @@
 
 The running totals live in Spark's state store, with one entry for each window and cluster, so the
 state grows with the calendar and not with the records. That is what lets a record count however
-late it comes. Each batch emits the whole totals of the windows it changed, and these replace their
-rows in a table partitioned by month; doing so twice changes nothing.
+late it comes. Each batch emits the whole totals of the windows it changed, and the target, a view
+of ``sinks.versions``, shows for each the one with most transfers; a replay changes nothing.
 """
 
 from __future__ import annotations
@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.audit.columns import ROUTE, cluster, failed, route
-from tableferry.functions.times import month_start
 from tableferry.functions.values import rows_per_second
 from tableferry.sinks.catalog import Table
-from tableferry.sinks.writes import create_if_absent, replace_partitions
-from tableferry.streaming.runner import StreamRun, touched_rows
+from tableferry.sinks.versions import add_versions, create_newest_view
+from tableferry.streaming.runner import StreamRun
 
 
 def stream_hourly_stats(records: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
@@ -41,7 +40,7 @@ def stream_hourly_stats(records: DataFrame, table: Table, run: StreamRun) -> Str
 
 def hourly_stats(table: Table) -> DataFrame:
     """The figures that ``stream_hourly_stats`` has kept so far."""
-    return table.read().drop("month_start")
+    return table.read()
 
 
 def stream_failure_windows(
@@ -68,17 +67,11 @@ def stream_failure_windows(
 
 def current_alerts(table: Table) -> DataFrame:
     """The kept windows in which most transfers failed. Later successes can clear an alert."""
-    return table.read().where("failure_count * 2 > transfer_count").drop("month_start")
+    return table.read().where("failure_count * 2 > transfer_count")
 
 
 def _keep_current(
     totals: DataFrame, table: Table, run: StreamRun, time: str, keys: Sequence[str]
 ) -> StreamingQuery:
-    totals = totals.withColumn("month_start", month_start(F.col(time)))
-    create_if_absent(totals.schema, table, ["month_start"])
-
-    def replace_rows(changed: DataFrame, target: Table, batch_id: int) -> None:
-        unchanged = touched_rows(changed, target).join(changed, [time, *keys], "left_anti")
-        replace_partitions(unchanged.unionByName(changed), target)
-
-    return run.into_table(totals, table, replace_rows)
+    create_newest_view(totals.schema, table, [time, *keys], ["transfer_count"])
+    return run.into_table(totals, table, lambda changed, target, _: add_versions(changed, target))

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tableferry.operators.partitions import in_partitions, partition_values
 from tableferry.sinks.catalog import Table
 from tableferry.storage import StoragePath
 
-BatchWriter = Callable[[DataFrame, Table, int], None]
+BatchWriter = Callable[[DataFrame, Table, str], None]
+
+DEFAULT_BATCH_BYTES = 32 * 2**30
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,7 @@ class StreamRun:
 
     checkpoint: str
     interval: str | None = None
-    batch_bytes: int | None = None
+    batch_bytes: int = DEFAULT_BATCH_BYTES
 
     def read(self, spark: SparkSession, landing: str, schema: StructType | str) -> DataFrame:
         """Stream the Parquet files that land anywhere under a folder, with a declared schema.
@@ -36,9 +37,7 @@ class StreamRun:
         """
         reader = spark.readStream.schema(schema)
         reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
-        if self.batch_bytes is not None:
-            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
-        return reader.parquet(landing)
+        return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(landing)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint)
@@ -51,24 +50,15 @@ class StreamRun:
         return json.loads((StoragePath.at(spark, self.checkpoint) / "metadata").read_text())["id"]
 
     def into_table(self, rows: DataFrame, table: Table, write: BatchWriter) -> StreamingQuery:
-        """Call ``write(batch, table, batch_id)`` with each batch's new or changed rows."""
+        """Call ``write(batch, table, key)`` with each batch's new or changed rows.
+
+        The key is the same when a batch is replayed, and no other batch of any stream has it.
+        """
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                # A stream has a session of its own, with its own settings and file listings.
-                write(batch, replace(table, spark=batch.sparkSession), batch_id)
-            finally:
-                batch.unpersist()
+            # A stream has a session of its own, with its own settings and file listings.
+            spark = batch.sparkSession
+            write(batch, replace(table, spark=spark), f"{self.query_id(spark)}/{batch_id}")
             table.refresh()
 
         return self.writer(rows).outputMode("update").foreachBatch(on_batch).start()
-
-
-def touched_rows(batch: DataFrame, table: Table) -> DataFrame:
-    """The table's rows in the partitions that a batch falls into; no others are scanned."""
-    stored = table.read()
-    if not (partition_by := table.layout().partition_by):
-        return stored
-    partitions = partition_values(batch, partition_by)
-    return stored.where(in_partitions(partitions, stored.schema))

@@ -8,17 +8,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tableferry.functions.hashing import key_bucket
 from tableferry.operators.joins import latest_per_key, unseen_rows
-from tableferry.operators.partitions import stored_partition_values
+from tableferry.operators.partitions import rows_near, stored_partition_values
 from tableferry.operators.sync import lacks_key
 from tableferry.sinks.catalog import Table
-from tableferry.sinks.delivery import append_alongside, append_once
-from tableferry.sinks.spreading import gathered
-from tableferry.sinks.writes import create_if_absent, replace_partitions
-from tableferry.streaming.runner import StreamRun, touched_rows
-
-BUCKET_COLUMN = "key_bucket"
+from tableferry.sinks.delivery import append_once
+from tableferry.sinks.versions import add_versions, create_newest_view
+from tableferry.sinks.writes import create_if_absent
+from tableferry.streaming.runner import StreamRun
+from tableferry.workspace import scratch_space
 
 
 def stream_append(
@@ -26,11 +24,15 @@ def stream_append(
 ) -> StreamingQuery:
     """Append every row exactly once, without keeping any state.
 
-    Spark's file sink keeps a log of the files of each finished batch, and readers see only those.
-    A batch is gathered by partition first, so that it leaves a file or a few in each.
+    The target is an ordinary catalog table: it keeps the rows it has, lists each new partition, and
+    may have other writers. A batch is gathered by partition, and leaves a file or a few in each.
     """
-    writer = run.writer(gathered(rows, partition_by)).partitionBy(*partition_by)
-    return writer.toTable(table.identifier, format="parquet", compression="snappy")
+    create_if_absent(rows.schema, table, partition_by)
+
+    def append(batch: DataFrame, target: Table, key: str) -> None:
+        append_once(batch, target, key, partition_by)
+
+    return run.into_table(rows, table, append)
 
 
 def stream_distinct(
@@ -39,13 +41,15 @@ def stream_distinct(
     """Append each distinct row once, however long after its first arrival it is delivered again.
 
     A state store for that would be a second copy of the table. Instead the table is its own memory:
-    a batch is checked against just the partitions that it falls into, so these should follow time.
-    The same check makes a replayed batch harmless.
+    a batch is checked against just its own partitions, and there against the files that overlap its
+    ranges of ids and times. So the partitions or one such column should follow the time of arrival.
     """
     create_if_absent(rows.schema, table, partition_by)
 
-    def append_unseen(batch: DataFrame, target: Table, batch_id: int) -> None:
-        append_alongside(unseen_rows(batch, touched_rows(batch, target)), target)
+    def append_unseen(batch: DataFrame, target: Table, key: str) -> None:
+        with scratch_space(target.spark) as scratch:
+            arrived = scratch.keep(batch)
+            append_once(unseen_rows(arrived, rows_near(arrived, target)), target, key, partition_by)
 
     return run.into_table(stored_partition_values(rows, partition_by), table, append_unseen)
 
@@ -57,34 +61,18 @@ def stream_upsert(
     keys: Sequence[str],
     version: Sequence[str],
     quarantine: Table,
-    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep each key's greatest row by ``version``, then by the other columns in table order.
 
-    The table is partitioned by a hash of the key, in ``key_bucket``, and a batch rewrites only the
-    buckets that it has rows for. The number of buckets is fixed when the table is created, by
-    default at the session's shuffle partitions. Taking a greatest row is insensitive to order and
-    repeats, which is what makes late versions and replays safe. Rows without a whole key go to
-    ``quarantine``, once each.
+    The target is a view, as ``sinks.versions`` describes, so a batch costs what its own rows do.
+    Taking a greatest row is insensitive to order and repeats, which is what makes late versions and
+    replays safe. Rows without a whole key go to ``quarantine``, once each.
     """
-    buckets = _bucket_count(rows, table, keys, buckets)
+    create_newest_view(rows.schema, table, keys, version)
 
-    def merge(batch: DataFrame, target: Table, batch_id: int) -> None:
+    def merge(batch: DataFrame, target: Table, key: str) -> None:
         if not (keyless := batch.where(lacks_key(keys))).isEmpty():
-            delivery = f"{run.query_id(target.spark)}/{batch_id}"
-            append_once(keyless, replace(quarantine, spark=target.spark), delivery)
-        keyed = batch.where(~lacks_key(keys)).withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
-        candidates = keyed.unionByName(touched_rows(keyed, target))
-        replace_partitions(latest_per_key(candidates, keys, version), target)
+            append_once(keyless, replace(quarantine, spark=target.spark), key)
+        add_versions(latest_per_key(batch.where(~lacks_key(keys)), keys, version), target)
 
     return run.into_table(rows, table, merge)
-
-
-def _bucket_count(rows: DataFrame, table: Table, keys: Sequence[str], wanted: int | None) -> int:
-    """Create the table if it is absent. It remembers its bucket count, which must never change."""
-    schema = rows.withColumn(BUCKET_COLUMN, key_bucket(keys, 1)).schema
-    create_if_absent(schema, table, [BUCKET_COLUMN])
-    if "key_buckets" not in table.properties():
-        default = table.spark.conf.get("spark.sql.shuffle.partitions")
-        table.set_properties({"key_buckets": str(wanted or default)})
-    return int(table.properties()["key_buckets"])

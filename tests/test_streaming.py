@@ -7,9 +7,10 @@ from itertools import count
 
 import pytest
 
-from tableferry import jobs
+from tableferry import TargetExists, jobs, write_table
 from tableferry.jobs import streams
 from tableferry.jobs.warehouse import RECENT_HOME_PAYMENTS
+from tableferry.sinks.versions import versions_of
 from tableferry.streaming import monitors, transfers
 from tableferry.streaming.runner import StreamRun
 from tests.audit_records import START, audit_log, failure, record
@@ -87,22 +88,39 @@ def test_redelivered_rows_are_left_out(frame, table, deliver, partition_by):
     assert_same_rows(table.read(), stored)
 
 
-def test_an_upsert_ignores_late_versions_and_rewrites_only_touched_buckets(frame, table, deliver):
+def test_a_filled_target_keeps_its_rows_and_lists_streamed_partitions(frame, table, deliver):
+    held, arrived = [(1, "a"), (2, "b")], [(3, "b"), (4, "c"), (5, None)]
+    write_table(frame(held, "id int, zone string"), table, partition_by=["zone"])
+    deliver(
+        frame(arrived, "id int, zone string"),
+        lambda rows, run: transfers.stream_append(rows, table, run, ["zone"]),
+    )
+    assert_same_rows(table.read(), held + arrived)
+    assert_same_rows(table.partitions(), zip(["a", "b", "c", None]))
+
+
+def test_an_upsert_ignores_late_versions_and_rewrites_only_to_compact(frame, table, deliver):
     schema, quarantine = "id int, version int, text string", table.sibling("quarantine")
 
-    def start(buckets):
-        return lambda rows, run: transfers.stream_upsert(
-            rows, table, run, ["id"], ["version"], quarantine, buckets
-        )
-
-    first = [(n, 5, "first") for n in range(40)]
-    deliver(frame([*first, (None, 1, "keyless")], schema), start(buckets=4))
-    files = data_files(table)
-    deliver(frame([(0, 4, "late"), (1, 6, None)], schema), start(buckets=9))
-    current = table.read().drop(transfers.BUCKET_COLUMN)
-    assert_same_rows(current, [first[0], (1, 6, None), *first[2:]])
+    def start(rows, run):
+        return transfers.stream_upsert(rows, table, run, ["id"], ["version"], quarantine)
+
+    current = {n: (n, 5, "first") for n in range(20_000)}
+    deliver(frame([*current.values(), (None, 1, "keyless")], schema), start)
+    deliver(frame([(1, 4, "late")], schema), start)
+    assert versions_of(table).read().count() <= len(current) + 1
+    files = data_files(versions_of(table))
+    changed = {n: (n, 6, None) for n in range(0, 20_000, 20)}
+    deliver(frame(changed.values(), schema), start)
+    assert_same_rows(table.read(), (current | changed).values())
     assert_same_rows(quarantine.read(), [(None, 1, "keyless")])
-    assert len(files.items() & data_files(table).items()) >= 2
+    assert files.items() < data_files(versions_of(table)).items()
+
+
+def test_an_upsert_refuses_to_hide_a_plain_table(frame, table, tmp_path):
+    write_table(rows := frame([(1, 1)], "id int, version int"), table)
+    with pytest.raises(TargetExists, match="target__versions"):
+        transfers.stream_upsert(rows, table, StreamRun(str(tmp_path)), ["id"], [], table)
 
 
 def test_a_late_record_counts_in_its_own_hour(spark, table, deliver):
