@@ -19,16 +19,18 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tableferry.errors import TransferError, error_text
+from tableferry.errors import TargetReplaced, TransferError, error_text
 from tableferry.functions.times import month_start
+from tableferry.operators.joins import broadcast_if_small, skew_join
 from tableferry.operators.results import TransferResult
 from tableferry.plans.spec import Job, Transfer
 from tableferry.session import small_frame
 from tableferry.sinks.catalog import Table
 from tableferry.sinks.delivery import append_alongside, append_once
-from tableferry.sinks.staging import replacing
+from tableferry.sinks.staging import exists_or_restore, replacing
 from tableferry.sinks.writes import create_if_absent
 from tableferry.sources.security import current_user
+from tableferry.workspace import scratch_space
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +63,7 @@ class AuditLog:
 
     def read(self) -> DataFrame:
         """All records, in the twelve columns of ``AUDIT_SCHEMA``."""
+        exists_or_restore(self.table)
         records = self.table.read().select(*AUDIT_SCHEMA.names)
         if _keeps_instants(records.schema):
             in_utc = F.convert_timezone(None, F.lit("UTC"), "transfer_timestamp")
@@ -96,6 +99,13 @@ class AuditLog:
 
     def append(self, records: DataFrame, key: str | None = None) -> None:
         """Add records, creating the table and its database if they are absent."""
+        try:
+            self._append(records, key)
+        except TargetReplaced:
+            log.info("%s was compacted meanwhile; appending again", self.table)
+            self._append(records, key)
+
+    def _append(self, records: DataFrame, key: str | None) -> None:
         with _creating:
             create_if_absent(AUDIT_SCHEMA, self.table)
         schema = self.table.read().schema
@@ -114,22 +124,39 @@ class AuditLog:
         """Rewrite the many small files that appends leave as a few for each month.
 
         A month is dealt out evenly to files of up to about ``rows_per_file`` records, some 100 MB
-        by default, so a smaller month gets one. The old files are given up only once the new ones
-        hold as many rows as the table does then. Even so, run it between jobs: it locks nobody out.
+        by default, so a smaller month gets one.
+
+        Jobs may go on logging. The files present at the start are compacted and their rows counted,
+        and any that come until the swap are carried over before the old table is dropped.
         """
-        records = _with_month(self.read())
-        with replacing(self.table, records.schema, ["month_start"]) as compacted:
-            _one_task_per_file(records, rows_per_file).write.insertInto(compacted.identifier)
-            kept = compacted.read().count()
-            self.table.refresh()
-            if kept != (logged := self.table.read().count()):
-                raise TransferError(f"{self.table} has {logged} rows, its compacted copy {kept}")
+        exists_or_restore(self.table)
+        self.table.refresh()
+        with scratch_space(self.table.spark) as scratch:
+            listing = self._with_origin().groupBy("file").count()
+            listing, (logged,) = scratch.measure(listing, F.coalesce(F.sum("count"), F.lit(0)))
+            files = broadcast_if_small(listing.select("file"))
+
+            def carry_over(old: Table) -> None:
+                late = skew_join(AuditLog(old)._with_origin(), files, ["file"], "left_anti")
+                if old.read().count() != logged:
+                    self.append(late.select(*AUDIT_SCHEMA.names))
+
+            records = _with_month(skew_join(self._with_origin(), files, ["file"], "left_semi"))
+            dealt = _one_task_per_file(records, rows_per_file).drop("file", "row")
+            with replacing(self.table, dealt.schema, ["month_start"], salvage=carry_over) as new:
+                dealt.write.insertInto(new.identifier)
+                if (kept := new.read().count()) != logged:
+                    raise TransferError(f"{self.table} has {logged} rows, its new copy {kept}")
+
+    def _with_origin(self) -> DataFrame:
+        """All records with their ``row`` in a ``file``, which is named relative to the table."""
+        file = F.regexp_extract("_metadata.file_path", r"(/month_start=[^/]*)?/[^/]*$", 0)
+        return self.read().withColumns({"file": file, "row": F.col("_metadata.row_index")})
 
     def months(self) -> DataFrame:
         """One row for each month: its records, failures, rows moved, time span and data files."""
-        records = self.read().withColumn("file", F.col("_metadata.file_path"))
         return (
-            _with_month(records)
+            _with_month(self._with_origin())
             .groupBy("month_start")
             .agg(
                 F.count("*").alias("row_count"),
@@ -152,7 +179,7 @@ def _one_task_per_file(records: DataFrame, rows_per_file: int) -> DataFrame:
     A record's task follows from its place in its old file. That spreads even identical records,
     and is the same when a lost task is run again.
     """
-    origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    origin = F.xxhash64("file", "row")
     choices, tasks = [], 0
     for month, size in records.groupBy("month_start").count().collect():
         files = math.ceil(size / rows_per_file)

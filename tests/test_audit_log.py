@@ -8,6 +8,7 @@ import pytest
 from tableferry import AuditLog, Table, TransferError
 from tableferry.audit import reports, timelines
 from tableferry.audit.log import AUDIT_SCHEMA
+from tableferry.sinks import delivery
 from tests.audit_records import START, audit_log, failure, record
 from tests.support import assert_same_rows, data_files, table_names
 
@@ -47,21 +48,45 @@ def test_a_large_month_of_identical_records_is_spread_over_files(spark, audit):
     assert folders == {"month_start=2024-01-01": 5, "month_start=2024-03-01": 1}
 
 
-def test_compaction_backs_out_if_a_record_arrives_meanwhile(spark, audit, monkeypatch):
-    one = audit_log(spark, [record()])
-    audit.append(one)
+@pytest.mark.parametrize("moment", ["create", "rename_to"])
+def test_compaction_keeps_a_record_that_arrives_meanwhile(spark, audit, monkeypatch, moment):
+    audit.append(audit_log(spark, [record(0)]))
+    carry_on = getattr(Table, moment)
 
-    def refresh_after_an_append(table):
+    def after_an_append(*arguments):
         monkeypatch.undo()
-        audit.append(one)
+        audit.append(audit_log(spark, [record(1)]))
+        carry_on(*arguments)
 
-    monkeypatch.setattr(Table, "refresh", refresh_after_an_append)
-    with pytest.raises(TransferError, match="has 2 rows, its compacted copy 1"):
+    for late in (1, 2):
+        monkeypatch.setattr(Table, moment, after_an_append)
         audit.compact()
-    assert audit.read().count() == 2
+        assert_same_rows(audit.read(), audit_log(spark, [record(0), *[record(1)] * late]))
     assert table_names(spark, audit.table.database) == {audit.table.name}
 
 
+def test_an_append_that_a_compaction_overtakes_is_made_again(spark, audit, monkeypatch):
+    audit.append(audit_log(spark, [record(0)]))
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        count = delivery.counted_write(*arguments)
+        audit.compact()
+        return count
+
+    monkeypatch.setattr(delivery, "counted_write", overtaken)
+    audit.append(audit_log(spark, [record(1)]))
+    assert_same_rows(audit.read(), audit_log(spark, [record(0), record(1)]))
+
+
+def test_compaction_backs_out_if_its_copy_lacks_a_record(spark, audit, monkeypatch):
+    audit.append(audit_log(spark, [record(0), record(1)]))
+    monkeypatch.setattr("tableferry.audit.log._one_task_per_file", lambda rows, _: rows.limit(1))
+    with pytest.raises(TransferError, match="has 2 rows, its new copy 1"):
+        audit.compact()
+    assert audit.read().count() == 2
+
+
 def test_a_table_with_zoned_timestamps_is_written_and_read_in_utc(spark, audit):
     columns = AUDIT_SCHEMA.toDDL().replace("TIMESTAMP_NTZ", "TIMESTAMP")
     spark.sql(f"CREATE TABLE {audit.table} ({columns}) USING parquet")
