@@ -13,7 +13,8 @@ from tableferry.workspace import materialize
 
 # A day this many natural-log units from its pair's level is an accident and teaches nothing.
 _OUTLIER_DISTANCE = 1.2
-_LEVEL_DAYS = 28
+# Weights in a percentile are whole numbers. This is that of the newest day; none is below 1.
+_FULL_WEIGHT = 2**20
 
 
 def route_durations(log: DataFrame) -> DataFrame:
@@ -35,13 +36,15 @@ def route_durations(log: DataFrame) -> DataFrame:
     )
 
 
-def volume_forecast(log: DataFrame, start: date, days: int = 7, min_history: int = 7) -> DataFrame:
+def volume_forecast(
+    log: DataFrame, start: date, days: int = 7, min_history: int = 7, half_life_days: float = 28
+) -> DataFrame:
     """The rows that one transfer of each job's table should move on each day from ``start`` on.
 
     Only successes before ``start`` are used. The model is ``log rows = level + weekday + growth``.
     Most pairs have too short a history to show a weekly rhythm or a trend, so those are learned
-    from all pairs together. A pair's level is the median of its latest days with both taken out,
-    which drops and spikes hardly move.
+    from all pairs together. A pair's level is the median of all its days with both taken out,
+    which drops and spikes hardly move. A day's weight in it halves with every ``half_life_days``.
     """
     daily = materialize(_daily_volumes(log, start))
     pair = Window.partitionBy(*JOB_TABLE)
@@ -54,15 +57,16 @@ def volume_forecast(log: DataFrame, start: date, days: int = 7, min_history: int
     ordinary = daily.withColumn("distance", F.abs(residual - F.median(residual).over(pair)))
     weights = _calendar_weights(ordinary.where(F.col("distance") < _OUTLIER_DISTANCE), start)
 
-    is_recent = F.row_number().over(pair.orderBy(F.desc("day"))) <= _LEVEL_DAYS
-    adjusted = F.when(is_recent, F.col("log_rows") - calendar_effect("day", weights))
+    age = F.datediff(F.max("day").over(pair), "day")
+    weight = F.greatest(F.floor(_FULL_WEIGHT * F.pow(0.5, age / half_life_days)), F.lit(1))
+    level = F.percentile(F.col("log_rows") - calendar_effect("day", weights), 0.5, F.col("weight"))
     coming_days = F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))
     log_predicted = F.col("level") + calendar_effect("forecast_date", weights)
     predicted = F.coalesce(F.exp(log_predicted), F.lit(0.0))
     return (
-        daily.withColumn("adjusted", adjusted)
+        daily.withColumn("weight", weight)
         .groupBy(*JOB_TABLE)
-        .agg(F.sum("transfers").alias("history_count"), F.median("adjusted").alias("level"))
+        .agg(F.sum("transfers").alias("history_count"), level.alias("level"))
         .where(F.col("history_count") >= min_history)
         .withColumn("forecast_date", F.explode(coming_days))
         .select(*JOB_TABLE, "forecast_date", "history_count", predicted.alias("predicted_rows"))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tableferry.audit.columns import JOB_TABLE, failed
 from tableferry.functions.times import utc_now
-from tableferry.operators.joins import skew_join
+from tableferry.operators.joins import skew_join, without_repeats
 from tableferry.plans.lineage import reach
 from tableferry.plans.stored import table_name
+from tableferry.workspace import materialize
 
 _ENTRY = ["job_id", "source"]
 
@@ -69,7 +70,7 @@ def freshness(
 ) -> DataFrame:
     """For each audited entry: its last attempt and success, the failures since, and its ``state``.
 
-    Repeated records count once. Only the few failures after a last success are shuffled whole.
+    Repeated records count once. They are told apart by a digest, so no message is shuffled.
     """
     fresh_from = (today or utc_now().date()) - timedelta(stale_after_days)
     ended, last_success = F.col("transfer_timestamp"), F.col("last_success_at")
@@ -78,11 +79,11 @@ def freshness(
         F.max(ended).alias("last_attempt_at"),
         F.max(F.when(F.col("success"), ended)).alias("last_success_at"),
     )
+    failures = without_repeats(records.where(failed()), *_ENTRY, "transfer_timestamp")
     unresolved = (
-        skew_join(records.where(failed()), latest, _ENTRY)
+        skew_join(failures, latest, _ENTRY)
         .where(~last_success.eqNullSafe(F.col("last_attempt_at")))
         .where(last_success.isNull() | (ended > last_success))
-        .distinct()
         .groupBy(*_ENTRY)
         .agg(F.count("*").alias("failures_since"))
     )
@@ -111,7 +112,9 @@ def failure_impact(log: DataFrame, specs: DataFrame) -> DataFrame:
     """
     failing = freshness(log, specs).where("failures_since > 0")
     targets = specs.select("spec_id", "job_id", table_name("target").alias("upstream"))
-    return skew_join(failing.join(targets, "spec_id"), reach(specs), ["upstream"], "left").select(
+    failing = materialize(failing.join(targets, "spec_id"))
+    below = reach(specs, failing.select("upstream"))
+    return skew_join(failing, below, ["upstream"], "left").select(
         "spec_id",
         "job_id",
         F.col("upstream").alias("target_name"),

@@ -1,8 +1,8 @@
 """Grouping failed transfers, across jobs, into incidents with a common cause.
 
-Failures can share an incident if they have the same source cluster and the same ``cause``: the
-message's first line without its numbers, but with the quoted names that tell what it is about. A
-job that logs no cluster is placed on the one where its message otherwise occurs. Then:
+Failures can share an incident if they have the same source cluster and the same ``cause``: a hash
+of the whole message without stack frames and numbers, but with the quoted names that tell what it
+is about. A job that logs no cluster is placed on the one where its message otherwise occurs. Then:
 
 * An outage is a stretch of hours in which a cause hit more tables than chance explains. The usual
   rate is learned for each cluster and cause, so an error that is always around forms none.
@@ -28,6 +28,9 @@ _ORIGIN = ["source_cluster", "cause"]
 _TROUBLE_FACTOR = 10
 _LONGEST_LULL_HOURS = 6
 
+# An indented line that tells where in the code a failure surfaced, which varies for one cause.
+_STACK_FRAME = r"\n[ \t]++(?:at|in|File|\.\.\.) [^\n]*+"
+
 
 def assign_incidents(log: DataFrame, coincidence: float = 0.05) -> DataFrame:
     """One row for each failed transfer, with its ``incident_id`` and whether that ``is_outage``.
@@ -49,6 +52,7 @@ def assign_incidents(log: DataFrame, coincidence: float = 0.05) -> DataFrame:
         *JOB_TABLE,
         "transfer_timestamp",
         *_ORIGIN,
+        "headline",
         F.md5(identity).alias("incident_id"),
         is_outage.alias("is_outage"),
     )
@@ -65,6 +69,7 @@ def summarize_incidents(assigned: DataFrame) -> DataFrame:
     return (
         assigned.groupBy("incident_id", *_ORIGIN)
         .agg(
+            F.min("headline").alias("headline"),
             F.min("transfer_timestamp").alias("incident_start"),
             F.max("transfer_timestamp").alias("incident_end"),
             F.count("*").alias("failure_count"),
@@ -83,7 +88,7 @@ def _failures(records: DataFrame) -> DataFrame:
     homes = bad.groupBy("cause").agg(only_cluster.alias("home")).dropna()
     transfers = (
         bad.groupBy(*JOB_TABLE, "transfer_timestamp", "hour")
-        .agg(F.min(F.struct(*_ORIGIN)).alias("origin"))
+        .agg(F.min(F.struct(*_ORIGIN, error_headline().alias("headline"))).alias("origin"))
         .select("*", "origin.*")
     )
     return (
@@ -161,5 +166,7 @@ def _last_good_hours(records: DataFrame) -> DataFrame:
 
 
 def _cause() -> Column:
-    """The headline with each number outside quotes turned into ``#``."""
-    return F.regexp_replace(error_headline(), r"\G((?:\B'[^']*+'|[^0-9])*+)[0-9]++", "$1#")
+    """A hash of the message without stack frames, spacing and the numbers outside quotes."""
+    prose = F.regexp_replace(F.coalesce("error_message", F.lit("")), _STACK_FRAME, "")
+    spaced = F.trim(F.regexp_replace(prose, r"\s++", " "))
+    return F.md5(F.regexp_replace(spaced, r"\G((?:\B'[^']*+'|[^0-9])*+)[0-9]++", "$1#"))

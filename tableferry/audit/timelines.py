@@ -6,11 +6,13 @@ ordered within slots of time first, and only a summary of each slot is ordered a
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.audit.columns import JOB_TABLE, cluster, failed
-from tableferry.functions.times import milliseconds, slot_start
+from tableferry.functions.times import milliseconds, slot_start, utc_now
 from tableferry.operators.joins import without_repeats
 from tableferry.operators.ordered import session_starts, with_previous, with_sessions
 
@@ -44,28 +46,37 @@ def job_runs(log: DataFrame, gap_minutes: int = RUN_GAP_MINUTES) -> DataFrame:
     )
 
 
-def missed_runs(log: DataFrame, factor: float = 1.75, min_gaps: int = 5) -> DataFrame:
-    """The pauses between a job's runs that lasted over ``factor`` times its median pause.
+def missed_runs(
+    log: DataFrame, as_of: date | None = None, factor: float = 1.75, min_gaps: int = 5
+) -> DataFrame:
+    """The pauses between a job's runs that were far longer than its rhythm explains.
 
-    A run that never starts logs no failure, so only its absence shows. Jobs with fewer than
-    ``min_gaps`` pauses have no known rhythm. Runs lie minutes apart, so the calendar bounds them.
+    A run that never starts logs no failure, so only its absence shows. The pause after a job's last
+    run counts too, up to ``as_of`` or the present, and has no ``next_run_at``. A pause is reported
+    if it exceeds ``factor`` times the median one, and also lies three times as far beyond the job's
+    long pauses, the 85th percentile, as those lie beyond the median. That spares irregular jobs and
+    weekends. Jobs with fewer than ``min_gaps`` finished pauses have no known rhythm.
     """
     by_job, start = Window.partitionBy("job_id"), F.col("session_start")
-    previous = F.lag(start).over(by_job.orderBy(start))
+    following = F.lead(start).over(by_job.orderBy(start))
+    until = F.coalesce(following, F.lit(str(as_of or utc_now())).cast("timestamp_ntz"))
     gap, usual = F.col("gap_seconds"), F.col("usual_gap_seconds")
+    finished = F.when(F.col("next_run_at").isNotNull(), gap)
+    # Runs lie minutes apart, so the calendar bounds the pauses of a job.
+    long = F.percentile(finished, 0.85).over(by_job)
     transfers = log.withColumn("started", _started())
     return (
         session_starts(transfers, ["job_id"], "started", "transfer_timestamp", RUN_GAP_MINUTES)
         .select(
             "job_id",
-            previous.alias("last_run_at"),
-            start.alias("next_run_at"),
-            (start - previous).cast("bigint").alias("gap_seconds"),
+            start.alias("last_run_at"),
+            following.alias("next_run_at"),
+            (until - start).cast("bigint").alias("gap_seconds"),
         )
-        .withColumn("usual_gap_seconds", F.median(gap).over(by_job))
-        .withColumn("gaps", F.count(gap).over(by_job))
-        .where((F.col("gaps") >= min_gaps) & (gap > usual * factor))
-        .drop("gaps")
+        .withColumn("usual_gap_seconds", F.median(finished).over(by_job))
+        .withColumns({"gaps": F.count(finished).over(by_job), "fence": long + 3 * (long - usual)})
+        .where((F.col("gaps") >= min_gaps) & (gap > usual * factor) & (gap > F.col("fence")))
+        .drop("gaps", "fence")
     )
 
 

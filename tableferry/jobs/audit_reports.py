@@ -85,8 +85,8 @@ def audit_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times when a job stayed silent for much longer than its usual rhythm."""
-    return timelines.missed_runs(_log(spark, data_dir))
+    """The times when a job stayed silent for much longer than its rhythm explains, or still is."""
+    return timelines.missed_runs(_log(spark, data_dir), as_of=REPORTING_DATE)
 
 
 def audit_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

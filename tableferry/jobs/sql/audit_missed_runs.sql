@@ -1,4 +1,4 @@
--- The pauses between a job's runs that lasted over 1.75 times its median pause.
+-- The pauses after a job's runs, the open one included, that its rhythm doesn't explain.
 WITH transfers AS (
     SELECT job_id, transfer_timestamp AS ended,
            transfer_timestamp - to_microseconds(greatest(duration_ms, 0) * 1000) AS started
@@ -9,12 +9,15 @@ WITH transfers AS (
         PARTITION BY job_id ORDER BY started RANGE UNBOUNDED PRECEDING EXCLUDE GROUP
     ), true)
 ), pauses AS (
-    SELECT job_id, lag(started) OVER (PARTITION BY job_id ORDER BY started) AS last_run_at,
-           started AS next_run_at,
-           (epoch_us(started) - epoch_us(last_run_at)) // 1000000 AS gap_seconds
+    SELECT job_id, started AS last_run_at,
+           lead(started) OVER (PARTITION BY job_id ORDER BY started) AS next_run_at,
+           (epoch_us(coalesce(next_run_at, TIMESTAMP '2024-03-31')) - epoch_us(started)) // 1000000
+               AS gap_seconds
     FROM runs
+), rhythms AS (
+    SELECT job_id, median(gap_seconds) AS usual, quantile_cont(gap_seconds, 0.85) AS long
+    FROM pauses WHERE next_run_at IS NOT NULL GROUP BY job_id HAVING count(*) >= 5
 )
-SELECT *, median(gap_seconds) OVER job AS usual_gap_seconds
-FROM pauses
-WINDOW job AS (PARTITION BY job_id)
-QUALIFY count(gap_seconds) OVER job >= 5 AND gap_seconds > 1.75 * usual_gap_seconds
+SELECT pauses.*, usual AS usual_gap_seconds
+FROM pauses JOIN rhythms USING (job_id)
+WHERE gap_seconds > 1.75 * usual AND gap_seconds > long + 3 * (long - usual)

@@ -1,43 +1,59 @@
 """Paths through a graph of links ``(upstream, downstream)``, by repeated joins.
 
-Walking one link at a time would take as many Spark jobs as the longest chain has links. These
-operators double the distance they cover with each pass, and write each pass to the shared folder,
-so a lost executor costs part of one pass.
+Walking one link at a time would take as many Spark jobs as the longest chain has links. Most
+operators here double the distance they cover with each pass. All write each pass to the shared
+folder, so a lost executor costs part of one pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators.joins import skew_join
-from tableferry.workspace import materialize
+from tableferry.operators.joins import skew_join, union_all
+from tableferry.workspace import materialize, scratch_space
 
 # Lengths keep doubling on a cycle; they stop here, beyond any real path, instead of overflowing.
 _ENDLESS = 2**60
 
+_PAIR = ["upstream", "downstream"]
+
 
 def all_shortest_paths(links: DataFrame) -> DataFrame:
     """Every pair of different nodes that a chain of links connects, with the fewest ``hops``.
 
     Once all pairs up to some distance are known, any pair up to twice as far is one of exactly that
     distance followed by a known one. So a path is built once, not once for each way to split it.
+    Each pass writes only the pairs that it has found.
     """
-    apart = F.col("upstream") != F.col("downstream")
-    paths = links.select("upstream", "downstream").where(apart).distinct()
-    paths, (farthest,) = _settle(paths.withColumn("hops", F.lit(1)), F.max("hops"))
-    reach = 1
-    while farthest == reach:
-        heads = paths.where(F.col("hops") == reach).selectExpr("upstream", "downstream AS via")
-        tails = paths.withColumnRenamed("upstream", "via")
-        longer = skew_join(heads, tails, ["via"]).where(apart)
-        both = paths.union(longer.select("upstream", "downstream", F.col("hops") + reach))
-        shortest = both.groupBy("upstream", "downstream").agg(F.min("hops").alias("hops"))
-        paths, (farthest,) = _settle(shortest, F.max("hops"))
+    direct = links.select(*_PAIR).where("upstream != downstream").distinct()
+    passes, reach = [materialize(direct.withColumn("hops", F.lit(1)))], 1
+    while not (heads := passes[-1].where(F.col("hops") == reach)).isEmpty():
+        known = union_all(passes)
+        longer = _extended(heads, known).groupBy(*_PAIR).agg((F.min("hops") + reach).alias("hops"))
+        passes.append(materialize(longer.join(known, _PAIR, "left_anti")))
         reach *= 2
-    return paths
+    return union_all(passes)
+
+
+def reachable_counts(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each ``upstream`` of ``origins`` that links lead away from, and the nodes it has ``reached``.
+
+    Doubling would need the paths between all nodes. This walks one link a pass instead, and only
+    from the origins, so its cost follows what they reach.
+    """
+    with scratch_space(links.sparkSession) as scratch:
+        links = scratch.keep(links.select(*_PAIR).where("upstream != downstream").distinct())
+        frontier, passes = skew_join(links, origins.distinct(), ["upstream"], "left_semi"), []
+        while True:
+            frontier, (found,) = scratch.measure(frontier, F.count("*"))
+            passes.append(frontier)
+            seen = union_all(passes)
+            if not found:
+                return materialize(seen.groupBy("upstream").agg(F.count("*").alias("reached")))
+            frontier = _extended(frontier, links).distinct().join(seen, _PAIR, "left_anti")
 
 
 def distances_from(links: DataFrame, origin: str) -> DataFrame:
@@ -67,6 +83,13 @@ def longest_paths(links: DataFrame) -> DataFrame:
     return paths.groupBy("node").agg(F.when(F.count("parent") == 0, F.max("length")).alias("depth"))
 
 
+def _extended(heads: DataFrame, tails: DataFrame) -> DataFrame:
+    """The paths made of a head and a tail that begins where it ends, with the tail's columns."""
+    heads = heads.selectExpr("upstream", "downstream AS via")
+    joined = skew_join(heads, tails.withColumnRenamed("upstream", "via"), ["via"])
+    return joined.where("upstream != downstream").drop("via")
+
+
 def _contract(
     paths: DataFrame,
     best: Callable[[Column], Column],
@@ -78,12 +101,13 @@ def _contract(
     A path with a null parent is complete; the others are still open at ``parent``.
     """
     earlier = None
-    while True:
-        merged = paths.groupBy("node", "parent").agg(best(F.col("length")).alias("length"))
-        paths, (open_paths, *figures) = _settle(merged, F.count("parent"), *progress)
-        if open_paths == 0 or figures == earlier:
-            return paths
-        paths, earlier = _lengthen(paths, start_anywhere), figures
+    with scratch_space(paths.sparkSession) as scratch:
+        while True:
+            merged = paths.groupBy("node", "parent").agg(best(F.col("length")).alias("length"))
+            paths, (open_paths, *figures) = scratch.measure(merged, F.count("parent"), *progress)
+            if open_paths == 0 or figures == earlier:
+                return materialize(paths)
+            paths, earlier = _lengthen(paths, start_anywhere), figures
 
 
 def _lengthen(paths: DataFrame, start_anywhere: bool) -> DataFrame:
@@ -117,10 +141,3 @@ def _lengthen(paths: DataFrame, start_anywhere: bool) -> DataFrame:
     )
     lengthened = joined.select("node", F.inline(successors)).where(F.col("length").isNotNull())
     return paths.where(~is_open).unionByName(lengthened)
-
-
-def _settle(rows: DataFrame, *figures: Column) -> tuple[DataFrame, list]:
-    """Write one pass, taking the figures that steer the loop from the same job."""
-    seen = Observation()
-    named = (figure.alias(f"figure_{place}") for place, figure in enumerate(figures))
-    return materialize(rows.observe(seen, *named)), list(seen.get.values())

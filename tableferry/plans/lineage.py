@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators.graph import all_shortest_paths, distances_from, longest_paths
+from tableferry.operators.graph import (
+    all_shortest_paths,
+    distances_from,
+    longest_paths,
+    reachable_counts,
+)
 from tableferry.operators.joins import skew_join
 from tableferry.plans.stored import entry_key, listed_columns, selects_all, table_name
 
@@ -23,10 +28,9 @@ def downstream_tables(specs: DataFrame) -> DataFrame:
     )
 
 
-def reach(specs: DataFrame) -> DataFrame:
-    """Each ``upstream`` table that feeds others, with the number of its ``downstream_tables``."""
-    paths = all_shortest_paths(_links(specs))
-    return paths.groupBy("upstream").agg(F.count("*").alias("downstream_tables"))
+def reach(specs: DataFrame, tables: DataFrame) -> DataFrame:
+    """Each ``upstream`` of ``tables`` that feeds others, and how many ``downstream_tables``."""
+    return reachable_counts(_links(specs), tables).withColumnRenamed("reached", "downstream_tables")
 
 
 def column_spread(specs: DataFrame, origin: str, name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 ``specs`` is the table that ``plans.stored`` describes. ``catalog`` has one row for each column of
 each table: ``db_name`` and ``table_name`` in lower case, ``column_name`` and ``data_type``. Both
 grow with the warehouse and a few tables feed much of it, so they meet in joins that can split a hot
-table, column by column, rather than in arrays of a table's columns.
+table.
 """
 
 from __future__ import annotations
@@ -66,20 +66,26 @@ def gate_verdicts(specs: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``case_only`` tells that the target has all of those in another case.
     """
+    names = F.collect_set("column_name").alias("names")
+    tables = _columns(catalog).groupBy("table").agg(names)
     entries = specs.select("spec_id", "column_list", _key("source"), _key("target"))
-    entries = _with_presence(_with_presence(entries, catalog, "source"), catalog, "target")
+    for side in ("source", "target"):
+        entries = skew_join(entries, tables.toDF(side, f"{side}_names"), [side], "left")
+    incoming = F.when(selects_all(), F.col("source_names")).otherwise(output_names())
+    missing = F.array_sort(F.array_except(incoming, "target_names"))
     verdict = (
-        F.when(~F.col("has_source"), "no_source")
-        .when(~F.col("has_target"), "new_target")
-        .when(F.col("missing_columns").isNotNull(), "rejected")
+        F.when(F.col("source_names").isNull(), "no_source")
+        .when(F.col("target_names").isNull(), "new_target")
+        .when(F.size("missing") > 0, "rejected")
         .otherwise("passed")
     )
     rejected = verdict == "rejected"
-    return entries.join(_missing_names(specs, catalog), "spec_id", "left").select(
+    unknown = F.array_except(F.transform("missing", F.lower), F.transform("target_names", F.lower))
+    return entries.withColumn("missing", missing).select(
         "spec_id",
         verdict.alias("verdict"),
-        F.when(rejected, F.col("missing_columns")).alias("missing_columns"),
-        (rejected & F.col("case_only")).alias("case_only"),
+        F.when(rejected, F.array_join("missing", ",")).alias("missing_columns"),
+        (rejected & (F.size(unknown) == 0)).alias("case_only"),
     )
 
 
@@ -215,32 +221,6 @@ def _with_presence(entries: DataFrame, catalog: DataFrame, side: str) -> DataFra
     return skew_join(entries, tables, [side], "left").withColumn(flag, F.col(flag).isNotNull())
 
 
-def _missing_names(specs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each entry with incoming names that its target lacks: those names, and ``case_only``."""
-    columns = _columns(catalog)
-    entries = specs.select("spec_id", "column_list", _key("source").alias("table"), _key("target"))
-    expanded = skew_join(entries.where(selects_all()), columns, ["table"])
-    listed = entries.where(~selects_all()).withColumn("column_name", F.explode(output_names()))
-    wanted = ["spec_id", F.col("target").alias("table"), "column_name"]
-    incoming = expanded.select(*wanted).union(listed.select(*wanted))
-    spellings = columns.select("table", "folded", F.col("column_name").alias("spelling"))
-    folded = incoming.withColumn("folded", F.lower("column_name"))
-    return (
-        skew_join(folded, spellings, ["table", "folded"], "left")
-        .groupBy("spec_id", "column_name")
-        .agg(
-            F.count("spelling").alias("in_any_case"),
-            F.count_if(F.col("spelling") == F.col("column_name")).alias("exactly"),
-        )
-        .where("exactly = 0")
-        .groupBy("spec_id")
-        .agg(
-            F.array_join(F.sort_array(F.collect_list("column_name")), ",").alias("missing_columns"),
-            F.bool_and(F.col("in_any_case") > 0).alias("case_only"),
-        )
-    )
-
-
 def _widens(source: Column, target: Column) -> Column:
     def integer_rank(sql_type: Column) -> Column:
         return F.nullif(F.array_position(F.lit(INTEGER_TYPES), sql_type), F.lit(0))

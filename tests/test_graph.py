@@ -8,6 +8,7 @@ import pytest
 
 from tableferry.operators import graph
 from tableferry.plans import lineage
+from tableferry.workspace import Scratch
 from tests.support import assert_same_rows
 
 
@@ -65,6 +66,12 @@ def test_distances_from_one_origin(links, origin):
     assert_same_rows(graph.distances_from(links, origin), hops_from(origin).items())
 
 
+def test_counts_of_what_some_origins_reach(frame, links):
+    origins = frame(zip(["ring2", "dag1", "dag1", "below"]), "upstream string")
+    counts = graph.reachable_counts(links, origins)
+    assert_same_rows(counts, [(node, len(hops_from(node))) for node in ("ring2", "dag1")])
+
+
 def test_waves_agree_with_peeling_off_ready_entries(frame):
     needs = {
         entry: {other for other, link in enumerate(LINKS) if link[1] == source and other != entry}
@@ -83,8 +90,8 @@ def test_waves_agree_with_peeling_off_ready_entries(frame):
 
 
 def test_passes_grow_with_the_logarithm_of_a_chain(frame, monkeypatch):
-    passes, materialize = [], graph.materialize
-    monkeypatch.setattr(graph, "materialize", lambda rows: passes.append(1) or materialize(rows))
+    passes, measure = [], Scratch.measure
+    monkeypatch.setattr(Scratch, "measure", lambda *step: passes.append(1) or measure(*step))
     links = frame(chain("n", 120), "upstream string, downstream string")
     assert_same_rows(graph.distances_from(links, "n0"), [(f"n{n}", n) for n in range(1, 121)])
-    assert len(passes) <= 8
+    assert 0 < len(passes) <= 8
