@@ -3,68 +3,102 @@
 Equally wide ranges leave one connection with most of the work when keys are bunched, when a stray
 id stretches the bounds, or when one value holds much of the table. So the source counts its rows in
 many narrow ranges, and these are merged into equal shares. A range that alone holds several shares
-is cut again on the next column. The counts only decide the balance: whatever they say, and however
-the source changes afterwards, the conditions cover every row exactly once.
+is cut again, until no column divides it further. The counts only decide the balance: whatever they
+say, and however the source changes afterwards, the conditions cover every row exactly once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from tableferry.plans.slices import EVERY_ROW, Bound, RangeSlices
+from tableferry.plans.slices import EVERY_ROW, Bound, RangeSlices, is_finite
 
 _RANGES_PER_SLICE = 8
 
-# Copies of one row can't be told apart by any condition, so the search has to end somewhere.
-_COLUMNS_TRIED = 4
+# Takes SQL for a row's range number, and a condition. Gives, for each range with rows that meet
+# it: its number, how many rows, and the least and the greatest value of each key in turn.
+Probe = Callable[[str, str], Sequence[Sequence]]
 
 
-class Tally(NamedTuple):
-    """The rows in one range, and the extremes that some column has among them."""
+class _Tally(NamedTuple):
+    """The rows in one range, and the extremes that each key has among them."""
 
     slice_no: int
     row_count: int
-    min_value: Bound | None
-    max_value: Bound | None
+    extremes: Mapping[str, tuple[Bound | None, Bound | None]]
 
 
-# Given ranges, a column and an SQL condition: the tallies of the ranges with such rows, in order.
-Probe = Callable[[RangeSlices, str, str], list[Tally]]
+class _Part(NamedTuple):
+    """The rows that meet a condition and are due some ``shares``, most of them in ``densest``."""
+
+    condition: str
+    shares: int
+    densest: _Tally
+    keys: Sequence[str]
+
+    def narrow_ranges(self) -> RangeSlices | None:
+        """Ranges of the first key that varies where the part is densest, if it needs cutting."""
+        for key in self.keys if self.shares > 1 else ():
+            lower, upper = self.densest.extremes[key]
+            if is_finite(lower) and is_finite(upper) and lower < upper:
+                ranges = RangeSlices.even(key, lower, upper, self.shares * _RANGES_PER_SLICE)
+                return ranges if ranges.cuts else RangeSlices(key, [upper])
+        return None
 
 
 def balanced_conditions(probe: Probe, keys: Sequence[str], count: int) -> list[str]:
     """Up to ``count`` SQL conditions. ``keys`` are the columns to cut on, best first.
 
-    It takes two requests, and one more for each range that has to be cut again.
+    It takes two requests, and one more for each level at which any ranges have to be cut again.
     """
-    if not keys:
+    if not (keys and (whole := _ask(probe, keys, "0", EVERY_ROW))):
         return [EVERY_ROW]
-    in_turn = (list(keys) * _COLUMNS_TRIED)[:_COLUMNS_TRIED]
-    return _cut(probe, in_turn, count, EVERY_ROW, probe(RangeSlices(keys[0]), keys[0], EVERY_ROW))
-
-
-def _cut(probe: Probe, keys: list[str], count: int, within: str, known: list[Tally]) -> list[str]:
-    """Cut the rows that meet ``within``, which ``known`` tallies with the first key's extremes."""
-    count = min(count, sum(tally.row_count for tally in known))
-    if count < 2 or not keys:
-        return [within]
-    key, *later = keys
-    ends = [end for _, _, *extremes in known for end in extremes if end is not None]
-    lower, upper = min(ends, default=None), max(ends, default=None)
-    narrow = RangeSlices.even(key, lower, upper, count * _RANGES_PER_SLICE)
-    tallies = probe(narrow, (later or keys)[0], within) if narrow.cuts or later else []
-    if not (groups := _groups(tallies, count)):
-        return [within]
-    merged = RangeSlices(key, [narrow.cuts[group[-1].slice_no] for _, group in groups[:-1]])
+    parts = [_Part(EVERY_ROW, min(count, whole[0].row_count), whole[0], keys)]
+    while hot := {part.condition: ranges for part in parts if (ranges := part.narrow_ranges())}:
+        tallies = _ask_together(probe, keys, hot)
+        parts = [piece for part in parts for piece in _cut(part, tallies.get(part.condition))]
+    return [part.condition for part in parts]
+
+
+def _ask(probe: Probe, keys: Sequence[str], number: str, within: str) -> list[_Tally]:
     return [
-        condition
-        for part, (shares, group) in zip(merged.conditions(), groups, strict=True)
-        for condition in _cut(probe, later, shares, _both(within, part), group)
+        _Tally(int(place), int(rows), dict(zip(keys, zip(ends[::2], ends[1::2]))))
+        for place, rows, *ends in sorted(probe(number, within), key=lambda row: row[0])
     ]
 
 
-def _groups(tallies: list[Tally], count: int) -> list[tuple[int, list[Tally]]]:
+def _ask_together(
+    probe: Probe, keys: Sequence[str], hot: Mapping[str, RangeSlices]
+) -> dict[str, list[_Tally]]:
+    """The tallies of each condition's ranges, from one request that numbers them all in a row."""
+    stride = 1 + max(len(ranges.cuts) for ranges in hot.values())
+    arms = " ".join(
+        f"WHEN {condition} THEN {place * stride} + {ranges.number_sql()}"
+        for place, (condition, ranges) in enumerate(hot.items())
+    )
+    tallies = [[] for _ in hot]
+    for tally in _ask(probe, keys, f"CASE {arms} END", " OR ".join(f"({each})" for each in hot)):
+        place, slice_no = divmod(tally.slice_no, stride)
+        tallies[place].append(tally._replace(slice_no=slice_no))
+    return dict(zip(hot, tallies))
+
+
+def _cut(part: _Part, tallies: list[_Tally] | None) -> Iterator[_Part]:
+    """Merge a part's narrow ranges into equal shares. A key that divided nothing is given up."""
+    if not tallies:
+        yield part._replace(keys=())
+        return
+    narrow, groups = part.narrow_ranges(), _groups(tallies, part.shares)
+    others = [key for key in part.keys if key != narrow.column]
+    cuts = [narrow.cuts[group[-1].slice_no] for _, group in groups[:-1]]
+    for condition, (shares, group) in zip(RangeSlices(narrow.column, cuts).conditions(), groups):
+        densest = max(group, key=lambda tally: tally.row_count)
+        again = [narrow.column] if densest.row_count < part.densest.row_count else []
+        yield _Part(_both(part.condition, condition), shares, densest, others + again)
+
+
+def _groups(tallies: list[_Tally], count: int) -> list[tuple[int, list[_Tally]]]:
     """Adjacent ranges, with how many of ``count`` equal shares each group of them completes."""
     total = sum(tally.row_count for tally in tallies)
     groups, group, rows, dealt = [], [], 0, 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -84,7 +85,7 @@ class RangeSlices:
         What doesn't divide evenly is shared by the two outer slices, as in Spark's JDBC reader.
         Without finite bounds, as for an empty selection, there is a single slice.
         """
-        if not (_is_finite(lower) and _is_finite(upper)):
+        if not (is_finite(lower) and is_finite(upper)):
             return cls(name)
         if lower > upper:
             raise ConfigError(f"lower bound {lower} is above upper bound {upper}")
@@ -188,10 +189,37 @@ class PredicateSlices:
 Slices = RangeSlices | PredicateSlices
 
 
-def _is_finite(bound: Bound | None) -> bool:
+@dataclass(frozen=True)
+class Bounds:
+    """A request for equally wide ranges, which is checked only when its transfer runs."""
+
+    column: str
+    lower: Bound | str
+    upper: Bound | str
+    count: int
+
+    def ranges(self) -> RangeSlices:
+        """Bounds that are text are read as ISO dates or times, or as numbers."""
+        return RangeSlices.even(self.column, _parsed(self.lower), _parsed(self.upper), self.count)
+
+    def conditions(self) -> list[str]:
+        """One SQL condition for each slice."""
+        return self.ranges().conditions()
+
+
+def is_finite(bound: Bound | None) -> bool:
     return isinstance(bound, date) or (bound is not None and math.isfinite(bound))
 
 
+def _parsed(bound: Bound | str) -> Bound:
+    if not isinstance(bound, str):
+        return bound
+    for parse in (Decimal, date.fromisoformat, datetime.fromisoformat):
+        with suppress(ValueError, ArithmeticError):
+            return parse(bound)
+    raise ConfigError(f"the bound {bound!r} is no number, date or time")
+
+
 def _literal(bound: Bound) -> str:
     """Times go as text, which every database compares with its own types and shifts by no zone."""
     return f"'{bound}'" if isinstance(bound, date) else str(bound)

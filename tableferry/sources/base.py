@@ -6,14 +6,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.plans.balance import Tally, balanced_conditions
-from tableferry.plans.slices import EVERY_ROW, PredicateSlices, RangeSlices, Slices
+from tableferry.plans.balance import balanced_conditions
+from tableferry.plans.slices import EVERY_ROW, PredicateSlices, Slices
 from tableferry.plans.spec import ReadLimits, Selection
 
 
 class Source(ABC):
     """A warehouse that evaluates column lists and filters itself. All DataFrames are lazy."""
 
+    # Whether reads are held to fewer tasks than could write their rows.
+    throttled = False
+
     @abstractmethod
     def select(self, spark: SparkSession, selection: Selection) -> DataFrame:
         """Evaluate a selection as a single request."""
@@ -53,12 +56,12 @@ class Source(ABC):
         self, spark: SparkSession, selection: Selection, count: int
     ) -> PredicateSlices:
         """Up to ``count`` slices of about equal rows. Only a few counts each leave the source."""
+        keys = self._keys(spark, selection)
 
-        def probe(ranges: RangeSlices, key: str, within: str) -> list[Tally]:
-            answer = self._tally(spark, selection, ranges, key, within).collect()
-            return sorted(Tally(int(place), int(rows), *ends) for place, rows, *ends in answer)
+        def probe(number: str, within: str) -> list:
+            return self._tally(spark, selection, keys, number, within).collect()
 
-        return PredicateSlices(balanced_conditions(probe, self._keys(spark, selection), count))
+        return PredicateSlices(balanced_conditions(probe, keys, count))
 
     @abstractmethod
     def _keys(self, spark: SparkSession, selection: Selection) -> list[str]:
@@ -66,6 +69,6 @@ class Source(ABC):
 
     @abstractmethod
     def _tally(
-        self, spark: SparkSession, selection: Selection, ranges: RangeSlices, key: str, within: str
+        self, spark: SparkSession, selection: Selection, keys: list[str], number: str, within: str
     ) -> DataFrame:
-        """A ``Tally`` of ``key`` for each range, over the selected rows that meet ``within``."""
+        """The answer to a ``balance.Probe`` of the selected rows."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tableferry.errors import ConfigError
 from tableferry.functions.names import quote
-from tableferry.plans.slices import RangeSlices, Slices, split_candidates
+from tableferry.plans.slices import Slices, split_candidates
 from tableferry.plans.spec import ReadLimits, Selection
 from tableferry.sources.base import Source
 
@@ -45,11 +45,11 @@ class ScannedSource(Source):
         return [quote(field.name) for field in split_candidates(schema, selection.split_column)]
 
     def _tally(
-        self, spark: SparkSession, selection: Selection, ranges: RangeSlices, key: str, within: str
+        self, spark: SparkSession, selection: Selection, keys: list[str], number: str, within: str
     ) -> DataFrame:
         rows = self.select(spark, selection).where(within)
-        numbered = rows.selectExpr(ranges.number_sql(), key).toDF("slice_no", "key")
-        return numbered.groupBy("slice_no").agg(F.count("*"), F.min("key"), F.max("key"))
+        extremes = (F.expr(f"{end}({key})") for key in keys for end in ("min", "max"))
+        return rows.groupBy(F.expr(number).cast("bigint")).agg(F.count("*"), *extremes)
 
 
 @dataclass(frozen=True)

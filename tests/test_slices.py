@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from tableferry import ConfigError, PredicateSlices, RangeSlices
-from tableferry.plans.balance import Tally, balanced_conditions
+from tableferry.plans.balance import balanced_conditions
 from tableferry.plans.slices import split_candidates
 from tests.support import assert_same_rows
 
@@ -24,7 +24,8 @@ searching = settings(database=None, deadline=None, derandomize=True)
 class TinySource:
     """Rows ``(a, b)`` in SQLite, which runs the slices' SQL as any source would."""
 
-    def __init__(self, rows):
+    def __init__(self, rows, keys=("a", "b")):
+        self.keys = keys
         self.connection = sqlite3.connect(":memory:")
         self.connection.execute("CREATE TABLE t (a BIGINT, b BIGINT)")
         self.connection.executemany("INSERT INTO t VALUES (?, ?)", rows)
@@ -33,11 +34,11 @@ class TinySource:
     def close(self):
         self.connection.close()
 
-    def probe(self, ranges, key, within):
+    def probe(self, number, within):
         self.probes += 1
-        figures = f"{ranges.number_sql()} AS n, COUNT(*), MIN({key}), MAX({key})"
-        answer = self.connection.execute(f"SELECT {figures} FROM t WHERE {within} GROUP BY n")
-        return sorted(Tally(*row) for row in answer)
+        extremes = ", ".join(f"MIN({key}), MAX({key})" for key in self.keys)
+        statement = f"SELECT {number} AS n, COUNT(*), {extremes} FROM t WHERE {within} GROUP BY n"
+        return self.connection.execute(statement).fetchall()
 
     def members(self, condition):
         found = self.connection.execute(f"SELECT rowid FROM t WHERE {condition}")
@@ -47,9 +48,9 @@ class TinySource:
         return Counter(row_id for condition in conditions for row_id in self.members(condition))
 
 
-def balanced_sizes(rows, count=20):
-    with closing(TinySource(rows)) as source:
-        conditions = balanced_conditions(source.probe, ["a", "b"], count)
+def balanced_sizes(rows, keys=("a", "b")):
+    with closing(TinySource(rows, keys)) as source:
+        conditions = balanced_conditions(source.probe, keys, 20)
         return [len(source.members(condition)) for condition in conditions], source.probes
 
 
@@ -93,7 +94,13 @@ def test_no_balanced_slice_gets_twice_its_share(first_key):
 
 def test_balancing_gives_up_on_copies_of_one_row():
     sizes, probes = balanced_sizes([(1, 1)] * 500)
-    assert (sizes, probes) == ([500], 4)
+    assert (sizes, probes) == ([500], 1)
+
+
+def test_several_hot_values_are_cut_in_one_request_on_however_late_a_column():
+    keys = ["a", *(f"(a * {factor})" for factor in range(6)), "b"]
+    sizes, probes = balanced_sizes([(n % 4 * 1000, n) for n in range(10_000)], keys)
+    assert max(sizes) < 2 * 10_000 / 20 and probes == 3
 
 
 @pytest.mark.parametrize(
