@@ -10,12 +10,13 @@ from tableferry.errors import (
     TargetMissing,
     TransferError,
 )
+from tableferry.operators.migration import migrate_database, migration_job
 from tableferry.operators.progress import ProgressLog
 from tableferry.operators.results import JobReport, TransferResult
 from tableferry.operators.transfer import copy_table, resume_job, run_job
 from tableferry.operators.verification import dry_run, verify_job
 from tableferry.plans.config import read_config
-from tableferry.plans.slices import PredicateSlices, RangeSlices
+from tableferry.plans.slices import Bounds, PredicateSlices, RangeSlices
 from tableferry.plans.spec import Job, ReadLimits, Selection, Transfer, WriteMode
 from tableferry.plans.stored import stored_job
 from tableferry.sinks.catalog import Table
@@ -26,6 +27,7 @@ from tableferry.sources.tables import CatalogSource, ParquetFolder
 
 __all__ = [
     "AuditLog",
+    "Bounds",
     "CatalogSource",
     "ConfigError",
     "JdbcSource",
@@ -50,6 +52,8 @@ __all__ = [
     "create_if_absent",
     "dry_run",
     "insert_into",
+    "migrate_database",
+    "migration_job",
     "open_job",
     "read_config",
     "remote_source",

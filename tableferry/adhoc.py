@@ -8,7 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from tableferry.errors import ConfigError
 from tableferry.operators.transfer import copy_table
+from tableferry.plans.slices import Bounds, PredicateSlices
 from tableferry.plans.spec import ReadLimits, Selection, Transfer
 from tableferry.sources.hive import remote_source
 from tableferry.sources.tables import CatalogSource, ParquetFolder
@@ -46,7 +48,14 @@ def copy_parser(**settings) -> argparse.ArgumentParser:
     parser.add_argument("--format", default="parquet", help="of a new table; parquet by default")
     parser.add_argument("--parallelism", type=int, default=10, help="connections; 10 by default")
     parser.add_argument("--split-column", help="the key for parallel reads; chosen by default")
-    parser.add_argument("--even-ranges", action="store_true", help="skip balancing the reads")
+    slicing = parser.add_mutually_exclusive_group()
+    slicing.add_argument("--even-ranges", action="store_true", help="skip balancing the reads")
+    slicing.add_argument(
+        "--slice", action="append", metavar="CONDITION", help="one slice of the read; repeat it"
+    )
+    slicing.add_argument(
+        "--bounds", nargs=2, metavar=("LOWER", "UPPER"), help="of even ranges of the split column"
+    )
     parser.add_argument("--column-types", metavar="DDL", help="types for columns that come as text")
     return parser
 
@@ -64,6 +73,7 @@ def run_copy(spark: SparkSession, request: argparse.Namespace) -> int:
         request.partition_by,
         request.format,
         request.column_types,
+        slices=_slices(request),
     )
     limits = ReadLimits(request.parallelism, balanced=not request.even_ranges)
     return copy_table(spark, request.source, transfer, limits)
@@ -83,3 +93,11 @@ def split_list(text: str) -> list[str]:
             parts.append(text[start : token.start()])
             start = token.end()
     return [part.strip() for part in (*parts, text[start:]) if part.strip()]
+
+
+def _slices(request: argparse.Namespace) -> PredicateSlices | Bounds | None:
+    if request.bounds is None:
+        return PredicateSlices(request.slice) if request.slice else None
+    if request.split_column is None:
+        raise ConfigError("--bounds needs --split-column")
+    return Bounds(request.split_column, *request.bounds, request.parallelism)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Mapping, Sequence
 
@@ -15,6 +17,7 @@ from tableferry.audit import reports
 from tableferry.audit.log import AUDIT_SCHEMA, AuditLog
 from tableferry.configured import open_job
 from tableferry.errors import ConfigError, LoginError
+from tableferry.operators.migration import migrate_database
 from tableferry.operators.progress import ProgressLog
 from tableferry.operators.transfer import resume_job, run_job
 from tableferry.operators.verification import dry_run, verify_job
@@ -23,7 +26,7 @@ from tableferry.plans.spec import DEFAULT_AUDIT_TABLE, Job, Selection
 from tableferry.sinks.catalog import Table
 from tableferry.sources.tables import apply_selection
 from tableferry.streaming import monitors, transfers
-from tableferry.streaming.runner import StreamRun
+from tableferry.streaming.runner import DEFAULT_BATCH_BYTES, StreamRun
 
 _MONITORS = {"stats": monitors.stream_hourly_stats, "alerts": monitors.stream_failure_windows}
 
@@ -67,6 +70,14 @@ def _copy(request: Namespace) -> None:
     print(f"{rows} rows selected from {request.source_table} for {request.target_table}")
 
 
+def _migrate(request: Namespace) -> int:
+    databases = request.source_database, request.target_database
+    settings = {"audit_table": request.audit_table, "tables_at_once": request.tables_at_once}
+    moved = migrate_database(_session(request, request.source_database), *databases, **settings)
+    _deliver(moved, request)
+    return 0 if moved.where("NOT success").isEmpty() else 1
+
+
 def _stream(request: Namespace) -> None:
     arrived, table, run = _streamed(request)
     rows = apply_selection(arrived, Selection(request.landing, request.columns, request.filter))
@@ -123,8 +134,11 @@ def _streamed(request: Namespace) -> tuple[DataFrame, Table, StreamRun]:
 
 
 def _deliver(answer: DataFrame, request: Namespace) -> None:
+    """Print all rows whole, tab-separated and one partition at a time, or write them out."""
     if request.output is None:
-        answer.show(request.limit, truncate=80)
+        lines = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+        lines.writerow(answer.columns)
+        lines.writerows(answer.toLocalIterator())
     else:
         answer.write.parquet(request.output)
 
@@ -159,6 +173,12 @@ def _parser() -> ArgumentParser:
     command("verify", _verify, "compare a configured job's targets with its source", config, output)
     command("copy", _copy, "copy one table", copy_parser(add_help=False))
 
+    migrate = command("migrate", _migrate, "copy every table of a catalog database", output)
+    migrate.add_argument("--source-database", required=True)
+    migrate.add_argument("--target-database", required=True)
+    migrate.add_argument("--audit-table", default=DEFAULT_AUDIT_TABLE)
+    migrate.add_argument("--tables-at-once", type=int, default=4, help="4 by default")
+
     stream = command("stream", _stream, "copy files into a table as they land", landing)
     stream.add_argument("--schema", required=True, metavar="DDL", help="the columns of the files")
     stream.add_argument("--columns", type=split_list, default=["*"], help="comma-separated SQL")
@@ -175,6 +195,7 @@ def _parser() -> ArgumentParser:
 
     audit = command("audit", _audit, "query or compact the audit table", output)
     audit.add_argument("--audit-table", default=DEFAULT_AUDIT_TABLE)
+    audit.add_argument("--limit", type=int, default=100, help="for --table; 100 by default")
     question = audit.add_mutually_exclusive_group()
     question.add_argument("--table", help="the latest LIMIT transfers of this source table")
     question.add_argument("--job", help="all transfers of this job")
@@ -192,10 +213,11 @@ def _shared_arguments() -> tuple[ArgumentParser, ArgumentParser, ArgumentParser]
     config, output, landing = (ArgumentParser(add_help=False) for _ in range(3))
     config.add_argument("--config", required=True, metavar="FILE")
     output.add_argument("--output", metavar="PATH", help="write all rows to a new Parquet folder")
-    output.add_argument("--limit", type=int, default=100, help="rows to show; 100 by default")
     landing.add_argument("--landing", required=True, metavar="PATH", help="where Parquet arrives")
     landing.add_argument("--target-table", required=True, metavar="[DATABASE.]TABLE")
     landing.add_argument("--checkpoint", required=True, metavar="PATH", help="reuse it to resume")
     landing.add_argument("--every", metavar="INTERVAL", help="without it, stop once caught up")
-    landing.add_argument("--batch-bytes", type=int, help="the most that one batch takes")
+    landing.add_argument(
+        "--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="the most that a batch takes"
+    )
     return config, output, landing

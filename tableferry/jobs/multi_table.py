@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tableferry.audit.log import AuditLog
 from tableferry.configured import open_job
 from tableferry.functions.times import utc_now
+from tableferry.functions.values import rows_per_second
 from tableferry.jobs.warehouse import (
     HOME_PROFILES,
     IN_HOME_REGION,
     SOURCE_TABLES,
     carried_on,
-    home_region_config,
+    job_config,
     load,
     target_table,
     warehouse_job,
@@ -26,7 +27,7 @@ from tableferry.operators.transfer import run_job
 from tableferry.operators.upkeep import totals_by_name
 from tableferry.operators.verification import dry_run, verify_job
 from tableferry.plans.spec import Job, Selection, Transfer
-from tableferry.plans.stored import stored_job
+from tableferry.plans.stored import StoredJob, stored_job
 from tableferry.session import side_by_side, small_frame
 from tableferry.sinks.catalog import Table
 from tableferry.sources.tables import ParquetFolder
@@ -37,7 +38,7 @@ def configured_transfer_job(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Run the audited three-table job of ``home_region.toml``, and measure each target."""
-    results = run_job(spark, _home_region_job(spark, data_dir, database)).to_frame(spark)
+    results = run_job(spark, _configured_job(spark, data_dir, database)).to_frame(spark)
     return results.select(
         "table_name",
         "success",
@@ -53,7 +54,7 @@ def verified_transfer_job(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Fill the tables of ``home_region.toml`` side by side, then compare each with its source."""
-    job = _home_region_job(spark, data_dir, database)
+    job = _configured_job(spark, data_dir, database)
     job = replace(job, tables_at_once=len(job.transfers), count_targets=False)
     run_job(spark, job)
     return verify_job(spark, job)
@@ -67,14 +68,7 @@ def spec_driven_transfer_job(
     Each configured target database gets a new one to stand in for it, so the run shows which
     entries are faulty in themselves or get in each other's way.
     """
-    job, spec_ids = stored_job(
-        load(spark, data_dir, "transfer_specs"),
-        job_id,
-        ParquetFolder(data_dir, only=SOURCE_TABLES),
-        place_target=cache(lambda configured_name: new_database(spark)),
-        audit_table=f"{new_database(spark)}.transfer_audit_log",
-        count_targets=True,
-    )
+    job, spec_ids = _trial_job(spark, data_dir, job_id, count_targets=True)
     outcomes = (
         (spec_id, r.table_name, r.success, r.rows_transferred, r.target_rows, r.error_message)
         for spec_id, r in zip(spec_ids, run_job(spark, job).results, strict=True)
@@ -92,8 +86,55 @@ def transfer_job_dry_run(
 ) -> DataFrame:
     """Tell for each entry of a stored job how many rows it would move, or why it would fail."""
     source = ParquetFolder(data_dir, only=SOURCE_TABLES)
-    job, _ = stored_job(load(spark, data_dir, "transfer_specs"), job_id, source, tables_at_once=8)
-    return dry_run(spark, job)
+    specs = load(spark, data_dir, "transfer_specs")
+    job, spec_ids = stored_job(specs, job_id, source, tables_at_once=8)
+    numbers = small_frame(spark, enumerate(spec_ids, start=1), "transfer_no int, spec_id bigint")
+    return numbers.join(dry_run(spark, job), "transfer_no").drop("transfer_no").orderBy("spec_id")
+
+
+def metered_transfer_job(
+    spark: SparkSession, data_dir: str, job_id: str = "regional-sync"
+) -> DataFrame:
+    """Run a stored job's tables side by side, and give the rows, times and rate of each and of all.
+
+    The row of the whole job has no ``spec_id``. Its duration is wall time, not a sum.
+    """
+    job, spec_ids = _trial_job(spark, data_dir, job_id, tables_at_once=4)
+    report = run_job(spark, job)
+    meters = [
+        (spec_id, r.table_name, 1, r.rows_transferred, r.started_at, r.ended_at, r.duration_ms)
+        for spec_id, r in zip(spec_ids, report.results, strict=True)
+    ]
+    meters.append((None, None, len(meters), report.total_rows, *report.span, report.wall_ms))
+    return small_frame(
+        spark,
+        meters,
+        "spec_id bigint, table_name string, tables_processed bigint, rows_read bigint, "
+        "started_at timestamp_ntz, ended_at timestamp_ntz, duration_ms bigint",
+    ).select(
+        "spec_id",
+        "table_name",
+        "tables_processed",
+        "rows_read",
+        F.col("rows_read").alias("rows_transferred"),
+        "started_at",
+        "ended_at",
+        "duration_ms",
+        rows_per_second(F.col("rows_read"), F.col("duration_ms")).alias("rows_per_second"),
+    )
+
+
+def sliced_transfer_job(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
+    """Run ``sliced.toml``, whose entries bring their own slices, and tell what each delivered."""
+    job = _configured_job(spark, data_dir, database, "sliced.toml")
+    rows = []
+    for transfer, result in zip(job.transfers, run_job(spark, job).results, strict=True):
+        delivered = result.slice_rows or [0] * len(transfer.slices.conditions())
+        rows += [(result.table_name, *each, result.target_rows) for each in enumerate(delivered)]
+    schema = "table_name string, slice_no int, slice_rows bigint, target_rows bigint"
+    return small_frame(spark, rows, schema)
 
 
 def transfer_job_summary(
@@ -170,7 +211,21 @@ def write_mode_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.join(targets, "target").drop("target")
 
 
-def _home_region_job(spark: SparkSession, data_dir: str, database: str | None) -> Job:
-    config = home_region_config(database or new_database(spark))
-    config["source"]["folder"] = data_dir
+def _configured_job(
+    spark: SparkSession, data_dir: str, database: str | None, file: str = "home_region.toml"
+) -> Job:
+    config = job_config(file, database or new_database(spark))
+    config.setdefault("source", {})["folder"] = data_dir
     return open_job(spark, config)
+
+
+def _trial_job(spark: SparkSession, data_dir: str, job_id: str, **settings: object) -> StoredJob:
+    """A stored job in which a new database stands in for each configured target database."""
+    return stored_job(
+        load(spark, data_dir, "transfer_specs"),
+        job_id,
+        ParquetFolder(data_dir, only=SOURCE_TABLES),
+        place_target=cache(lambda configured_name: new_database(spark)),
+        audit_table=f"{new_database(spark)}.transfer_audit_log",
+        **settings,
+    )

@@ -71,9 +71,9 @@ def carried_on(table: Table, data_dir: str, copy: str, partition_by: Sequence[st
     return table
 
 
-def home_region_config(database: str) -> dict:
-    """The settings of ``home_region.toml``, aimed at a database. The source is yet to be named."""
-    config = tomllib.loads(resources.files(__package__).joinpath("home_region.toml").read_text())
+def job_config(file: str, database: str) -> dict:
+    """One of this package's configurations, aimed at a database. The source is yet to be named."""
+    config = tomllib.loads(resources.files(__package__).joinpath(file).read_text())
     config["target"] = {"hive": {"database": database}}
     config["transfer"]["auditTable"] = f"{database}.transfer_audit_log"
     return config

@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,6 +33,7 @@ class TransferResult:
 
     ``rows_transferred`` counts the rows selected at the source, and ``rows_written`` those that
     reached the target; both are 0 on failure. The ``target_`` figures are null until measured.
+    ``slice_rows`` is what each of a transfer's own slices delivered, if ``run_job`` moved any rows.
     """
 
     table_name: str
@@ -44,6 +45,7 @@ class TransferResult:
     attempt: int = 1
     target_rows: int | None = None
     target_partitions: int | None = None
+    slice_rows: Sequence[int] | None = None
     ended_at: datetime = field(default_factory=utc_now)
 
     @classmethod
@@ -66,6 +68,10 @@ class TransferResult:
         """This result in values that JSON can hold."""
         return asdict(self) | {"ended_at": self.ended_at.isoformat()}
 
+    @property
+    def started_at(self) -> datetime:
+        return self.ended_at - timedelta(milliseconds=self.duration_ms)
+
     @property
     def success(self) -> bool:
         return self.error_message is None
@@ -93,10 +99,16 @@ class TransferResult:
 
 @dataclass(frozen=True)
 class JobReport:
-    """A job's results in job order. Two transfers from one source stay two results."""
+    """A job's results in job order. Two transfers from one source stay two results.
+
+    ``total_duration_ms`` sums the transfers' times. When they run side by side that is more than
+    ``wall_ms``, the time from the job's start to its end, on which the overall rate is based.
+    """
 
     job_id: str
     results: Sequence[TransferResult]
+    started_at: datetime = field(default_factory=utc_now, compare=False)
+    ended_at: datetime = field(default_factory=utc_now, compare=False)
 
     @property
     def failures(self) -> list[TransferResult]:
@@ -114,9 +126,20 @@ class JobReport:
     def total_duration_ms(self) -> int:
         return sum(result.duration_ms for result in self.results)
 
+    @property
+    def span(self) -> tuple[datetime, datetime]:
+        """From the start to the end, taking in the transfers that earlier attempts finished."""
+        timed = [self, *self.results]
+        return min(each.started_at for each in timed), max(each.ended_at for each in timed)
+
+    @property
+    def wall_ms(self) -> int:
+        start, end = self.span
+        return max(0, (end - start) // timedelta(milliseconds=1))
+
     @property
     def rows_per_second(self) -> float:
-        return _rate(self.total_rows, self.total_duration_ms)
+        return _rate(self.total_rows, self.wall_ms)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row for each transfer."""
@@ -140,8 +163,8 @@ class JobReport:
     def __str__(self) -> str:
         headline = (
             f"Job {self.job_id}: {len(self.results) - len(self.failures)} of {len(self.results)} "
-            f"transfers succeeded, {self.total_rows} rows in {self.total_duration_ms} ms "
-            f"({self.rows_per_second:.0f} rows/s)"
+            f"transfers succeeded, {self.total_rows} rows in {self.wall_ms} ms "
+            f"({self.rows_per_second:.0f} rows/s); their times sum to {self.total_duration_ms} ms"
         )
         return "\n  ".join([headline, *map(str, self.failures)])
 

@@ -8,19 +8,23 @@ from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry.audit.log import AuditLog
 from tableferry.errors import ConfigError, TransferError, error_text
+from tableferry.functions.times import utc_now
 from tableferry.functions.values import converted
 from tableferry.operators.progress import ProgressLog
 from tableferry.operators.results import JobReport, TransferResult
+from tableferry.plans.slices import Bounds
 from tableferry.plans.spec import Job, ReadLimits, Transfer, WriteMode
 from tableferry.session import side_by_side, workers
 from tableferry.sinks.catalog import Table
 from tableferry.sinks.delivery import append_once
 from tableferry.sinks.gate import check_columns
+from tableferry.sinks.spreading import spread_out
 from tableferry.sinks.staging import exists_or_restore
 from tableferry.sinks.writes import RowCounts, write_table
 from tableferry.sources.base import Source
@@ -39,8 +43,8 @@ def copy_table(
     There is no check of column names and no audit record, and errors reach the caller.
     """
     target = Table.named(spark, transfer.target)
-    rows = source.read(spark, transfer.selection, transfer.limits or limits)
-    counts = _write(with_declared_types(rows, transfer), target, transfer)
+    rows = _read(spark, source, transfer, limits)
+    counts = _write(spread_out(rows) if source.throttled else rows, target, transfer)
     log.info("Copied %s to %s: %d rows read, %d written", transfer.selection.table, target, *counts)
     return counts.read
 
@@ -54,7 +58,8 @@ def run_job(spark: SparkSession, job: Job) -> JobReport:
     with workers(spark, 1) as in_background:
 
         def run(place: int, transfer: Transfer) -> TransferResult:
-            result = _attempt(spark, job, transfer, _write)
+            by_slice = Observation() if transfer.slices else None
+            result = _attempt(spark, job, transfer, _write, by_slice)
             in_background(_audit, spark, job, transfer, result)
             return _measured(spark, job, transfer, result)
 
@@ -107,8 +112,7 @@ def target_of(spark: SparkSession, job: Job, transfer: Transfer) -> Table:
 
 def incoming_rows(spark: SparkSession, job: Job, transfer: Transfer) -> DataFrame:
     """The rows that one of a job's transfers takes from the source."""
-    rows = job.source.read(spark, transfer.selection, transfer.limits or job.limits)
-    return with_declared_types(rows, transfer)
+    return _read(spark, job.source, transfer, job.limits)
 
 
 def with_declared_types(rows: DataFrame, transfer: Transfer) -> DataFrame:
@@ -123,41 +127,80 @@ def with_declared_types(rows: DataFrame, transfer: Transfer) -> DataFrame:
     )
 
 
+def _read(
+    spark: SparkSession,
+    source: Source,
+    transfer: Transfer,
+    limits: ReadLimits,
+    by_slice: Observation | None = None,
+) -> DataFrame:
+    """A transfer's rows, in its own slices if it has any. ``by_slice`` counts each one's."""
+    limits, slices = transfer.limits or limits, transfer.slices
+    if slices is None:
+        return with_declared_types(source.read(spark, transfer.selection, limits), transfer)
+    slices = slices.ranges() if isinstance(slices, Bounds) else slices
+    rows = source.read_slices(spark, transfer.selection, slices, limits)
+    names = rows.columns[1:]
+    rows = rows.toDF("slice_no", *(f"column_{place}" for place in range(len(names))))
+    if by_slice is not None:
+        numbers = range(len(slices.conditions()))
+        counts = (F.count_if(F.col("slice_no") == number).alias(str(number)) for number in numbers)
+        rows = rows.observe(by_slice, *counts)
+    return with_declared_types(rows.drop("slice_no").toDF(*names), transfer)
+
+
 def _run_all(
     spark: SparkSession, job: Job, run: Callable[[int, Transfer], TransferResult]
 ) -> JobReport:
     """Transfers into one target always keep their order.
 
-    So do all that read this cluster's own catalog, where one's source may be another's target.
+    So do all of a job that reads a database it also writes, where one may feed another.
     """
-    results = {}
+    results, started_at = {}, utc_now()
 
     def run_in_order(entries: list[tuple[int, Transfer]]) -> None:
         for place, transfer in entries:
             results[place] = run(place, transfer)
 
-    if job.tables_at_once == 1 or isinstance(job.source, CatalogSource):
+    if job.tables_at_once == 1 or _feeds_itself(spark, job):
         run_in_order(list(enumerate(job.transfers)))
     else:
         by_target = defaultdict(list)
         for place, transfer in enumerate(job.transfers):
             by_target[str(target_of(spark, job, transfer)).lower()].append((place, transfer))
         side_by_side(spark, run_in_order, by_target.values(), job.tables_at_once)
-    report = JobReport(job.job_id, [results[place] for place in sorted(results)])
+    report = JobReport(job.job_id, [results[place] for place in sorted(results)], started_at)
     log.log(logging.WARNING if report.failures else logging.INFO, "%s", report)
     return report
 
 
-def _attempt(spark: SparkSession, job: Job, transfer: Transfer, write: Writer) -> TransferResult:
+def _feeds_itself(spark: SparkSession, job: Job) -> bool:
+    if not isinstance(job.source, CatalogSource):
+        return False
+    read = (each.selection.database or job.source.database for each in job.transfers)
+    sources = {(name or spark.catalog.currentDatabase()).lower() for name in read}
+    return any(target_of(spark, job, each).database.lower() in sources for each in job.transfers)
+
+
+def _attempt(
+    spark: SparkSession,
+    job: Job,
+    transfer: Transfer,
+    write: Writer,
+    by_slice: Observation | None = None,
+) -> TransferResult:
     target = target_of(spark, job, transfer)
 
     def checked_write() -> RowCounts:
-        rows = incoming_rows(spark, job, transfer)
+        rows = _read(spark, job.source, transfer, job.limits, by_slice)
         if exists_or_restore(target):
             check_columns(rows.schema, target, job.check_types)
-        return write(rows, target, transfer)
+        return write(spread_out(rows) if job.source.throttled else rows, target, transfer)
 
     result = TransferResult.of(transfer.selection.table, target, checked_write)
+    if by_slice is not None and result.rows_transferred:
+        counts = {int(number): rows for number, rows in by_slice.get.items()}
+        result = replace(result, slice_rows=[counts[number] for number in sorted(counts)])
     log.log(logging.INFO if result.success else logging.ERROR, "%s", result)
     return result
 

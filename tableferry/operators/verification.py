@@ -2,67 +2,152 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tableferry.errors import error_text
+from tableferry.operators.joins import union_all
 from tableferry.operators.partitions import as_stored
-from tableferry.operators.reconcile import partition_checksums
+from tableferry.operators.reconcile import partition_checksums, row_differences
 from tableferry.operators.transfer import incoming_rows, target_of
-from tableferry.plans.spec import Job, ReadLimits, Transfer
+from tableferry.plans.spec import Job, ReadLimits, Transfer, WriteMode
 from tableferry.session import side_by_side, small_frame
 from tableferry.sinks import gate
-from tableferry.sinks.writes import check_write
+from tableferry.sinks.catalog import Layout, Table
+from tableferry.sinks.writes import by_name, check_write
 
 
 def dry_run(spark: SparkSession, job: Job) -> DataFrame:
-    """What each transfer would do if it ran now. Only counts leave the source; nothing is written.
+    """What each transfer would do if the job ran now. Nothing is written.
 
     ``action`` is ``create``, the write mode that would take effect, or ``fail`` with a ``problem``.
-    Each transfer is held against its target as it is, not as earlier transfers would leave it.
+    Each transfer is held against its target as the earlier ones would leave it. Sources are taken
+    as they are, and only counts leave them unless a transfer brings its own slices.
     """
 
-    def foresee(transfer: Transfer) -> tuple:
-        target = target_of(spark, job, transfer)
+    def count(entry: tuple[Transfer, _Outcome]) -> tuple:
+        transfer, (action, problem) = entry
+        if problem is not None:
+            return action, None, None, problem
         try:
-            schema = incoming_rows(spark, job, replace(transfer, limits=ReadLimits(1))).schema
-            gate.check_columns(schema, target, job.check_types)
-            check_write(schema.names, target, transfer.mode, transfer.partition_by)
-            counts = job.source.row_counts(spark, transfer.selection).first()
+            total, selected = job.source.row_counts(spark, transfer.selection).first()
+            if transfer.slices is not None:
+                selected = incoming_rows(spark, job, transfer).count()
         except Exception as error:
             return "fail", None, None, error_text(error)
-        return transfer.mode.value if target.exists() else "create", *counts, None
+        return action, total, selected, None
 
-    findings = side_by_side(spark, foresee, job.transfers, job.tables_at_once)
+    entries = zip(job.transfers, _rehearse(spark, job, from_nothing=False))
+    findings = side_by_side(spark, count, entries, job.tables_at_once)
     return _by_transfer(
         spark, job, findings, "action string, total_rows bigint, selected_rows bigint"
     )
 
 
 def verify_job(spark: SparkSession, job: Job) -> DataFrame:
-    """Whether each target holds exactly the rows that its transfer selects now, repeats included.
+    """Whether each target holds the rows that the job's transfers select now, repeats included.
 
-    Both sides are reduced to a count and a fingerprint where they are read, so no row is shuffled.
-    A target that can't be compared at all is not ``matched``, and has a ``problem``.
+    A target that the job replaces must equal the last overwrite together with the appends after it.
+    Both sides are reduced to a fingerprint where they are read, so no row is shuffled. One that
+    the job only adds to must contain the appended rows, and ignore mode promises none. Transfers
+    into one target share its finding, but a faulty one is not ``matched`` and has a ``problem``.
     """
+    outcomes = _rehearse(spark, job, from_nothing=True)
+    sound = defaultdict(list)
+    for transfer, outcome in zip(job.transfers, outcomes):
+        if outcome.problem is None:
+            sound[_target_key(spark, job, transfer)].append(transfer)
 
-    def compare(transfer: Transfer) -> tuple:
-        target = target_of(spark, job, transfer)
+    def compare(transfers: list[Transfer]) -> tuple:
         try:
-            gate.check_exists(target)
-            selected = as_stored(incoming_rows(spark, job, transfer), target)
-            found = partition_checksums(selected, target.read(), partition_by=[]).first()
+            return *_compare(spark, job, transfers), None
         except Exception as error:
             return None, None, False, error_text(error)
-        return found.source_rows, found.target_rows, found.matched, None
 
-    findings = side_by_side(spark, compare, job.transfers, job.tables_at_once)
+    compared = dict(zip(sound, side_by_side(spark, compare, sound.values(), job.tables_at_once)))
+    findings = [
+        (None, None, False, problem) if problem else compared[_target_key(spark, job, transfer)]
+        for transfer, (_, problem) in zip(job.transfers, outcomes)
+    ]
     return _by_transfer(
         spark, job, findings, "source_rows bigint, target_rows bigint, matched boolean"
     )
 
 
+class _Outcome(NamedTuple):
+    action: str
+    problem: str | None = None
+
+
+@dataclass(frozen=True)
+class _Foreseen(Table):
+    """A table as earlier transfers would leave it: without rows, and absent without a schema."""
+
+    schema: StructType | None = None
+    partition_by: Sequence[str] = ()
+
+    def exists(self) -> bool:
+        return self.schema is not None
+
+    def read(self) -> DataFrame:
+        return small_frame(self.spark, [], self.schema.toNullable())
+
+    def layout(self) -> Layout:
+        return Layout("", tuple(self.partition_by), "", {}, external=False, bucketed=False)
+
+
+def _rehearse(spark: SparkSession, job: Job, from_nothing: bool) -> list[_Outcome]:
+    """Put the transfers through the checks of a real run, in order, on schemas alone."""
+    targets, outcomes = {}, []
+    for transfer in job.transfers:
+        real, key = target_of(spark, job, transfer), _target_key(spark, job, transfer)
+        absent = _Foreseen(spark, real.database, real.name)
+        target = targets.get(key, absent if from_nothing else real)
+        try:
+            rows = incoming_rows(spark, job, replace(transfer, limits=ReadLimits(1)))
+            gate.check_columns(rows.schema, target, job.check_types)
+            check_write(rows.columns, target, transfer.mode, transfer.partition_by)
+            action = transfer.mode.value if target.exists() else "create"
+            if action == "append":
+                by_name(rows, target).to(target.read().schema)
+        except Exception as error:
+            outcomes.append(_Outcome("fail", error_text(error)))
+            continue
+        if action in ("create", "overwrite"):
+            targets[key] = replace(absent, schema=rows.schema, partition_by=transfer.partition_by)
+        outcomes.append(_Outcome(action))
+    return outcomes
+
+
+def _compare(spark: SparkSession, job: Job, transfers: list[Transfer]) -> tuple[int, int, bool]:
+    """The rows that the transfers into one target should have left, its own, and if they agree."""
+    target = target_of(spark, job, transfers[0])
+    gate.check_exists(target)
+    stored, counted, is_replaced = target.read(), [], False
+    for transfer in transfers:
+        if transfer.mode in (WriteMode.OVERWRITE, WriteMode.ERROR):
+            counted, is_replaced = [transfer], True
+        elif transfer.mode is WriteMode.APPEND:
+            counted.append(transfer)
+    selections = (as_stored(incoming_rows(spark, job, transfer), target) for transfer in counted)
+    wanted = union_all([stored.limit(0), *selections])
+    found = partition_checksums(wanted, stored, partition_by=[]).first()
+    matched = found.matched
+    if not (matched or is_replaced):
+        lacking = row_differences(wanted, stored).where("source_copies > target_copies")
+        matched = not counted or lacking.isEmpty()
+    return found.source_rows, found.target_rows, matched
+
+
+def _target_key(spark: SparkSession, job: Job, transfer: Transfer) -> str:
+    return str(target_of(spark, job, transfer)).lower()
+
+
 def _by_transfer(spark: SparkSession, job: Job, findings: list[tuple], columns: str) -> DataFrame:
     rows = (
         (number, transfer.selection.table, target_of(spark, job, transfer).name, *finding)

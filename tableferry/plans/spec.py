@@ -11,6 +11,7 @@ from typing import TYPE_CHECKING
 from tableferry.errors import ConfigError
 
 if TYPE_CHECKING:
+    from tableferry.plans.slices import Bounds, Slices
     from tableferry.sources.base import Source
 
 log = logging.getLogger(__name__)
@@ -91,6 +92,7 @@ class Transfer:
     ``target`` is ``table`` or ``database.table``; the former lies in the job's target database.
     ``column_types``, such as ``"tags array<string>"``, restores types that JDBC can only deliver
     as text. ``limits`` and ``audited`` let one transfer depart from its job's settings.
+    ``slices`` replace the source's own choice of how to read in parallel.
     """
 
     selection: Selection
@@ -101,6 +103,7 @@ class Transfer:
     column_types: str | None = None
     limits: ReadLimits | None = None
     audited: bool = True
+    slices: Slices | Bounds | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "mode", WriteMode.parse(self.mode))

@@ -7,18 +7,17 @@ The table has the columns ``spec_id``, ``job_id``, ``source_db``, ``source_table
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tableferry.errors import ConfigError
 from tableferry.plans.spec import WRITE_MODE_NAMES, Job, ReadLimits, Selection, Transfer, WriteMode
 from tableferry.sources.base import Source
 
-# Entries run one after another, so a job far shorter than this would never finish anyway.
-MAX_ENTRIES = 100_000
+log = logging.getLogger(__name__)
 
 
 class StoredJob(NamedTuple):
@@ -38,13 +37,15 @@ def stored_job(
     """One job's entries in running order, with further ``settings`` of ``Job``.
 
     ``place_target`` maps a lower-cased ``target_db`` to the database to write in, as for a trial.
+    An id without entries gives an empty job, and a warning.
     """
-    entries = specs.where(F.col("job_id") == job_id).orderBy("spec_id").take(MAX_ENTRIES + 1)
-    if len(entries) > MAX_ENTRIES:
-        raise ConfigError(f"job {job_id!r} has more than {MAX_ENTRIES} entries; split it")
-    transfers = [_transfer(entry, place_target(entry.target_db.lower())) for entry in entries]
-    job = Job(job_id, source, transfers, **settings)
-    return StoredJob(job, [entry.spec_id for entry in entries])
+    transfers, spec_ids = [], []
+    for entry in specs.where(F.col("job_id") == job_id).orderBy("spec_id").toLocalIterator():
+        transfers.append(_transfer(entry, place_target(entry.target_db.lower())))
+        spec_ids.append(entry.spec_id)
+    if not transfers:
+        log.warning("No stored entry belongs to job %r, so it copies nothing", job_id)
+    return StoredJob(Job(job_id, source, transfers, **settings), spec_ids)
 
 
 def table_key(database: Column, table: Column) -> Column:

@@ -43,6 +43,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tables_at(tmp_path_factory):
     """Finds a sample warehouse under ``TEST_DATA_DIR``, or builds the awkward or the empty one."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     samples = Path(os.environ["TEST_DATA_DIR"])
     builders = {"awkward": write_awkward, "empty": write_empty}
 

@@ -4,10 +4,10 @@ import json
 
 import pytest
 
-from tableferry import Table
+from tableferry import AuditLog, Table, write_table
 from tableferry.cli import main
-from tests.audit_records import audit_log, record
-from tests.support import assert_same_rows, sql_rows, sql_value
+from tests.audit_records import audit_log, failure, record
+from tests.support import assert_same_rows, sql_rows, sql_value, table_names
 
 
 @pytest.fixture
@@ -61,6 +61,39 @@ def test_a_copy_takes_all_columns_and_overwrites_by_default(small_dir, table, ca
     assert_same_rows(table.read(), products)
 
 
+@pytest.mark.parametrize(
+    "slicing",
+    [
+        ["--slice=region < 'C'", "--slice=region >= 'C' OR region IS NULL"],
+        ["--split-column=txn_id", "--bounds", "100", "200"],
+    ],
+)
+def test_a_copy_takes_its_own_slices(small_dir, table, slicing):
+    source = [f"--source-folder={small_dir}", "--source-table=ledger_entries"]
+    assert main(["copy", *source, f"--target-table={table}", *slicing]) == 0
+    assert_same_rows(table.read(), sql_rows(small_dir, "SELECT * FROM ledger_entries"))
+
+
+def test_a_jobs_history_is_printed_whole(spark, table, capsys):
+    AuditLog(table).append(audit_log(spark, [failure(minute, "x" * 200) for minute in range(150)]))
+    assert main(["audit", f"--audit-table={table}", "--job=job"]) == 0
+    assert capsys.readouterr().out.count("x" * 200) == 150
+
+
+def test_a_migration_skips_views_and_outlasts_a_failing_table(spark, frame, table, tmp_path):
+    rows, copy = frame([(1, "a"), (2, None)], "id int, zone string"), f"{table.database}_copy"
+    write_table(rows, table, partition_by=["zone"])
+    spark.sql(f"CREATE VIEW {table}_view AS SELECT 1 AS one")
+    # This file is corrupted on purpose.
+    (tmp_path / "part.parquet").write_text("not Parquet")
+    spark.sql(f"CREATE TABLE {table.sibling('bad')} (id int) USING parquet LOCATION '{tmp_path}'")
+    databases = [f"--source-database={table.database}", f"--target-database={copy}"]
+    assert main(["migrate", *databases, f"--audit-table={copy}.audit"]) == 1
+    assert table_names(spark, copy) == {"audit", table.name}
+    assert Table(spark, copy, table.name).layout().partition_by == ("zone",)
+    assert_same_rows(Table(spark, copy, table.name).read(), rows)
+
+
 @pytest.mark.parametrize(
     ("arguments", "rows"),
     [

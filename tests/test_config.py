@@ -34,7 +34,8 @@ def section_of(config, path):
 def test_the_example_builds_a_job_with_all_its_settings():
     config = read_config(EXAMPLE)
     job = job_from_config(config)
-    invoices, articles = job.transfers
+    invoices, articles, bookings, orders = job.transfers
+    assert [len(each.slices.conditions()) for each in (bookings, orders)] == [2, 60]
     assert (job.tables_at_once, job.check_types, job.audit_table) == (2, True, "ops.transfer_audit")
     assert (invoices.limits, invoices.partition_by) == (ReadLimits(64, 10_000), ["issued_on"])
     assert (articles.file_format, articles.column_types) == ("orc", "labels array<string>")

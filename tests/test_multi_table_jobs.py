@@ -76,13 +76,27 @@ def test_a_stored_job_does_what_its_entries_say(spark, tables_at, scale):
     assert all(row.success == (row.error_message is None) for row in results)
 
 
-def test_a_dry_run_counts_the_rows_of_the_sound_entries(spark, small_dir):
-    selections = [
-        selected(small_dir, source, columns, where, partition_by)
-        for _, source, _, columns, where, partition_by, _ in sql_rows(small_dir, MONTH_END)
-    ]
-    foreseen = multi_table.transfer_job_dry_run(spark, small_dir).select("action", "selected_rows")
-    assert foreseen.collect() == [("create", s[1]) if s else ("fail", None) for s in selections]
+def test_a_dry_run_agrees_with_the_real_run(spark, small_dir):
+    foreseen = multi_table.transfer_job_dry_run(spark, small_dir).collect()
+    happened = multi_table.spec_driven_transfer_job(spark, small_dir)
+    outcomes = [(row.spec_id, row.action != "fail", row.selected_rows or 0) for row in foreseen]
+    assert outcomes == happened.select("spec_id", "success", "rows_transferred").collect()
+    assert {"create", "append", "fail"} <= {row.action for row in foreseen}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "empty"])
+def test_a_metered_job_spans_its_tables_and_sums_their_rows(spark, tables_at, scale):
+    data_dir = tables_at(scale)
+    entries = sql_rows(data_dir, MONTH_END.replace("month-end", "regional-sync"))
+    counts = [selected(data_dir, entry[1], *entry[3:6])[1] for entry in entries]
+    *tables, job = meters = multi_table.metered_transfer_job(spark, data_dir).collect()
+    assert [row[:5] for row in tables] == [(*e[:2], 1, n, n) for e, n in zip(entries, counts)]
+    assert job[:5] == (None, None, len(counts), sum(counts), sum(counts))
+    for row in meters:
+        assert job.started_at <= row.started_at <= row.ended_at <= job.ended_at
+        seconds = (row.ended_at - row.started_at).total_seconds()
+        assert row.duration_ms == pytest.approx(1000 * seconds, abs=1)
+        assert row.rows_per_second * row.duration_ms == pytest.approx(1000 * row.rows_transferred)
 
 
 def test_the_summary_counts_two_transfers_of_one_source_apart(spark, small_dir, database):

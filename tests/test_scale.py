@@ -5,15 +5,26 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
-
-from tableferry import ConfigError, ParquetFolder, ReadLimits, Selection, write_table
-from tableferry.jobs import audit_reports, read_planning, reconciliation
-from tableferry.operators.partitions import in_partitions
+from pyspark.sql import functions as F
+
+from tableferry import (
+    ConfigError,
+    ParquetFolder,
+    ReadLimits,
+    Selection,
+    Transfer,
+    copy_table,
+    write_table,
+)
+from tableferry.jobs import audit_reports, config_checks, read_planning, reconciliation
+from tableferry.operators.partitions import in_partitions, rows_near
 from tableferry.session import with_settings
+from tableferry.sinks.spreading import spread_out
+from tableferry.storage import StoragePath
 from tableferry.streaming.runner import StreamRun
 from tableferry.streaming.transfers import stream_append
-from tableferry.workspace import materialize, shared_folder
-from tests.support import data_files, executed_plan, settings
+from tableferry.workspace import materialize, scratch_space, shared_folder
+from tests.support import data_files, executed_plan, plan_text, settings
 
 
 def test_filter_and_column_list_reach_the_files(spark, small_dir):
@@ -133,9 +144,42 @@ def test_a_write_takes_over_the_callers_settings_and_never_changes_them(spark):
     assert not any(listed.isTemporary for listed in spark.catalog.listTables())
 
 
-def test_a_hot_partition_is_split_in_a_small_write_too(spark, table):
-    columns = ["xxhash64(id) AS n", "if(id % 2 = 0, 0, id % 20) AS zone"]
-    write_table(spark.range(10**6, numPartitions=8).selectExpr(*columns), table, None, ["zone"])
-    files = Counter(name.partition("/")[0] for name in data_files(table))
-    assert files.pop("zone=0") >= 4
-    assert set(files.values()) == {1}
+def test_a_throttled_read_is_written_by_many_tasks(spark, table, tmp_path):
+    spark.range(200_000, numPartitions=6).write.parquet(str(tmp_path / "numbers.parquet"))
+    source = ParquetFolder(str(tmp_path), throttled=True)
+    rows = spread_out(source.read(spark, Selection("numbers"), ReadLimits(1)))
+    assert "Coalesce 1" in plan_text(rows)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+            copy_table(spark, source, Transfer(Selection("numbers"), str(table)), ReadLimits(1))
+    assert len(data_files(table)) > 4
+
+
+def test_the_search_for_redelivered_rows_pushes_their_ranges(spark, frame, table):
+    schema = "id bigint, zone int"
+    write_table(frame([(n, n % 2) for n in range(50)] + [(None, 0)], schema), table, None, ["zone"])
+    near = rows_near(frame([(10, 0), (14, 0), (None, 0)], schema), table)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(id,10),LessThanOrEqual(id,14)" in executed_plan(near)
+    assert {row.id for row in near.collect()} == {10, 12, 14, None}
+
+
+def test_freshness_shuffles_no_message(spark, small_dir):
+    result = audit_reports.audit_table_freshness(spark, small_dir)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert shuffled and "error_message" not in " ".join(shuffled)
+
+
+def test_the_gate_report_joins_twice(spark, small_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(config_checks.schema_gate_report(spark, small_dir))
+    assert (plan.count("FileScan"), plan.count("Join "), plan.count("- Exchange ")) == (2, 2, 4)
+
+
+def test_steps_go_when_their_computation_ends(spark):
+    with scratch_space(spark) as scratch:
+        step, figures = scratch.measure(spark.range(4).repartition(2), F.sum("id"))
+        assert (step.count(), figures) == (4, [6])
+    assert not StoragePath.at(spark, scratch.folder).exists()

@@ -8,9 +8,11 @@ from pyspark.errors import AnalysisException
 
 from tableferry import (
     AuditLog,
+    Bounds,
     CatalogSource,
     Job,
     ParquetFolder,
+    PredicateSlices,
     ProgressLog,
     Selection,
     Transfer,
@@ -198,6 +200,30 @@ def test_a_dry_run_foresees_outcomes_and_writes_nothing(spark, frame, job_of, ta
     ]
 
 
+def test_verification_follows_appends(spark, frame, job_of, table):
+    write_table(frame([(9, "earlier")], SCHEMA), table)
+    ones = Selection("orders", where="id = 1")
+    job = job_of(
+        Transfer(ALL, "both"), Transfer(ones, "both", "append"), Transfer(ALL, table.name, "append")
+    )
+    assert not any(row.matched for row in verify_job(spark, job).collect())
+    run_job(spark, job)
+    findings = [row[3:6] for row in verify_job(spark, job).collect()]
+    assert findings == [(6, 6, True), (6, 6, True), (4, 5, True)]
+
+
+def test_faulty_slices_fail_their_own_transfer_only(spark, job_of, table):
+    job = job_of(
+        Transfer(ALL, "reversed", slices=Bounds("id", 5, 1, 2)),
+        Transfer(ALL, "invalid", slices=PredicateSlices(["absent = 1"])),
+        Transfer(ALL, table.name, partition_by=["id"], slices=Bounds("id", "0", "6", 3)),
+    )
+    results = run_job(spark, job).results
+    assert [result.success for result in results] == [False, False, True]
+    assert results[-1].slice_rows == [3, 1, 0]
+    assert_same_rows(table.read().select("id", "zone"), ROWS)
+
+
 def test_verification_tells_equal_targets_from_all_others(spark, frame, job_of, table):
     write_table(frame(ROWS, SCHEMA), table.sibling("equal"), partition_by=["zone"])
     write_table(frame([*ROWS[1:], (1, "A")], SCHEMA), table.sibling("edited"))
