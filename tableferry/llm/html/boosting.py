@@ -34,8 +34,8 @@ class Tree:
 def boost(
     features: np.ndarray,
     labels: np.ndarray,
-    rounds: int = 80,
-    depth: int = 5,
+    rounds: int = 120,
+    depth: int = 6,
     rate: float = 0.3,
     cases_per_tree: int = 6000,
 ) -> list[Tree]:

@@ -44,7 +44,8 @@ TEXT_RUN = "#text"
 class Node:
     """A block with text in it. In page order, its subtree is itself and the next ``size - 1``.
 
-    Only leaves have ``text``. ``names`` holds the values of the class, id and role attributes.
+    Only leaves have ``text``. ``names`` holds the values of the class, id and role attributes. A
+    run of text between blocks has those of the inline element that it lies in, if just one.
     """
 
     tag: str
@@ -91,15 +92,17 @@ class _Builder:
         self._open = [_Open("#root", "", 0, False)]
         self._places = defaultdict(list, {"#root": [0]})
         self._pieces: list[str] = []
+        self._run_names: set[str] = set()
         self._in_link = False
         self._link_chars = self._inline_tags = 0
 
     def add_text(self, raw: str) -> None:
-        if not self._open[-1].hidden:
-            text = unescape(raw)
-            self._pieces.append(text)
-            if self._in_link:
-                self._link_chars += len(text.strip())
+        if (inner := self._open[-1]).hidden:
+            return
+        self._pieces.append(text := unescape(raw))
+        if visible := len(text.strip()):
+            self._link_chars += visible * self._in_link
+            self._run_names.add(inner.names if inner.block < len(self._open) - 1 else "")
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
@@ -109,15 +112,20 @@ class _Builder:
                 self._end_run()
             return
         names, hidden = _read_attributes(attributes) if attributes else ("", False)
-        if tag in _BLOCKS:
+        around = self._open[self._open[-1].block]
+        # A custom element, such as <site-footer>, is a block unless it stands in running text.
+        is_custom = "-" in tag and around.tag != "p" and not self._run_names
+        if is_block := tag in _BLOCKS or is_custom:
+            names = f"{tag} {names}" if is_custom else names
             while self._open[self._open[-1].block].tag in _ENDED_BY.get(tag, ("p",)):
                 self.close_from(self._open[-1].block)
             self._end_run()
         else:
             self._inline_tags += 1
             self._in_link |= tag == "a"
+            names = names or ("" if self._open[-1] is around else self._open[-1].names)
         place, outer = len(self._open), self._open[-1]
-        block = place if tag in _BLOCKS else outer.block
+        block = place if is_block else outer.block
         self._places[tag].append(place)
         self._open.append(_Open(tag, names, block, hidden or outer.hidden or tag in _UNREAD))
 
@@ -125,8 +133,8 @@ class _Builder:
         """End the innermost such element. Mere formatting never ends a block that it overlaps."""
         self._in_link &= tag != "a"
         if places := self._places.get(tag):
-            place = places[-1]
-            if tag in _BLOCKS or self._open[place].hidden or place > self._open[-1].block:
+            place, element = places[-1], self._open[places[-1]]
+            if element.block == place or element.hidden or place > self._open[-1].block:
                 self.close_from(place)
         elif tag == "p":
             self._end_run()
@@ -161,9 +169,10 @@ class _Builder:
                 element.node = len(self.nodes)
                 self.nodes.append(Node(element.tag, element.names, parent, depth))
                 parent, depth = element.node, depth + 1
-            links = min(self._link_chars, len(text))
-            self.nodes.append(Node(TEXT_RUN, "", parent, depth, 1, text, links, self._inline_tags))
-        self._pieces, self._link_chars, self._inline_tags = [], 0, 0
+            names = self._run_names.pop() if len(self._run_names) == 1 else ""
+            markup = min(self._link_chars, len(text)), self._inline_tags
+            self.nodes.append(Node(TEXT_RUN, names, parent, depth, 1, text, *markup))
+        self._pieces, self._run_names, self._link_chars, self._inline_tags = [], set(), 0, 0
 
 
 def _read_attributes(attributes: str) -> tuple[str, bool]:

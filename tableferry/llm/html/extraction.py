@@ -69,7 +69,7 @@ def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_extractor(
-    pages: DataFrame, sample_pages: int = 300, sample_nodes: int = 10_000, layouts: int = 1200
+    pages: DataFrame, sample_pages: int = 300, sample_nodes: int = 10_000, layouts: int = 2400
 ) -> Extractor:
     """Learn from a sample of ``pages`` and from composed ``layouts``; no labels are needed.
 

@@ -17,7 +17,8 @@ FURNITURE_WORDS = {
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar".split(),
     "header": "banner brand header logo masthead topbar".split(),
     "footer": "colophon contentinfo copyright foot footer imprint legal".split(),
-    "sidebar": "aside complementary popular rail related side sidebar trending widget".split(),
+    "sidebar": "aside complementary rail side sidebar widget".split(),
+    "suggestions": "more popular recent recommended related suggested teaser trending".split(),
     "notice": "alert consent cookie cookies dialog gdpr modal notice overlay paywall popup".split(),
     "advert": "ad ads adsense advert advertisement advertising promo sponsor sponsored".split(),
     "form": "form login newsletter search signup subscribe".split(),
@@ -92,7 +93,14 @@ def node_features(forest: Forest) -> np.ndarray:
         return np.array([tag in group for tag in tags], bool)[tag_codes]
 
     def named(words: Sequence[str]) -> np.ndarray:
-        return np.array([not found.isdisjoint(words) for found in tokens], bool)[name_codes]
+        """Distinctive words count at either end of a token too, as in "pagefooter"."""
+        ends = tuple(word for word in words if len(word) > 5 or word in ("menu", "nav"))
+        known = {
+            token
+            for token in set().union(*tokens)
+            if token in words or token.startswith(ends) or token.endswith(ends)
+        }
+        return np.array([not found.isdisjoint(known) for found in tokens], bool)[name_codes]
 
     kinds = [named(words) for words in FURNITURE_WORDS.values()]
     furniture = tagged(FURNITURE_TAGS) | np.any(kinds, axis=0)

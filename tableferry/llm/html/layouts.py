@@ -23,7 +23,7 @@ _PLAIN_WORDS = "block box col container grid inner item panel row wrap".split()
 
 
 def compose_page(seed: int) -> str:
-    """An article amid random furniture, marked up by tags, by names, by both or by neither."""
+    """Random furniture, usually around an article, marked up by tags, names, both or neither."""
     return _Composer(seed).page()
 
 
@@ -36,7 +36,7 @@ class _Composer:
         self._paragraph_chars = self._random.choice([25, 80, 250, 250, 500])
 
     def page(self) -> str:
-        beside = self._some(comments=0.45, sidebar=0.15, sharing=0.15, form=0.15, advert=0.15)
+        beside = self._some(comments=0.45, suggestions=0.2, sharing=0.15, form=0.15, advert=0.15)
         column = self._some(menu=0.15, advert=0.1) + self._article() + beside
         if self._chance(0.4):
             column = self._content("main", column)
@@ -50,7 +50,9 @@ class _Composer:
         above = self._some(header=0.6, menu=0.8, notice=0.3, advert=0.3)
         below = self._some(form=0.15, advert=0.15, notice=0.2) + self._some(footer=0.85)
         body = self._wrapped(above + middle + below) if self._chance(0.94) else self._article()
-        if self._chance(0.04):
+        if self._chance(0.08):
+            body = self._wrapped(self._some(True, **dict.fromkeys(FURNITURE_WORDS, 0.3)))
+        elif self._chance(0.04):
             body = f"<form>{body}</form>"
         misleading = self._random.choice(["", "", "", "", "post", "has-sidebar", "nav-open"])
         return f'<html><body class="{misleading}">{body}</body></html>'
@@ -60,7 +62,7 @@ class _Composer:
         blocks = [self._paragraph(), *(self._main_block() for _ in range(count))]
         if self._chance(0.08):
             blocks = [f"<div>{self._prose(MAIN_LETTER, 250)}</div>" for _ in blocks]
-        for kind in ("advert", "sidebar", "sharing", "form", "notice"):
+        for kind in ("advert", "sidebar", "suggestions", "sharing", "form", "notice"):
             if self._chance(0.12):
                 blocks.insert(self._random.randint(0, len(blocks)), self._furniture(kind, True))
         if self._chance(0.15):
@@ -113,14 +115,14 @@ class _Composer:
         tag = _SEMANTIC_TAGS.get(kind, "div") if self._chance(self._tagging) else "div"
         tag = "form" if kind == "form" and self._chance(0.7) else tag
         inside = self._inside(kind)
-        if tag == "div" and "<" not in inside and self._chance(0.3):
-            tag = "p"
+        if tag == "div" and "<" not in inside and self._chance(0.5):
+            tag = self._random.choice(["p", "p", "span"])
         marked = marked or self._chance(0.7 * self._tagging)
-        needs_name = marked and tag in ("div", "section", "p")
+        needs_name = marked and tag in ("div", "section", "p", "span")
         name = self._name(FURNITURE_WORDS[kind], needs_name or self._chance(self._naming))
         if name and self._chance(0.1 * self._naming):
             name = f"{self._random.choice(CONTENT_WORDS)}-{self._name(FURNITURE_WORDS[kind], True)}"
-        return f'<{tag} class="{name}">{inside}</{tag}>'
+        return f'<hr><{tag} class="{name}">{inside}</{tag}><hr>'
 
     def _inside(self, kind: str) -> str:
         def text(chars: int) -> str:
@@ -130,7 +132,8 @@ class _Composer:
             return f"<a>{self._filler(_OTHER_LETTER, chars)}</a>"
 
         choose, count = self._random.choice, range(self._random.randint(1, 7))
-        links = [link(35 if kind == "sidebar" else 8) for _ in range(len(count) + 1)]
+        is_aside = kind in ("sidebar", "suggestions")
+        links = [link(35 if is_aside else 8) for _ in range(len(count) + 1)]
         listing = choose([" ".join(links), f"<ul><li>{'<li>'.join(links)}</ul>"])
         heading = f"<h3>{self._filler(_OTHER_LETTER, 15)}</h3>" * self._chance(0.6)
         if kind == "comments":
@@ -141,7 +144,7 @@ class _Composer:
             chars = choose([60, 150, 400])
             post = f'<{tag} class="{name}">{author}{said}</{tag}>'
             return heading + "".join(post.format(text(chars)) for _ in count)
-        if kind == "sidebar":
+        if is_aside:
             tag = "article" if self._chance(self._tagging / 2) else "div"
             teasers = "".join(f"<{tag}><h4>{link(35)}</h4><p>{text(90)}</p></{tag}>" for _ in count)
             about = f"<p>{text(200)}</p>"
@@ -150,13 +153,15 @@ class _Composer:
             brand = choose([f"<h1>{link(15)}</h1>", f"<h1>{text(15)}</h1>", link(15), text(15)])
             return brand + choose(["", listing, f"<p>{text(50)}</p>"])
         if kind in ("menu", "sharing"):
-            return listing
+            return choose([listing] * 5 + [text(25)])
         said = choose([text(70), f"<p>{text(120)}</p>", f"{text(70)} {link(12)}", link(40)])
         return said + listing * (kind == "footer" and self._chance(0.5))
 
     def _content(self, tag: str, inside: str) -> str:
         tag = tag if self._chance(self._tagging) else "div"
         name = self._name(CONTENT_WORDS, self._chance(self._naming))
+        if "<h1>" in inside and self._chance(0.08):
+            name += self._random.choice([" has-comments", " no-ads", " with-sidebar", " tag-legal"])
         return f'<{tag} class="{name}">{inside}</{tag}>'
 
     def _wrapped(self, inside: str) -> str:

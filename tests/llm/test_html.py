@@ -37,6 +37,8 @@ PAGES = {
     "unnamed": f"""<div class="x1"><ul>{LINKS}</ul></div><div><div class="x2">{STORY}</div>
         <div class="x3"><h3>More</h3><ul>{LINKS}</ul></div></div><div>&copy; The Bay Post</div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}</table><div><a href=/>Imprint</a></div>",
+    "custom": f"""<site-header>The Bay Post</site-header><article class="post has-comments">
+        {STORY}<span class="ad"><b>Buy</b> now!</span></article><div id="pagefooter">Bye</div>""",
     "bare": STORY,
 }
 
@@ -98,7 +100,8 @@ def test_the_article_is_found_in_layouts_that_the_corpus_lacks(extract):
 
 def test_odd_pages_give_a_defined_text(extract):
     long = f"<article>{f'<p>{LAST}' * 5000}</article>"
-    texts = extract([None, "", "<script>x", f"<nav><ul>{LINKS}</ul></nav>", long, long])
+    furniture = f"<nav><ul>{LINKS}</ul></nav><div class=ad>{LAST}</div><footer>{REMARK}</footer>"
+    texts = extract([None, "", "<script>x", furniture, long, long])
     assert texts == ["", "", "", "", *["\n\n".join([LAST] * 5000)] * 2]
 
 
