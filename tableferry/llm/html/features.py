@@ -57,11 +57,14 @@ class Forest:
         self.end = self.index + self.column("size")
         self.depth = self.column("depth")
         self.chars = np.array([len(node.text) for node in self.nodes], int)
+        self.tag_codes, self._tags = pd.factorize(self.column("tag", object))
+        self.name_codes, names = pd.factorize(self.column("names", object))
+        self._tokens = [set(map(str.lower, _NAME_TOKEN.findall(name))) for name in names]
         by_depth = np.argsort(self.depth, kind="stable")
         self.levels = np.split(by_depth, np.flatnonzero(np.diff(self.depth[by_depth])) + 1)[1:]
 
-    def column(self, name: str) -> np.ndarray:
-        return np.fromiter(map(attrgetter(name), self.nodes), int, len(self.nodes))
+    def column(self, name: str, kind: type = int) -> np.ndarray:
+        return np.fromiter(map(attrgetter(name), self.nodes), kind, len(self.nodes))
 
     def subtree_sum(self, values: np.ndarray) -> np.ndarray:
         running = np.append(0, np.cumsum(values))
@@ -80,91 +83,112 @@ class Forest:
         return found
 
     def has_tag(self, tags: Sequence[str]) -> np.ndarray:
-        return np.array([node.tag in tags for node in self.nodes], bool)
+        return np.array([tag in tags for tag in self._tags], bool)[self.tag_codes]
 
-
-def node_features(forest: Forest) -> np.ndarray:
-    """One row for each feature, and one column for each node."""
-    tag_codes, tags = pd.factorize(np.array([node.tag for node in forest.nodes], object))
-    name_codes, names = pd.factorize(np.array([node.names for node in forest.nodes], object))
-    tokens = [set(map(str.lower, _NAME_TOKEN.findall(name))) for name in names]
-
-    def tagged(group: Sequence[str]) -> np.ndarray:
-        return np.array([tag in group for tag in tags], bool)[tag_codes]
-
-    def named(words: Sequence[str]) -> np.ndarray:
+    def has_name(self, words: Sequence[str]) -> np.ndarray:
         """Distinctive words count at either end of a token too, as in "pagefooter"."""
         ends = tuple(word for word in words if len(word) > 5 or word in ("menu", "nav"))
         known = {
             token
-            for token in set().union(*tokens)
+            for token in set().union(*self._tokens)
             if token in words or token.startswith(ends) or token.endswith(ends)
         }
-        return np.array([not found.isdisjoint(known) for found in tokens], bool)[name_codes]
-
-    kinds = [named(words) for words in FURNITURE_WORDS.values()]
-    furniture = tagged(FURNITURE_TAGS) | np.any(kinds, axis=0)
-    content = (tagged(CONTENT_TAGS) | named(CONTENT_WORDS)) & ~furniture
-    groups = map(tagged, (*_TAG_GROUPS, CONTENT_TAGS, FURNITURE_TAGS))
-    markup = [*groups, *kinds, furniture, content]
-
-    parent, root, own_links = forest.parent, forest.root, forest.column("link_chars")
-    prose = forest.chars - own_links
-    chars, blocks = forest.subtree_sum(forest.chars), forest.subtree_sum(forest.chars > 0)
-    page_prose = np.maximum(forest.subtree_sum(prose)[root], 1)
-    share, links = forest.subtree_sum(prose) / page_prose, forest.subtree_sum(own_links) / chars
-    in_furniture, in_content = forest.nearest(furniture), forest.nearest(content)
-    density = [
-        chars,
-        blocks,
-        share,
-        links,
-        chars / blocks,
-        chars / forest.subtree_sum(forest.column("inline_tags") + 1),
-        forest.subtree_sum(forest.chars * tagged(["p"])) / chars,
-        forest.subtree_sum(forest.chars * (in_content > in_furniture)) / chars,
-        forest.subtree_sum(forest.chars * (in_furniture > in_content)) / chars,
-    ]
-
-    headline = tagged(["h1"]) & (links < 0.5)
-    headlines = forest.subtree_sum(headline)
-    titled, in_article = forest.nearest(headlines > 0), forest.nearest(tagged(CONTENT_TAGS))
-    place = [
-        forest.depth,
-        forest.sum_before(prose) / page_prose,
-        headlines,
-        headlines[root],
-        forest.sum_before(headline),
-        forest.depth - forest.depth[titled],
-        chars[titled] / chars[root],
-        np.sign(in_content - in_furniture),
-        np.where(furniture[in_furniture], share[in_furniture], -1),
-        np.where(furniture[in_furniture], headlines[in_furniture], -1),
-        np.where(content[in_content], share[in_content], -1),
-        np.where(content[in_content], headlines[in_content], -1),
-        np.where(in_article > root, forest.depth - forest.depth[in_article], -1),
-        forest.subtree_sum(tagged(CONTENT_TAGS)),
-        forest.subtree_sum(tagged(CONTENT_TAGS))[root],
-        forest.subtree_sum(content)[root],
-    ]
-
-    def siblings_alike(codes: np.ndarray) -> np.ndarray:
-        groups, _ = pd.factorize(parent * (codes.max(initial=0) + 1) + codes)
-        return np.bincount(groups)[groups]
-
-    twins = siblings_alike(pd.factorize(name_codes * len(tags) + tag_codes)[0])
-    followed = np.flatnonzero(forest.end < forest.end[parent])
-    before, after = np.full((2, len(parent)), -1)
-    after[followed], before[forest.end[followed]] = forest.end[followed], followed
-    siblings = [
-        np.bincount(parent)[parent],
-        siblings_alike(tag_codes),
-        twins,
-        twins[parent],
-        chars / chars[parent],
-        (np.bincount(parent, chars * tagged(["p"]))[parent]) / chars[parent],
-        *(values[parent] for values in (share, links, blocks, headlines)),
-        *(np.where(side >= 0, chars[side], -1) for side in (before, after)),
-        *(np.where(side >= 0, links[side], -1) for side in (before, after)),
-    ]
-    return np.array([*markup, *density, *place, *siblings], np.float32)
+        return np.array([bool(tokens & known) for tokens in self._tokens], bool)[self.name_codes]
+
+
+def node_features(forest: Forest) -> np.ndarray:
+    """One row for each feature, and one column for each node."""
+    nodes = _Description(forest)
+    return np.array([*nodes.markup(), *nodes.density(), *nodes.place(), *nodes.siblings()], "f4")
+
+
+class _Description:
+    """The four families of features, and the measures of each subtree that they share."""
+
+    def __init__(self, forest: Forest) -> None:
+        self.forest = forest
+        self.kinds = [forest.has_name(words) for words in FURNITURE_WORDS.values()]
+        self.furniture = forest.has_tag(FURNITURE_TAGS) | np.any(self.kinds, axis=0)
+        claims_content = forest.has_tag(CONTENT_TAGS) | forest.has_name(CONTENT_WORDS)
+        self.content = claims_content & ~self.furniture
+        # 1 where the innermost marked ancestor says content, -1 where it says furniture.
+        self.leaning = np.sign(forest.nearest(self.content) - forest.nearest(self.furniture))
+
+        own_links = forest.column("link_chars")
+        self.own_prose = forest.chars - own_links
+        self.page_prose = np.maximum(forest.subtree_sum(self.own_prose)[forest.root], 1)
+        self.share = forest.subtree_sum(self.own_prose) / self.page_prose
+        self.chars = forest.subtree_sum(forest.chars)
+        self.blocks = forest.subtree_sum(forest.chars > 0)
+        self.links = forest.subtree_sum(own_links) / self.chars
+        self.is_headline = forest.has_tag(["h1"]) & (self.links < 0.5)
+        self.headlines = forest.subtree_sum(self.is_headline)
+
+    def markup(self) -> list[np.ndarray]:
+        tags = map(self.forest.has_tag, (*_TAG_GROUPS, CONTENT_TAGS, FURNITURE_TAGS))
+        return [*tags, *self.kinds, self.furniture, self.content]
+
+    def density(self) -> list[np.ndarray]:
+        forest, chars = self.forest, self.chars
+        kinds_of_text = forest.has_tag(["p"]), self.leaning > 0, self.leaning < 0
+        return [
+            chars,
+            self.blocks,
+            self.share,
+            self.links,
+            chars / self.blocks,
+            chars / forest.subtree_sum(forest.column("inline_tags") + 1),
+            *(forest.subtree_sum(forest.chars * kind) / chars for kind in kinds_of_text),
+        ]
+
+    def place(self) -> list[np.ndarray]:
+        """Where a node lies in its page, and relative to the headline and to marked ancestors."""
+        forest, root, depth = self.forest, self.forest.root, self.forest.depth
+        articles = forest.has_tag(CONTENT_TAGS)
+        titled, in_article = forest.nearest(self.headlines > 0), forest.nearest(articles)
+
+        def of_nearest(marked: np.ndarray) -> list[np.ndarray]:
+            at = forest.nearest(marked)
+            return [np.where(marked[at], values[at], -1) for values in (self.share, self.headlines)]
+
+        return [
+            depth,
+            forest.sum_before(self.own_prose) / self.page_prose,
+            self.headlines,
+            self.headlines[root],
+            forest.sum_before(self.is_headline),
+            depth - depth[titled],
+            self.chars[titled] / self.chars[root],
+            self.leaning,
+            *of_nearest(self.furniture),
+            *of_nearest(self.content),
+            np.where(in_article > root, depth - depth[in_article], -1),
+            forest.subtree_sum(articles),
+            forest.subtree_sum(articles)[root],
+            forest.subtree_sum(self.content)[root],
+        ]
+
+    def siblings(self) -> list[np.ndarray]:
+        forest, parent, chars = self.forest, self.forest.parent, self.chars
+
+        def alike(*traits: np.ndarray) -> np.ndarray:
+            groups = parent
+            for codes in traits:
+                groups, _ = pd.factorize(groups * (codes.max(initial=0) + 1) + codes)
+            return np.bincount(groups)[groups]
+
+        twins = alike(forest.tag_codes, forest.name_codes)
+        followed = np.flatnonzero(forest.end < forest.end[parent])
+        before, after = np.full((2, len(parent)), -1)
+        after[followed], before[forest.end[followed]] = forest.end[followed], followed
+        return [
+            alike(),
+            alike(forest.tag_codes),
+            twins,
+            twins[parent],
+            chars / chars[parent],
+            np.bincount(parent, chars * forest.has_tag(["p"]))[parent] / chars[parent],
+            *(values[parent] for values in (self.share, self.links, self.blocks, self.headlines)),
+            *(np.where(side >= 0, chars[side], -1) for side in (before, after)),
+            *(np.where(side >= 0, self.links[side], -1) for side in (before, after)),
+        ]
