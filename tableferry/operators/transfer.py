@@ -24,7 +24,7 @@ from tableferry.session import side_by_side, workers
 from tableferry.sinks.catalog import Table
 from tableferry.sinks.delivery import append_once
 from tableferry.sinks.gate import check_columns
-from tableferry.sinks.spreading import spread_out
+from tableferry.sinks.spreading import keeping_readers
 from tableferry.sinks.staging import exists_or_restore
 from tableferry.sinks.writes import RowCounts, write_table
 from tableferry.sources.base import Source
@@ -44,7 +44,7 @@ def copy_table(
     """
     target = Table.named(spark, transfer.target)
     rows = _read(spark, source, transfer, limits)
-    counts = _write(spread_out(rows) if source.throttled else rows, target, transfer)
+    counts = _write(_for_writers(rows, source, transfer), target, transfer)
     log.info("Copied %s to %s: %d rows read, %d written", transfer.selection.table, target, *counts)
     return counts.read
 
@@ -149,6 +149,13 @@ def _read(
     return with_declared_types(rows.drop("slice_no").toDF(*names), transfer)
 
 
+def _for_writers(rows: DataFrame, source: Source, transfer: Transfer) -> DataFrame:
+    """Let many tasks write what few may read. A partitioned write deals its rows out anyway."""
+    if source.throttled or transfer.slices:
+        rows = keeping_readers(rows)
+    return rows.hint("rebalance") if source.throttled and not transfer.partition_by else rows
+
+
 def _run_all(
     spark: SparkSession, job: Job, run: Callable[[int, Transfer], TransferResult]
 ) -> JobReport:
@@ -195,7 +202,7 @@ def _attempt(
         rows = _read(spark, job.source, transfer, job.limits, by_slice)
         if exists_or_restore(target):
             check_columns(rows.schema, target, job.check_types)
-        return write(spread_out(rows) if job.source.throttled else rows, target, transfer)
+        return write(_for_writers(rows, job.source, transfer), target, transfer)
 
     result = TransferResult.of(transfer.selection.table, target, checked_write)
     if by_slice is not None and result.rows_transferred:

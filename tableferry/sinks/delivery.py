@@ -85,6 +85,8 @@ def _write_files(rows: DataFrame, table: Table, layout: Layout, folder: StorageP
     """Write rows outside a table, in that table's types, format and partitioning."""
     if layout.bucketed:
         raise SchemaMismatch(f"{table} is bucketed, so files can't be added to it from outside")
+    if (StoragePath.at(table.spark, layout.location) / "_spark_metadata").exists():
+        raise SchemaMismatch(f"{table} belongs to Spark's file sink, which hides all other files")
     options = {name: value for name, value in layout.options.items() if name != "path"}
     count = counted_write(
         storable(by_name(rows, table).to(table.read().schema), layout.file_format),

@@ -26,10 +26,9 @@ _LEAST_LOTS = 1000
 _DEFAULT_FILE_ROWS = 10_000_000
 
 
-def spread_out(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a few readers out to as many tasks as their size calls for."""
-    # Without a step between them, the optimizer would drop a limit on the readers for this shuffle.
-    return rows.observe(f"read_{uuid.uuid4().hex}", F.count("*")).hint("rebalance")
+def keeping_readers(rows: DataFrame) -> DataFrame:
+    """Shield a limit on the readers, which the optimizer drops if a shuffle follows directly."""
+    return rows.observe(f"read_{uuid.uuid4().hex}", F.count("*"))
 
 
 def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

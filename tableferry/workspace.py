@@ -48,15 +48,16 @@ def new_database(spark: SparkSession) -> str:
     return name
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
     """Write rows to the shared folder and read them back, which cuts their lineage.
 
     Parquet is used rather than ``checkpoint()`` because Spark then plans the following joins from
     the true size of the rows. A checkpoint inherits an estimate that multiplies with every join.
+    ``options`` are those of the Parquet writer.
     """
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

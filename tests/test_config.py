@@ -1,7 +1,9 @@
 """Configuration files, stored configurations and command-line lists."""
 
 import json
+import sys
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -114,7 +116,14 @@ def test_files_are_read_by_their_suffix(config, tmp_path):
             read_config(tmp_path / unreadable)
 
 
-def test_stored_entries_run_by_id_with_their_own_settings(frame):
+def test_an_error_of_the_hocon_parser_is_one_of_the_settings(monkeypatch):
+    parser = Mock(**{"ConfigFactory.parse_file.side_effect": SyntaxError("a brace is missing")})
+    monkeypatch.setitem(sys.modules, "pyhocon", parser)
+    with pytest.raises(ConfigError, match="job.conf: a brace is missing"):
+        read_config("job.conf")
+
+
+def test_stored_entries_run_by_id_with_their_own_settings(frame, caplog):
     specs = frame(
         [
             (9, "job", "shop", "B", "Mart", "b", ["*"], None, None, None, 10, 0, False),
@@ -132,6 +141,8 @@ def test_stored_entries_run_by_id_with_their_own_settings(frame):
         ("mart.a", WriteMode.APPEND, ReadLimits(5, 20), True),
         ("mart.b", WriteMode.OVERWRITE, ReadLimits(1, 10), False),
     ]
+    assert stored_job(specs, "misspelled", ParquetFolder("unused")).spec_ids == []
+    assert "No stored entry belongs to job 'misspelled'" in caplog.text
 
 
 @pytest.mark.parametrize(

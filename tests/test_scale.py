@@ -19,7 +19,7 @@ from tableferry import (
 from tableferry.jobs import audit_reports, config_checks, read_planning, reconciliation
 from tableferry.operators.partitions import in_partitions, rows_near
 from tableferry.session import with_settings
-from tableferry.sinks.spreading import spread_out
+from tableferry.sinks.spreading import keeping_readers
 from tableferry.storage import StoragePath
 from tableferry.streaming.runner import StreamRun
 from tableferry.streaming.transfers import stream_append
@@ -147,8 +147,8 @@ def test_a_write_takes_over_the_callers_settings_and_never_changes_them(spark):
 def test_a_throttled_read_is_written_by_many_tasks(spark, table, tmp_path):
     spark.range(200_000, numPartitions=6).write.parquet(str(tmp_path / "numbers.parquet"))
     source = ParquetFolder(str(tmp_path), throttled=True)
-    rows = spread_out(source.read(spark, Selection("numbers"), ReadLimits(1)))
-    assert "Coalesce 1" in plan_text(rows)
+    rows = keeping_readers(source.read(spark, Selection("numbers"), ReadLimits(1)))
+    assert "Coalesce 1" in plan_text(rows.hint("rebalance"))
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
         with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
             copy_table(spark, source, Transfer(Selection("numbers"), str(table)), ReadLimits(1))
