@@ -2,9 +2,9 @@
 
 Documents with equal shingle sets are represented by one of them. Those that share a band meet in a
 bucket, where each is compared with the bucket's leader only, so a group of near copies costs one
-comparison for each member. What that leaves undecided is settled exactly: a bound on shared
-shingles rules out nearly all of it, and the rest is compared across components. Every candidate is
-tested on signatures first and then confirmed on the full sets.
+comparison for each member. Buckets that still span several components are settled exactly, by a
+prefix filter on their members' rarest shingles. Every candidate is tested on signatures first and
+then confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tableferry.llm.minhash import MinHash
 from tableferry.operators.joins import skew_join
 from tableferry.workspace import Scratch, materialize, scratch_space
 
-# The members of a bucket that share one join key when its open pairs are compared.
+# The holders of a shingle that share one join key when they are compared across components.
 _TILE_MEMBERS = 256
 
 
@@ -136,51 +136,52 @@ def _in_several_components(rows: DataFrame, key: str, *figures: Column) -> DataF
 
 
 def _contenders(followers: DataFrame, verifier: _Verifier, scratch: Scratch) -> DataFrame:
-    """The followers that may still be similar to a member of another component in their bucket.
+    """For the members of undecided buckets, each ``shingle`` on which a new link could hinge.
 
-    Two such documents have in common only shingles that occur in several components. Their number
-    bounds a partner's ``size`` by ``largest``, which rules out texts that merely share boilerplate.
+    Two documents of different components have in common only shingles that occur in several. From
+    the rarest that they share, each has a known number left, and that bounds the other's ``size``
+    by ``largest`` (Xiao et al., 2008). So boilerplate and a family's common text drop out as keys.
     """
-    undecided = scratch.keep(_in_several_components(followers.drop("leader"), "bucket"))
-    docs = skew_join(verifier.sets, undecided.select("doc_id", "component").distinct(), ["doc_id"])
-    shingles = docs.withColumn("size", F.size("shingles")).select(
+    undecided = _in_several_components(followers, "bucket").select("doc_id", "component")
+    docs = skew_join(verifier.sets, scratch.keep(undecided.distinct()), ["doc_id"])
+    shingles = docs.withColumn("size", F.size("shingles").cast("long")).select(
         "doc_id", "component", "size", F.explode("shingles").alias("shingle")
     )
-    reach = (
-        _in_several_components(shingles, "shingle")
-        .groupBy("doc_id")
-        .agg(F.min("size").alias("size"), F.count("*").alias("common"))
-        .where(F.col("common") * 100 >= F.col("size").cast("long") * verifier.method.min_percent)
-        .withColumn("largest", verifier.method.largest_partner(F.col("size"), F.col("common")))
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
+    prefixes = scratch.keep(
+        _in_several_components(shingles, "shingle", F.count("*").alias("holders"))
+        .withColumn("left", F.row_number().over(commonest_first).cast("long"))
+        .where(F.col("left") * 100 >= F.col("size") * verifier.method.min_percent)
+        .withColumn("largest", verifier.method.largest_partner(F.col("size"), F.col("left")))
+        .drop("holders", "left")
     )
-    hopeful = scratch.keep(skew_join(undecided, reach.drop("common"), ["doc_id"]))
-    placed = _in_several_components(hopeful, "bucket", F.min("size").alias("smallest"))
+    placed = _in_several_components(prefixes, "shingle", F.min("size").alias("smallest"))
     return scratch.keep(placed.where("largest >= smallest").drop("smallest"))
 
 
 def _pairs_across_components(contenders: DataFrame) -> DataFrame:
-    """Pair the members outside a bucket's largest component with those in reach in any other.
+    """Pair a shingle's holders outside their largest component with those in reach in any other.
 
-    A large bucket is cut into tiles, so that many tasks share its comparisons.
+    Many holders are cut into tiles, so that many tasks share their comparisons.
     """
-    buckets = (
-        contenders.groupBy("bucket", "component")
+    groups = (
+        contenders.groupBy("shingle", "component")
         .count()
-        .groupBy("bucket")
+        .groupBy("shingle")
         .agg(
             F.max(F.struct("count", "component"))["component"].alias("main"),
             F.ceil(F.sum("count") / _TILE_MEMBERS).alias("tiles"),
         )
     )
-    placed = skew_join(contenders, buckets, ["bucket"])
+    placed = skew_join(contenders, groups, ["shingle"])
     inside = F.col("component") == F.col("main")
     member = F.struct("doc_id", "component", "size", "largest", inside.alias("inside"))
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
     own_tile = F.pmod(F.xxhash64("doc_id"), "tiles").alias("tile")
-    outsiders = placed.where(~inside).select("bucket", every_tile, member.alias("a"))
-    everyone = placed.select("bucket", own_tile, member.alias("b"))
+    outsiders = placed.where(~inside).select("shingle", every_tile, member.alias("a"))
+    everyone = placed.select("shingle", own_tile, member.alias("b"))
     return (
-        skew_join(outsiders, everyone, ["bucket", "tile"])
+        skew_join(outsiders, everyone, ["shingle", "tile"])
         .where("b.inside OR a.component < b.component")
         .where("a.size <= b.largest AND b.size <= a.largest")
         .selectExpr("least(a.doc_id, b.doc_id) AS one", "greatest(a.doc_id, b.doc_id) AS other")
