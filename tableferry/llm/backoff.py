@@ -63,7 +63,7 @@ class BackoffAutomaton:
             seen = np.flatnonzero(grams.count)
             longer_states = states + len(shorter.word)
             targets = states + grams.suffix[seen] if grams.mass is None else longer_states + seen
-            keys = (states + grams.history[seen]) * self._labels + grams.word[seen]
+            keys = (states + grams.history[seen]) * np.int64(self._labels) + grams.word[seen]
             arcs.append((keys, np.log10(probability[seen]), targets))
             self._start = states + shorter.start
             self._memory += 1

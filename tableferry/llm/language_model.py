@@ -15,13 +15,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.llm import tallies
 from tableferry.llm.backoff import BackoffAutomaton, Grams, additive
 from tableferry.llm.batches import arrow_schema, as_table, map_slices, text_of
-from tableferry.llm.words import HASH_BASE, Words, as_lists, hash_texts, run_hashes
+from tableferry.llm.words import Words, as_lists, as_objects, hash_each, run_hashes
 from tableferry.operators.joins import union_all
 from tableferry.workspace import materialize, scratch_space
 
@@ -33,7 +34,7 @@ _SCORES = (
     "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double"
 )
 
-# Word 0 of every block. It pads the history of a text's first words, and is its end token.
+# Word 0 of every block is empty. It pads the history of a text's first words, and is its end token.
 _BOUNDARY = 0
 _SHARD_TOKENS = 1_000_000
 # Rows are megabytes long, so Parquet must handle few of them at a time.
@@ -115,16 +116,20 @@ class _Block:
         self.order, self.number = order, row["block"]
         self.doc_ids, self.training = row["doc_ids"], np.array(row["training"])
         self.lengths, self.stream = tallies.unpack(row["lengths"]), tallies.unpack(row["stream"])
-        self._vocabulary = tallies.unpack(row["vocabulary"]).view(np.uint64)
+        self._hashes = hash_each(zstandard.decompress(row["vocabulary"]).split(b" "))
         sizes = self.lengths + order
         self.starts = np.cumsum(sizes) - sizes
         self.padding = np.arange(len(self.stream)) < np.repeat(self.starts + order - 1, sizes)
         self.learned = np.repeat(self.training, sizes) & ~self.padding
 
-    def grams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams' distinct keys, and the place among them of the one ending at each token."""
-        keys = np.roll(run_hashes(self._vocabulary[self.stream], length), length - 1)
-        return np.unique(keys, return_inverse=True)
+    def grams(self, length: int) -> tallies.Groups:
+        """The n-grams that end at each token, grouped by their hashes."""
+        if length == 1:
+            keys, _, ranks = tallies.group(self._hashes)
+            places, ends = ranks[self.stream], np.empty(len(keys), np.int64)
+            ends[places[::-1]] = np.arange(len(places))[::-1]
+            return tallies.Groups(keys, ends, places)
+        return tallies.group(np.roll(run_hashes(self._hashes[self.stream], length), length - 1))
 
     def by_document(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(np.where(self.padding, 0, values), self.starts)
@@ -135,16 +140,21 @@ def _total(name: str) -> Column:
 
 
 def _pack_block(order: int, docs: pa.RecordBatch) -> list:
+    """Words are numbered from the commonest on, which lets the stream compress best."""
     words = Words.of(pc.ascii_lower(docs["text"]))
     distinct, places = words.vocabulary()
+    by_frequency = np.argsort(-np.bincount(places), kind="stable")
+    numbers = np.empty(len(distinct), np.int32)
+    numbers[by_frequency] = np.arange(1, len(distinct) + 1)
+    vocabulary = " ".join(["", *as_objects(distinct.take(by_frequency))])
     stream = np.full(len(places) + order * len(docs), _BOUNDARY)
-    stream[np.arange(len(places)) + order * words.owners() + order - 1] = places + 1
+    stream[np.arange(len(places)) + order * words.owners() + order - 1] = numbers[places]
     tokens = words.counts() + 1
     return [
         as_lists(docs["doc_id"], [0, len(docs)]),
         as_lists(docs["training"], [0, len(docs)]),
         [tallies.pack(words.counts())],
-        [tallies.pack(np.append(HASH_BASE, hash_texts(distinct)))],
+        [zstandard.compress(vocabulary.encode())],
         [tallies.pack(stream)],
         [tokens.sum()],
         [tokens[docs["training"].to_numpy(zero_copy_only=False)].sum()],
@@ -175,12 +185,12 @@ def _ask(length: int, shards: int, block: _Block, longer: pa.Table | None) -> li
     which is a sum over the longer n-grams that the block owns, as are its mass and its fanout.
     Single words also keep their plain counts.
     """
-    keys, places = block.grams(length)
+    keys, _, places = block.grams(length)
     tally = partial(np.bincount, minlength=len(keys))
     columns = []
     if longer is not None:
         count, *_, owned = tallies.read_replies(longer)
-        ends = _one_position_each(block.grams(length + 1)[1])[owned]
+        ends = block.grams(length + 1).firsts[owned]
         histories = places[ends - 1]
         columns += [tally(places[ends]), tally(histories, count[owned]), tally(histories)]
     if length in (1, block.order):
@@ -188,12 +198,6 @@ def _ask(length: int, shards: int, block: _Block, longer: pa.Table | None) -> li
     return tallies.request(block.number, keys, columns, shards)
 
 
-def _one_position_each(places: np.ndarray) -> np.ndarray:
-    positions = np.zeros(places.max() + 1, np.int64)
-    np.maximum.at(positions, places, np.arange(len(places)))
-    return positions
-
-
 def _score(
     censuses: Mapping[int, _Census], train_tokens: int, block: _Block, replies: pa.Table
 ) -> list:
@@ -201,10 +205,9 @@ def _score(
         return tallies.read_replies(replies.filter(pc.equal(replies["length"], length)))[:-1]
 
     def orders() -> Iterator[Grams]:
-        shorter = np.zeros(len(block.stream), np.int64)
+        shorter = np.zeros(len(block.stream), np.int32)
         for length in range(1, block.order + 1):
-            places = block.grams(length)[1]
-            ends = _one_position_each(places)
+            _, ends, places = block.grams(length)
             count, mass, fanout, *_ = *statistics(length), None, None
             links = block.stream[ends], shorter[ends - 1], shorter[ends], places[block.order - 2]
             yield Grams(*links, count, mass, fanout, censuses[length].discount())
@@ -213,7 +216,7 @@ def _score(
     vocabulary = censuses[1].seen
     automaton = BackoffAutomaton(orders(), censuses[1].total, vocabulary)
     scores = block.by_document(automaton.traverse(block.stream, block.padding))
-    occurrences = statistics(1)[-1][block.grams(1)[1]]
+    occurrences = statistics(1)[-1][block.grams(1).places]
     return [
         block.doc_ids,
         block.training,

@@ -9,7 +9,7 @@ follow the order of the request, and so carry no keys.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,39 @@ _REPLIES = (
 )
 
 
+class Groups(NamedTuple):
+    """Distinct keys, ascending; where each first occurs; and each occurrence's place among them."""
+
+    keys: np.ndarray
+    firsts: np.ndarray
+    places: np.ndarray
+
+
+def group(hashes: np.ndarray) -> Groups:
+    """What ``np.unique`` gives, about twice as fast, since sorting values beats sorting indices.
+
+    A hash's position stands in for its low bits. That orders all but the few hashes that differ
+    only there, and a stable sort finishes such a sequence in linear time.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low_bits).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[ordered.argsort(kind="stable")]
+        ordered = hashes[order]
+    opens = np.append(True, ordered[1:] != ordered[:-1])
+    places = np.empty(len(hashes), np.int32)
+    places[order] = np.cumsum(opens, dtype=np.int32) - 1
+    return Groups(ordered[opens], order[opens], places)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress integers that aren't negative, with the bytes of equal significance side by side."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
     planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+    return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
@@ -60,8 +88,8 @@ def answer(requests: DataFrame) -> DataFrame:
     hold it, so that blocks can count distinct keys between them. A reply also sums up its owned
     keys: how many are ``seen``, how many just ``once`` and ``twice``, and their ``total``.
     """
-    reply = partial(_reply, arrow_schema(_REPLIES))
-    return requests.groupBy("shard").applyInArrow(lambda shard: reply(shard), _REPLIES)
+    schema = arrow_schema(_REPLIES)
+    return requests.groupBy("shard").applyInArrow(lambda shard: _reply(schema, shard), _REPLIES)
 
 
 def read_replies(replies: pa.Table) -> list[np.ndarray]:
@@ -76,14 +104,12 @@ def _reply(schema: pa.Schema, requests: pa.Table) -> pa.Table:
     requests = requests.sort_by("block")
     keys = [np.cumsum(unpack(gaps)) for gaps in requests["keys"].to_pylist()]
     cuts = np.cumsum([len(part) for part in keys])[:-1]
-    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    distinct, owners, places = group(np.concatenate(keys).view(np.uint64))
     sums = []
     for column in zip(*requests["columns"].to_pylist()):
         summed = np.zeros(len(distinct), np.int64)
         np.add.at(summed, places, np.concatenate([unpack(part) for part in column]))
         sums.append(summed[places])
-    owners = np.full(len(distinct), len(places))
-    np.minimum.at(owners, places, np.arange(len(places)))
     owned = np.zeros(len(places), bool)
     owned[owners] = sums[0][owners] > 0
     by_request = zip(*(np.split(column, cuts) for column in (*sums, owned)))

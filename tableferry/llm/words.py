@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,7 +64,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         distinct, places = self.vocabulary()
-        return hash_texts(distinct)[places]
+        return hash_each(as_objects(distinct.cast(pa.large_binary())))[places]
 
     def run_starts(self, length: int) -> np.ndarray:
         """The words at which ``length`` consecutive words of one text begin."""
@@ -99,9 +100,8 @@ def as_objects(values: pa.Array) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False)
 
 
-def hash_texts(texts: pa.Array) -> np.ndarray:
-    encoded = as_objects(texts.cast(pa.large_binary()))
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+def hash_each(words: Collection[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
