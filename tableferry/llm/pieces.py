@@ -7,6 +7,7 @@ their ids to wherever they occur.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -47,7 +48,7 @@ class PieceCodec:
                 surface = bytes([int(text.strip("<>"), 16)])
                 byte_ids[surface] = number
             elif entry.type == kind.UNKNOWN:
-                self._unknown_id, surface = number, model.trainer_spec.unk_surface.encode()
+                unknown_id, surface = number, model.trainer_spec.unk_surface.encode()
             elif entry.type == kind.CONTROL:
                 surface = b""
             else:
@@ -57,22 +58,26 @@ class PieceCodec:
             raise ValueError("only unigram and BPE models are supported")
         merges = model.trainer_spec.model_type == TrainerSpec.BPE
         by_byte = [number for _, number in sorted(byte_ids.items())]
-        self._lattice = Lattice(pieces, merges, self._unknown_id, by_byte)
-        self._surfaces = pa.array(surfaces, pa.binary())
-        self._prefix = b" " if model.normalizer_spec.add_dummy_prefix else b""
+        self._lattice = Lattice(pieces, merges, unknown_id, by_byte)
+        prefix = b" " if model.normalizer_spec.add_dummy_prefix else b""
+        self._spelling = _Spelling(pa.array(surfaces, pa.binary()), unknown_id, prefix)
 
-    def encode(self, docs: DataFrame) -> DataFrame:
+    def encode(self, docs: DataFrame, verify: bool = False) -> DataFrame:
         """Add ``token_ids`` and ``n_tokens`` for ``text``, in place of any columns of those names.
 
-        No begin or end token is added. Null and empty texts have no tokens. Each row is encoded
-        alone and whole, whether or not it is repeated or has an id.
+        With ``verify``, the same task decodes the ids again, and ``round_trip`` tells whether that
+        gave the text. No begin or end token is added. Null and empty texts have no tokens. Each row
+        is encoded alone and whole, whether or not it is repeated or has an id.
         """
-        normaliser, lattice = SentencePieceProcessor(model_proto=self._model), self._lattice
+        normaliser = SentencePieceProcessor(model_proto=self._model)
+        lattice, spelling = self._lattice, self._spelling
 
         def work(texts: pa.RecordBatch) -> list:
-            return _encode(normaliser, lattice, texts["text"])
+            ids = _encode(normaliser, lattice, texts["text"])
+            checks = [pc.equal(spelling.decode(ids), texts["text"])] if verify else []
+            return [ids, pc.list_value_length(ids), *checks]
 
-        schema = "token_ids array<int>, n_tokens long"
+        schema = "token_ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
         return annotate(docs, [text_of()], work, schema, _SLICE_BYTES)
 
     def decode(self, rows: DataFrame) -> DataFrame:
@@ -82,20 +87,27 @@ class PieceCodec:
         except that U+2581, the space mark, comes back as a space. A null list gives the empty text.
         Null and invalid ids read as the unknown piece, and broken UTF-8 as U+FFFD.
         """
-        surfaces, unknown_id, prefix = self._surfaces, self._unknown_id, self._prefix
+        ids, spelling = F.col("token_ids").alias("ids"), self._spelling
+        return annotate(rows, [ids], lambda part: [spelling.decode(part["ids"])], "decoded string")
 
-        def work(tokens: pa.RecordBatch) -> list:
-            sizes = pc.list_value_length(tokens["ids"]).fill_null(0).to_numpy()
-            ids = tokens["ids"].flatten().fill_null(unknown_id).to_numpy()
-            parts = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id))
-            joined = pc.binary_join(as_lists(parts, np.append(0, np.cumsum(sizes))), b"")
-            texts = (text.removeprefix(prefix) for text in as_objects(joined))
-            return [[text.decode(errors="replace") for text in texts]]
 
-        return annotate(rows, [F.col("token_ids").alias("ids")], work, "decoded string")
+@dataclass(frozen=True)
+class _Spelling:
+    """The bytes that each id stands for, and the ``prefix`` that encoding puts before a text."""
 
+    surfaces: pa.Array
+    unknown_id: int
+    prefix: bytes
 
-def _encode(normaliser: SentencePieceProcessor, lattice: Lattice, texts: pa.Array) -> list:
+    def decode(self, lists: pa.Array) -> pa.Array:
+        bounds = np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy()))
+        ids = lists.flatten().fill_null(self.unknown_id).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
+        joined = as_objects(pc.binary_join(as_lists(self.surfaces.take(ids), bounds), b""))
+        return pa.array(text.removeprefix(self.prefix).decode(errors="replace") for text in joined)
+
+
+def _encode(normaliser: SentencePieceProcessor, lattice: Lattice, texts: pa.Array) -> pa.Array:
     marked = [normaliser.normalize(text).replace(_MARK, " ") for text in as_objects(texts)]
     data, offsets = text_bytes(pa.array(marked, pa.large_string()))
     spaces = np.frombuffer(data, np.uint8) == ord(" ")
@@ -114,5 +126,4 @@ def _encode(normaliser: SentencePieceProcessor, lattice: Lattice, texts: pa.Arra
         bounds.append(len(ids))
 
     by_word = as_lists(pa.array(ids, pa.int32()), bounds).take(ranks[words.indices.to_numpy()])
-    by_text = by_word.offsets.to_numpy()[edges.searchsorted(offsets)]
-    return [as_lists(by_word.values, by_text), np.diff(by_text)]
+    return as_lists(by_word.values, by_word.offsets.to_numpy()[edges.searchsorted(offsets)])

@@ -83,9 +83,8 @@ def piece_round_trip(
 ) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again."""
     codec = PieceCodec(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    decoded = codec.decode(codec.encode(read_table(spark, data_dir, "documents")))
-    intact = (F.col("decoded") == text_of()).alias("round_trip")
-    return decoded.select("doc_id", "n_tokens", "token_ids", intact)
+    encoded = codec.encode(read_table(spark, data_dir, "documents"), verify=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
