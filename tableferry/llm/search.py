@@ -30,6 +30,8 @@ _ANNULUS_VECTORS = 256
 _QUERY_BLOCK_BYTES = 2**19
 # Distances lose half their digits to cancellation, so bounds are widened by this share.
 _SLACK = 1e-6
+# A shard is a row of some megabytes, and readers take a whole row group into memory.
+_FEW_ROWS_AT_A_TIME = {"parquet.block.row.count.limit": "8"}
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,7 @@ class PivotIndex:
         return found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
     def _look_up(self, k: int, exclude_own: bool, queries: DataFrame, home: bool) -> DataFrame:
-        """The best vectors of each query's home shard, or of each other shard that it must visit."""
+        """The best vectors of each query's home shard, or of each other that it must visit."""
         query = f"struct<vec_id: long, vector: array<{self.number_type}>, floor: double>"
         blocks = map_slices(
             queries.select("pivot", F.struct("vec_id", "vector", "floor").alias("query")),
@@ -95,8 +97,9 @@ class PivotIndex:
             _QUERY_BLOCK_BYTES,
         )
         visits = blocks.select("pivot", F.explode("shards").alias("shard"), "queries")
+        # Spark takes the visits to be as small as the queries, and would broadcast them unchecked.
         return map_slices(
-            skew_join(visits, self.shards, ["pivot", "shard"]),
+            skew_join(visits.hint("merge"), self.shards, ["pivot", "shard"]),
             partial(_search_shard, self.cells.pivots, k, exclude_own),
             f"query_id long, vec_id long, score {self.number_type}",
             slice_bytes=0,
@@ -132,7 +135,8 @@ def build_index(
         shard_counts = np.ceil(directory[0] / shard_rows).astype(int)
         shard = _spread(F.lit(shard_counts)[F.col("pivot")]).cast("int").alias("shard")
         members = F.sort_array(F.collect_list(F.struct("distance", "vec_id", "length", "vector")))
-        shards = materialize(keyed.groupBy("pivot", shard).agg(members.alias("members")))
+        packed = keyed.groupBy("pivot", shard).agg(members.alias("members"))
+        shards = materialize(packed, **_FEW_ROWS_AT_A_TIME)
     return PivotIndex(shards, _Shells(centres, *directory[1:]), shard_counts, number_type)
 
 
