@@ -7,6 +7,8 @@ listed, so a hub of any degree is spread over many tasks.
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,30 +24,32 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     edges = links.where(F.col("one") != F.col("other")).select(
         F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
     )
-    while True:
-        edges, (moved,) = scratch.measure(_small_star(_large_star(edges)), F.count_if("moved"))
-        if not moved:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    for star in cycle([_large_star, _small_star]):
+        unsettled, (count,) = scratch.measure(_unsettled(edges), F.count("*"))
+        if not count:
+            break
+        edges = scratch.keep(star(edges, unsettled))
+    return edges.toDF("node", "component")
+
 
+def _unsettled(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that is neither the centre nor a tip of a star, and its ``least`` neighbour.
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+    Only these nodes move any edge, so each step joins with fewer of them.
+    """
+    ends = edges.selectExpr("high AS node", "low").union(edges.selectExpr("low", "NULL"))
+    nodes = ends.groupBy("node").agg(F.min("low").alias("least"), F.count("*").alias("degree"))
+    return nodes.where("least IS NOT NULL AND degree > 1").drop("degree")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to the least node of its neighbourhood."""
-    below = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return skew_join(edges.select("high", "low"), below, ["low"], "left").select(
-        "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
-    )
+    joined = skew_join(edges, unsettled.toDF("low", "least"), ["low"], "left")
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Every node keeps its edge to the least of its smaller neighbours, and hands it the others."""
-    handed = F.col("low") != F.col("least")
-    rewired = skew_join(edges, _least_neighbours(edges), ["high"]).select(
-        F.when(handed, F.col("low")).otherwise(F.col("high")).alias("high"),
-        F.col("least").alias("low"),
-        (handed | F.col("moved")).alias("moved"),
-    )
-    return rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+    joined = skew_join(edges, unsettled.toDF("high", "least"), ["high"], "left")
+    high = F.when(F.col("low") > F.col("least"), F.col("low")).otherwise(F.col("high"))
+    return joined.select(high.alias("high"), F.coalesce("least", "low").alias("low")).distinct()

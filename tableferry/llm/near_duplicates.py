@@ -91,7 +91,7 @@ def _components(
     copies = skew_join(linkable.selectExpr("digest", "doc_id AS one"), originals, ["digest"])
 
     members = _bucket_members(distinct, method, scratch)
-    needed = skew_join(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    needed = skew_join(texts, members.select("doc_id"), ["doc_id"], "left_semi")
     sets = scratch.keep(method.sets(needed).dropDuplicates(["doc_id", "digest"]).drop("digest"))
     verifier = _Verifier(method, distinct.select("doc_id", "signature"), sets)
 
