@@ -32,7 +32,7 @@ _FOLDS = 5
 # A term must pass a likelihood-ratio test at about p = 0.0003, and raise the odds tenfold.
 _MIN_DEVIANCE = 13.0
 _MIN_LOG_ODDS = math.log(10)
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 2 * 2**20
 _SCORES = (
     "score double, evidence double, "
     "passages array<struct<start: int, end: int, score: double, p_value: double>>"
