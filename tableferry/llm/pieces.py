@@ -1,13 +1,15 @@
 """Encoding texts as SentencePiece ids and decoding them again, without a shuffle.
 
-A *marked word* is a run of space marks with the characters after it. No piece crosses from one to
-the next, so each task segments just its distinct marked words, in sorted order, and then copies
-their ids to wherever they occur.
+A *marked word* is a run of space marks with the characters after it, up to any punctuation that no
+piece joins to them. No piece crosses from one to the next, so each task segments just its distinct
+marked words, in sorted order, and then copies their ids to wherever they occur.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -59,6 +61,7 @@ class PieceCodec:
         merges = model.trainer_spec.model_type == TrainerSpec.BPE
         by_byte = [number for _, number in sorted(byte_ids.items())]
         self._lattice = Lattice(pieces, merges, unknown_id, by_byte)
+        self._breaks = _word_breaks(pieces, at_punctuation=bool(by_byte))
         prefix = b" " if model.normalizer_spec.add_dummy_prefix else b""
         self._spelling = _Spelling(pa.array(surfaces, pa.binary()), unknown_id, prefix)
 
@@ -70,10 +73,10 @@ class PieceCodec:
         is encoded alone and whole, whether or not it is repeated or has an id.
         """
         normaliser = SentencePieceProcessor(model_proto=self._model)
-        lattice, spelling = self._lattice, self._spelling
+        breaks, lattice, spelling = self._breaks, self._lattice, self._spelling
 
         def work(texts: pa.RecordBatch) -> list:
-            ids = _encode(normaliser, lattice, texts["text"])
+            ids = _encode(normaliser, breaks, lattice, texts["text"])
             checks = [pc.equal(spelling.decode(ids), texts["text"])] if verify else []
             return [ids, pc.list_value_length(ids), *checks]
 
@@ -107,12 +110,29 @@ class _Spelling:
         return pa.array(text.removeprefix(self.prefix).decode(errors="replace") for text in joined)
 
 
-def _encode(normaliser: SentencePieceProcessor, lattice: Lattice, texts: pa.Array) -> pa.Array:
+def _word_breaks(pieces: Iterable[str], at_punctuation: bool) -> np.ndarray:
+    """For each byte and each following one, whether a marked word ends between them.
+
+    Without byte fallback only spaces count, since a run of unknown characters is a single token.
+    """
+    breaks = np.zeros((256, 256), bool)
+    if at_punctuation:
+        punctuation = [byte for byte in range(128) if not chr(byte).isalnum() and chr(byte) != " "]
+        breaks[punctuation, :] = breaks[:, punctuation] = True
+        for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+            breaks[pair] = False
+    breaks[:, ord(" ")] = np.arange(256) != ord(" ")
+    return breaks
+
+
+def _encode(
+    normaliser: SentencePieceProcessor, breaks: np.ndarray, lattice: Lattice, texts: pa.Array
+) -> pa.Array:
     marked = [normaliser.normalize(text).replace(_MARK, " ") for text in as_objects(texts)]
     data, offsets = text_bytes(pa.array(marked, pa.large_string()))
-    spaces = np.frombuffer(data, np.uint8) == ord(" ")
+    codes = np.frombuffer(data, np.uint8)
     opens = np.zeros(len(data) + 1, bool)
-    opens[1:-1] = spaces[1:] & ~spaces[:-1]
+    opens[1:-1] = breaks[codes[:-1], codes[1:]]
     opens[offsets] = True
     edges = np.flatnonzero(opens)
     words = cut_at(data, edges).dictionary_encode()
