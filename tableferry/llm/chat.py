@@ -4,7 +4,8 @@ Mail and forum replies repeat what they answer behind ``>`` marks. The quoted pa
 and joined to the message that first said them, which tells what each message replies to. The
 quotes can then go, and every chain of replies becomes one dialogue.
 
-No step gathers a whole conversation in one task, however many messages it has.
+Texts are parsed once, where they are read. Linking works on ids and hashes, so quoted text is never
+shuffled. No step gathers a whole conversation in one task, however many messages it has.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.llm.batches import text_of
-from tableferry.operators.joins import skew_join
+from tableferry.operators.joins import skew_join, union_all
 from tableferry.workspace import Scratch, materialize, scratch_space
 
 _QUOTE_MARKS = r"^[ \t]*+>[> \t]*+"
 # A line such as "On Monday, Ann wrote:" that introduces a quote.
 _ATTRIBUTION = r"(?md)^.*\b(?:wrote|writes):[ \t]*+\n(?=\n?[ \t]*+>)"
-_SENTENCE_BREAK = r"(?<=[.!?])\s++|\n{2,}+"
+# Everything but letters, digits, line breaks and the marks that end a sentence.
+_DECORATION = r"[^\p{L}\p{N}\n.!?]++|[.!?](?!\s)"
 # Turns are ordered within stretches of this many, and then the stretches among each other.
 _STRETCH_BITS = 12
 _UNKNOWN_TURN = 2**63 - 1
@@ -41,32 +43,11 @@ def link_replies(messages: DataFrame) -> DataFrame:
     A null text is empty, a null role stays null, and null ``conv_id`` is one conversation. A
     message with a null turn comes last and is linked by quotes only. Other columns are ignored.
     """
-    fields = [F.col("conv_id"), F.col("turn").cast("long"), F.col("role").cast("string"), text_of()]
-    identified = messages.select(*fields).withColumn("message_id", F.md5(F.to_json(F.struct("*"))))
-    lines = identified.dropDuplicates(["message_id"]).withColumn("lines", _lines(F.col("text")))
     with scratch_space(messages.sparkSession) as scratch:
-        parsed = scratch.keep(lines.drop("text")).withColumns(
-            {
-                "conversation": F.to_json(F.struct("conv_id")),
-                "message": F.struct(F.nvl("turn", F.lit(_UNKNOWN_TURN)).alias("at"), "message_id"),
-            }
-        )
-        choices = _quoted_parents(parsed, scratch).unionByName(
-            _preceding_turns(parsed), allowMissingColumns=True
-        )
-        merit = F.struct(-F.col("level"), "weight", "parent", "level")
-        chosen = choices.groupBy("message_id").agg(F.max(merit).alias("best"))
-        return materialize(
-            parsed.join(chosen, "message_id", "left").select(
-                "conv_id",
-                "turn",
-                "role",
-                "message_id",
-                _own_words(F.col("lines")).alias("content"),
-                F.col("best.parent.message_id").alias("parent_id"),
-                F.col("best.level").alias("quote_level"),
-            )
-        )
+        parsed = scratch.keep(_parse(messages))
+        linked = _said_once(parsed).join(_links(parsed).drop("at"), "message_id")
+        kept = "conv_id", "turn", "role", _hex("message_id"), "content"
+        return materialize(linked.select(*kept, _hex("parent_id"), "quote_level"))
 
 
 def build_dialogues(messages: DataFrame, part_messages: int = 1000) -> DataFrame:
@@ -82,16 +63,19 @@ def build_dialogues(messages: DataFrame, part_messages: int = 1000) -> DataFrame
     """
     if part_messages < 1:
         raise ValueError("part_messages must be positive")
-    linked = link_replies(messages)
-    with scratch_space(messages.sparkSession) as scratch:
-        places = materialize(_places(linked, scratch))
-    message = F.struct("message_id", "turn", "role", "content", "quote_level").alias("message")
+    message = F.struct(_hex("message_id"), "turn", "role", "content", "quote_level")
     part = F.floor(F.col("position") / part_messages).alias("part")
-    ordered = F.sort_array(F.collect_list(F.struct("position", "parent_id", message)))
-    parts = linked.join(places, "message_id").groupBy("conv_id", "dialogue_id", part)
-    return parts.agg(ordered.alias("ordered")).select(
+    entry = F.struct("position", _hex("parent_id"), message.alias("message"))
+    with scratch_space(messages.sparkSession) as scratch:
+        parsed = scratch.keep(_parse(messages))
+        links = scratch.keep(_links(parsed))
+        places = _places(links, scratch)
+        placed = _said_once(parsed).join(links, "message_id").join(places, "message_id")
+        parts = placed.groupBy("conv_id", "dialogue_id", part)
+        dialogues = materialize(parts.agg(F.sort_array(F.collect_list(entry)).alias("ordered")))
+    return dialogues.select(
         "conv_id",
-        "dialogue_id",
+        _hex("dialogue_id"),
         "part",
         F.col("ordered")[0]["parent_id"].alias("replies_to"),
         F.size("ordered").alias("n_messages"),
@@ -100,6 +84,29 @@ def build_dialogues(messages: DataFrame, part_messages: int = 1000) -> DataFrame
     )
 
 
+def _parse(messages: DataFrame) -> DataFrame:
+    """Each row with a binary ``message_id``, its own ``content`` and its hashed ``passages``."""
+    fields = [F.col("conv_id"), F.col("turn").cast("long"), F.col("role").cast("string"), text_of()]
+    derived = {
+        "message_id": F.unhex(F.md5(F.to_json(F.struct("conv_id", "turn", "role", "text")))),
+        "conversation": F.to_json(F.struct("conv_id")),
+        "lines": _lines(F.col("text")),
+    }
+    read = {
+        "content": _own_words(F.col("lines")),
+        "passages": _passages(F.col("lines"), F.col("conversation")),
+    }
+    return messages.select(*fields).withColumns(derived).withColumns(read).drop("text", "lines")
+
+
+def _said_once(parsed: DataFrame) -> DataFrame:
+    return parsed.drop("conversation", "passages").dropDuplicates(["message_id"])
+
+
+def _hex(name: str) -> Column:
+    return F.lower(F.hex(name)).alias(name)
+
+
 def _lines(text: Column) -> Column:
     """A text's lines as ``(level, body)``, where the level counts the quote marks."""
 
@@ -134,32 +141,58 @@ def _own_words(lines: Column) -> Column:
     return F.btrim(F.array_join(F.filter(lines, stays)["body"], "\n"), F.lit("\n"))
 
 
-def _quoted_parents(parsed: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each message, level and earlier ``parent``: the ``weight`` of what is quoted of it."""
-    units = F.array_union(F.split("said", "\n"), F.split("said", _SENTENCE_BREAK))
-    passages = scratch.keep(
-        parsed.withColumn("level", F.explode(F.array_distinct("lines.level")))
-        .withColumn("said", _at_level(F.col("lines"), F.col("level")))
-        .select("conversation", "message", "level", F.explode(units).alias("unit"))
-        .withColumn("unit", F.regexp_replace(F.lower("unit"), r"[^\p{L}\p{N}]++", ""))
-        .select(
-            "message",
-            "level",
-            F.xxhash64("conversation").alias("scope"),
-            F.xxhash64("conversation", "unit").alias("passage"),
-            F.length("unit").alias("weight"),
-        )
-    ).where("weight > 0")
+def _passages(lines: Column, conversation: Column) -> Column:
+    """Every line and sentence as its quote ``level``, its hash and its length as ``weight``."""
+
+    def normalised(level: Column) -> Column:
+        bare = F.regexp_replace(F.lower(_at_level(lines, level)), _DECORATION, "")
+        for end, full_stop in (("!", "."), ("?", "."), ("\n\n", ".\n")):
+            bare = F.replace(bare, F.lit(end), F.lit(full_stop))
+        return F.struct(level.alias("level"), bare.alias("bare"))
+
+    def hashed(said: Column) -> Column:
+        def passage(unit: Column) -> Column:
+            mark = F.xxhash64(conversation, unit).alias("passage")
+            return F.struct(said["level"].alias("level"), mark, F.length(unit).alias("weight"))
+
+        whole_lines = F.split(F.replace(said["bare"], F.lit(".")), "\n")
+        sentences = F.split(F.replace(said["bare"], F.lit("\n")), r"\.")
+        return F.transform(F.array_remove(F.array_union(whole_lines, sentences), ""), passage)
+
+    return F.flatten(F.transform(F.transform(F.array_distinct(lines["level"]), normalised), hashed))
+
+
+def _links(parsed: DataFrame) -> DataFrame:
+    """Each ``message_id`` once, with its turn ``at``, its ``parent_id`` and its ``quote_level``."""
+    message = F.struct(F.nvl("turn", F.lit(_UNKNOWN_TURN)).alias("at"), "message_id")
+    messages = parsed.select("conversation", "turn", message.alias("message"), "passages")
+    unlinked = messages.where(F.isnull("turn")).select("message")
+    choices = _quoted_parents(messages)
+    for fallback in (_preceding_turns(messages), unlinked):
+        choices = choices.unionByName(fallback, allowMissingColumns=True)
+    best = F.max(F.struct(-F.col("level"), "weight", "parent", "level")).alias("best")
+    chosen = choices.groupBy("message.message_id", "message.at").agg(best)
+    return chosen.selectExpr(
+        "message_id", "at", "best.parent.message_id AS parent_id", "best.level AS quote_level"
+    )
+
+
+def _quoted_parents(messages: DataFrame) -> DataFrame:
+    """For each message, level and earlier ``parent``: the ``weight`` of what is quoted of it.
+
+    Repeats of a message multiply all its weights alike, which doesn't change the heaviest.
+    """
+    scope = F.xxhash64("conversation").alias("scope")
+    passages = messages.select("message", scope, F.inline("passages"))
     key = ["scope", "passage"]
     originals = passages.where("level = 0").groupBy(*key).agg(F.min("message").alias("parent"))
     traced = skew_join(passages.where("level > 0"), originals, key).where("parent < message")
-    by_parent = traced.groupBy(F.col("message.message_id").alias("message_id"), "level", "parent")
-    return by_parent.agg(F.sum("weight").alias("weight"))
+    return traced.groupBy("message", "level", "parent").agg(F.sum("weight").alias("weight"))
 
 
-def _preceding_turns(parsed: DataFrame) -> DataFrame:
+def _preceding_turns(messages: DataFrame) -> DataFrame:
     """For each message, as ``parent``, the first message of the nearest earlier turn."""
-    numbered = parsed.where(F.isnotnull("turn")).select("conversation", "turn", "message")
+    numbered = messages.where(F.isnotnull("turn")).select("conversation", "turn", "message")
     stretch = F.shiftright("turn", _STRETCH_BITS).alias("stretch")
     within = Window.partitionBy("conversation", "stretch").orderBy("turn")
     turns = (
@@ -172,32 +205,35 @@ def _preceding_turns(parsed: DataFrame) -> DataFrame:
     across = Window.partitionBy("conversation", F.when(F.col("inner"), F.col("stretch")))
     parent = F.coalesce("parent", F.lag("opener").over(across.orderBy("turn"))).alias("parent")
     key = ["conversation", "turn"]
-    linked = skew_join(numbered, turns.select(*key, parent), key)
-    return linked.select("message.message_id", "parent")
+    return skew_join(numbered, turns.select(*key, parent), key).select("message", "parent")
 
 
-def _places(linked: DataFrame, scratch: Scratch) -> DataFrame:
+def _places(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Each message's ``dialogue_id`` and ``position``, by doubling its pointer up the chain.
 
-    Only first replies point upwards, so no two unfinished pointers ever meet at one message.
+    Only first replies point upwards, so no two unfinished pointers ever meet at one message. A pass
+    writes only the pointers that it moves.
     """
-    first = F.min(F.struct(F.nvl("turn", F.lit(_UNKNOWN_TURN)), "message_id"))["message_id"]
-    replies = linked.where(F.isnotnull("parent_id"))
+    first = F.min(F.struct("at", "message_id"))["message_id"]
+    replies = links.where(F.isnotnull("parent_id"))
     steps = replies.groupBy(F.col("parent_id").alias("above")).agg(first.alias("message_id"))
-    pointers = linked.join(steps, "message_id", "left").select(
+    pointers = links.join(steps, "message_id", "left").select(
         "message_id",
         F.coalesce("above", "message_id").alias("above"),
         F.isnotnull("above").cast("long").alias("position"),
         F.isnull("above").alias("arrived"),
     )
+    settled = []
     while True:
-        pointers, (climbing,) = scratch.measure(pointers, F.count_if(~F.col("arrived")))
-        if not climbing:
-            return pointers.selectExpr("message_id", "above AS dialogue_id", "position")
-        onward = pointers.toDF("above", "next_above", "further", "next_arrived")
-        jumped = pointers.where("NOT arrived").join(onward, "above")
-        jumped = jumped.selectExpr("message_id", "next_above", "position + further", "next_arrived")
-        pointers = pointers.where("arrived").union(jumped)
+        pointers, (left,) = scratch.measure(pointers, F.count_if(~F.col("arrived")))
+        settled.append(pointers.where("arrived"))
+        if not left:
+            return union_all(settled).selectExpr("message_id", "above AS dialogue_id", "position")
+        climbing = pointers.where("NOT arrived")
+        onward = union_all([*settled, climbing]).toDF("above", "beyond", "further", "arrives")
+        pointers = climbing.join(onward, "above").selectExpr(
+            "message_id", "beyond AS above", "position + further AS position", "arrives AS arrived"
+        )
 
 
 def _chat_ml(message: Column) -> Column:
