@@ -12,6 +12,7 @@ from tableferry.audit.columns import JOB_TABLE, ROUTE, cluster, error_signature,
 from tableferry.functions.times import utc_now
 from tableferry.functions.values import rows_per_second
 from tableferry.operators.joins import broadcast_if_small, skew_join, without_repeats
+from tableferry.workspace import materialize
 
 _LOTS_PER_PLACE = 25
 
@@ -83,7 +84,7 @@ def slowest_transfers(log: DataFrame, count: int = 10) -> DataFrame:
         .agg(floor.alias("floor"))
     )
     routed = good.withColumn("route", F.struct(*route()))
-    candidates = skew_join(routed, broadcast_if_small(floors), ["route"])
+    candidates = skew_join(routed, broadcast_if_small(materialize(floors)), ["route"])
     candidates = candidates.where(F.col("floor").isNull() | (duration >= F.col("floor")))
     shown = [*JOB_TABLE, "transfer_timestamp", "rows_transferred", "duration_ms"]
     order = [duration.desc(), "transfer_timestamp", *JOB_TABLE, "rows_transferred"]

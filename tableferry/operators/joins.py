@@ -33,16 +33,17 @@ def skew_join(
     return detached(detached(rows).join(detached(lookup), list(keys), how))
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Evaluate a lookup that is expected to be small, and broadcast it if it is.
+def broadcast_if_small(
+    lookup: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Measure a lookup on the executors, by its rows and their text, and broadcast it if small.
 
-    Spark estimates an aggregate by the size of its input, and so would shuffle the join's large
-    side before finding out. A lookup beyond the limits is returned as it is, for a shuffled join.
+    A lookup beyond the limits is returned as it is, for a shuffled join. The join reads it again,
+    so one that is costly to compute should be written first.
     """
-    found = lookup.limit(max_rows + 1).toArrow()
-    if found.num_rows > max_rows or found.nbytes > BROADCAST_BYTES:
-        return lookup
-    return F.broadcast(lookup.sparkSession.createDataFrame(found, lookup.schema))
+    size = F.coalesce(F.sum(F.octet_length(F.struct("*").cast("string"))), F.lit(0))
+    (small,) = lookup.select((F.count("*") <= max_rows) & (size <= max_bytes)).first()
+    return F.broadcast(lookup) if small else lookup
 
 
 def same_values(left: DataFrame, right: DataFrame, names: Sequence[str]) -> list[Column]:

@@ -46,6 +46,13 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, max_rows, is_broadca
         assert_same_rows(joined, zip(range(3)))
 
 
+def test_a_few_long_rows_are_not_broadcast(spark):
+    lookup = spark.range(3).withColumn("memo", F.repeat(F.lit("x"), 400))
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        joined = spark.range(10).join(joins.broadcast_if_small(lookup, max_bytes=1000), "id")
+        assert "Broadcast" not in executed_plan(joined)
+
+
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
 def test_unseen_rows_are_the_same_without_a_broadcast(spark, frame, max_rows, is_broadcast):
     arrived = frame(ODD_ROWS * 2, "a string, b string, n int")
