@@ -50,9 +50,11 @@ def with_sessions(
     ended. Rows that start within one gap-wide slot therefore always share a session, so sessions
     are found among the slots and then handed back to the rows.
     """
+    # A struct is never null, so Spark filters neither side, and both can share one scan.
+    place = F.struct(*keys, "slot").alias("place")
     slotted = rows.withColumn("slot", slot_start(start, f"{gap_minutes} minutes"))
-    sessions = _slot_sessions(rows, keys, start, end, gap_minutes)
-    return skew_join(slotted, sessions, [*keys, "slot"]).drop("slot")
+    sessions = _slot_sessions(rows, keys, start, end, gap_minutes).select(place, "session_start")
+    return skew_join(slotted.select("*", place), sessions, ["place"]).drop("place", "slot")
 
 
 def session_starts(

@@ -2,40 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import operator
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType
 
 from tableferry.functions.hashing import row_digest
 from tableferry.functions.names import column
 from tableferry.functions.values import as_text, flat_value
-from tableferry.operators.joins import union_all
+from tableferry.session import small_frame
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row for each column: rows, nulls, exact distinct values, extremes and longest text.
 
-    Each column is scanned alone, which in a columnar table reads every byte once. Its values are
-    counted in their own type before the shuffle, and only the extremes are turned into text.
-    Nested values are profiled as JSON.
+    The source is read once, however many columns it has. Values are counted in their own type
+    before the shuffle, and only the extremes are turned into text. Nested values are profiled as
+    JSON.
     """
+    flat = rows.select(*(flat_value(field).alias(field.name) for field in rows.schema))
+    kinds = dict.fromkeys(field.dataType for field in flat.schema)
+    # A cell has a slot for each type, of which it fills the one that is its own.
+    slots = {f"value_{number}": kind for number, kind in enumerate(kinds)}
 
-    def profile(field: StructField) -> DataFrame:
-        counted = rows.groupBy(flat_value(field).alias("value")).agg(F.count("*").alias("copies"))
-        value, kind = F.col("value"), counted.schema["value"].dataType
-        nulls = F.sum(F.when(value.isNull(), F.col("copies")))
-        length = F.length(value) if isinstance(kind, StringType) else F.lit(None).cast("int")
-        return counted.agg(
-            F.lit(field.name).alias("column_name"),
-            F.coalesce(F.sum("copies"), F.lit(0)).alias("row_count"),
-            F.coalesce(nulls, F.lit(0)).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            as_text(F.min(value), kind).alias("min_value"),
-            as_text(F.max(value), kind).alias("max_value"),
-            F.max(length).alias("max_length"),
+    def cell(name: str) -> Column:
+        own = flat.schema[name].dataType
+        values = (
+            (column(name) if kind == own else F.lit(None).cast(kind)).alias(slot)
+            for slot, kind in slots.items()
         )
+        return F.struct(F.lit(name).alias("column_name"), *values)
+
+    def extreme(choose: Callable[[str], Column]) -> Column:
+        return F.coalesce(*(as_text(choose(slot), kind) for slot, kind in slots.items()))
 
-    return union_all(map(profile, rows.schema))
+    cells = flat.select(F.inline(F.array(*map(cell, flat.columns))))
+    counted = cells.groupBy(*cells.columns).agg(F.count("*").alias("copies"))
+    listed = [(name, 0) for name in flat.columns]
+    every_column = small_frame(rows.sparkSession, listed, "column_name string, copies bigint")
+    filled = reduce(operator.or_, map(F.isnotnull, slots))
+    texts = [slot for slot, kind in slots.items() if isinstance(kind, StringType)]
+    return (
+        counted.unionByName(every_column, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.sum(F.when(filled, 0).otherwise(F.col("copies"))).alias("null_count"),
+            F.count_if(filled).alias("distinct_count"),
+            extreme(F.min).alias("min_value"),
+            extreme(F.max).alias("max_value"),
+            F.max(F.length(F.coalesce(*texts, F.lit(None).cast("string")))).alias("max_length"),
+        )
+    )
 
 
 def duplicate_keys(rows: DataFrame, key: str, version: str) -> DataFrame:

@@ -52,6 +52,7 @@ def test_only_a_throttled_folder_holds_its_readers_back(spark, tmp_path):
         (read_planning.predicate_sliced_read, 1, 0),
         (read_planning.predicate_coverage_check, 1, 1),
         (read_planning.hot_key_detection, 1, 2),
+        (read_planning.source_column_profile, 1, 2),
         (read_planning.partition_column_cardinality, 1, 2),
         (reconciliation.reconcile_partition_counts, 2, 1),
         (reconciliation.reconcile_row_diff, 2, 1),
@@ -79,6 +80,10 @@ def test_long_texts_stay_out_of_the_shuffles(spark, small_dir, job):
     assert shuffles and not re.search("error_message|memo|SinglePartition", " ".join(shuffles))
 
 
+def test_job_runs_read_the_log_once(spark, small_dir):
+    assert "ReusedExchange" in executed_plan(audit_reports.audit_job_runs(spark, small_dir))
+
+
 def test_a_write_reads_its_source_once(spark, table):
     rows_read = spark.sparkContext.accumulator(0)
 
