@@ -22,6 +22,11 @@ def text_of(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias("text")
 
 
+def spare_name(purpose: str) -> str:
+    """A name for a helper column that none of the caller's columns has."""
+    return f"{purpose}_{uuid.uuid4().hex}"
+
+
 def map_slices(
     rows: DataFrame, work: Work, schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -57,7 +62,7 @@ def annotate(
     function = F.arrow_udf(run, StructType.fromDDL(schema))
     # Spark would evaluate a deterministic function a second time for a filter on its result.
     result = function.asNondeterministic()(F.struct(*inputs))
-    holder = f"result_{uuid.uuid4().hex}"
+    holder = spare_name("result")
     added = {name: F.col(holder)[name] for name in wanted.names}
     return rows.withColumn(holder, result).withColumns(added).drop(holder)
 

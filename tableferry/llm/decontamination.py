@@ -1,25 +1,34 @@
-"""Finding benchmark questions and answers in documents, with one Aho-Corasick automaton."""
+"""Finding benchmark questions and answers in documents, with one Aho-Corasick automaton.
+
+The automaton reads one symbol for each normalised word rather than its letters, which makes it
+several times smaller. Words share symbols, so a match is confirmed by a 64-bit hash of its words.
+"""
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.batches import annotate, text_of
-from tableferry.llm.words import ALPHANUMERIC, Words, as_lists, as_objects, covered, true_runs
-from tableferry.workspace import materialize
+from tableferry.llm.batches import annotate, spare_name, text_of
+from tableferry.llm.words import ALPHANUMERIC, HASH_BASE, Words, covered, true_runs
+from tableferry.operators.joins import skew_join, union_all
+from tableferry.workspace import materialize, scratch_space
 
 _PASSAGES = "array<struct<first_word: int, end_word: int, start: int, end: int>>"
+_FINDINGS = ("item_ids", "passages")
+# A state's arcs are searched one by one, so the alphabet is kept small.
+_SYMBOLS = 64
 
 
 def find_contamination(
@@ -27,7 +36,7 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = 10,
     fields: Sequence[str] = ("text",),
-    automaton_bytes: int = 2**20,
+    automaton_bytes: int = 4 * 2**20,
 ) -> DataFrame:
     """Mark the words of each document that lie in a window of any benchmark item.
 
@@ -40,8 +49,9 @@ def find_contamination(
     words as half-open ranges of words and of code points in the original text, counted from 0.
 
     Documents are scanned once and never shuffled. The benchmark is measured before it is sent to
-    the executors, where it grows about 400 times. One of more than ``automaton_bytes`` is dealt
-    into parts of that size, which take a scan each and give the same result.
+    the executors, where it grows about 70 times. One of more than ``automaton_bytes`` is dealt
+    into parts of that size, which take a scan each and give the same result. Only what the further
+    parts find is written, and it is joined to the documents once.
 
     Null texts have no words, and an item without words matches nothing. An item with a null id hits
     words but isn't listed. Repeated items count once, and repeated documents are each marked.
@@ -54,15 +64,29 @@ def find_contamination(
     parts = max(1, math.ceil((size or 0) / automaton_bytes))
     ids = f"array<{items.schema['item_id'].dataType.simpleString()}>"
     schema = f"n_words long, n_hit long, item_ids {ids}, passages {_PASSAGES}"
-    inputs = [text_of(), F.col("item_ids"), F.col("passages")]
-    nothing = F.array()
-    marked = docs.withColumns({"item_ids": nothing.cast(ids), "passages": nothing.cast(_PASSAGES)})
-    for part in range(parts):
+    nothing = {"item_ids": F.array().cast(ids), "passages": F.array().cast(_PASSAGES)}
+
+    def compiled(part: int) -> Broadcast:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        patterns = docs.sparkSession.sparkContext.broadcast(_compile(share.toArrow(), window_words))
-        scanned = materialize(marked) if part else marked
-        marked = annotate(scanned, inputs, partial(_scan, patterns), schema)
-    return marked.withColumn("contaminated", F.col("n_hit") > 0)
+        return docs.sparkSession.sparkContext.broadcast(_Windows.of(share.toArrow(), window_words))
+
+    def scanned(rows: DataFrame, windows: Broadcast) -> DataFrame:
+        return annotate(rows, [text_of(), *map(F.col, _FINDINGS)], partial(_scan, windows), schema)
+
+    marked = docs.withColumns(nothing)
+    if parts > 1:
+        key, found = spare_name("digest"), []
+        with scratch_space(docs.sparkSession) as scratch:
+            for windows in map(compiled, range(1, parts)):
+                hit = scanned(marked.select("text", *_FINDINGS), windows).where("n_hit > 0")
+                hit = hit.select(_digest().alias(key), *_FINDINGS).dropDuplicates([key])
+                found.append(scratch.keep(hit))
+                windows.destroy()
+            merged = (F.flatten(F.collect_list(name)).alias(name) for name in _FINDINGS)
+            known = materialize(union_all(found).groupBy(key).agg(*merged))
+        keyed = docs.drop(*_FINDINGS).withColumn(key, _digest())
+        marked = skew_join(keyed, known, [key], "left").drop(key)
+    return scanned(marked, compiled(0)).withColumn("contaminated", F.col("n_hit") > 0)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -71,47 +95,87 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return find_contamination(rows, benchmark, **options).where("NOT contaminated").select("row.*")
 
 
-def _normalise(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words in lower case, and each text as those words with one space between them."""
-    words = Words.of(pc.ascii_lower(texts), ALPHANUMERIC)
-    joined = pc.binary_join(as_lists(words.values().cast(pa.string()), words.bounds), " ")
-    return words, as_objects(joined)
-
-
-def _compile(items: pa.Table, window_words: int) -> ahocorasick.Automaton | None:
-    """An automaton from windows to their lengths and items. Spaces tie a window to whole words."""
-    holders = defaultdict(set)
-    _, texts = _normalise(items["text"].combine_chunks())
-    for item_id, text in zip(items["item_id"].to_pylist(), texts):
-        words = text.split(" ")
-        for first in range(max(len(words) - window_words, 0) + 1 if text else 0):
-            holders[" ".join(words[first : first + window_words])].add(item_id)
-    if not holders:
-        return None
-    automaton = ahocorasick.Automaton()
-    for window, item_ids in holders.items():
-        automaton.add_word(f" {window} ", (window.count(" ") + 1, tuple(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(patterns: Broadcast, docs: pa.RecordBatch) -> list:
-    """Add what one automaton finds to the items and passages that are known already."""
-    words, texts = _normalise(docs["text"])
+@dataclass(frozen=True)
+class _Windows:
+    """An automaton of the items' windows, and their ascending ``keys`` beside their ``holders``."""
+
+    automaton: ahocorasick.Automaton | None
+    keys: np.ndarray
+    holders: np.ndarray
+    item_ids: list
+
+    @classmethod
+    def of(cls, items: pa.Table, window_words: int) -> _Windows:
+        words = _normalise(items["text"].combine_chunks())
+        hashes, counts = words.hashes(), words.counts()
+        short = words.bounds[:-1][(counts > 0) & (counts < window_words)]
+        firsts = np.append(words.run_starts(window_words), short)
+        holders = words.owners()[firsts]
+        stops = firsts + np.minimum(counts[holders], window_words)
+        automaton, symbols = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), _spell(hashes)
+        for first, stop in zip(firsts, stops):
+            automaton.add_word(symbols[first:stop])
+        automaton.make_automaton()
+        keys = _range_hashes(hashes, firsts, stops)
+        order, item_ids = keys.argsort(), items["item_id"].to_pylist()
+        return cls(automaton if len(keys) else None, keys[order], holders[order], item_ids)
+
+    def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The half-open ranges of words that are windows, ordered by their ends, and their keys."""
+        hashes, owners = words.hashes(), words.owners()
+        matches = self.automaton.iter(_spell(hashes)) if self.automaton else ()
+        lasts, lengths = np.fromiter(matches, (np.int64, 2)).T
+        firsts, stops = lasts + 1 - lengths, lasts + 1
+        keys = _range_hashes(hashes, firsts, stops)
+        listed = self.keys.searchsorted(keys) < self.keys.searchsorted(keys, "right")
+        real = listed & (owners[firsts] == owners[lasts])
+        return firsts[real], stops[real], keys[real]
+
+    def items_with(self, keys: np.ndarray) -> set:
+        """The ids of the items that hold any of these windows."""
+        keys = np.unique(keys)
+        ranges = zip(self.keys.searchsorted(keys), self.keys.searchsorted(keys, "right"))
+        return {self.item_ids[at] for low, high in ranges for at in self.holders[low:high]} - {None}
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(text_of(), 256))
+
+
+def _normalise(texts: pa.Array) -> Words:
+    return Words.of(pc.ascii_lower(texts), ALPHANUMERIC)
+
+
+def _spell(hashes: np.ndarray) -> str:
+    """One printable character for each word."""
+    return (hashes % _SYMBOLS + ord("0")).astype(np.uint8).tobytes().decode()
+
+
+def _range_hashes(hashes: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    lengths = stops - firsts
+    combined = lengths.astype(np.uint64)
+    for step in range(lengths.max(initial=0)):
+        longer = np.flatnonzero(lengths > step)
+        combined[longer] = combined[longer] * HASH_BASE + hashes[firsts[longer] + step]
+    return combined
+
+
+def _scan(windows: Broadcast, docs: pa.RecordBatch) -> list:
+    """Add what one automaton finds to the items and passages, if any, that are known already."""
+    words = _normalise(docs["text"])
     counts = words.counts()
-    item_ids, passages = docs["item_ids"].to_pylist(), docs["passages"].to_pylist()
-    for row, text in enumerate(texts if patterns.value else ()):
-        matches = list(patterns.value.iter(f" {text} "))
-        if not matches:
+    firsts, stops, keys = windows.value.occurrences(words)
+    item_ids, passages = ([known or [] for known in docs[name].to_pylist()] for name in _FINDINGS)
+    for row, (low, high) in enumerate(pairwise(stops.searchsorted(words.bounds, "right").tolist())):
+        if low == high and not passages[row]:
             continue
-        closing_spaces = np.cumsum([len(word) + 1 for word in text.split(" ")])
-        stops = closing_spaces.searchsorted([at for at, _ in matches]) + 1
-        hit = covered(counts[row], stops - [length for _, (length, _) in matches], stops)
+        opening = words.bounds[row]
+        hit = covered(counts[row], firsts[low:high] - opening, stops[low:high] - opening)
         for known in passages[row]:
             hit[known["first_word"] : known["end_word"]] = True
-        firsts, stops = true_runs(hit)
-        spans = zip(firsts.tolist(), stops.tolist(), *words.character_spans(row, firsts, stops))
+        begins, ends = true_runs(hit)
+        spans = zip(begins.tolist(), ends.tolist(), *words.character_spans(row, begins, ends))
         passages[row] = [dict(zip(("first_word", "end_word", "start", "end"), at)) for at in spans]
-        item_ids[row] = sorted(set(item_ids[row]).union(*(ids for _, (_, ids) in matches)))
+        item_ids[row] = sorted(windows.value.items_with(keys[low:high]).union(item_ids[row]))
     n_hit = [sum(each["end_word"] - each["first_word"] for each in found) for found in passages]
     return [counts, n_hit, item_ids, passages]

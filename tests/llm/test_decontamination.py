@@ -1,9 +1,11 @@
 """Benchmark windows are found as whole words, and mapped back to the original text."""
 
+import random
+
 import pytest
 
 from tableferry.llm.decontamination import drop_contaminated, find_contamination
-from tests.llm.corpora import with_clashes
+from tests.llm.corpora import prose, with_clashes
 from tests.support import assert_same_rows, plan_text
 
 # The items are made up for the test.
@@ -59,3 +61,38 @@ def test_dropping_scans_once_without_a_shuffle(frame, benchmark):
     own = ("own contaminated", "own row")
     assert_same_rows(kept, [(2, "in Rome", *own), (3, None, *own)])
     assert plan_text(kept).count("ArrowEvalPython") == 1 and "Exchange" not in plan_text(kept)
+
+
+@pytest.mark.parametrize("automaton_bytes", [2**20, 1500])
+def test_words_that_share_a_symbol_are_told_apart(documents, frame, automaton_bytes):
+    generator = random.Random(0)
+    items = {number: prose(number, 1 + number % 5, 2000) for number in range(200)}
+    texts = [prose(1000 + n, 30, 2000) + generator.choice(items)[n % 2 :] for n in range(150)]
+    expected = []
+    for doc_id, words in enumerate(texts):
+        found = [
+            (number, range(at, at + len(window)))
+            for number, item in items.items()
+            for window in (item[first : first + 3] for first in range(max(len(item) - 2, 1)))
+            for at in range(len(words))
+            if words[at : at + len(window)] == window
+        ]
+        hit = {at for _, places in found for at in places}
+        expected.append((doc_id, len(hit), sorted({number for number, _ in found})))
+    rows = [(number, " ".join(item)) for number, item in items.items()]
+    docs = documents(enumerate(map(" ".join, texts)))
+    benchmark = frame(rows, "item_id long, text string")
+    marked = find_contamination(docs, benchmark, 3, automaton_bytes=automaton_bytes)
+    assert_same_rows(marked.select("doc_id", "n_hit", "item_ids"), expected)
+
+
+@pytest.mark.parametrize("items", [[], [(1, "...")], [(1, "two three")]])
+def test_nothing_matches_without_windows_or_across_documents(frame, items):
+    docs = frame([(1, "one two"), (2, ""), (3, "three four")], "doc_id long, text string")
+    marked = find_contamination(docs.coalesce(1), frame(items, "item_id long, text string"))
+    assert_same_rows(marked.select("n_words", "n_hit"), [(2, 0), (0, 0), (2, 0)])
+
+
+def test_a_large_benchmark_makes_no_copy_of_the_documents(spark, documents, benchmark):
+    marked = find_contamination(documents([(1, "in Paris")]), benchmark, 4, ["answer"], 12)
+    assert "text" not in spark.read.parquet(*marked.inputFiles()).columns
