@@ -27,6 +27,7 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset("audio button canvas noscript object select svg template video".split())
+_CONTROLS = frozenset(["button", "input", "select"])
 # The open blocks that a start tag ends. Any block also ends a paragraph.
 _ENDED_BY = {
     "li": {"p", "li"},
@@ -46,6 +47,7 @@ class Node:
 
     Only leaves have ``text``. ``names`` holds the values of the class, id and role attributes. A
     run of text between blocks has those of the inline element that it lies in, if just one.
+    ``controls`` counts the form controls for which it is the nearest node.
     """
 
     tag: str
@@ -56,6 +58,7 @@ class Node:
     text: str = ""
     link_chars: int = 0
     inline_tags: int = 0
+    controls: int = 0
 
 
 def parse(html: str) -> list[Node]:
@@ -84,6 +87,7 @@ class _Open:
     block: int
     hidden: bool
     node: int = -1
+    controls: int = 0
 
 
 class _Builder:
@@ -105,6 +109,8 @@ class _Builder:
             self._run_names.add(inner.names if inner.block < len(self._open) - 1 else "")
 
     def start(self, tag: str, attributes: str) -> None:
+        if tag in _CONTROLS:
+            self._open[self._open[-1].block].controls += 1
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
             if tag == "br":
                 self.add_text(" ")
@@ -152,7 +158,9 @@ class _Builder:
                     run = self.nodes.pop()
                     node.text, node.link_chars = run.text, run.link_chars
                     node.inline_tags = run.inline_tags
-                node.size = len(self.nodes) - element.node
+                node.size, node.controls = len(self.nodes) - element.node, element.controls
+            elif element.controls and self._open:
+                self._open[self._open[-1].block].controls += element.controls
 
     def _end_run(self) -> None:
         """Make a leaf of the text since the last block boundary, and nodes of the blocks around."""

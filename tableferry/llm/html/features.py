@@ -1,9 +1,10 @@
-"""What the trees see of a node: its subtree, its names, its place and its siblings."""
+"""What the trees see of a node: its subtree, names, wording, place and siblings."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import chain
 from operator import attrgetter
 
 import numpy as np
@@ -25,6 +26,23 @@ FURNITURE_WORDS = {
     "sharing": "follow share sharing social tags".split(),
     "comments": "comment comments discussion feedback replies reply respond responses".split(),
 }
+# Whole captions that commonly stand above furniture, and the openings of small print.
+CAPTIONS = {
+    "comments": [
+        *("comment", "comments", "reader comments", "leave a comment", "leave a reply", "replies"),
+        *("responses", "kommentare", "commentaires", "comentarios"),
+    ],
+    "suggestions": ["related", "related articles", "related posts", "read more", "most read"],
+    "sidebar": ["about us", "archives", "categories", "popular posts", "recent posts"],
+    "advert": ["advertisement", "sponsored", "anzeige", "publicité", "publicidad"],
+    "form": ["newsletter", "sign up", "subscribe"],
+}
+SMALL_PRINT = {
+    "footer": ["©", "copyright ©", "copyright 20", "all rights reserved", "powered by"],
+    "notice": ["we use cookies", "this site uses cookies", "this website uses cookies"],
+    "advert": ["advertisement:", "sponsored:", "sponsored by"],
+    "form": ["sign up for our", "subscribe to our"],
+}
 CONTENT_TAGS = ("article", "main")
 FURNITURE_TAGS = ("aside", "dialog", "footer", "form", "header", "menu", "nav")
 
@@ -42,6 +60,8 @@ _TAG_GROUPS = (
     ("form",),
 )
 _NAME_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_CAPTION = re.compile(rf"[\W\d]*+(?:{'|'.join(chain(*CAPTIONS.values()))})[\W\d]*+\Z", re.I)
+_SMALL_PRINT = re.compile("|".join(chain(*SMALL_PRINT.values())), re.I)
 
 
 class Forest:
@@ -85,6 +105,9 @@ class Forest:
     def has_tag(self, tags: Sequence[str]) -> np.ndarray:
         return np.array([tag in tags for tag in self._tags], bool)[self.tag_codes]
 
+    def opens_with(self, wording: re.Pattern) -> np.ndarray:
+        return np.array([bool(wording.match(node.text)) for node in self.nodes], bool)
+
     def has_name(self, words: Sequence[str]) -> np.ndarray:
         """Distinctive words count at either end of a token too, as in "pagefooter"."""
         ends = tuple(word for word in words if len(word) > 5 or word in ("menu", "nav"))
@@ -99,11 +122,12 @@ class Forest:
 def node_features(forest: Forest) -> np.ndarray:
     """One row for each feature, and one column for each node."""
     nodes = _Description(forest)
-    return np.array([*nodes.markup(), *nodes.density(), *nodes.place(), *nodes.siblings()], "f4")
+    families = nodes.markup(), nodes.density(), nodes.wording(), nodes.place(), nodes.siblings()
+    return np.array(list(chain(*families)), "f4")
 
 
 class _Description:
-    """The four families of features, and the measures of each subtree that they share."""
+    """The families of features, and the measures of each subtree that they share."""
 
     def __init__(self, forest: Forest) -> None:
         self.forest = forest
@@ -141,6 +165,27 @@ class _Description:
             *(forest.subtree_sum(forest.chars * kind) / chars for kind in kinds_of_text),
         ]
 
+    def wording(self) -> list[np.ndarray]:
+        """Captions, small print and form controls, which give away furniture that has no name."""
+        forest, parent = self.forest, self.forest.parent
+        is_caption = forest.opens_with(_CAPTION) & ~self.is_headline
+        is_small_print = forest.opens_with(_SMALL_PRINT)
+        leaves = np.flatnonzero(forest.chars)
+        first_leaf = leaves[leaves.searchsorted(forest.index)]
+        controls = forest.subtree_sum(forest.column("controls")) / self.blocks
+        gives_away = (is_caption | is_small_print)[first_leaf] | (controls >= 0.5)
+        announced = gives_away & (self.headlines == 0)
+        around = forest.nearest(announced)
+        captions_before = forest.sum_before(is_caption)
+        return [
+            is_caption[first_leaf],
+            forest.subtree_sum(forest.chars * is_small_print) / self.chars,
+            controls,
+            announced[around],
+            np.where(announced[around], forest.depth - forest.depth[around], -1),
+            captions_before - captions_before[parent],
+        ]
+
     def place(self) -> list[np.ndarray]:
         """Where a node lies in its page, and relative to the headline and to marked ancestors."""
         forest, root, depth = self.forest, self.forest.root, self.forest.depth

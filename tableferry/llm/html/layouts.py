@@ -1,14 +1,15 @@
 """Composed pages whose main text is known, to teach layouts that a corpus's markup doesn't label.
 
-The trees see lengths and structure but no words, so the text is filler: one letter for main text
-and another for everything else, which is all that labelling needs.
+The trees see lengths, structure and a few stock phrases, so other text is filler: one small letter
+for main text and another for everything else, which is all that labelling needs. The phrases are
+in capitals, so that they hold neither letter.
 """
 
 from __future__ import annotations
 
 import random
 
-from tableferry.llm.html.features import CONTENT_WORDS, FURNITURE_WORDS
+from tableferry.llm.html.features import CAPTIONS, CONTENT_WORDS, FURNITURE_WORDS, SMALL_PRINT
 
 MAIN_LETTER, _OTHER_LETTER = "m", "x"
 
@@ -34,6 +35,7 @@ class _Composer:
             [(1.0, 0.0), (1.0, 1.0), (0.0, 1.0), (0.6, 0.7), (0.0, 0.0)], [3, 3, 4, 3, 2]
         )[0]
         self._paragraph_chars = self._random.choice([25, 80, 250, 250, 500])
+        self._is_flat = self._chance(0.05 if self._tagging or self._naming else 0.25)
 
     def page(self) -> str:
         beside = self._some(comments=0.45, suggestions=0.2, sharing=0.15, form=0.15, advert=0.15)
@@ -47,6 +49,8 @@ class _Composer:
             middle = f"<table><tr>{cells}</tr></table>"
         else:
             middle = self._wrapped("".join(columns))
+        if self._is_flat:
+            middle = self._article() + beside
         above = self._some(header=0.6, menu=0.8, notice=0.3, advert=0.3)
         below = self._some(form=0.15, advert=0.15, notice=0.2) + self._some(footer=0.85)
         body = self._wrapped(above + middle + below) if self._chance(0.94) else self._article()
@@ -76,8 +80,8 @@ class _Composer:
             tag, name = ("header", "") if self._tagging else ("div", "entry-header")
             title = f'<{tag} class="{name}">{title}</{tag}>'
         ending = self._some(True, footer=0.15, sharing=0.15, comments=0.15, menu=0.05)
-        article = title + body + ending
-        return self._content("article", article) if self._chance(0.93) else article
+        article = title + body + ending + self._some(suggestions=0.08)
+        return article if self._is_flat or self._chance(0.05) else self._content("article", article)
 
     def _main_block(self) -> str:
         def several(template: str, chars: int) -> str:
@@ -103,6 +107,8 @@ class _Composer:
         )
 
     def _paragraph(self) -> str:
+        if misleading := self._phrase(SMALL_PRINT["footer"], 0.002):
+            return f"<p>{misleading} {self._prose(MAIN_LETTER, 500)}</p>"
         return f"<p>{self._prose(MAIN_LETTER, self._paragraph_chars)}</p>"
 
     def _some(self, marked: bool = False, **chances: float) -> str:
@@ -135,7 +141,8 @@ class _Composer:
         is_aside = kind in ("sidebar", "suggestions")
         links = [link(35 if is_aside else 8) for _ in range(len(count) + 1)]
         listing = choose([" ".join(links), f"<ul><li>{'<li>'.join(links)}</ul>"])
-        heading = f"<h3>{self._filler(_OTHER_LETTER, 15)}</h3>" * self._chance(0.6)
+        caption = self._phrase(CAPTIONS.get(kind), 0.6) or self._filler(_OTHER_LETTER, 15)
+        heading = "<{0}>{1}</{0}>".format(choose(["h2", "h3", "div"]), caption) * self._chance(0.7)
         if kind == "comments":
             tag = choose(["div", "div", "li", "article" if self._tagging else "div"])
             name = self._name(FURNITURE_WORDS[kind], self._chance(self._naming))
@@ -143,6 +150,8 @@ class _Composer:
             said = choose(["<p>{}</p>", '<div class="text"><p>{}</p></div>', " {}"])
             chars = choose([60, 150, 400])
             post = f'<{tag} class="{name}">{author}{said}</{tag}>'
+            if heading and caption.isupper() and self._chance(0.4):
+                post = "<p>{}</p>"
             return heading + "".join(post.format(text(chars)) for _ in count)
         if is_aside:
             tag = "article" if self._chance(self._tagging / 2) else "div"
@@ -154,7 +163,12 @@ class _Composer:
             return brand + choose(["", listing, f"<p>{text(50)}</p>"])
         if kind in ("menu", "sharing"):
             return choose([listing] * 5 + [text(25)])
-        said = choose([text(70), f"<p>{text(120)}</p>", f"{text(70)} {link(12)}", link(40)])
+        words = f"{self._phrase(SMALL_PRINT[kind], 0.5)} {text(choose([40, 70, 120]))}"
+        said = choose([words, words, f"<p>{words}</p>", f"{words} {link(12)}", link(40)])
+        if kind in ("form", "notice") and self._chance(0.6):
+            said += "<input>" * (kind == "form") + "<button></button>"
+        if kind in CAPTIONS and self._chance(0.3):
+            said = heading + said
         return said + listing * (kind == "footer" and self._chance(0.5))
 
     def _content(self, tag: str, inside: str) -> str:
@@ -174,6 +188,9 @@ class _Composer:
     def _name(self, words: list[str], telling: bool) -> str:
         return self._random.choice(words if telling else ["", "", "", *_PLAIN_WORDS])
 
+    def _phrase(self, phrases: list[str] | None, chance: float) -> str:
+        return self._random.choice(phrases).upper() if phrases and self._chance(chance) else ""
+
     def _prose(self, letter: str, chars: int) -> str:
         text = self._filler(letter, chars)
         while self._chance(0.25):

@@ -39,6 +39,12 @@ PAGES = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}</table><div><a href=/>Imprint</a></div>",
     "custom": f"""<site-header>The Bay Post</site-header><article class="post has-comments">
         {STORY}<span class="ad"><b>Buy</b> now!</span></article><div id="pagefooter">Bye</div>""",
+    "captioned": f"""<nav><ul>{LINKS}</ul></nav><main><div>{STORY}</div>
+        <section><h2>2 Comments</h2><p>{REMARK * 3}</p><p>{REMARK}</p></section></main>""",
+    "small print": f"""<div><p>We use cookies to improve this site.</p></div><ul>{LINKS}</ul>
+        {STORY}<hr><p>&copy; 2024 The Bay Post</p>""",
+    "controls": f"""<ul>{LINKS}</ul><div>{STORY}</div>
+        <div><p>Get the news of the bay every morning.</p><input><button>Go</button></div>""",
     "bare": STORY,
 }
 
@@ -61,6 +67,11 @@ def test_broken_markup_is_read_as_a_browser_shows_it(html, blocks):
     assert [node.text for node in parse(html) if node.text] == blocks
 
 
+def test_controls_count_for_the_nearest_block_with_text():
+    nodes = parse("<p>a</p><div>b<div><span><input></span></div><button>c</button></div>")
+    assert [(node.text, node.controls) for node in nodes] == [("", 0), ("a", 0), ("b", 2)]
+
+
 def test_decoding_finds_the_best_consistent_choice():
     forest = Forest([parse("<div><p>a<p>b</div><div>c<ul><li>d<li>e</ul></div>")])
     children = [np.flatnonzero((forest.parent == at) & (forest.index != at)) for at in forest.index]
