@@ -2,8 +2,8 @@
 
 ``specs`` is the table that ``plans.stored`` describes. ``catalog`` has one row for each column of
 each table: ``db_name`` and ``table_name`` in lower case, ``column_name`` and ``data_type``. Both
-grow with the warehouse and a few tables feed much of it, so they meet in joins that can split a hot
-table.
+grow with the warehouse and a few tables feed much of it, so they meet in joins that broadcast
+neither and can split a hot table.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators.joins import skew_join
+from tableferry.operators.joins import shuffled_join
 from tableferry.plans.slices import KEY_NAME_PATTERNS
 from tableferry.plans.spec import WRITE_MODE_NAMES
 from tableferry.plans.stored import (
@@ -52,7 +52,7 @@ def read_plans(specs: DataFrame, catalog: DataFrame) -> DataFrame:
     keys = _columns(catalog).where(reduce(operator.or_, like_a_key))
     types = keys.groupBy("table", "folded").agg(F.min("data_type").alias("split_type"))
     ranged = F.lower("split_type").isin(RANGE_TYPES) | F.lower("split_type").startswith("decimal")
-    return skew_join(chosen, types, ["table", "folded"], "left").select(
+    return shuffled_join(chosen, types, ["table", "folded"], "left").select(
         "spec_id",
         "split_column",
         "split_type",
@@ -70,7 +70,7 @@ def gate_verdicts(specs: DataFrame, catalog: DataFrame) -> DataFrame:
     tables = _columns(catalog).groupBy("table").agg(names)
     entries = specs.select("spec_id", "column_list", _key("source"), _key("target"))
     for side in ("source", "target"):
-        entries = skew_join(entries, tables.toDF(side, f"{side}_names"), [side], "left")
+        entries = shuffled_join(entries, tables.toDF(side, f"{side}_names"), [side], "left")
     incoming = F.when(selects_all(), F.col("source_names")).otherwise(output_names())
     missing = F.array_sort(F.array_except(incoming, "target_names"))
     verdict = (
@@ -114,7 +114,7 @@ def type_drift(specs: DataFrame, catalog: DataFrame) -> DataFrame:
         .otherwise("incompatible")
     )
     return (
-        skew_join(sides, _columns(catalog), ["table"])
+        shuffled_join(sides, _columns(catalog), ["table"])
         .groupBy("source_name", "target_name", "column_name")
         .agg(
             F.max(F.when(F.col("side") == "source", plain_type)).alias("source_type"),
@@ -149,7 +149,7 @@ def spec_problems(specs: DataFrame, catalog: DataFrame) -> DataFrame:
             F.when(selects_all(), partition_cols).otherwise(F.transform(plain_names, F.lower))
         ).alias("folded"),
     )
-    unmet = skew_join(needed, _columns(catalog), ["table", "folded"], "left_anti")
+    unmet = shuffled_join(needed, _columns(catalog), ["table", "folded"], "left_anti")
     return entries.select("spec_id", F.explode(found).alias("problem"), "job_id").union(
         unmet.select("spec_id", "problem", "job_id").distinct()
     )
@@ -188,8 +188,8 @@ def uncopied_columns(specs: DataFrame, catalog: DataFrame) -> DataFrame:
         .select("table", F.explode(names).alias("folded"))
         .distinct()
     )
-    offered = skew_join(_columns(catalog), sources, ["table"])
-    unused = skew_join(offered, used, ["table", "folded"], "left_anti")
+    offered = shuffled_join(_columns(catalog), sources, ["table"])
+    unused = shuffled_join(offered, used, ["table", "folded"], "left_anti")
     return unused.select("source_name", "column_name", "data_type", "spec_count")
 
 
@@ -218,7 +218,7 @@ def _with_presence(entries: DataFrame, catalog: DataFrame, side: str) -> DataFra
     """Add ``has_<side>``: whether the catalog has the table whose key is in column ``side``."""
     flag = f"has_{side}"
     tables = _columns(catalog).select("table").distinct().toDF(side).withColumn(flag, F.lit(True))
-    return skew_join(entries, tables, [side], "left").withColumn(flag, F.col(flag).isNotNull())
+    return shuffled_join(entries, tables, [side], "left").withColumn(flag, F.col(flag).isNotNull())
 
 
 def _widens(source: Column, target: Column) -> Column:

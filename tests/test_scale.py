@@ -18,6 +18,7 @@ from tableferry import (
 )
 from tableferry.jobs import audit_reports, config_checks, read_planning, reconciliation
 from tableferry.operators.partitions import in_partitions, rows_near
+from tableferry.plans import preflight
 from tableferry.session import with_settings
 from tableferry.sinks.spreading import keeping_readers
 from tableferry.storage import StoragePath
@@ -183,6 +184,33 @@ def test_the_gate_report_joins_twice(spark, small_dir):
     assert (plan.count("FileScan"), plan.count("Join "), plan.count("- Exchange ")) == (2, 2, 4)
 
 
+@pytest.mark.parametrize(
+    ("check", "expected"),
+    [
+        (preflight.spec_problems, [(1, "unknown_column", "nightly")]),
+        (preflight.read_plans, [(1, "id", "int", "range", 4)]),
+        (preflight.gate_verdicts, [(1, "rejected", "fax", False)]),
+        (preflight.type_drift, [("core.users", "mart.users", "age", "int", None, "source_only")]),
+        (preflight.uncopied_columns, [("core.users", "age", "int", 1)]),
+    ],
+)
+def test_configuration_checks_never_broadcast_what_looks_small(spark, frame, check, expected):
+    specs = frame(
+        [(1, "nightly", "core", "users", "mart", "users", ["id", "fax"], None, [], "append", 4)],
+        "spec_id long, job_id string, source_db string, source_table string, target_db string, "
+        "target_table string, column_list array<string>, row_filter string, "
+        "partition_cols array<string>, write_mode string, parallelism int",
+    )
+    held = [("core", "id"), ("core", "age"), ("mart", "id")]
+    catalog = frame(
+        [(database, "users", name, "int") for database, name in held],
+        "db_name string, table_name string, column_name string, data_type string",
+    )
+    result = check(specs, catalog)
+    assert result.collect() == expected
+    assert "Broadcast" not in plan_text(result)
+
+
 def test_steps_go_when_their_computation_ends(spark):
     with scratch_space(spark) as scratch:
         step, figures = scratch.measure(spark.range(4).repartition(2), F.sum("id"))
