@@ -138,7 +138,8 @@ def partition_column_cardinality(spark: SparkSession, data_dir: str) -> DataFram
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the payments, for choosing keys, partitions and target types."""
-    return profiling.column_profile(load(spark, data_dir, "customer_transactions"))
+    payments = load(profiling.profiling_session(spark), data_dir, "customer_transactions")
+    return profiling.column_profile(payments)
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:

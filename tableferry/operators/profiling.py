@@ -6,14 +6,35 @@ import operator
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tableferry.functions.hashing import row_digest
 from tableferry.functions.names import column
 from tableferry.functions.values import as_text, flat_value
-from tableferry.session import small_frame
+from tableferry.session import session_with, small_frame
+
+# So many lots of values that each stays small; adaptive execution merges them into tasks.
+_LEAST_LOTS = 1000
+
+_TASK_BYTES = "8m"
+
+
+def profiling_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which to read a large table for ``column_profile``.
+
+    A task holds every distinct value that it meets, which can take fifty times the bytes that
+    it reads. At Spark's usual task sizes that is gigabytes, so here a larger table gets more tasks
+    instead. Files are split as the session that opened them says, which can't be changed later.
+    """
+    lots = max(_LEAST_LOTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": _TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _TASK_BYTES,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(lots),
+    }
+    return session_with(spark, small_tasks)
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -21,7 +42,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     The source is read once, however many columns it has. Values are counted in their own type
     before the shuffle, and only the extremes are turned into text. Nested values are profiled as
-    JSON.
+    JSON. Read a large table in a ``profiling_session``, which bounds the memory of a task.
     """
     flat = rows.select(*(flat_value(field).alias(field.name) for field in rows.schema))
     kinds = dict.fromkeys(field.dataType for field in flat.schema)

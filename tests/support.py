@@ -1,6 +1,7 @@
 """Comparing results, looking at plans and files, and staging faults."""
 
 import math
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -72,6 +73,20 @@ def plan_text(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+def rows_and_tasks(result: DataFrame) -> tuple[list[Row], list[int]]:
+    """A query's rows, and how many tasks each of its stages ran."""
+    context, group = result.sparkSession.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        rows = result.collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, sorted(tracker.getJobIdsForGroup(group)))
+    return rows, [tracker.getStageInfo(max(job.stageIds)).numTasks for job in jobs]
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings for one block."""

@@ -25,7 +25,7 @@ from tableferry.storage import StoragePath
 from tableferry.streaming.runner import StreamRun
 from tableferry.streaming.transfers import stream_append
 from tableferry.workspace import materialize, scratch_space, shared_folder
-from tests.support import data_files, executed_plan, plan_text, settings
+from tests.support import data_files, executed_plan, plan_text, rows_and_tasks, settings
 
 
 def test_filter_and_column_list_reach_the_files(spark, small_dir):
@@ -81,6 +81,20 @@ def test_long_texts_stay_out_of_the_shuffles(spark, small_dir, job):
     assert shuffles and not re.search("error_message|memo|SinglePartition", " ".join(shuffles))
 
 
+def test_a_profile_gets_more_tasks_instead_of_larger_ones(spark, tmp_path):
+    digests = (F.sha2(F.concat_ws("-", "id", F.lit(part)), 512) for part in range(4))
+    rows = spark.range(80_000, numPartitions=8).select(F.concat(*digests).alias("memo"))
+    rows.write.parquet(str(tmp_path / "customer_transactions.parquet"), compression="none")
+    one_core = {"spark.sql.files.minPartitionNum": "1", "spark.sql.shuffle.partitions": "1"}
+    with settings(spark, one_core):
+        before = spark.conf.getAll
+        profile = read_planning.source_column_profile(spark, str(tmp_path))
+        found, (reading, counting, _) = rows_and_tasks(profile)
+        assert spark.conf.getAll == before
+    assert [row[:4] for row in found] == [("memo", 80_000, 0, 80_000)]
+    assert reading >= 5 and counting >= 5
+
+
 def test_job_runs_read_the_log_once(spark, small_dir):
     assert "ReusedExchange" in executed_plan(audit_reports.audit_job_runs(spark, small_dir))
 
