@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import logging
-import math
 import threading
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -120,11 +119,12 @@ class AuditLog:
         else:
             append_once(records, self.table, key, partition_by)
 
-    def compact(self, rows_per_file: int = 5_000_000) -> None:
+    def compact(self, rows_per_file: int = 5_000_000, bytes_per_file: int = 256 * 2**20) -> None:
         """Rewrite the many small files that appends leave as a few for each month.
 
-        A month is dealt out evenly to files of up to about ``rows_per_file`` records, some 100 MB
-        by default, so a smaller month gets one.
+        A month is dealt out evenly to files of up to about ``rows_per_file`` records and
+        ``bytes_per_file`` bytes before compression, so a smaller month gets one. One task writes
+        each file, and so its load is bounded however long the messages are.
 
         Jobs may go on logging. The files present at the start are compacted and their rows counted,
         and any that come until the swap are carried over before the old table is dropped.
@@ -142,7 +142,8 @@ class AuditLog:
                     self.append(late.select(*AUDIT_SCHEMA.names))
 
             records = _with_month(skew_join(self._with_origin(), files, ["file"], "left_semi"))
-            dealt = _one_task_per_file(records, rows_per_file).drop("file", "row")
+            file_count = _files_needed(rows_per_file, bytes_per_file)
+            dealt = _one_task_per_file(records, file_count).drop("file", "row")
             with replacing(self.table, dealt.schema, ["month_start"], salvage=carry_over) as new:
                 dealt.write.insertInto(new.identifier)
                 if (kept := new.read().count()) != logged:
@@ -173,20 +174,30 @@ def _with_month(records: DataFrame) -> DataFrame:
     return records.withColumn("month_start", month_start(F.col("transfer_timestamp")))
 
 
-def _one_task_per_file(records: DataFrame, rows_per_file: int) -> DataFrame:
-    """Give each month as many tasks of its own as it needs files.
+def _files_needed(rows_per_file: int, bytes_per_file: int) -> Column:
+    """How many files a group of records fills. A value other than text counts as eight bytes."""
+    texts = [field.name for field in AUDIT_SCHEMA if isinstance(field.dataType, StringType)]
+    text_bytes = sum(F.coalesce(F.octet_length(text), F.lit(0)) for text in texts)
+    size = F.sum(text_bytes + 8 * (len(AUDIT_SCHEMA) - len(texts)))
+    return F.ceil(F.greatest(F.count("*") / rows_per_file, size / bytes_per_file))
+
+
+def _one_task_per_file(records: DataFrame, file_count: Column) -> DataFrame:
+    """Give each month as many tasks of its own as the aggregate ``file_count`` says.
 
     A record's task follows from its place in its old file. That spreads even identical records,
-    and is the same when a lost task is run again.
+    and is the same when a lost task is run again. The place itself needn't go through the shuffle.
     """
     origin = F.xxhash64("file", "row")
     choices, tasks = [], 0
-    for month, size in records.groupBy("month_start").count().collect():
-        files = math.ceil(size / rows_per_file)
+    for month, files in records.groupBy("month_start").agg(file_count).collect():
         in_month = F.col("month_start").eqNullSafe(month)
         choices.append(F.when(in_month, tasks + F.pmod(origin, files)))
         tasks += files
-    return records.repartitionById(tasks, F.coalesce(*choices).cast("int")) if tasks else records
+    if not tasks:
+        return records
+    assigned = records.withColumn("task", F.coalesce(*choices).cast("int"))
+    return assigned.repartitionById(tasks, "task").drop("task")
 
 
 def _keeps_instants(schema: StructType) -> bool:

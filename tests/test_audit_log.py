@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import UTC, date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tableferry import AuditLog, Table, TransferError
 from tableferry.audit import reports, timelines
@@ -48,6 +49,19 @@ def test_a_large_month_of_identical_records_is_spread_over_files(spark, audit):
     assert folders == {"month_start=2024-01-01": 5, "month_start=2024-03-01": 1}
 
 
+def test_a_month_of_few_but_long_records_is_spread_over_files(spark, audit):
+    # The messages are made up for the test: 3,000 of 100 kB, more than one file takes by default.
+    storm = audit_log(spark, [failure(0)] * 3000)
+    audit.append(storm.withColumn("error_message", F.repeat(F.lit("é"), 50_000)))
+    audit.append(audit_log(spark, [record(MARCH)] * 3000))
+    audit.compact()
+    assert_same_rows(
+        audit.months().select("month_start", "row_count", "file_count"),
+        [(date(2024, 1, 1), 3000, 2), (date(2024, 3, 1), 3000, 1)],
+    )
+    assert audit.read().where(F.octet_length("error_message") == 100_000).count() == 3000
+
+
 @pytest.mark.parametrize("moment", ["create", "rename_to"])
 def test_compaction_keeps_a_record_that_arrives_meanwhile(spark, audit, monkeypatch, moment):
     audit.append(audit_log(spark, [record(0)]))
