Shuffle each anchor once in repeated_passage_removal

Symptom: Cutting repeated passages from 0.51 GB of documents wrote and read 3,945 MB of shuffle, 7.7 times the input.
Evidence: All 31 million anchors were shuffled to find each one's earliest place (841 MB) and again to be joined with it (689 MB), though few repeat; the seeds then took another 141 MB to be made distinct.
Fix: One window by anchor finds the earliest place and drops lone anchors. Only the first occurrence in each slice of texts enters it, so a common passage doesn't crowd a task; the others use the splittable join. Copies of a row are merged within their slice.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1078 -> 983 s, shuffle 5.15 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.31 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 361 -> 235 MB; at 6 GB of input CPU 6808 -> 5889 s, shuffle 57.66 -> 36.05 GB, spill 0.00 -> 0.00 GB, read 36.41 -> 35.80 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 648 -> 429 s, shuffle 1.53 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.00 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 178 -> 111 MB.

@@ -37,6 +37,8 @@ from tableferry.workspace import Scratch, materialize, scratch_space
 
 # A text is known by its id and a checksum, which tells different texts under one id apart.
 _TEXT = ["doc_id", "version"]
+_HERE = [*_TEXT, "at"]
+_THERE = ["source_id", "source_version", "source_at"]
 _CUT = (
     "text string, n_words long, n_removed long, "
     "removed array<struct<first_word: int, end_word: int>>"
@@ -101,20 +103,24 @@ def _identity() -> list[Column]:
 
 
 def _seeds(texts: DataFrame, lengths: _Lengths, scratch: Scratch) -> DataFrame:
-    """Each later occurrence of an anchor, with the text and ``shift`` that lead to the earliest."""
-    schema = "anchor long, doc_id long, version int, at int"
+    """Each later occurrence of an anchor, with the text and ``shift`` that lead to the earliest.
+
+    Most anchors occur once, and are dropped after one shuffle. Only an anchor's *leaders*, one for
+    each slice of texts, are sorted together, so a common anchor doesn't crowd a task. Its other
+    occurrences, the *followers*, get their source from a join that can be split.
+    """
+    schema = "doc_id long, version int, anchor long, at int, stands_for int"
+    # Leaders depend on the order of rows, so they are fixed before a task can be run again.
     anchors = scratch.keep(map_slices(texts, partial(_winnow, lengths), schema))
-    place = F.struct(*_TEXT, "at")
-    tallied = anchors.groupBy("anchor").agg(F.min(place).alias("origin"), F.count("*").alias("n"))
-    origins = scratch.keep(tallied.where("n > 1").drop("n"))
-    later = skew_join(anchors, origins, ["anchor"]).where(place != F.col("origin"))
-    return later.selectExpr(
-        *_TEXT,
-        "at",
-        "origin.doc_id AS source_id",
-        "origin.version AS source_version",
-        "origin.at - at AS shift",
-    ).distinct()
+    so_far = Window.partitionBy("anchor").orderBy(*_HERE).rowsBetween(Window.unboundedPreceding, 0)
+    earliest = {source: F.first(own).over(so_far) for source, own in zip(_THERE, _HERE)}
+    leaders = anchors.where("stands_for > 0").withColumns(earliest)
+    is_later, is_followed = F.struct(*_HERE) != F.struct(*_THERE), F.col("stands_for") > 1
+    repeated = scratch.keep(leaders.where(is_later | is_followed))
+    origins = repeated.where(is_followed).select("anchor", *_THERE).distinct()
+    followers = skew_join(anchors.where("stands_for = 0"), origins, ["anchor"])
+    later = repeated.where(is_later).unionByName(followers)
+    return later.selectExpr(*_HERE, "source_id", "source_version", "source_at - at AS shift")
 
 
 def _chains(seeds: DataFrame, lengths: _Lengths) -> DataFrame:
@@ -139,13 +145,13 @@ def _extended_ends(
     """
     ends = chains.withColumn("at", F.explode(F.array_distinct(F.array("first", "last"))))
     ends = ends.withColumn("source_at", F.col("at") + F.col("shift"))
-    here, there = [*_TEXT, "at"], ["source_id", "source_version", "source_at"]
-    wanted = ends.select(*here).union(ends.select(*there)).distinct()
+    wanted = ends.select(*_HERE).union(ends.select(*_THERE)).distinct()
     by_text = wanted.groupBy(*_TEXT).agg(F.collect_list("at").alias("places"))
     schema = "doc_id long, version int, at int, words array<long>"
     around = map_slices(skew_join(texts, by_text, _TEXT), partial(_surroundings, lengths), schema)
-    around = scratch.keep(around.dropDuplicates(here))
-    paired = skew_join(skew_join(ends, around, here), around.toDF(*there, "source_words"), there)
+    around = scratch.keep(around.dropDuplicates(_HERE))
+    of_ends = skew_join(ends, around, _HERE)
+    paired = skew_join(of_ends, around.toDF(*_THERE, "source_words"), _THERE)
 
     def leading(equal: Column) -> Column:
         return F.array_position(F.array_append(equal, False), False).cast("int") - 1
@@ -162,7 +168,7 @@ def _extended_ends(
     first_word = F.least("first", F.col("at") - F.col("back"))
     end_word = F.greatest(F.col("last") + lengths.anchor, F.col("at") + F.col("ahead"))
     return extended.select(
-        *here,
+        *_HERE,
         "first",
         "source_id",
         "words",
@@ -218,7 +224,11 @@ def _windows(words: Words, lengths: _Lengths) -> tuple[np.ndarray, np.ndarray, p
 
 
 def _winnow(lengths: _Lengths, docs: pa.RecordBatch) -> list:
-    """The least anchor of each window. One that its text holds twice is searched for once."""
+    """The least anchor of each window. One that its text holds twice is searched for once.
+
+    An anchor's earliest place in the slice ``stands_for`` all its places there, the others for 0.
+    """
+    docs = docs.sort_by([(name, "ascending") for name in _TEXT])
     words = Words.of(docs["text"])
     anchors, firsts, keys = _windows(words, lengths)
     count = max(len(anchors) - lengths.flank, 0)
@@ -230,8 +240,12 @@ def _winnow(lengths: _Lengths, docs: pa.RecordBatch) -> list:
     firsts = firsts[~keys.duplicated()]
     chosen = np.flatnonzero(np.bincount(firsts + steps[firsts]))
     owners = words.owners()[chosen]
-    identity = [docs[name].take(owners) for name in _TEXT]
-    return [anchors[chosen].view(np.int64), *identity, chosen - words.bounds[owners]]
+    identity = {name: docs[name].to_numpy()[owners] for name in _TEXT}
+    places = {"anchor": anchors[chosen].view(np.int64), "at": chosen - words.bounds[owners]}
+    found = pd.DataFrame(identity | places).drop_duplicates()
+    numbers, _ = pd.factorize(found["anchor"])
+    found["stands_for"] = np.where(found.duplicated("anchor"), 0, np.bincount(numbers)[numbers])
+    return [found[name].to_numpy() for name in found]
 
 
 def _surroundings(lengths: _Lengths, docs: pa.RecordBatch) -> list:

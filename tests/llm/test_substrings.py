@@ -5,8 +5,9 @@ import random
 import pytest
 
 from tableferry.llm.substrings import find_repeats, remove_repeats
+from tableferry.workspace import Scratch
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashes, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings, shuffled_rows
 
 
 def cut_by_brute_force(rows, length):
@@ -68,3 +69,45 @@ def test_what_stays_keeps_its_spacing_and_its_other_columns(documents):
     )
     own = cut.select("row", "version", "matches").first()
     assert own == ("own row", "own version", "own matches")
+
+
+@pytest.fixture
+def steps(spark, monkeypatch):
+    """Notes the row count and the shuffles of each written step, with nothing broadcast."""
+    noted, keep = [], Scratch.keep
+
+    def noting(scratch, rows):
+        noted.append((rows.count(), shuffled_rows(rows)))
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", noting)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield noted
+
+
+def shuffled_with(steps, *columns):
+    return [rows for _, shuffles in steps for names, rows in shuffles if names & set(columns)]
+
+
+def test_anchors_that_occur_once_are_shuffled_once(documents, steps):
+    rows = [(number, " ".join(prose(number, 500) + prose(-1.5, 20))) for number in range(30)]
+    assert find_repeats(documents(rows), 13).select("doc_id").distinct().count() == 29
+    (anchors, _), *_ = steps
+    assert sum(shuffled_with(steps, "anchor")) < 1.1 * anchors
+
+
+def test_a_common_anchor_is_sorted_once_for_each_slice(documents, steps):
+    rows = [(number, " ".join(prose(1, 13))) for number in range(300)]
+    matches = find_repeats(documents(rows), 13).drop("version")
+    assert_same_rows(matches, [(number, 0, 13, 0) for number in range(1, 300)])
+    assert shuffled_with(steps, "anchor")[0] == 3
+
+
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_odd_rows_are_cut_alike_whichever_share_a_task(documents, tasks):
+    passage, other = (" ".join(prose(seed, 20)) for seed in (1, 2))
+    rows = [(9, f"x {passage} y {other}"), (4, f"{passage} z"), (4, f"z {passage}"), (6, passage)]
+    rows = 3 * [*rows, (None, other), (None, None), (1, None), (2, ""), (3, "too short")]
+    cut = remove_repeats(documents(rows).repartition(tasks), 13).collect()
+    found = [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in cut]
+    assert_same_rows(found, list(cut_by_brute_force(rows, 13)))

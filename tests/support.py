@@ -73,6 +73,24 @@ def plan_text(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+def shuffled_rows(result: DataFrame) -> list[tuple[set[str], int]]:
+    """The columns and the number of rows of each shuffle that a query writes."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            yield set(node.schema().fieldNames()), written
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    result.collect()
+    return list(below(result._jdf.queryExecution().executedPlan()))
+
+
 def rows_and_tasks(result: DataFrame) -> tuple[list[Row], list[int]]:
     """A query's rows, and how many tasks each of its stages ran."""
     context, group = result.sparkSession.sparkContext, uuid.uuid4().hex
