Shuffle match ends' words once in repeated_passage_removal

Symptom: Cutting repeated passages from 0.51 GB of documents still wrote and read 2,870 MB of shuffle.
Evidence: The hashed words around the ends of matches were shuffled four times, 679 MB in all: to drop repeats, whole for each of two joins, and again between those joins.
Fix: Each end takes its chain along to its text, so one join pairs its words with the source's. Only the sources' words are made distinct, and a common source is still read once and joined in a way that can be split.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1078 -> 983 s, shuffle 5.15 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.31 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 361 -> 235 MB; at 6 GB of input CPU 6808 -> 5889 s, shuffle 57.66 -> 36.05 GB, spill 0.00 -> 0.00 GB, read 36.41 -> 35.80 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 648 -> 429 s, shuffle 1.53 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.00 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 178 -> 111 MB.

@@ -39,6 +39,10 @@ from tableferry.workspace import Scratch, materialize, scratch_space
 _TEXT = ["doc_id", "version"]
 _HERE = [*_TEXT, "at"]
 _THERE = ["source_id", "source_version", "source_at"]
+_AROUND = (
+    "doc_id long, version int, at int, first int, last int, "
+    "source_id long, source_version int, source_at int, words array<long>"
+)
 _CUT = (
     "text string, n_words long, n_removed long, "
     "removed array<struct<first_word: int, end_word: int>>"
@@ -141,17 +145,20 @@ def _extended_ends(
 ) -> DataFrame:
     """Compare the words around each chain's outer seeds with the source's, outwards from the seed.
 
-    One flank is far enough: had the match gone on for longer, it would hold another seed.
+    One flank is far enough: had the match gone on for longer, it would hold another seed. An end
+    takes its chain along to its text, so that its words are shuffled only to meet the source's.
     """
     ends = chains.withColumn("at", F.explode(F.array_distinct(F.array("first", "last"))))
     ends = ends.withColumn("source_at", F.col("at") + F.col("shift"))
-    wanted = ends.select(*_HERE).union(ends.select(*_THERE)).distinct()
-    by_text = wanted.groupBy(*_TEXT).agg(F.collect_list("at").alias("places"))
-    schema = "doc_id long, version int, at int, words array<long>"
-    around = map_slices(skew_join(texts, by_text, _TEXT), partial(_surroundings, lengths), schema)
-    around = scratch.keep(around.dropDuplicates(_HERE))
-    of_ends = skew_join(ends, around, _HERE)
-    paired = skew_join(of_ends, around.toDF(*_THERE, "source_words"), _THERE)
+    sources = ends.select(*_THERE).distinct().toDF(*_HERE)
+    wanted = ends.unionByName(sources, allowMissingColumns=True)
+    place = F.struct("at", "first", "last", *_THERE)
+    by_text = wanted.groupBy(*_TEXT).agg(F.collect_list(place).alias("places"))
+    asked = skew_join(texts, by_text, _TEXT)
+    around = scratch.keep(map_slices(asked, partial(_surroundings, lengths), _AROUND))
+    of_sources = around.where(F.isnull("source_id")).select(*_HERE, "words").dropDuplicates(_HERE)
+    of_ends = around.where(F.isnotnull("source_id"))
+    paired = skew_join(of_ends, of_sources.toDF(*_THERE, "source_words"), _THERE)
 
     def leading(equal: Column) -> Column:
         return F.array_position(F.array_append(equal, False), False).cast("int") - 1
@@ -249,14 +256,15 @@ def _winnow(lengths: _Lengths, docs: pa.RecordBatch) -> list:
 
 
 def _surroundings(lengths: _Lengths, docs: pa.RecordBatch) -> list:
-    """The hashed words of the anchor at each place and of both its flanks, null beyond the text."""
+    """Each place, with the hashed words of its anchor and of both flanks, null beyond the text."""
     words = Words.of(docs["text"])
     owners = pc.list_parent_indices(docs["places"]).to_numpy()
-    places = docs["places"].flatten().to_numpy()
-    wanted = places[:, None] + np.arange(-lengths.flank, lengths.window)
+    places = docs["places"].flatten()
+    wanted = places.field("at").to_numpy()[:, None] + np.arange(-lengths.flank, lengths.window)
     beyond = (wanted < 0) | (wanted >= words.counts()[owners, None])
     hashes = words.hashes().view(np.int64).take(wanted + words.bounds[owners, None], mode="clip")
-    return [*(docs[name].take(owners) for name in _TEXT), places, matrix_rows(hashes, beyond)]
+    identity = [docs[name].take(owners) for name in _TEXT]
+    return [*identity, *places.flatten(), matrix_rows(hashes, beyond)]
 
 
 def _cut(lengths: _Lengths, docs: pa.RecordBatch) -> list:

@@ -103,6 +103,18 @@ def test_a_common_anchor_is_sorted_once_for_each_slice(documents, steps):
     assert shuffled_with(steps, "anchor")[0] == 3
 
 
+def test_the_words_around_an_end_are_shuffled_once(documents, steps):
+    rows = [(number, " ".join(prose(1, 13))) for number in range(100)]
+    assert find_repeats(documents(rows), 13).count() == 99
+    assert sum(shuffled_with(steps, "words", "source_words")) < 1.1 * len(rows)
+
+
+def test_copies_of_a_source_do_not_multiply_its_matches(documents):
+    passage = " ".join(prose(1, 13))
+    rows = [(1, passage)] * 40 + [(2, passage), (None, passage), (3, None)]
+    assert_same_rows(find_repeats(documents(rows), 13).drop("version"), [(2, 0, 13, 1)])
+
+
 @pytest.mark.parametrize("tasks", [1, 7])
 def test_odd_rows_are_cut_alike_whichever_share_a_task(documents, tasks):
     passage, other = (" ".join(prose(seed, 20)) for seed in (1, 2))
