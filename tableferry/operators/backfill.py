Let mixed months share a scan in resumable_backfill

Symptom: Backfilling 2.0 million payments in two attempts read 22.2 million rows, and each further month of history would add a whole scan.
Evidence: Every file of the source holds nearly all dates, so a month's range skipped almost nothing: each of the eight chunks read 2.0 million rows. Listing the months took four stages in each attempt.
Fix: Where months lie mixed, one scan writes up to twelve of them beside the target, and each is then moved in and recorded on its own. A failing scan is halved until the faulty month is read alone, so earlier months still finish; a kill costs the scan in hand. A source stored by date is read month by month as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 361 -> 265 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 1.37 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 201 -> 68 MB; at 6 GB of input CPU 948 -> 656 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.25 -> 5.90 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 570 -> 68 MB; with hot keys, at 1 GB of input CPU 346 -> 285 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 1.37 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 201 -> 68 MB.

@@ -1,18 +1,24 @@
-"""Copying a long history in monthly chunks, so that a stop costs only the one in hand."""
+"""Copying a long history in monthly chunks, so that a stopped run resumes at the one in hand."""
 
 from __future__ import annotations
 
 import logging
+import operator
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.errors import error_text
 from tableferry.functions.names import column
 from tableferry.functions.times import month_start
 from tableferry.operators.joins import same_values
 from tableferry.operators.progress import ProgressLog
-from tableferry.session import small_frame
+from tableferry.session import small_frame, with_settings
 from tableferry.sinks.catalog import Table
+from tableferry.sinks.exchange import move_partition, table_beside, takes_partitions
 from tableferry.sinks.writes import create_if_absent, replace_partitions
 
 log = logging.getLogger(__name__)
@@ -20,6 +26,12 @@ log = logging.getLogger(__name__)
 # The first day of a month as yyyy-MM-dd, or None for the rows without a date.
 Month = str | None
 
+# The most months that share a scan, which bounds a task's open files and what a kill can undo.
+_MONTHS_PER_SCAN = 12
+
+# What Parquet buffers for one file by default. The open files of a task share this much.
+_BUFFER_BYTES = 128 * 2**20
+
 
 def backfill_by_month(
     rows: DataFrame, table: Table, date_column: str, progress: ProgressLog
@@ -30,18 +42,25 @@ def backfill_by_month(
     source can apply itself, and replaces its own partition. So a chunk that was stopped at any
     point, even between its write and its record, is simply copied again.
 
+    A source that isn't stored by date would be scanned whole for each month. One scan then writes
+    up to twelve months beside the table, and each is moved in and recorded on its own. If the
+    process is killed meanwhile, those not yet recorded are read again.
+
     Every attempt lists the source's months anew, so one that has appeared since is copied too.
     """
     dated = rows.withColumn("month_start", month_start(column(date_column)))
     create_if_absent(dated.schema, table, ["month_start"])
     finished = progress.recorded()
-    pending = [month for month in _months(dated) if str(month) not in finished]
+    shares = _months(dated)
+    pending = [month for month in shares if str(month) not in finished]
     attempt = progress.begin_attempt() if pending else None
-    for month in pending:
-        chunk = dated.where(_in_month(column(date_column), month))
-        count = replace_partitions(chunk, table, gather=False)
+
+    def record(month: Month) -> None:
         progress.record(str(month), month=month, attempt=attempt)
-        log.info("Copied %d rows of %s for %s", count, table, month or "the rows without a date")
+
+    for first in range(0, len(pending), _MONTHS_PER_SCAN):
+        months = pending[first : first + _MONTHS_PER_SCAN]
+        _copy_months(dated, table, column(date_column), months, shares, record)
 
 
 def backfill_status(table: Table, progress: ProgressLog, *totals: Column) -> DataFrame:
@@ -57,10 +76,74 @@ def backfill_status(table: Table, progress: ProgressLog, *totals: Column) -> Dat
     )
 
 
-def _months(dated: DataFrame) -> list[Month]:
-    """The months that have rows, in copying order. The calendar bounds this, whatever the rows."""
-    months = dated.select("month_start").distinct().orderBy(F.asc_nulls_last("month_start"))
-    return [month for (month,) in months.select(F.col("month_start").cast("string")).collect()]
+def _months(dated: DataFrame) -> dict[Month, float]:
+    """The months that have rows, in copying order. The calendar bounds this, whatever the rows.
+
+    With each comes the share of the source's read tasks that meet it: what reading it alone costs.
+    """
+    months = (
+        dated.select("month_start", F.spark_partition_id().alias("task"))
+        .groupBy("month_start")
+        .agg(F.count_distinct("task").alias("tasks"), F.max("task").alias("last_task"))
+        .selectExpr(
+            "string(month_start) AS month", "unix_date(month_start) AS day", "tasks", "last_task"
+        )
+        .collect()
+    )
+    months.sort(key=lambda found: (found.day is None, found.day))
+    all_tasks = 1 + max((found.last_task for found in months), default=0)
+    return {found.month: found.tasks / all_tasks for found in months}
+
+
+def _copy_months(
+    dated: DataFrame,
+    table: Table,
+    day: Column,
+    months: list[Month],
+    shares: Mapping[Month, float],
+    record: Callable[[Month], None],
+) -> None:
+    """Copy and record each month in turn, from one scan if they would take over two by themselves.
+
+    If that scan fails, each half of the months is tried in turn. A faulty month thus ends up being
+    read alone and raises its error, once all months before it are finished.
+    """
+    if sum(shares[month] for month in months) <= 2 or not takes_partitions(table):
+        for month in months:
+            _write_months(dated, table, day, [month])
+            record(month)
+        return
+    with ExitStack() as cleanup:
+        try:
+            beside = cleanup.enter_context(table_beside(table))
+            _write_months(with_settings(dated, _open_files(len(months))), beside, day, months)
+        except Exception as error:
+            if "SPARK_JOB_CANCELLED" in str(error):
+                raise
+            log.warning("Could not read %d months at once: %s", len(months), error_text(error))
+        else:
+            for month in months:
+                move_partition(beside, table, month)
+                record(month)
+            return
+    middle = len(months) // 2
+    for half in (months[:middle], months[middle:]):
+        _copy_months(dated, table, day, half, shares, record)
+
+
+def _write_months(dated: DataFrame, table: Table, day: Column, months: list[Month]) -> None:
+    rows = dated.where(reduce(operator.or_, (_in_month(day, month) for month in months)))
+    count = replace_partitions(rows, table, gather=False)
+    named = ", ".join(month or "the rows without a date" for month in months)
+    log.info("Copied %d rows of %s for %s", count, table, named)
+
+
+def _open_files(count: int) -> dict[str, str]:
+    """Settings under which a task keeps so many files open, instead of sorting its rows."""
+    return {
+        "spark.sql.maxConcurrentOutputFileWriters": str(count + 1),
+        "parquet.block.size": str(_BUFFER_BYTES // count),
+    }
 
 
 def _in_month(day: Column, month: Month) -> Column:
