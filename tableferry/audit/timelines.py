Shuffle the log once in audit_job_runs

Symptom: Rebuilding job runs from 0.03 GB of audit records wrote 228 MB of shuffle and read 289 MB.
Evidence: Five shuffles each carried 0.66 to 1.0 million rows for 1.0 million records: dropping repeats scattered each job's records, so the later aggregates merged little before their own shuffles.
Fix: One shuffle by job and ten-minute slot drops repeats and sums each slot up. Runs are found among those summaries, which are kept in the shared folder and never broadcast; only runs of several slots are shuffled by table.
Effect: at 1 GB of input CPU 359 -> 248 s, shuffle 2.49 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.47 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 344 -> 336 MB; at 6 GB of input CPU 975 -> 674 s, shuffle 15.71 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 2.92 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 234 -> 245 s, shuffle 2.27 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.47 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 294 -> 268 MB.

@@ -15,6 +15,7 @@ from tableferry.audit.columns import JOB_TABLE, cluster, failed
 from tableferry.functions.times import milliseconds, slot_start, utc_now
 from tableferry.operators.joins import without_repeats
 from tableferry.operators.ordered import session_starts, with_previous, with_sessions
+from tableferry.workspace import materialize
 
 RUN_GAP_MINUTES = 10
 
@@ -23,27 +24,17 @@ def job_runs(log: DataFrame, gap_minutes: int = RUN_GAP_MINUTES) -> DataFrame:
     """Rebuild each job's runs, which a pause of more than ``gap_minutes`` sets apart.
 
     ``unrecovered_tables`` counts the tables without a success in the run. Repeats count once.
+
+    The log is read and shuffled once, into a summary of each slot, kept in the shared folder. That
+    settles a run within one slot. Only the tables of longer runs are shuffled by name.
     """
-    facts = [*JOB_TABLE, "transfer_timestamp", "duration_ms", "rows_transferred", "success"]
-    transfers = without_repeats(log, *facts).withColumn("started", _started())
-    tables = (
-        with_sessions(transfers, ["job_id"], "started", "transfer_timestamp", gap_minutes)
-        .groupBy(*JOB_TABLE, F.col("session_start").alias("run_start"))
-        .agg(
-            F.max("transfer_timestamp").alias("ended"),
-            F.count("*").alias("transfers"),
-            F.count_if(failed()).alias("failures"),
-            F.sum("rows_transferred").alias("rows"),
-        )
-    )
-    return tables.groupBy("job_id", "run_start").agg(
-        F.max("ended").alias("run_end"),
-        F.sum("transfers").alias("transfer_count"),
-        F.count("*").alias("table_count"),
-        F.sum("failures").alias("failure_count"),
-        F.count_if(F.col("failures") == F.col("transfers")).alias("unrecovered_tables"),
-        F.sum("rows").alias("total_rows"),
-    )
+    # The summaries grow with the log, so they are never broadcast, however small their files are.
+    summaries = materialize(_job_slots(log, gap_minutes)).hint("merge")
+    slots = with_sessions(
+        summaries, ["job_id"], "started", "run_end", gap_minutes, count_slots=True
+    ).withColumnRenamed("session_start", "run_start")
+    longer = _merge_slots(slots.where("session_slots > 1"))
+    return longer.union(slots.where("session_slots = 1").select(*longer.columns))
 
 
 def missed_runs(
@@ -180,6 +171,58 @@ def _started() -> Column:
     return F.col("transfer_timestamp") - milliseconds(F.greatest("duration_ms", F.lit(0)))
 
 
+def _job_slots(log: DataFrame, gap_minutes: int) -> DataFrame:
+    """A job's transfers that start within one gap-wide slot, summed up as if they were a run.
+
+    ``tables`` names their tables, the unrecovered ones first.
+    """
+    facts = [*JOB_TABLE, "transfer_timestamp", "duration_ms", "rows_transferred", "success"]
+    slotted = log.withColumn("slot", slot_start(_started(), f"{gap_minutes} minutes"))
+    transfers = without_repeats(slotted, "slot", *facts, gather_by=["job_id", "slot"])
+    # A set would leave out a null name, but not a struct that holds one.
+    table = F.struct("table_name")
+    recovered = F.collect_set(F.when(failed(), None).otherwise(table))["table_name"]
+    unrecovered = F.array_except(F.collect_set(F.when(failed(), table))["table_name"], recovered)
+    tables = F.concat(unrecovered, recovered)
+    summaries = transfers.groupBy("job_id", "slot").agg(
+        F.min(_started()).alias("started"),
+        F.max("transfer_timestamp").alias("run_end"),
+        F.count("*").alias("transfer_count"),
+        F.size(tables).cast("bigint").alias("table_count"),
+        F.count_if(failed()).alias("failure_count"),
+        F.size(unrecovered).cast("bigint").alias("unrecovered_tables"),
+        F.sum("rows_transferred").alias("total_rows"),
+        tables.alias("tables"),
+    )
+    return summaries.drop("slot")
+
+
+def _merge_slots(slots: DataFrame) -> DataFrame:
+    """Sum up each run's slots, by table first, so that a long run is spread over many tasks."""
+    # A slot's totals travel with its first table alone, and so count once.
+    totals = (
+        F.sum(F.when(F.col("place") == 0, F.col(name))).alias(name)
+        for name in ("transfer_count", "failure_count", "total_rows")
+    )
+    tables = (
+        slots.select("*", F.posexplode("tables").alias("place", "table_name"))
+        .groupBy(*JOB_TABLE, "run_start")
+        .agg(
+            F.max("run_end").alias("run_end"),
+            F.bool_and(F.col("place") < F.col("unrecovered_tables")).alias("is_unrecovered"),
+            *totals,
+        )
+    )
+    return tables.groupBy("job_id", "run_start").agg(
+        F.max("run_end").alias("run_end"),
+        F.sum("transfer_count").alias("transfer_count"),
+        F.count("*").alias("table_count"),
+        F.sum("failure_count").alias("failure_count"),
+        F.count_if("is_unrecovered").alias("unrecovered_tables"),
+        F.sum("total_rows").alias("total_rows"),
+    )
+
+
 def _join_pieces(pieces: DataFrame) -> DataFrame:
     """Within each ``slot``, merge consecutive pieces of a streak up to the one that recovers."""
     earlier = (

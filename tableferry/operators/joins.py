@@ -74,15 +74,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return winners.select(*map(column, keys), "latest_row.*").select(*map(column, rows.columns))
 
 
-def without_repeats(rows: DataFrame, *kept: str) -> DataFrame:
+def without_repeats(rows: DataFrame, *kept: str, gather_by: Sequence[str] = ()) -> DataFrame:
     """The ``kept`` columns of each row, where rows that are equal in all columns count once.
 
     The other columns only serve to tell rows apart, so their digest goes through the shuffle in
     place of their text. Copies of one row are merged within each task before that.
+
+    With ``gather_by`` the shuffle goes by just those kept columns, so that grouping by them next
+    takes no other. Copies are then merged only after the shuffle.
     """
     others = [field for field in rows.schema if field.name not in kept]
     columns = [column(name) for name in kept]
-    return rows.select(*columns, *row_digest(others)).distinct().select(*columns)
+    digested = rows.select(*columns, *row_digest(others))
+    if gather_by:
+        digested = digested.repartition(*map(column, gather_by))
+    return digested.distinct().select(*columns)
 
 
 def unseen_rows(arrived: DataFrame, known: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

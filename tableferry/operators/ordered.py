@@ -42,18 +42,28 @@ def with_previous(
 
 
 def with_sessions(
-    rows: DataFrame, keys: Sequence[str], start: str, end: str, gap_minutes: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    gap_minutes: int,
+    count_slots: bool = False,
 ) -> DataFrame:
     """Add ``session_start`` to rows that each span an interval.
 
     A row opens a new session of its key if it starts more than the gap after all earlier rows have
     ended. Rows that start within one gap-wide slot therefore always share a session, so sessions
-    are found among the slots and then handed back to the rows.
+    are found among the slots and then handed back to the rows. ``count_slots`` also adds
+    ``session_slots``, the number of slots in which the session's rows start.
     """
     # A struct is never null, so Spark filters neither side, and both can share one scan.
     place = F.struct(*keys, "slot").alias("place")
     slotted = rows.withColumn("slot", slot_start(start, f"{gap_minutes} minutes"))
-    sessions = _slot_sessions(rows, keys, start, end, gap_minutes).select(place, "session_start")
+    found = [F.col("session_start")]
+    if count_slots:
+        in_session = Window.partitionBy(*keys, "session_start")
+        found.append(F.count("*").over(in_session).alias("session_slots"))
+    sessions = _slot_sessions(rows, keys, start, end, gap_minutes).select(place, *found)
     return skew_join(slotted.select("*", place), sessions, ["place"]).drop("place", "slot")
 
 
